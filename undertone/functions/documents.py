@@ -1,0 +1,84 @@
+"""Typed access to schemaless JSON documents. A field of the wrong JSON type counts as absent; nothing is coerced."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from undertone.functions.expressions import let
+
+_JSON_BLANKS = " \t\n\r"
+
+
+def parse_object(doc: Column) -> Column:
+    """The document as a variant if it is exactly one JSON object, else null.
+
+    Spark's parser ignores whatever follows the first value. The document is therefore parsed inside an array,
+    followed by its own hash, which comes out as the second element only if nothing trails the object.
+    """
+    seal = F.xxhash64(doc)
+    parsed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return F.when(doc.rlike(r"\A\s*\{"), F.variant_get(F.get(sealed, 0), "$[0]", "variant"))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: "string", "number", "boolean", "array", "object" or "null"."""
+    names = F.create_map(*map(F.lit, ["STRI", "string", "BOOL", "boolean", "ARRA", "array", "OBJE", "object"]))
+    kind = F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    return F.when(F.is_variant_null(value), "null").when(value.isNotNull(), kind)
+
+
+def field(fields: Column, path: str) -> Column:
+    """The variant at a dotted path, whose names match exactly; null if it is missing."""
+    return F.variant_get(fields, f"$.{path}", "variant")
+
+
+def members(fields: Column) -> Column:
+    """The top-level fields of an object as a map from name to variant."""
+    return fields.cast("map<string, variant>")
+
+
+def field_names(fields: Column) -> Column:
+    return F.map_keys(members(fields))
+
+
+def as_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def as_array(value: Column) -> Column:
+    return value.try_cast("array<variant>")
+
+
+def string_field(fields: Column, path: str) -> Column:
+    return as_string(field(fields, path))
+
+
+def number_field(fields: Column, path: str) -> Column:
+    value = field(fields, path)
+    return F.when(json_type(value) == "number", value.cast("double"))
+
+
+def strings_field(fields: Column, path: str) -> Column:
+    """The strings among the elements of an array field."""
+    return F.array_compact(F.transform(as_array(field(fields, path)), as_string))
+
+
+def put_field(doc: Column, fields: Column, name: str, json_value: Column) -> Column:
+    """The text of a document with one top-level field added or replaced.
+
+    The field is spliced into the original text, which leaves everything else byte for byte as it was. Only a
+    document that already has the field is written out anew from ``fields``, its parsed form.
+    """
+    others = F.to_json(F.map_filter(members(fields), lambda key, _: key != name))
+    text = F.when(field(fields, name).isNull(), F.btrim(doc, F.lit(_JSON_BLANKS))).otherwise(others)
+    entry = F.concat(F.lit(f"{json.dumps(name)}:"), json_value, F.lit("}"))
+
+    def splice(whole: Column) -> Column:
+        comma = F.when(whole.rlike(r"\A\{\s*\}"), "").otherwise(",")
+        return F.concat(F.left(whole, F.length(whole) - 1), comma, entry)
+
+    return let(text, splice)
