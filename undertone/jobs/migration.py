@@ -34,21 +34,23 @@ EXPORTED_REVIEWS = Layout(
 )
 
 
-def documents_to_tables(source: Store, target: Store) -> None:
+def documents_to_tables(
+    source: Store, target: Store, review_docs: Layout = REVIEW_DOCS, product_docs: Layout = PRODUCT_DOCS
+) -> None:
     """Writes the collections as the tables ``products`` and ``reviews``, which then satisfy all their constraints.
 
     ``review_origins`` tells which document each new review id came from. Every document that is left out goes to
     ``rejected_docs`` with its reason.
     """
     refuse_existing(target, PRODUCTS, REVIEWS, REVIEW_ORIGINS)
-    products = _vet_products(source.read(PRODUCT_DOCS))
+    products = _vet_products(source.read(product_docs))
     target.create(PRODUCTS, products.where("reason IS NULL"))
-    reviews = _vet_reviews(source.read(REVIEW_DOCS), target.read(PRODUCTS))
+    reviews = _vet_reviews(source.read(review_docs), target.read(PRODUCTS))
     target.create(REVIEWS, reviews.where("reason IS NULL"))
     target.create(REVIEW_ORIGINS, reviews.where("reason IS NULL"))
     rejected = {
         layout.name: vetted.where("reason IS NOT NULL").select("oid", "reason").join(source.read(layout), "oid")
-        for layout, vetted in ((PRODUCT_DOCS, products), (REVIEW_DOCS, reviews))
+        for layout, vetted in ((product_docs, products), (review_docs, reviews))
     }
     target.append(REJECTED_DOCS, labelled_union("collection_name", rejected))
 

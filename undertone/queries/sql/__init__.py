@@ -1,15 +1,21 @@
 """The queries restated in DuckDB's SQL, as an independent check of the Spark plans.
 
 Each file is one SELECT, named for what it computes. It may read other files by their names as if they were tables.
+The comment ``-- Reads x in place of y.`` swaps a file for the whole statement; that is how one set of scoring rules
+is applied to reviews, messages and documents.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
+_READS = re.compile(r"(?:FROM|JOIN)\s+(\w+)")
+_SWAP = re.compile(r"-- Reads (\w+) in place of (\w+)\.")
+
 
 def names() -> set[str]:
     return set(_selects())
@@ -17,22 +23,22 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A complete statement over the input tables, with the files it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{select(step)})" for step in steps_to(name))
+    selects = dict(_selects())
+    for step in _steps_to(name, selects):
+        for substitute, original in _SWAP.findall(selects[step]):
+            selects[original] = selects[substitute]
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{selects[step]})" for step in _steps_to(name, selects))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def select(name: str) -> str:
-    """The text of one file."""
-    return _selects()[name]
-
-
-def steps_to(name: str) -> list[str]:
+def _steps_to(name: str, selects: Mapping[str, str]) -> list[str]:
     """The file and all that it builds on, each after those that it reads."""
     graph, waiting = {}, [name]
     while waiting:
         step = waiting.pop()
-        graph[step] = sorted(names().intersection(re.findall(r"(?:FROM|JOIN)\s+(\w+)", select(step))))
-        waiting.extend(graph[step])
+        if step not in graph:
+            graph[step] = sorted(selects.keys() & _READS.findall(selects[step]))
+            waiting.extend(graph[step])
     return list(TopologicalSorter(graph).static_order())
 
 
