@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tests.compare import sql_rows
 from undertone.functions.dictionaries import Dictionaries
+from undertone.sources.dictionaries import FILE_NAMES
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """A data folder large enough to judge estimates and models by."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_scores(sample_dir) -> list[dict]:
+    """Its scored reviews according to the SQL rules."""
+    return sql_rows(sample_dir, "scored_reviews")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A small data folder full of odd rows, in which one product has a third of the reviews."""
@@ -47,6 +61,15 @@ def dictionaries() -> Dictionaries:
     return samples.DICTIONARIES
 
 
+@pytest.fixture(scope="session")
+def dictionary_paths(tmp_path_factory) -> dict[str, Path]:
+    """The same dictionaries as five text files without a final line break."""
+    folder = tmp_path_factory.mktemp("dictionaries")
+    for name in FILE_NAMES:
+        (folder / f"{name}.txt").write_text("\n".join(samples.dictionary_files()[name]), encoding="utf-8")
+    return {name: folder / f"{name}.txt" for name in FILE_NAMES}
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every table count as too large to broadcast."""

@@ -79,7 +79,7 @@ ODD_TEXTS = [
 
 HOT_PRODUCT = "HOT"
 PRODUCT_IDS = [HOT_PRODUCT, "007", "é", "🙂", "\uffee", *(f"P{number:02}" for number in range(25))]
-FEED_START = datetime(2025, 1, 1)
+EPOCH, FEED_START = datetime(1970, 1, 1), datetime(2025, 1, 1)
 
 
 def dictionary_files() -> dict[str, list[str]]:

@@ -87,6 +87,7 @@ def distinct_reach(reviews: DataFrame) -> DataFrame:
     )
     return (
         years.withColumn("period", F.explode(F.array("year", F.lit("all"))))
+        .unionByName(reviews.sparkSession.sql("SELECT 'all' AS period, 0 AS n_reviews"), allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("n_reviews").alias("n_reviews"),

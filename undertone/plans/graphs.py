@@ -58,7 +58,7 @@ def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None,
             for _ in range(stretch):
                 received = join_neighbours(values.withColumnRenamed("node", "neighbour"))
                 parts = received.selectExpr("node", "weight * value AS value", "weight * change AS change")
-                values = parts.union(constant_part).groupBy("node").sum().toDF("node", "value", "change")
+                values = parts.union(constant_part).groupBy("node").sum("value", "change").toDF("node", "value", "change")
             values, measured = checkpoint_and_measure(values, change=F.max(F.abs("change")))
             done += stretch
             if (measured["change"] or 0.0) <= until:
