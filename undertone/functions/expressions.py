@@ -55,17 +55,31 @@ class Lookup:
         self._value_type = value_type
         self._n_shards = max(self._MIN_SHARDS, 1 << (len(entries) // 2).bit_length())
 
-    @cached_property
-    def _shards(self) -> Column:
-        shards: list[dict] = [{} for _ in range(self._n_shards)]
-        for key, value in self._entries.items():
-            shards[zlib.crc32(key.encode()) % self._n_shards][key] = value
-        return constant([shard or None for shard in shards], f"array<map<string, {self._value_type}>>")
-
     def get(self, key: Column) -> Column:
         """The value for ``key``, or null. The key is evaluated twice, so it should be cheap."""
-        return F.get(self._shards, F.crc32(key).bitwiseAND(self._n_shards - 1).cast("int"))[key]
+        _, values = self._literals
+        return F.get(values, self._value_number(key))
 
     def has(self, key: Column) -> Column:
         """Whether ``key`` is listed; false for null."""
-        return self.get(key).isNotNull()
+        return self._value_number(key).isNotNull()
+
+    def _value_number(self, key: Column) -> Column:
+        shards, _ = self._literals
+        return F.get(shards, F.crc32(key).bitwiseAND(self._n_shards - 1).cast("int"))[key]
+
+    @cached_property
+    def _literals(self) -> tuple[Column, Column]:
+        """The shards and the distinct values they point to. Sharing values keeps every task's copy small."""
+        shards: list[dict[str, int]] = [{} for _ in range(self._n_shards)]
+        numbers: dict[str, int] = {}
+        values = []
+        for key, value in self._entries.items():
+            number = numbers.setdefault(repr(value), len(values))
+            if number == len(values):
+                values.append(value)
+            shards[zlib.crc32(key.encode()) % self._n_shards][key] = number
+        return (
+            constant([shard or None for shard in shards], "array<map<string, int>>"),
+            constant(values, f"array<{self._value_type}>"),
+        )

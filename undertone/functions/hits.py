@@ -69,7 +69,7 @@ def find_hits(tokens: Column, dictionaries: Dictionaries) -> Column:
         )
 
     role_of = _roles(dictionaries)
-    return let(F.transform(tokens, lambda token: role_of.get(F.lower(token))), read)
+    return let(F.transform(tokens, lambda token: let(F.lower(token), role_of.get)), read)
 
 
 def _roles(dictionaries: Dictionaries) -> Lookup:
@@ -111,4 +111,5 @@ def _cues(tokens: Column, roles: Column, can_shout: Column, pos: Column) -> Colu
         )
         return either((role.isNotNull() | bare_so) & role.valence.isNull(), evidence)
 
-    return F.array_compact(F.transform(F.lit(list(DISTANCES)), cue))
+    has_company = F.coalesce(*(F.get(roles, pos - distance) for distance in DISTANCES)).isNotNull()
+    return either(has_company, F.array_compact(F.transform(F.lit(list(DISTANCES)), cue)), F.array())

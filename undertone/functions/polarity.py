@@ -13,45 +13,34 @@ sentence through all steps at once. Experiments stop after one of them and repea
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from undertone.functions import text, valence
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.expressions import array_sum, let
+from undertone.functions.expressions import array_sum, either, let
 from undertone.functions.hits import find_hits
 from undertone.functions.valence import AnyWeights
 
-Step = Callable[[Column], Column]
-
 _TITLE, _BODY = 0, 1
 
 
-def prepare_text(content: Column, dictionaries: Dictionaries, *then: Step) -> Column:
-    """The prepared sentences of a text, each taken through any further steps."""
+class _Prepared(NamedTuple):
+    """A prepared sentence that goes straight on to the next step, and so need not be packed into a struct."""
 
-    def prepare(masked: Column) -> Column:
-        return F.struct(
-            text.scoring_tokens(masked, dictionaries).alias("tokens"),
-            text.count_character(masked, "!").alias("n_exclamations"),
-            text.count_character(masked, "?").alias("n_questions"),
-        )
-
-    return F.transform(
-        text.sentences(content),
-        lambda sentence: reduce(let, (prepare, *then), text.mask_emoticons(sentence, dictionaries)),
-    )
+    tokens: Column
+    n_exclamations: Column
+    n_questions: Column
 
 
-def prepare_review(title: Column, body: Column, dictionaries: Dictionaries, *then: Step) -> Column:
-    return F.transform(F.array(title, body), lambda content: prepare_text(content, dictionaries, *then))
+Sentence = Column | _Prepared
+Step = Callable[[Sentence], Column]
 
 
-def advance_review(review: Column, *steps: Step) -> Column:
-    """Takes all sentences of a review through further steps."""
-    return F.transform(review, lambda content: F.transform(content, lambda sentence: reduce(let, steps, sentence)))
+def keep_tokens(sentence: Sentence) -> Column:
+    return _with_marks(sentence, tokens=sentence.tokens)
 
 
 def read(dictionaries: Dictionaries) -> Step:
@@ -59,9 +48,30 @@ def read(dictionaries: Dictionaries) -> Step:
 
 
 def weigh(weights: AnyWeights) -> Step:
-    return lambda sentence: _with_marks(
-        sentence, net=valence.net_valence(sentence.hits, weights), n_hits=F.size(sentence.hits)
-    )
+    return lambda sentence: _weighed(sentence, sentence.hits, weights)
+
+
+def read_and_weigh(dictionaries: Dictionaries, weights: AnyWeights) -> Step:
+    return lambda sentence: let(find_hits(sentence.tokens, dictionaries), lambda hits: _weighed(sentence, hits, weights))
+
+
+def prepare_text(content: Column, dictionaries: Dictionaries, then: Step = keep_tokens) -> Column:
+    """The sentences of a text, each prepared and handed to the next step."""
+
+    def prepare(masked: Column) -> Column:
+        marks = text.count_character(masked, "!"), text.count_character(masked, "?")
+        return let(text.scoring_tokens(masked, dictionaries), lambda tokens: then(_Prepared(tokens, *marks)))
+
+    return F.transform(text.sentences(content), lambda each: let(text.mask_emoticons(each, dictionaries), prepare))
+
+
+def prepare_review(title: Column, body: Column, dictionaries: Dictionaries, then: Step = keep_tokens) -> Column:
+    return F.transform(F.array(title, body), lambda content: prepare_text(content, dictionaries, then))
+
+
+def advance_review(review: Column, step: Step) -> Column:
+    """Takes all sentences of a review through one more step."""
+    return F.transform(review, lambda content: F.transform(content, step))
 
 
 def sentence_score(sentence: Column, weights: AnyWeights) -> Column:
@@ -100,9 +110,13 @@ def review_scores(weighed: Column, weights: AnyWeights) -> Column:
 
 def _score(net: Column, n_exclamations: Column, n_questions: Column, weights: AnyWeights) -> Column:
     total = valence.sentence_total(net, valence.amplifier(n_exclamations, n_questions), weights)
-    return F.when(net == 0, 0.0).otherwise(valence.normalize(total, weights))
+    return either(net == 0.0, 0.0, valence.normalize(total, weights))
+
+
+def _weighed(sentence: Sentence, hits: Column, weights: AnyWeights) -> Column:
+    return _with_marks(sentence, net=valence.net_valence(hits, weights), n_hits=F.size(hits))
 
 
-def _with_marks(sentence: Column, **fields: Column) -> Column:
+def _with_marks(sentence: Sentence, **fields: Column) -> Column:
     fields.update(n_exclamations=sentence.n_exclamations, n_questions=sentence.n_questions)
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from undertone.functions.expressions import let
 from undertone.functions.measures import is_finite
 
 # Scores this close together differ only by rounding, and count as constant.
@@ -34,9 +36,11 @@ def uniform(*keys: Column, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
 
 
-def pearson(score: Column, rating: Column) -> Column:
-    """Aggregates the correlation over the rows that have a score and a finite rating."""
-    x, y = F.when(is_finite(rating), score), F.when(is_finite(rating) & score.isNotNull(), rating)
+@cache
+def pearson(score: str, rating: str = "overall") -> Column:
+    """Aggregates the correlation of two columns over the rows that have a score and a finite rating."""
+    is_pair = is_finite(F.col(rating)) & F.isnotnull(score)
+    x, y = F.when(is_pair, F.col(score)), F.when(is_pair, F.col(rating))
     varies = (F.max(x) - F.min(x) > SCORE_NOISE) & (F.max(y) > F.min(y))
     return _coefficient(varies, F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
 
@@ -69,7 +73,7 @@ def pooled_pearson(times: Column | int = 1, over: Callable[[Column], Column] = l
 
 def _coefficient(varies: Column, covariance: Column, variance_x: Column, variance_y: Column) -> Column:
     ratio = F.try_divide(covariance, F.sqrt(variance_x) * F.sqrt(variance_y))
-    return F.when(varies & is_finite(ratio), clamp(ratio, -1.0, 1.0))
+    return let(F.when(varies, ratio), lambda value: F.when(is_finite(value), clamp(value, -1.0, 1.0)))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries, word_set
-from undertone.functions.expressions import Lookup, array_count, let
+from undertone.functions.expressions import Lookup, array_count, either, let
 
 # This control character is removed from every text, which frees it to mark the cuts between sentences.
 IGNORED_CHARACTER = _CUT = "\x1f"
@@ -66,8 +66,8 @@ def mask_emoticons(sentence: Column, dictionaries: Dictionaries) -> Column:
     """The sentence with each emoticon replaced by its placeholder."""
     masked = F.transform(pieces(sentence), lambda piece: F.coalesce(dictionaries.placeholder_of.get(piece), piece))
     # One search is much cheaper than taking the sentence apart, and most sentences have no emoticon.
-    has_emoticon = F.concat(F.lit(" "), sentence).rlike(f" {any_of(dictionaries.emoticons)}(?![^ ])")
-    return F.when(has_emoticon, F.concat_ws(" ", masked)).otherwise(sentence)
+    has_emoticon = F.concat(F.lit(" "), sentence).rlike(rf" {any_of(dictionaries.emoticons)}(?: |\z)")
+    return either(has_emoticon, F.concat_ws(" ", masked), sentence)
 
 
 def count_emoticons(sentence: Column, dictionaries: Dictionaries) -> Column:
@@ -92,7 +92,7 @@ def expand_slang(tokens: Column, slang: Mapping[str, Sequence[str]]) -> Column:
     def expand(original: Column) -> Column:
         expanded = F.flatten(F.transform(original, lambda token: F.coalesce(words_for.get(token), F.array(token))))
         # Flattening is costly and few sentences need it.
-        return F.when(F.exists(original, words_for.has), expanded).otherwise(original)
+        return either(F.exists(original, words_for.has), expanded, original)
 
     return let(tokens, expand)
 
@@ -134,7 +134,10 @@ def any_of(strings: Iterable[str]) -> str:
     endings = defaultdict(list)
     for string in sorted(strings):
         endings[string[:1]].append(string[1:])
-    branches = [
+    if not endings:
+        return "(?!)"
+    branches = "|".join(
         re.escape(first) + (any_of(rest) if len(rest) > 1 else re.escape(rest[0])) for first, rest in endings.items()
-    ]
-    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
+    )
+    shortcut = "" if "" in endings else f"(?=[{re.escape(''.join(endings))}])"
+    return f"{shortcut}(?:{branches})"

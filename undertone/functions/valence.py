@@ -8,8 +8,8 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from undertone.functions.expressions import constant, let
-from undertone.functions.hits import FLIPS, STRENGTHENS
+from undertone.functions.expressions import constant, either, let
+from undertone.functions.hits import FLIPS
 
 # How much of a modifier's effect reaches a word one, two and three places later.
 MODIFIER_REACH = (1.0, 0.95, 0.9)
@@ -72,18 +72,14 @@ def emphasized_valence(hit: Column, weights: AnyWeights) -> Column:
 
 
 def negation_factor(negation: Column, weights: AnyWeights) -> Column:
-    return (
-        F.when(negation == FLIPS, weights.negation_factor)
-        .when(negation == STRENGTHENS, weights.emphatic_factor)
-        .otherwise(1.0)
-    )
+    return either(negation.isNull(), 1.0, either(negation == FLIPS, weights.negation_factor, weights.emphatic_factor))
 
 
 def modified_valence(hit: Column, weights: AnyWeights) -> Column:
     """A hit's valence after its cues, nearest first. Each acts on the sign that the nearer ones left."""
 
     def apply(valence: Column, cue: Column) -> Column:
-        step = F.when(valence < 0, -cue.direction).otherwise(cue.direction) * weights.modifier_step
+        step = either(valence < 0.0, -cue.direction, cue.direction) * weights.modifier_step
         reach = F.element_at(F.lit(list(MODIFIER_REACH)), cue.distance) * weights.modifier_gain
         shift = F.coalesce((step + _capitals(cue.shouted, valence, weights)) * reach, F.lit(0.0))
         return (valence + shift) * negation_factor(cue.negation, weights)
@@ -92,7 +88,7 @@ def modified_valence(hit: Column, weights: AnyWeights) -> Column:
 
 
 def contrast_weight(hit: Column, weights: AnyWeights) -> Column:
-    return F.when(hit.clause == 0, 1.0).when(hit.clause < 0, weights.before_contrast).otherwise(weights.after_contrast)
+    return either(hit.clause == 0, 1.0, either(hit.clause < 0, weights.before_contrast, weights.after_contrast))
 
 
 def hit_score(hit: Column, weights: AnyWeights) -> Column:
@@ -101,8 +97,8 @@ def hit_score(hit: Column, weights: AnyWeights) -> Column:
 
 def amplifier(n_exclamations: Column, n_questions: Column) -> Column:
     """The emphasis that exclamation and question marks add to whatever a sentence says."""
-    questions = F.when(n_questions > MAX_QUESTIONS, MANY_QUESTIONS).when(n_questions > 1, n_questions * PER_QUESTION)
-    return F.least(n_exclamations, F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + questions.otherwise(0.0)
+    several = either(n_questions > MAX_QUESTIONS, MANY_QUESTIONS, n_questions * PER_QUESTION)
+    return F.least(n_exclamations, F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + either(n_questions > 1, several, 0.0)
 
 
 def net_valence(hits: Column, weights: AnyWeights) -> Column:
@@ -126,4 +122,4 @@ def star_scale(polarity: Column) -> Column:
 
 
 def _capitals(shouted: Column, valence: Column, weights: AnyWeights) -> Column:
-    return F.when(shouted, F.when(valence > 0, weights.caps_boost).otherwise(-weights.caps_boost)).otherwise(0.0)
+    return either(shouted, either(valence > 0.0, weights.caps_boost, -weights.caps_boost), 0.0)

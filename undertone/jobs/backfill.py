@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +56,10 @@ class Backfill:
 
     def _batched_reviews(self, batch_size: int) -> DataFrame:
         reviews = self.source.read(REVIEWS)
-        batches = KeyRanges(reviews, ["asin", "id"], n_ranges=math.ceil(reviews.count() / batch_size))
+        batches = KeyRanges(reviews, ["asin", "id"], range_size=batch_size)
         listed = self.source.read(PRODUCTS).select(F.col("id").alias("asin"))
         catalogued = lookup_join(reviews, listed, "asin", scatter_by="id", how="left_semi")
-        return catalogued.withColumn("batch", batches.index).hint("rebalance", "batch")
+        return batches.assign(catalogued, "batch").hint("rebalance", "batch")
 
     def _apply(self, number: int, reviews: DataFrame) -> None:
         self.reviews_score.append(number, score_reviews(spread(reviews, "id"), self.dictionaries))

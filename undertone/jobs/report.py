@@ -18,4 +18,4 @@ class ScoringReport(NamedTuple):
 
     @classmethod
     def of(cls, scored: DataFrame) -> ScoringReport:
-        return cls(*scored.agg(F.count("*"), pearson(F.col("polarity"), F.col("overall")).alias("pearson")).first())
+        return cls(*scored.agg(F.count("*"), pearson("polarity").alias("pearson")).first())

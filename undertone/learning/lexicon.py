@@ -106,5 +106,7 @@ def _words_by_sign(dictionaries: Dictionaries) -> Column:
         words, negated = F.flatten(sentences.words), F.flatten(sentences.negated)
         return F.create_map(F.lit(1), F.array_except(words, negated), F.lit(-1), F.array_distinct(negated))
 
-    steps = (lambda sentence: text.lower_all(sentence.tokens), with_negated)
-    return let(polarity.prepare_text(F.col("reviewtext"), dictionaries, *steps), by_sign)
+    def read(sentence: polarity.Sentence) -> Column:
+        return let(text.lower_all(sentence.tokens), with_negated)
+
+    return let(polarity.prepare_text(F.col("reviewtext"), dictionaries, read), by_sign)

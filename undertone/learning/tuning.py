@@ -69,8 +69,9 @@ class _Search:
     def evaluate(self, candidates: Iterable[Weights]) -> None:
         new = [weights for weights in dict.fromkeys(candidates) if weights not in self.tried]
         if new:
-            scored = with_polarities(self._readings, new).select("overall", F.posexplode("polarities"))
-            found = dict(scored.groupBy("pos").agg(pearson(F.col("col"), F.col("overall")).alias("pearson")).collect())
+            each = F.posexplode("polarities").alias("place", "polarity")
+            scored = with_polarities(self._readings, new).select("overall", each)
+            found = dict(scored.groupBy("place").agg(pearson("polarity").alias("pearson")).collect())
             self.tried.update({weights: found.get(place) for place, weights in enumerate(new)})
 
     def best(self, candidates: Iterable[Weights]) -> Weights:

@@ -43,12 +43,11 @@ def rating_baseline(reviews: DataFrame) -> Column:
 
 def rating_correlation(scored: DataFrame) -> DataFrame:
     """One row: the Pearson correlation of the rating with polarity, with its star scale, and with its two halves."""
-    rating = F.col("overall")
     correlations = with_any_rating(scored).agg(
         F.count("*").alias("n_pairs"),
-        pearson(F.col("polarity"), rating).alias("pearson"),
-        pearson(F.col("body_score"), rating).alias("pearson_body"),
-        pearson(F.col("title_score"), rating).alias("pearson_title"),
+        pearson("polarity").alias("pearson"),
+        pearson("body_score").alias("pearson_body"),
+        pearson("title_score").alias("pearson_title"),
     )
     # The star scale is a rising straight line, which leaves a correlation as it is.
     return correlations.selectExpr("n_pairs", "pearson", "pearson AS pearson_star_scale", "pearson_body", "pearson_title")
@@ -74,7 +73,7 @@ def segment_correlations(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg(F.abs(star_scale(polarity) - rating)).alias("mean_error"),
-            pearson(polarity, rating).alias("pearson"),
+            pearson("polarity").alias("pearson"),
         )
     )
 
@@ -132,7 +131,7 @@ def sampled_correlation(reviews: DataFrame, dictionaries: Dictionaries, share: f
         F.count("*").alias("n_eligible"),
         F.count("polarity").alias("n_sample"),
         F.avg("polarity").alias("mean_polarity"),
-        pearson(F.col("polarity"), F.col("overall")).alias("pearson"),
+        pearson("polarity").alias("pearson"),
     )
 
 

@@ -16,9 +16,9 @@ from undertone.functions.valence import DEFAULT_WEIGHTS, Weights, weights_array
 from undertone.operators.scoring import MIN_CHANGE, is_scorable, with_polarity
 from undertone.plans.reuse import with_computed
 
-_FULL, _NO_SLANG = "full", "no_slang"
+_NO_SLANG = "no_slang"
 _RULES_OFF = {
-    _FULL: DEFAULT_WEIGHTS,
+    "full": DEFAULT_WEIGHTS,
     "no_capitals": replace(DEFAULT_WEIGHTS, caps_boost=0.0),
     "no_modifiers": replace(DEFAULT_WEIGHTS, modifier_gain=0.0),
     "no_negation": replace(DEFAULT_WEIGHTS, negation_factor=1.0, emphatic_factor=1.0),
@@ -41,25 +41,26 @@ def with_polarities(readings: DataFrame, settings: Sequence[Weights]) -> DataFra
 def rule_ablation(reviews: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """For each rule switched off in turn: the reviews that change, their mean polarity and its correlation."""
     rows = with_polarities(read_reviews(reviews, dictionaries), list(_RULES_OFF.values()))
-    variants = {name: F.col("polarities")[place] for place, name in enumerate(_RULES_OFF)}
 
-    # Slang changes the tokens themselves, so texts that may hold any are read a second time without it.
+    # Slang changes the tokens themselves, so the reviews that may hold any are read a second time without it.
     texts = F.replace(F.concat_ws(" ", "title", "reviewtext"), F.lit(text.IGNORED_CHARACTER))
     rows = rows.withColumn("_slangy", texts.rlike(text.any_of(dictionaries.slang)))
     rows = rows.withColumns({name: F.when(F.col("_slangy"), F.col(name)) for name in ("title", "reviewtext")})
     rows = with_polarity(rows, dictionaries.without_slang())
-    variants[_NO_SLANG] = F.coalesce("polarity", variants[_FULL])
-
-    summaries = [
-        F.struct(
-            F.lit(name).alias("variant_name"),
-            F.count_if(F.abs(variant - variants[_FULL]) > MIN_CHANGE).alias("n_changed"),
-            F.avg(variant).alias("mean_polarity"),
-            pearson(variant, F.col("overall")).alias("pearson"),
+
+    names, full = F.lit([*_RULES_OFF, _NO_SLANG]), F.col("polarities")[0]
+    variants = F.map_from_arrays(names, F.array_append("polarities", F.coalesce("polarity", full)))
+    scores = rows.select("overall", full.alias("full"), F.explode(variants).alias("variant_name", "polarity"))
+    every_variant = reviews.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("variant_name"))
+    return (
+        scores.unionByName(every_variant, allowMissingColumns=True)
+        .groupBy("variant_name")
+        .agg(
+            F.count_if(F.abs(F.col("polarity") - F.col("full")) > MIN_CHANGE).alias("n_changed"),
+            F.avg("polarity").alias("mean_polarity"),
+            pearson("polarity").alias("pearson"),
         )
-        for name, variant in variants.items()
-    ]
-    return rows.agg(F.array(*summaries).alias("variants")).select(F.inline("variants"))
+    )
 
 
 @lru_cache(maxsize=8)

@@ -74,8 +74,8 @@ def _mentions(dictionaries: Dictionaries) -> Column:
     That last element lets reviews be counted in the same aggregation as sentences, without shuffling their ids.
     """
 
-    def mention(sentence: Column) -> Column:
-        weighed = let(polarity.read(dictionaries)(sentence), polarity.weigh(DEFAULT_WEIGHTS))
+    def mention(sentence: polarity.Sentence) -> Column:
+        weighed = polarity.read_and_weigh(dictionaries, DEFAULT_WEIGHTS)(sentence)
         return F.struct(
             F.array_distinct(text.lower_all(sentence.tokens)).alias("words"),
             let(weighed, lambda each: polarity.sentence_score(each, DEFAULT_WEIGHTS)).alias("score"),

@@ -140,19 +140,19 @@ def _prepared_review(dictionaries: Dictionaries, title: str, body: str) -> Colum
 
 @lru_cache(maxsize=8)
 def _prepared_polarity(dictionaries: Dictionaries) -> Column:
-    weighed = polarity.advance_review(F.col("_prepared"), *_steps(dictionaries, DEFAULT_WEIGHTS))
+    weighed = polarity.advance_review(F.col("_prepared"), polarity.read_and_weigh(dictionaries, DEFAULT_WEIGHTS))
     return polarity.review_scores(weighed, DEFAULT_WEIGHTS).polarity
 
 
 @lru_cache(maxsize=8)
 def _review_scores(dictionaries: Dictionaries, title: str, body: str, weights: Weights) -> Column:
-    weighed = polarity.prepare_review(F.col(title), F.col(body), dictionaries, *_steps(dictionaries, weights))
+    weighed = polarity.prepare_review(F.col(title), F.col(body), dictionaries, polarity.read_and_weigh(dictionaries, weights))
     return polarity.review_scores(weighed, weights)
 
 
 @lru_cache(maxsize=8)
 def _weighed_text(dictionaries: Dictionaries, column: str, weights: Weights) -> Column:
-    return polarity.prepare_text(F.col(column), dictionaries, *_steps(dictionaries, weights))
+    return polarity.prepare_text(F.col(column), dictionaries, polarity.read_and_weigh(dictionaries, weights))
 
 
 @lru_cache(maxsize=8)
@@ -174,7 +174,3 @@ def _text_summary(dictionaries: Dictionaries, column: str, weights: Weights) ->
         _weighed_text(dictionaries, column, weights),
         lambda weighed: let(polarity.sentence_scores(weighed, weights), lambda scores: summarize(weighed, scores)),
     )
-
-
-def _steps(dictionaries: Dictionaries, weights: Weights) -> tuple[polarity.Step, ...]:
-    return polarity.read(dictionaries), polarity.weigh(weights)

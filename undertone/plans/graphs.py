@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.plans.reuse import checkpoint, checkpoint_and_measure, stage
+from undertone.plans.sizing import fits_broadcast
 from undertone.plans.skew import lookup_join, repeated_join
 
 _STEPS_PER_CHECKPOINT = 5
@@ -26,21 +27,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             return members.selectExpr("member AS node", "node AS component")
-        own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        merges = checkpoint(edges.groupBy("node").agg(F.min(F.least(own, other)).id.alias("survivor")))
+        own, other = (f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in ("node", "neighbour"))
+        merges = edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS survivor"))
         moved = lookup_join(members, merges, "node", scatter_by="member", how="left")
-        members = checkpoint(moved.selectExpr("member", "coalesce(survivor, node) AS node"))
-        for _ in ("node", "neighbour"):
-            renamed = lookup_join(edges, merges, "node", scatter_by="neighbour")
-            edges = renamed.selectExpr("neighbour AS node", "survivor AS neighbour").distinct()
-        edges = stage(edges.where("node != neighbour"))
+        members = moved.selectExpr("member", "coalesce(survivor, node) AS node")
+        if not fits_broadcast(merges):
+            members = checkpoint(members)
+        half = lookup_join(edges, merges, "node", scatter_by="neighbour").toDF("origin", "node", "neighbour")
+        whole = lookup_join(half, merges, "node", scatter_by="origin").selectExpr("survivor AS node", "neighbour")
+        edges = stage(whole.where("node != neighbour").distinct())
 
 
 def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None, until: float = 0.0) -> DataFrame:
     """Iterates ``value(node) = inflow(node) + sum of weight * value(neighbour)`` from all zeros.
 
     Args:
-        edges: ``node``, ``neighbour`` and ``weight``. They are read several times, so they should be checkpointed.
+        edges: ``node``, ``neighbour`` and ``weight``.
         inflow: ``node`` and ``value``; several rows for a node add up.
         steps: stop after this many updates. Without it, each node's weights must sum to less than 1.
         until: stop once an update moves no value by more than this.

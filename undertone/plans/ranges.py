@@ -7,13 +7,15 @@ ranges before it. The cuts are literals in the plan, so a recomputed task puts e
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from undertone.functions.expressions import constant
+from undertone.functions.expressions import constant, either
+from undertone.plans.reuse import with_computed
 from undertone.plans.sizing import shuffle_partitions
 
 RANGE = "_range"
@@ -33,59 +35,57 @@ class KeyRanges:
     Args:
         order: the sort key, ascending with nulls first.
         within: columns that go before it, and within whose groups totals start anew.
-        n_ranges: how many ranges to aim for; by default as many as the rows and the cluster call for.
+        n_ranges: how many ranges to aim for.
+        range_size: or how many rows per range. By default they follow from the rows and the cluster.
     """
 
     def __init__(
-        self, rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), n_ranges: int | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        within: Sequence[str] = (),
+        *,
+        n_ranges: int | None = None,
+        range_size: int | None = None,
     ):
         self._rows, self._order, self._within = rows, order, within
         self._group = F.struct(F.lit(0).alias("_all"), *within)
-        place = F.struct(*(_column(part).alias(f"part_{i}") for i, part in enumerate(order)))
-        self._key = F.struct(self._group.alias("group"), place.alias("place"))
+        self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
         keys = rows.select(self._key.alias("key"))
-        self._cuts = _choose_cuts(keys, n_ranges)
-        self._cut_array = constant(self._cuts, ArrayType(keys.schema["key"].dataType))
+        self._key_type = keys.schema["key"].dataType
+
+        n_rows = rows.count()
+        if range_size:
+            n_ranges = math.ceil(n_rows / range_size)
+        elif not n_ranges:
+            wanted = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_RANGE)
+            n_ranges = min(wanted, shuffle_partitions(rows.sparkSession))
+        self._cuts = _sample_cuts(keys, n_rows, min(n_ranges, n_rows, _MAX_RANGES))
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
 
-    @property
-    def index(self) -> Column:
-        """The range of a row: the number of cuts at or below its key, found by binary search."""
-        steps = [1 << bit for bit in reversed(range(len(self).bit_length()))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(self._cut_array, passed + step - 1) <= self._key, passed + step).otherwise(
-                passed
-            ),
-        )
+    def assign(self, rows: DataFrame, name: str = RANGE) -> DataFrame:
+        """Adds the number of each row's range. It is found by binary search, with one projection per level."""
+        found = F.lit(0)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = constant(self._cuts[(1 << level) - 1 :: 2 << level], ArrayType(self._key_type))
+            rows = rows.withColumn(name, found * 2 + either(F.get(pivots, found) <= self._key, 1, 0))
+            found = F.col(name)
+        return with_computed(rows, name, found)
 
     def split(self) -> list[DataFrame]:
         """The rows of each range as a table of its own. Each scans the input, so this suits only a few ranges."""
-        return [self._rows.where(self.index == number) for number in range(len(self))]
-
-    def carried(self, weights: Mapping[str, Column]) -> list[dict[str, int]]:
-        """For each range, the weights that the group at its start has in earlier ranges."""
-        rows = self._rows.withColumn(RANGE, self.index)
-        tails = rows.where(self._group == F.get(self._cut_array, RANGE).group).groupBy(RANGE)
-        sums = tails.agg(*(F.sum(weight).alias(name) for name, weight in weights.items())).collect()
-        tail_of = {row[RANGE]: row.asDict() for row in sums}
-        nothing = dict.fromkeys(weights, 0)
-        carried, previous_group = [nothing], None
-        for index, cut in enumerate(self._cuts):
-            earlier = carried[-1] if cut["group"] == previous_group else nothing
-            carried.append({name: earlier[name] + tail_of.get(index, nothing)[name] for name in weights})
-            previous_group = cut["group"]
-        return carried
+        rows = self.assign(self._rows)
+        return [rows.where(F.col(RANGE) == number).drop(RANGE) for number in range(len(self))]
 
     def running_totals(self, **weights: Column) -> DataFrame:
         """Adds, for each integer weight, its sum over the group's rows up to this one, ties included.
 
         Partition ``i`` of the result is range ``i``, sorted, and the column ``RANGE`` holds that number.
         """
-        return self._totals(self._rows.withColumn(RANGE, self.index), weights, self.carried(weights))
+        rows = self.assign(self._rows)
+        return self._totals(rows, weights, self._carried(rows, weights))
 
     def numbered(self, name: str) -> DataFrame:
         """Adds each row's place in its group, from 0. The key must be unique."""
@@ -95,37 +95,43 @@ class KeyRanges:
         """The rows of :meth:`numbered` from ``start`` up to ``stop``. Only the ranges that hold them are shuffled."""
         if self._within:
             raise ValueError("A slice is taken from one order over all rows, not from groups")
-        weights = {name: F.lit(1)}
-        carried = self.carried(weights)
+        rows, weights = self.assign(self._rows), {name: F.lit(1)}
+        carried = self._carried(rows, weights)
         first, last = (sum(earlier[name] <= place for earlier in carried) - 1 for place in (start, stop - 1))
-        rows = self._rows.withColumn(RANGE, self.index).where(F.col(RANGE).between(first, last))
-        numbered = self._totals(rows, weights, carried).withColumn(name, F.col(name) - 1).drop(RANGE)
-        return numbered.where(F.col(name).between(start, stop - 1))
+        counted = self._totals(rows.where(F.col(RANGE).between(first, last)), weights, carried)
+        return counted.withColumn(name, F.col(name) - 1).drop(RANGE).where(F.col(name).between(start, stop - 1))
+
+    def _is_in_group_of_cut(self, number: Column) -> Column:
+        groups = constant([cut["group"] for cut in self._cuts], ArrayType(self._key_type["group"].dataType))
+        return self._group == F.get(groups, number)
+
+    def _carried(self, rows: DataFrame, weights: Mapping[str, Column]) -> list[dict[str, int]]:
+        """For each range, the weights that the group at its start has in earlier ranges."""
+        tails = rows.where(self._is_in_group_of_cut(F.col(RANGE))).groupBy(RANGE)
+        sums = tails.agg(*(F.sum(weight).alias(name) for name, weight in weights.items())).collect()
+        tail_of = {row[RANGE]: row.asDict() for row in sums}
+        nothing = dict.fromkeys(weights, 0)
+        carried, previous_group = [nothing], None
+        for number, cut in enumerate(self._cuts):
+            earlier = carried[-1] if cut["group"] == previous_group else nothing
+            carried.append({name: earlier[name] + tail_of.get(number, nothing)[name] for name in weights})
+            previous_group = cut["group"]
+        return carried
 
     def _totals(self, rows: DataFrame, weights: Mapping[str, Column], carried: list[dict[str, int]]) -> DataFrame:
         so_far = Window.partitionBy(RANGE, *self._within).orderBy(*self._order)
-        continues = self._group == F.get(self._cut_array, F.col(RANGE) - 1).group
+        continues = self._is_in_group_of_cut(F.col(RANGE) - 1)
         totals = {}
         for name, weight in weights.items():
             earlier = F.get(constant([entry[name] for entry in carried], "array<bigint>"), RANGE)
-            totals[name] = F.sum(weight).over(so_far) + F.when(continues, earlier).otherwise(0)
+            totals[name] = F.sum(weight).over(so_far) + either(continues, earlier, 0)
         return rows.repartitionById(len(self), RANGE).withColumns(totals)
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def _choose_cuts(keys: DataFrame, n_ranges: int | None) -> list[dict]:
-    n_rows = keys.count()
-    if n_ranges is None:
-        wanted = max(keys.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_RANGE)
-        n_ranges = min(wanted, shuffle_partitions(keys.sparkSession))
-    n_ranges = min(n_ranges, n_rows, _MAX_RANGES)
+def _sample_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[dict]:
     if n_ranges < 2:
         return []
     share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * n_ranges) / n_rows)
-    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    places = F.sequence(F.lit(1), F.lit(n_ranges - 1))
-    cuts = F.transform(places, lambda place: F.get("keys", (place / n_ranges * F.size("keys")).cast("int")))
-    return json.loads(sample.select(F.to_json(cuts)).first()[0])
+    sample = keys.sample(share, seed=0).selectExpr("sort_array(collect_list(key)) AS keys")
+    cuts = f"transform(sequence(1, {n_ranges - 1}), place -> get(keys, int(place / {n_ranges} * size(keys))))"
+    return json.loads(sample.select(F.to_json(F.expr(cuts))).collect()[0][0])

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.expressions import Lookup
-from undertone.plans.reuse import cached
-from undertone.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
+from undertone.plans.reuse import cached, stage
+from undertone.plans.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 
@@ -78,9 +78,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, scatter_by: st
 def repeated_join(facts: DataFrame, key: str, *, scatter_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function that joins the facts to a lookup table, for iterations in which only that table changes.
 
-    The facts are salted, partitioned and sorted once and then stay in place.
+    The facts are computed once. If small they are broadcast; otherwise they are salted, partitioned and sorted once
+    and then stay in place.
     """
+    facts = stage(facts)
+    if fits_broadcast(facts):
+        yield lambda lookup: F.broadcast(facts).join(lookup, key)
+        return
     hot = HotKeys.find(facts, key)
-    partitioned = hot.scatter(facts, scatter_by).repartition(partitions_for(facts), *hot.join_keys)
+    partitioned = hot.scatter(facts, scatter_by).repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)
     with cached(partitioned.sortWithinPartitions(*hot.join_keys)) as resident:
-        yield lambda lookup: hot.join(resident, lookup.hint("merge"))
+        yield lambda lookup: hot.join(resident, lookup)

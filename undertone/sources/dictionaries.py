@@ -13,9 +13,11 @@ Files have no header, further fields are ignored, and of two lines for one token
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import cache
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,17 +134,18 @@ def write_lexicon(words: DataFrame, path: str) -> None:
 
 
 def _load(lines: DataFrame, names: Sequence[str], log_level: int) -> dict[str, dict]:
-    parsed = parse_lines(lines, names).select("line_no", "file_name", "token", "weight", "expansion", "well_formed")
-    rows = parsed.limit(MAX_LINES + 1).collect()
+    line = F.struct("line_no", "file_name", "token", "weight", "expansion", "well_formed")
+    bounded = parse_lines(lines, names).coalesce(1).limit(MAX_LINES + 1)
+    rows = json.loads(bounded.agg(F.to_json(F.collect_list(line))).collect()[0][0])
     if len(rows) > MAX_LINES:
         raise ValueError(f"The dictionaries have more than {MAX_LINES:,} lines")
-    missing = set(names).intersection(FILE_NAMES).difference(row[1] for row in rows)
+    missing = set(names).intersection(FILE_NAMES).difference(row["file_name"] for row in rows)
     if missing:
         raise FileNotFoundError(f"Missing dictionaries: {', '.join(sorted(missing))}")
     values: dict[str, dict] = {name: {} for name in names}
-    for line_no, name, token, weight, expansion, well_formed in sorted(rows, key=lambda row: row[0]):
-        if well_formed:
-            values[name][token] = expansion if name == "slang" else weight
+    for row in sorted(rows, key=itemgetter("line_no")):
+        if row["well_formed"]:
+            values[row["file_name"]][row["token"]] = row.get("expansion" if row["file_name"] == "slang" else "weight")
         else:
-            log.log(log_level, "Skipped malformed line %d of the %s dictionary", line_no, name)
+            log.log(log_level, "Skipped malformed line %(line_no)d of the %(file_name)s dictionary", row)
     return values

@@ -21,8 +21,8 @@ def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
     routes = [(workspace / f"{feed.name}-waiting", workspace / f"{feed.name}-inbox") for feed in job.feeds]
     for feed, (waiting, inbox) in zip(job.feeds, routes):
         rows = archive.read(feed)
-        delivery = KeyRanges(rows, [feed.key], n_ranges=n_batches).index
-        spread(rows, feed.key).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+        deliveries = KeyRanges(rows, [feed.key], n_ranges=n_batches).assign(spread(rows, feed.key), "delivery")
+        deliveries.write.partitionBy("delivery").parquet(waiting.path)
         inbox.make()
 
     query = job.start(*(inbox.path for _, inbox in routes))
