@@ -54,9 +54,13 @@ WORDS = [
     *DICTIONARIES.slang,
     *sorted(DICTIONARIES.negators),
     *"the lid battery cable is was and and and but but this rickety sturdy".split(),
-    *"isn't it's cannot CANNOT cannotn't n't isn’t 𝒜n't écannot 3.50 7:40 Mr. e.g. vs. EMOTICON2 emoticon3 電池 ǅ".split(),
+    *"isn't it's cannot CANNOT cannotn't n't isn’t 𝒜n't écannot".split(),
+    *"3.50 7:40 Mr. e.g. vs. EMOTICON2 emoticon3 電池 ǅ".split(),
+]
+SEPARATORS = [
+    *[" "] * 14,
+    *[". ", "! ", "?? ", ", ", "... ", ".", "  ", "\n", ".\t", '." ', " . ", "-", "\x1f", "\xa0", "\x0b"],
 ]
-SEPARATORS = [*[" "] * 14, ". ", "! ", "?? ", ", ", "... ", ".", "  ", "\n", ".\t", '." ', " . ", "-", "\x1f", "\xa0", "\x0b"]
 ODD_TEXTS = [
     None,
     "",
@@ -76,6 +80,10 @@ ODD_TEXTS = [
     "Shop.test",
     "very good and " * 400,
 ]
+ODD_DOCUMENTS = [
+    *["", "{}", " { } ", "[]", "null", '"text"'],
+    *['{"asin": "HOT", "summary": "go', '{"asin": "HOT"} x', "{},1]"],
+]
 
 HOT_PRODUCT = "HOT"
 PRODUCT_IDS = [HOT_PRODUCT, "007", "é", "🙂", "\uffee", *(f"P{number:02}" for number in range(25))]
@@ -135,22 +143,20 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "reviews": [_review(chance, number) for number in [-5, 2**40, *range(0, 1200, 3)]],
         "products": [_product(chance, asin) for asin in [*PRODUCT_IDS, "UNREVIEWED", ""]],
-        "review_docs": collection([*(_review_document(chance) for _ in range(300)), *_BROKEN_DOCUMENTS]),
-        "product_docs": collection([*(_product_document(chance) for _ in range(60)), *_BROKEN_DOCUMENTS]),
+        "review_docs": collection([*(_review_document(chance) for _ in range(300)), *ODD_DOCUMENTS]),
+        "product_docs": collection([*(_product_document(chance) for _ in range(60)), *ODD_DOCUMENTS]),
         "review_feed": _feed(chance, [_review_message(chance) for _ in range(400)]),
         "product_feed": _feed(chance, [_product(chance, _asin(chance)) for _ in range(80)]),
         "documents": [{"doc_id": number, "text": _text(chance, 300)} for number in range(60)],
     }
 
 
-_BROKEN_DOCUMENTS = ["", "{}", " { } ", "[]", "null", '"text"', '{"asin": "HOT", "summary": "go', '{"asin": "HOT"} x', "{},1]"]
-
-
 def _text(chance: random.Random, longest: int) -> str | None:
     if chance.random() < 0.12:
         return chance.choice(ODD_TEXTS)
     words = chance.choices(WORDS, k=chance.randint(1, longest))
-    return "".join(chance.choice([word] * 6 + [word.upper(), word.title()]) + chance.choice(SEPARATORS) for word in words)
+    spellings = (chance.choice([word] * 6 + [word.upper(), word.title()]) for word in words)
+    return "".join(spelling + chance.choice(SEPARATORS) for spelling in spellings)
 
 
 def _asin(chance: random.Random) -> str | None:
@@ -207,7 +213,8 @@ def _spoil(chance: random.Random, fields: dict) -> str:
 
 
 def _review_document(chance: random.Random) -> str:
-    dates = ["03 7, 2019", "3 07, 2020", "02 29, 2020", "02 29, 2019", "13 1, 2019", "1 1, 2040", "2009", "a, b", "x,\t-12 "]
+    dates = ["03 7, 2019", "3 07, 2020", "02 29, 2020", "02 29, 2019", "13 1, 2019", "1 1, 2040"]
+    dates += ["2009", "a, b", "x,\t-12 "]
     extras = [{}, {}, {"score": 0.25}, {"score": None}, {"Summary": "bad", "a.b": [1, {"é": None}], "": 1e-7}]
     fields = {
         "asin": _asin(chance),
@@ -222,16 +229,18 @@ def _review_document(chance: random.Random) -> str:
 
 
 def _product_document(chance: random.Random) -> str:
-    paths = [["Home"], ["Home", "Kettles"], ["Home", "Pans", "Big"], ["Home > Pans"], [], ["Home", 1], ["Toys", None], "Toys"]
+    paths = [["Home"], ["Home", "Kettles"], ["Home", "Pans", "Big"], ["Home > Pans"]]
+    paths += [[], ["Home", 1], ["Toys", None], "Toys"]
     named = [*PRODUCT_IDS, "GHOST", 7, None]
+    unreviewed = [f"D{number}" for number in range(12)]
     fields = {
-        "asin": chance.choice([_asin(chance), f"D{chance.randint(1, 12)}", chance.choice(PRODUCT_IDS)]),
+        "asin": chance.choice([_asin(chance), chance.choice(unreviewed), chance.choice(PRODUCT_IDS)]),
         "title": f"Kettle {chance.randint(1, 99)}",
         "description": "It boils.",
         "brand": chance.choice(["Acme", " ACME ", "Zenit", "\tZenit", " ", ""]),
         "categories": chance.choices(paths, k=3),
         "related": {
-            "also_bought": chance.choices([*named, *(f"D{number}" for number in range(1, 13))] * 2, k=chance.randint(0, 4)),
+            "also_bought": chance.choices([*named, *unreviewed * 2], k=chance.randint(0, 4)),
             "variants": chance.choices(named, k=chance.randint(0, 1)),
         },
     }

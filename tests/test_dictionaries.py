@@ -17,7 +17,7 @@ def test_files_load_with_the_last_line_winning_and_malformed_lines_reported(spar
 
 
 def test_windows_line_ends_a_byte_order_mark_and_an_empty_file(spark, dictionary_paths, tmp_path):
-    (tmp_path / "negators").write_bytes('﻿not\r\n"no\\ \r\n'.encode())
+    (tmp_path / "negators").write_bytes('\ufeffnot\r\n"no\\ \r\n'.encode())
     (tmp_path / "slang").write_bytes(b"")
     paths = {**dictionary_paths, "negators": tmp_path / "negators", "slang": tmp_path / "slang"}
     loaded = load_dictionaries(spark, **paths)

@@ -57,7 +57,7 @@ def test_years_are_read_leniently_and_dates_strictly(spark):
         ",99999999999": (None, None),
     }
     measured = profile.with_measures(conformed(spark, [{"reviewTime": text} for text in expected]))
-    assert [tuple(row.values()) for row in rows_of(measured.select("review_year", "reviewed_on"))] == [*expected.values()]
+    assert measured.select("review_year", "reviewed_on").collect() == list(expected.values())
 
 
 def test_words_are_pieces_between_spaces_and_lengths_are_code_points(spark):
@@ -99,15 +99,14 @@ def test_adding_a_field_keeps_the_rest_of_the_text(spark):
 
 def test_scored_documents_keep_every_other_field(spark, awkward_dir):
     originals = objects(awkward_dir, "review_docs")
-    expected = []
-    for row in sql_rows(awkward_dir, "document_scores"):
-        doc = {**originals[row["oid"]], "score": row["score"]}
-        expected.append({"oid": row["oid"], "asin": row["asin"], "score": row["score"], "n_fields": len(doc), "doc": doc})
+    scored = sql_rows(awkward_dir, "document_scores")
     stored = by_key(queries.scored_review_documents(spark, awkward_dir), "oid")
-    assert len(stored) == len(expected)
-    for wanted in expected:
-        row = stored[wanted["oid"]]
-        assert_same_rows([{**row, "doc": json.loads(row["doc"])}], [wanted])
+    assert len(stored) == len(scored)
+    for expected in scored:
+        row, score = stored[expected["oid"]], approx(expected["score"], abs=1e-9)
+        doc = {**originals[expected["oid"]], "score": score}
+        assert json.loads(row["doc"]) == doc
+        assert (row["asin"], row["score"], row["n_fields"]) == (expected["asin"], score, len(doc))
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -48,10 +48,15 @@ def test_too_few_pairs_give_no_interval(spark):
 
 @pytest.mark.parametrize(
     "values",
-    ["(0.1d, 5d)", "(0.1d, 4.7d), (0.2d, 4.7d), (0.3d, 4.7d)", "(0.1d, 1d), (0.1d, 2d), (0.9d, NULL), (0.8d, double('NaN'))"],
+    [
+        "(0.1d, 5d)",
+        "(0.1d, 4.7d), (0.2d, 4.7d), (0.3d, 4.7d)",
+        "(0.1d, 1d), (0.1d, 2d), (0.9d, NULL), (0.8d, double('NaN'))",
+    ],
 )
 def test_an_undefined_correlation_is_null(spark, values):
-    scored = spark.sql(f"SELECT col1 AS polarity, col1 AS body_score, col1 AS title_score, col2 AS overall FROM VALUES {values}")
+    scored = spark.sql(f"SELECT col1, col1, * FROM VALUES {values}")
+    scored = scored.toDF("body_score", "title_score", "polarity", "overall")
     assert correlation.rating_correlation(scored).first()[1:] == (None,) * 4
     assert correlation.rank_correlation(scored).first().spearman is None
 

@@ -92,9 +92,10 @@ def test_an_upsert_that_stops_leaves_the_old_table_and_can_be_repeated(spark, so
         job.run(initial, feed)
     assert_same_rows(rows_of(job.products.read()), rows_of(initial))
 
+    expected = only(sql_rows(source.path, "product_upsert_job"), *PRODUCTS.columns)
     for _ in range(2):
         job.run(initial, feed)
-        assert_same_rows(rows_of(job.products.read()), only(sql_rows(source.path, "product_upsert_job"), *PRODUCTS.columns))
+        assert_same_rows(rows_of(job.products.read()), expected)
     rejected = feed.where("id IS NULL OR length(id) > 20").distinct()
     assert by_key(job.quarantine.read(), "feed_no").keys() == by_key(rejected, "feed_no").keys()
 

@@ -26,7 +26,8 @@ def test_title_and_body_weights_are_the_least_squares_solution(spark, awkward_di
     stars = np.array([row["overall"] for row in rated])
     solution = np.linalg.lstsq(design, stars)[0]
     errors = [np.sqrt(np.mean((design @ weights - stars) ** 2)) for weights in (solution, [3, 1, 1])]
-    assert tuple(evaluation.fit_title_body_weights(spark, awkward_dir).first()) == approx((len(rated), *solution, *errors))
+    fitted = evaluation.fit_title_body_weights(spark, awkward_dir).first()
+    assert tuple(fitted) == approx((len(rated), *solution, *errors))
 
 
 @pytest.mark.parametrize("title_score", ["0.3d", "body_score / 3 + 0.1"])
@@ -46,7 +47,8 @@ def test_the_star_curve_is_the_isotonic_fit(spark, awkward_dir):
 
     def fitted(place: int) -> float:
         ends = slice(place + 1, None)
-        return max(((totals[ends] - totals[start]) / (counts[ends] - counts[start])).min() for start in range(place + 1))
+        means = ((totals[ends] - totals[start]) / (counts[ends] - counts[start]) for start in range(place + 1))
+        return max(map(min, means))
 
     expected = [
         {"band": band, "n_reviews": len(stars[band]), "mean_rating": mean(stars[band]), "fitted_stars": fitted(place)}
@@ -83,7 +85,9 @@ def test_propagated_valences_equal_ten_plain_updates(spark, awkward_dir, diction
                 links[right].append((left, 1 if middle == "and" else -1))
     values = dict(dictionaries.lexicon)
     for _ in range(10):
-        updated = {word: 0.8 * mean(sign * values.get(other, 0) for other, sign in ties) for word, ties in links.items()}
+        updated = {
+            word: 0.8 * mean(sign * values.get(other, 0) for other, sign in ties) for word, ties in links.items()
+        }
         values = {**updated, **dictionaries.lexicon}
     expected = [
         {
@@ -126,7 +130,8 @@ def test_predicted_ratings_beat_the_mean_and_the_saved_model_rates_new_reviews(s
     assert training.rmse <= 0.85 * labels.std()
 
     training.model.save(spark, tmp_path / "model")
-    new = spark.sql("VALUES ('Superb', 'It is great.'), ('Awful', 'It is not great.'), ('', NULL)").toDF("title", "reviewtext")
+    texts = [("Superb", "It is great."), ("Awful", "It is not great."), ("", None)]
+    new = spark.createDataFrame(texts, "title string, reviewtext string")
     predicted = by_key(ratings.RatingModel.load(spark, tmp_path / "model").predict(new), "title", "predicted")
     assert predicted["Awful"] < predicted[""] < predicted["Superb"]
 
@@ -145,7 +150,8 @@ def test_segments_are_compact_stable_and_ordered_by_stars(spark, sample_dir, sam
     assert found.keys() == {asin for asin, pairs in reviews.items() if len(pairs) >= 5}
     points = np.array([[row[name] for name in segments.FEATURES] for row in found.values()])
     columns = (np.array(reviews[asin]).T for asin in found)
-    assert points == approx(np.array([(scores.mean(), scores.std(), (stars.mean() - 3) / 2) for scores, stars in columns]))
+    expected = [(scores.mean(), scores.std(), (stars.mean() - 3) / 2) for scores, stars in columns]
+    assert points == approx(np.array(expected))
 
     assigned = np.array([row["segment"] for row in found.values()])
     centres = np.array([points[assigned == segment].mean(axis=0) for segment in range(4)])

@@ -37,7 +37,8 @@ def test_families_are_the_connected_products(spark, awkward_dir, scored):
     expected = []
     for asin, members in families.items():
         scores = [row["score"] for row in scored if row["asin"] in members]
-        pooled = {"n_members": len(members), "n_reviews": len(scores), "family_polarity": mean(scores) if scores else None}
+        polarity = mean(scores) if scores else None
+        pooled = {"n_members": len(members), "n_reviews": len(scores), "family_polarity": polarity}
         expected.append({"asin": asin, "family": min(members), **pooled})
     assert_same_rows(rows_of(documents.product_family_sentiment(spark, awkward_dir)), expected)
 

@@ -165,7 +165,7 @@ fragments = st.sampled_from([*samples.WORDS, *samples.SEPARATORS * 3]) | st.text
 random_texts = st.lists(fragments, min_size=6, max_size=20).map("".join)
 
 
-@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
 @given(texts=st.lists(random_texts, min_size=60, max_size=60))
 def test_arbitrary_texts_score_as_in_sql(spark, tmp_path_factory, texts):
     rows = [samples.review(number, text, title=texts[number - 1].upper()) for number, text in enumerate(texts)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
 from undertone.jobs import database_load, table_sentiment
+from undertone.plans.reuse import checkpoint
 from undertone.queries.corpus import Corpus
 from undertone.sources import database as jdbc
 from undertone.sources.collections import JsonLinesStore, open_collections
@@ -62,8 +63,13 @@ def test_a_database_scan_is_balanced_however_the_keys_lie(spark, database, monke
 
 
 def test_rows_that_a_retried_task_wrote_twice_come_back_once(spark, database, awkward_dir, monkeypatch):
-    append = database.append
-    monkeypatch.setattr(database, "append", lambda layout, rows: [append(layout, rows), append(layout, rows)])
+    write = DataFrameWriter.jdbc
+
+    def write_and_repeat_some(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        write(checkpoint(spark.read.jdbc(url, table).limit(5)).write, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_some)
     reviews = FolderStore(spark, awkward_dir).read(REVIEWS)
     assert_same_rows(rows_of(database_load.run(reviews, database, REVIEWS.named("retried"), 2)), rows_of(reviews))
 

@@ -39,7 +39,10 @@ PASSWORD_VARIABLE = "UNDERTONE_DB_PASSWORD"
 Options = dict[str, dict]
 Command = Callable[[SparkSession, Namespace], None]
 
-_DICTIONARIES: Options = {f"--{name}": {"required": True, "metavar": "FILE"} for name in FILE_NAMES}
+_DICTIONARIES: Options = {
+    **{f"--{name}": {"required": True, "metavar": "FILE"} for name in FILE_NAMES},
+    "--score-emoticons": {"action": "store_true", "help": "let emoticons count; by default they are neutral"},
+}
 _TABLES: Options = {
     "--source": {"required": True, "help": "a folder, a JDBC address or catalog:<namespace>"},
     "--user": {"help": f"the database user; the password is read from {PASSWORD_VARIABLE}"},
@@ -51,9 +54,14 @@ _COLLECTIONS: Options = {
     "--products": {"type": PRODUCT_DOCS.named, "default": PRODUCT_DOCS, "help": "the name of the product collection"},
 }
 _TARGET: Options = {"--target": {"required": True, "help": "where to write"}}
+_BATCHES: Options = {
+    "--batch-size": {"type": int, "required": True, "metavar": "REVIEWS"},
+    "--copy-to": {"help": "a database or folder in which to create the finished tables"},
+}
 _OUTPUT: Options = {"--output": {"help": "a new Parquet folder for the result; without it, the first rows are shown"}}
 _STREAM: Options = {
     **_TARGET,
+    **_OUTPUT,
     "--inbox": {"required": True, "nargs": "+", "help": "the growing folder of each feed that the job reads"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; without it, the job stops once it has caught up"},
     "--files-per-batch": {"type": int},
@@ -105,11 +113,13 @@ def _score_documents(spark: SparkSession, arguments: Namespace) -> None:
     _print(document_sentiment.run(source, target, dictionaries, arguments.reviews, arguments.products))
 
 
-@_command(_DICTIONARIES, _TABLES, _TARGET, {"--batch-size": {"type": int, "required": True, "metavar": "REVIEWS"}})
+@_command(_DICTIONARIES, _TABLES, _TARGET, _BATCHES)
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
-    """Score the catalogued reviews in batches. Run it again to resume."""
-    dictionaries = _dictionaries(spark, arguments)
-    _print(Backfill(_store(spark, arguments), arguments.target, dictionaries).run(arguments.batch_size))
+    """Score the catalogued reviews in batches into a folder. Run it again to resume."""
+    backfill = Backfill(_store(spark, arguments), arguments.target, _dictionaries(spark, arguments))
+    _print(backfill.run(arguments.batch_size))
+    if arguments.copy_to:
+        backfill.copy_to(_store(spark, arguments, arguments.copy_to))
 
 
 @_command(_COLLECTIONS, _OUTPUT)
@@ -153,7 +163,8 @@ def _fold_averages(spark: SparkSession, arguments: Namespace) -> None:
 @_command(_TABLES, _COLLECTIONS, _TARGET)
 def _documents_to_tables(spark: SparkSession, arguments: Namespace) -> None:
     """Migrate both collections into the relational layouts."""
-    source, target = open_collections(spark, arguments.source, arguments.format), _store(spark, arguments, arguments.target)
+    source = open_collections(spark, arguments.source, arguments.format)
+    target = _store(spark, arguments, arguments.target)
     migration.documents_to_tables(source, target, arguments.reviews, arguments.products)
 
 
@@ -227,7 +238,8 @@ def _stream_profile(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _dictionaries(spark: SparkSession, arguments: Namespace) -> Dictionaries:
-    return load_dictionaries(spark, **{name: getattr(arguments, name) for name in FILE_NAMES})
+    loaded = load_dictionaries(spark, **{name: getattr(arguments, name) for name in FILE_NAMES})
+    return loaded.with_scored_emoticons() if arguments.score_emoticons else loaded
 
 
 def _store(spark: SparkSession, arguments: Namespace, location: str | None = None) -> Store:
@@ -249,3 +261,4 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 def _follow(job: StreamJob, arguments: Namespace) -> None:
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
     job.start(*arguments.inbox, files_per_batch=arguments.files_per_batch, **trigger).awaitTermination()
+    _deliver(job.result(), arguments)

@@ -7,10 +7,13 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from undertone.functions.expressions import let
+from undertone.functions.expressions import constant, either, let
 
 _JSON_BLANKS = " \t\n\r"
 
+# Spark's names for the JSON types; any other that it gives a parsed value is a kind of number.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
 
 def parse_object(doc: Column) -> Column:
     """The document as a variant if it is exactly one JSON object, else null.
@@ -20,15 +23,18 @@ def parse_object(doc: Column) -> Column:
     """
     seal = F.xxhash64(doc)
     parsed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.when(doc.rlike(r"\A\s*\{"), F.variant_get(F.get(sealed, 0), "$[0]", "variant"))
+
+    def unseal(pair: Column) -> Column:
+        return either(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.variant_get(pair, "$[0]", "variant"))
+
+    return either(doc.startswith("{") | doc.rlike(r"\A\s+\{"), let(parsed, unseal))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: "string", "number", "boolean", "array", "object" or "null"."""
-    names = F.create_map(*map(F.lit, ["STRI", "string", "BOOL", "boolean", "ARRA", "array", "OBJE", "object"]))
-    kind = F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
-    return F.when(F.is_variant_null(value), "null").when(value.isNotNull(), kind)
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = constant(_JSON_TYPES, "map<string, string>")[spark_type]
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
 def field(fields: Column, path: str) -> Column:
@@ -46,7 +52,8 @@ def field_names(fields: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The value of a JSON string, else null. Every variant casts to string, but only a string casts to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_array(value: Column) -> Column:

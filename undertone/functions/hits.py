@@ -6,13 +6,14 @@ corpus can be read once and then scored under many settings:
 - ``pos`` and ``base``: its place among the tokens and its valence in the lexicon;
 - ``shouted``: it is in capitals while the sentence is not;
 - ``clause``: -1 before the sentence's first "but", 1 after it, otherwise 0;
-- ``cues``: the tokens up to three places earlier that act on it, nearest first. Each has its ``distance``, the
-  ``direction`` of a modifier (else null), whether that modifier is ``shouted``, and a kind of ``negation`` (else null).
+- ``cues``: the tokens up to three places earlier that may act on it, nearest first. Each has its ``distance``, the
+  ``direction`` of a modifier (else null), whether it is ``shouted``, and a kind of ``negation`` (else null).
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ NEGATIVE_CLITIC = "n't"
 _BUT, _SO, _NEVER, _WITHOUT, _DOUBT = range(5)
 _KEYWORDS = {CONTRAST_WORD: _BUT, "so": _SO, "this": _SO, "never": _NEVER, "without": _WITHOUT, "doubt": _DOUBT}
 
+_ROLE = """struct<
+    valence: double, direction: int, negator: boolean, caseless: boolean, keyword: int,
+    modifier_spellings: array<string>
+>"""
+
+
+class _Sentence(NamedTuple):
+    """What is worked out once per sentence. ``but_place`` counts from 1 and is 0 without a "but"."""
+
+    tokens: Column
+    roles: Column
+    but_place: Column
+    has_lower_case: Column
+
+    def role(self, pos: Column) -> Column:
+        return F.get(self.roles, pos)
+
+    def is_shouted(self, pos: Column) -> Column:
+        return self.has_lower_case & is_upper(F.get(self.tokens, pos))
+
 
 def has_lower_case(tokens: Column) -> Column:
     return F.exists(tokens, lambda token: ~is_upper(token))
@@ -46,26 +67,13 @@ def has_mixed_case(tokens: Column) -> Column:
 def find_hits(tokens: Column, dictionaries: Dictionaries) -> Column:
     """The hits of one sentence in order. ``tokens`` is read many times, so it should be a column or a variable."""
 
-    def hits(roles: Column, but_place: Column, can_shout: Column) -> Column:
-        def hit(role: Column, pos: Column) -> Column:
-            token = F.get(tokens, pos)
-            evidence = F.struct(
-                pos.alias("pos"),
-                role.valence.alias("base"),
-                (can_shout & is_upper(token) & role.caseless.isNull()).alias("shouted"),
-                either(but_place == 0, 0, F.signum(pos + 1 - but_place).cast("int")).alias("clause"),
-                _cues(tokens, roles, can_shout, pos).alias("cues"),
-            )
-            # A word in both lists is a modifier only when it is spelled exactly as listed.
-            is_modifier = role.modifier_spellings.isNotNull() & F.array_contains(role.modifier_spellings, token)
-            return either(role.valence.isNotNull() & ~is_modifier, evidence)
-
-        return F.array_compact(F.transform(roles, hit))
+    def hits(sentence: _Sentence) -> Column:
+        return F.array_compact(F.transform(sentence.roles, lambda role, pos: _hit(sentence, role, pos)))
 
     def read(roles: Column) -> Column:
         return let(
             F.array_position(roles.keyword, _BUT),
-            lambda but_place: let(has_lower_case(tokens), lambda can_shout: hits(roles, but_place, can_shout)),
+            lambda place: let(has_lower_case(tokens), lambda lower: hits(_Sentence(tokens, roles, place, lower))),
         )
 
     role_of = _roles(dictionaries)
@@ -74,42 +82,54 @@ def find_hits(tokens: Column, dictionaries: Dictionaries) -> Column:
 
 def _roles(dictionaries: Dictionaries) -> Lookup:
     """Everything the rules know about a lower-cased word, so that each token is looked up only once."""
-    roles: dict[str, dict] = defaultdict(dict)
-    for attribute, values in {
+    attributes = {
         "valence": dictionaries.lexicon,
         "direction": dictionaries.modifiers,
         "negator": dict.fromkeys([*sorted(dictionaries.negators), NEGATIVE_CLITIC], True),
         "caseless": dict.fromkeys(sorted(dictionaries.caseless), True),
         "keyword": _KEYWORDS,
-    }.items():
+    }
+    roles: dict[str, dict] = defaultdict(dict)
+    for attribute, values in attributes.items():
         for word, value in values.items():
             roles[word][attribute] = value
     for spelling in dictionaries.modifiers:
         if spelling.lower() in dictionaries.lexicon:
             roles[spelling.lower()].setdefault("modifier_spellings", []).append(spelling)
-    return Lookup(
-        roles,
-        "struct<valence: double, direction: int, negator: boolean, caseless: boolean, keyword: int,"
-        " modifier_spellings: array<string>>",
+    return Lookup(roles, _ROLE)
+
+
+def _hit(sentence: _Sentence, role: Column, pos: Column) -> Column:
+    """The hit at a position, or null."""
+    side = F.signum(pos + 1 - sentence.but_place).cast("int")
+    follows_known_word = F.coalesce(*(sentence.role(pos - distance) for distance in DISTANCES)).isNotNull()
+    cues = F.array_compact(F.transform(F.lit(list(DISTANCES)), lambda distance: _cue(sentence, pos, distance)))
+    evidence = F.struct(
+        pos.alias("pos"),
+        role.valence.alias("base"),
+        (sentence.is_shouted(pos) & role.caseless.isNull()).alias("shouted"),
+        either(sentence.but_place == 0, 0, side).alias("clause"),
+        either(follows_known_word, cues, F.array()).alias("cues"),
     )
-
-
-def _cues(tokens: Column, roles: Column, can_shout: Column, pos: Column) -> Column:
-    def cue(distance: Column) -> Column:
-        role = F.get(roles, pos - distance)
-        following, nearest = F.get(roles, pos - distance + 1).keyword, F.get(roles, pos - 1).keyword
-        never_so = (role.keyword == _NEVER) & (distance > 1) & (following == _SO)
-        # "So good" and "this good" are emphatic by themselves once the sentence is under way.
-        bare_so = (distance == DISTANCES[-1]) & (pos >= distance) & nearest.eqNullSafe(_SO)
-        without_doubt = (role.keyword == _WITHOUT) & (distance > 1) & ((following == _DOUBT) | (nearest == _DOUBT))
-        negation = F.when(never_so | bare_so, STRENGTHENS).when(without_doubt, None).when(role.negator, FLIPS)
-        evidence = F.struct(
-            distance.alias("distance"),
-            role.direction.alias("direction"),
-            (can_shout & is_upper(F.get(tokens, pos - distance))).alias("shouted"),
-            negation.alias("negation"),
-        )
-        return either((role.isNotNull() | bare_so) & role.valence.isNull(), evidence)
-
-    has_company = F.coalesce(*(F.get(roles, pos - distance) for distance in DISTANCES)).isNotNull()
-    return either(has_company, F.array_compact(F.transform(F.lit(list(DISTANCES)), cue)), F.array())
+    # A word in both lists is a modifier only when it is spelled exactly as listed.
+    spellings = role.modifier_spellings
+    is_modifier = spellings.isNotNull() & F.array_contains(spellings, F.get(sentence.tokens, pos))
+    return either(role.valence.isNotNull() & ~is_modifier, evidence)
+
+
+def _cue(sentence: _Sentence, pos: Column, distance: Column) -> Column:
+    """The cue that far before a position, or null. A sentiment word is never a cue."""
+    role = sentence.role(pos - distance)
+    following, nearest = sentence.role(pos - distance + 1).keyword, sentence.role(pos - 1).keyword
+    never_so = (role.keyword == _NEVER) & (distance > 1) & (following == _SO)
+    # "So good" and "this good" are emphatic by themselves once the sentence is under way.
+    bare_so = (distance == DISTANCES[-1]) & (pos >= distance) & nearest.eqNullSafe(_SO)
+    without_doubt = (role.keyword == _WITHOUT) & (distance > 1) & ((following == _DOUBT) | (nearest == _DOUBT))
+    negation = F.when(never_so | bare_so, STRENGTHENS).when(without_doubt, None).when(role.negator, FLIPS)
+    evidence = F.struct(
+        distance.alias("distance"),
+        role.direction.alias("direction"),
+        sentence.is_shouted(pos - distance).alias("shouted"),
+        negation.alias("negation"),
+    )
+    return either((role.isNotNull() | bare_so) & role.valence.isNull(), evidence)

@@ -52,7 +52,10 @@ def weigh(weights: AnyWeights) -> Step:
 
 
 def read_and_weigh(dictionaries: Dictionaries, weights: AnyWeights) -> Step:
-    return lambda sentence: let(find_hits(sentence.tokens, dictionaries), lambda hits: _weighed(sentence, hits, weights))
+    def step(sentence: Sentence) -> Column:
+        return let(find_hits(sentence.tokens, dictionaries), lambda hits: _weighed(sentence, hits, weights))
+
+    return step
 
 
 def prepare_text(content: Column, dictionaries: Dictionaries, then: Step = keep_tokens) -> Column:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from undertone.functions.expressions import let
@@ -58,13 +57,17 @@ def moments(score: Column, rating: Column) -> list[Column]:
     ]
 
 
-def pooled_pearson(times: Column | int = 1, over: Callable[[Column], Column] = lambda total: total) -> Column:
+def pooled_pearson(times: Column | int = 1, window: WindowSpec | None = None) -> Column:
     """Aggregates rows of :func:`moments` into the correlation of all their pairs.
 
     Args:
         times: how often each row counts; at least 1.
-        over: turns each aggregate into a window function, for a running correlation.
+        window: pools the rows of a window instead of a group, for a running correlation.
     """
+
+    def over(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
+
     n, x, y, xx, yy, xy = (over(F.sum(F.col(name) * times)) for name in _SUMS)
     score_range = over(F.max("max_x")) - over(F.min("min_x"))
     varies = (score_range > SCORE_NOISE) & (over(F.max("max_y")) > over(F.min("min_y")))

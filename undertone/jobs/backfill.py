@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from undertone.plans.ranges import KeyRanges
 from undertone.plans.sizing import spread
 from undertone.plans.skew import lookup_join
 from undertone.sources.files import Folder
-from undertone.sources.layouts import PRODUCT_TOTALS, PRODUCTS, REVIEWS
-from undertone.sources.stores import Store
+from undertone.sources.layouts import PRODUCT_TOTALS, PRODUCTS, PRODUCTS_SCORE, REVIEWS
+from undertone.sources.stores import Store, refuse_existing
 from undertone.sources.versioned import TotalsTable, UpsertTable, VersionedTable, publish
 
 log = logging.getLogger(__name__)
 
+REVIEWS_SCORE = REVIEWS.named("reviews_score")
+
 _BACKLOG = "backlog"
 
 
@@ -36,24 +39,29 @@ class Backfill:
         self.source = source
         self.target = Folder(source.spark, target)
         self.dictionaries = dictionaries
-        self.reviews_score = VersionedTable(source.spark, target, REVIEWS.named("reviews_score"))
+        self.reviews_score = VersionedTable(source.spark, target, REVIEWS_SCORE)
         self.totals = TotalsTable(source.spark, target, PRODUCT_TOTALS, ["asin"])
-        self.products_score = UpsertTable(source.spark, target, PRODUCTS.named("products_score"), ["id"])
+        self.products_score = UpsertTable(source.spark, target, PRODUCTS_SCORE, ["id"])
 
-    def run(self, batch_size: int, max_batches: int | None = None) -> ScoringReport:
-        """Works off the remaining batches of about ``batch_size`` reviews, or only the next few."""
+    def run(self, batch_size: int) -> ScoringReport:
+        """Works off the remaining batches of about ``batch_size`` reviews each."""
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1")
         backlog = self.target / _BACKLOG
         if not backlog.exists():
             publish(self._batched_reviews(batch_size), self.target, _BACKLOG, partition_by=["batch"])
-        first_open = self.products_score.next_version
         numbers = sorted(int(name.removeprefix("batch=")) for name in backlog.names())
-        for number in [number for number in numbers if number >= first_open][:max_batches]:
+        for number in numbers[bisect_left(numbers, self.products_score.next_version) :]:
             log.info("Scoring batch %d of %d", number + 1, numbers[-1] + 1)
             self._apply(number, self.source.spark.read.schema(REVIEWS.schema).parquet(f"{backlog.path}/batch={number}"))
         return ScoringReport.of(self.reviews_score.read())
 
+    def copy_to(self, store: Store) -> None:
+        """Creates ``reviews_score`` and ``products_score`` in another store, such as the database of the source."""
+        refuse_existing(store, REVIEWS_SCORE, PRODUCTS_SCORE)
+        store.create(PRODUCTS_SCORE, self.products_score.read())
+        store.create(REVIEWS_SCORE, self.reviews_score.read())
+
     def _batched_reviews(self, batch_size: int) -> DataFrame:
         reviews = self.source.read(REVIEWS)
         batches = KeyRanges(reviews, ["asin", "id"], range_size=batch_size)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from undertone.functions.documents import string_field
 from undertone.functions.measures import utc_midnight
 from undertone.operators import documents
+from undertone.operators.constraints import flag_unknown_products, vet_products
 from undertone.operators.documents import NOT_AN_OBJECT
 from undertone.operators.listings import sort_by_product
 from undertone.plans.reuse import stage
 from undertone.plans.sizing import spread
-from undertone.plans.skew import lookup_join
 from undertone.plans.unions import labelled_union
 from undertone.sources.layouts import PRODUCT_DOCS, PRODUCTS, REJECTED_DOCS, REVIEW_DOCS, REVIEWS, Layout
 from undertone.sources.stores import FolderStore, Store, refuse_existing
@@ -43,9 +43,9 @@ def documents_to_tables(
     ``rejected_docs`` with its reason.
     """
     refuse_existing(target, PRODUCTS, REVIEWS, REVIEW_ORIGINS)
-    products = _vet_products(source.read(product_docs))
+    products = _product_rows(source.read(product_docs))
     target.create(PRODUCTS, products.where("reason IS NULL"))
-    reviews = _vet_reviews(source.read(review_docs), target.read(PRODUCTS))
+    reviews = _review_rows(source.read(review_docs), target.read(PRODUCTS))
     target.create(REVIEWS, reviews.where("reason IS NULL"))
     target.create(REVIEW_ORIGINS, reviews.where("reason IS NULL"))
     rejected = {
@@ -65,24 +65,20 @@ def export_sorted(source: Store, target: FolderStore) -> None:
     target.create(SORTED_REVIEWS, sort_by_product(source.read(REVIEWS)))
 
 
-def _vet_products(collection: DataFrame) -> DataFrame:
+def _product_rows(collection: DataFrame) -> DataFrame:
     """Every product document in the product layout, with its ``oid`` and the ``reason`` to leave it out, if any."""
     fields = F.col("fields")
-    reason = (
-        F.when(fields.isNull(), NOT_AN_OBJECT)
-        .when(F.isnull("id"), "null_id")
-        .when(PRODUCTS.too_long("id"), "id_too_long")
-    )
     named = documents.with_product_id(documents.parse(spread(collection, "oid"))).withColumnRenamed("asin", "id")
     texts = (string_field(fields, name).alias(name) for name in ("title", "description"))
-    candidates = stage(named.select("oid", "id", *texts, reason.alias("reason")))
+    reason = F.when(fields.isNull(), NOT_AN_OBJECT).otherwise(F.col("reason"))
+    candidates = stage(vet_products(named).select("oid", "id", *texts, reason.alias("reason")))
     firsts = candidates.groupBy("id").agg(F.min("oid").alias("oid")).selectExpr("oid", "true AS is_first")
     return candidates.join(firsts, "oid", "left").withColumns(
         {"reason": F.coalesce("reason", F.when(F.isnull("is_first"), "duplicate_id")), "polarityavg": F.lit(None)}
     )
 
 
-def _vet_reviews(collection: DataFrame, products: DataFrame) -> DataFrame:
+def _review_rows(collection: DataFrame, products: DataFrame) -> DataFrame:
     """The same for review documents. They are staged with their new ids, so that every later read sees the same."""
     reason = F.when(F.isnull("fields"), NOT_AN_OBJECT).when(
         REVIEWS.too_long("reviewername", F.col("reviewer_name")), "name_too_long"
@@ -98,7 +94,4 @@ def _vet_reviews(collection: DataFrame, products: DataFrame) -> DataFrame:
         F.col("rating").alias("overall"),
         reason.alias("reason"),
     )
-    known = products.selectExpr("id AS asin", "true AS is_known")
-    unknown = F.when(F.isnotnull("asin") & F.isnull("is_known"), "unknown_product")
-    checked = lookup_join(stage(candidates), known, "asin", scatter_by="oid", how="left")
-    return checked.withColumns({"reason": F.coalesce("reason", unknown), "polarity": F.lit(None)})
+    return flag_unknown_products(stage(candidates), products, row_key="oid").withColumn("polarity", F.lit(None))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.operators.constraints import vet_product_messages
+from undertone.operators.constraints import vet_products
 from undertone.operators.feeds import net_product_updates
 from undertone.operators.products import upsert_products
-from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS
+from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS, PRODUCTS_SCORE
 from undertone.sources.versioned import VersionedTable
 
 
@@ -19,7 +19,7 @@ class ProductUpsert:
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        self.products = VersionedTable(spark, target, PRODUCTS.named("products_score"))
+        self.products = VersionedTable(spark, target, PRODUCTS_SCORE)
         self.quarantine = VersionedTable(
             spark, target, PRODUCT_FEED.named("rejected_products").with_columns(reason="string")
         )
@@ -31,7 +31,7 @@ class ProductUpsert:
             initial: the rows that the table starts with if it does not exist yet.
         """
         self.products.replace(0, initial)
-        vetted = vet_product_messages(feed)
+        vetted = vet_products(feed)
         rejected = vetted.where("reason IS NOT NULL").distinct()
         unseen = rejected.join(self.quarantine.read().select("feed_no"), "feed_no", "left_anti")
         self.quarantine.append(self.quarantine.next_version, unseen)

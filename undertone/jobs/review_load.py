@@ -32,8 +32,10 @@ class ReviewLoad:
         """
         self.reviews.append(0, initial)
         self._carry_out()
-        new = feed.distinct().join(self.log.read().select("feed_no"), "feed_no", "left_anti")
-        self.log.append(self.reviews.next_version, vet_review_messages(new, self.reviews.read(), products))
+        keys = feed.select("feed_no", "id", "asin", "reviewername").distinct()
+        new = keys.join(self.log.read().select("feed_no"), "feed_no", "left_anti")
+        outcomes = vet_review_messages(new, self.reviews.read(), products)
+        self.log.append(self.reviews.next_version, feed.dropDuplicates(["feed_no"]).join(outcomes, "feed_no"))
         self._carry_out()
         return self.log.read().select("feed_no", "id", "asin", "outcome")
 

@@ -7,11 +7,10 @@ from undertone.jobs.report import ScoringReport
 from undertone.operators.products import product_scores
 from undertone.operators.scoring import score_reviews
 from undertone.plans.sizing import spread
-from undertone.sources.layouts import PRODUCTS, REVIEWS
+from undertone.sources.layouts import PRODUCTS, PRODUCTS_SCORE, REVIEWS
 from undertone.sources.stores import Store, refuse_existing
 
 SCORE_REVIEWS = REVIEWS.named("score_reviews")
-PRODUCTS_SCORE = PRODUCTS.named("products_score")
 
 
 def run(source: Store, target: Store, dictionaries: Dictionaries) -> ScoringReport:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -69,33 +70,32 @@ def _conjugate_gradients(
     This is the variant of Chronopoulos and Gear (1989), whose inner products all come from one job per iteration.
     Each equation is diagonally dominant by its ``margin``, so the largest residual per margin bounds the error.
     """
-    state = checkpoint(equations.selectExpr("*", "0d AS effect", "0d AS direction", "0d AS direction_image"))
-    columns = state.columns
-    previous_energy = step = None
+    state = checkpoint(equations.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))))
+    sums = [F.sum(name).alias(name) for name in (*state.drop("product_id").columns, "image")]
+    residual, image = F.col("residual"), F.col("image")
+    guess = residual / F.col("diagonal")
+    measures = {
+        "energy": F.sum(residual * guess),
+        "curvature": F.sum(image * guess),
+        "error": F.max(F.abs(residual) / F.col("margin")),
+    }
+    energy, step = math.inf, 1.0
     for _ in range(_MAX_ITERATIONS):
-        coupled = coupling(state.selectExpr("product_id", "residual / diagonal AS value"))
-        parts = state.selectExpr("*", "mass * residual / diagonal AS image").unionByName(coupled, allowMissingColumns=True)
-        state, measured = checkpoint_and_measure(
-            parts.groupBy("product_id").sum().toDF(*columns, "image"),
-            energy=F.expr("sum(residual * residual / diagonal)"),
-            curvature=F.expr("sum(image * residual / diagonal)"),
-            error=F.expr("max(abs(residual) / margin)"),
-        )
+        coupled = coupling(state.select("product_id", guess.alias("value")))
+        parts = state.withColumn("image", F.col("mass") * guess).unionByName(coupled, allowMissingColumns=True)
+        state, measured = checkpoint_and_measure(parts.groupBy("product_id").agg(*sums), **measures)
         if (measured["error"] or 0.0) <= tolerance:
             return state.select("product_id", "effect")
-        energy = measured["energy"]
-        turn = energy / previous_energy if step else 0.0
-        step = energy / (measured["curvature"] - (turn * energy / step if step else 0.0))
-        previous_energy = energy
-        direction, image = f"(residual / diagonal + {turn!r}d * direction)", f"(image + {turn!r}d * direction_image)"
-        state = state.selectExpr(
-            "product_id",
-            f"residual - {step!r}d * {image} AS residual",
-            "mass",
-            "diagonal",
-            "margin",
-            f"effect + {step!r}d * {direction} AS effect",
-            f"{direction} AS direction",
-            f"{image} AS direction_image",
+
+        turn, energy = measured["energy"] / energy, measured["energy"]
+        step = energy / (measured["curvature"] - turn * energy / step)
+        direction, direction_image = guess + F.col("direction") * turn, image + F.col("direction_image") * turn
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "effect": F.col("effect") + direction * step,
+                "residual": residual - direction_image * step,
+            }
         )
     raise ArithmeticError(f"The product effects did not converge in {_MAX_ITERATIONS} iterations")

@@ -34,7 +34,7 @@ def propagate_lexicon(
         F.sum("n").alias("n_links"), F.sum(F.nvl2("known", "n", F.lit(0))).alias("n_lexicon_links")
     )
     weight = (damping * F.col("net_sign") / F.col("n_links")).alias("weight")
-    edges = checkpoint(lookup_join(links, words, "node", scatter_by="neighbour").select("node", "neighbour", "known", weight))
+    edges = lookup_join(links, words, "node", scatter_by="neighbour").select("node", "neighbour", "known", weight)
     values = propagate(
         edges.where("known IS NULL").drop("known"),
         edges.where("known IS NOT NULL").selectExpr("node", "weight * known AS value"),

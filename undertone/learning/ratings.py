@@ -32,7 +32,7 @@ class RatingModel:
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Adds ``predicted``, between 1 and 5."""
-        rows = self._with_guesses(_with_features(reviews))
+        rows = self.with_guesses(_with_features(reviews))
         guesses = [F.col(_guess(fold)) for fold in self.members] or [F.lit(UNINFORMED_STARS)]
         return rows.select(*reviews.columns, _as_stars(sum(guesses) / len(guesses)).alias("predicted"))
 
@@ -49,7 +49,8 @@ class RatingModel:
         folds = (int(name.removeprefix("fold=")) for name in folder.names())
         return cls({fold: LinearRegressionModel.load(f"{path}/fold={fold}") for fold in folds})
 
-    def _with_guesses(self, rows: DataFrame) -> DataFrame:
+    def with_guesses(self, rows: DataFrame) -> DataFrame:
+        """Adds one column per member to rows that already have their ``features``."""
         for member in self.members.values():
             rows = member.transform(rows)
         return rows
@@ -87,9 +88,10 @@ def train_rating_model(reviews: DataFrame, n_folds: int = 2, ridge: float = 1.0,
             members[number] = regression.fit(rows.where(uses))
     model = RatingModel(members)
 
-    held_out = F.coalesce(*(F.when(fold == number, F.col(_guess(number))) for number in members), F.lit(UNINFORMED_STARS))
+    own_guesses = (F.when(fold == number, F.col(_guess(number))) for number in members)
+    held_out = F.coalesce(*own_guesses, F.lit(UNINFORMED_STARS))
     predictions, measured = checkpoint_and_measure(
-        model._with_guesses(rows).select("id", "label", _as_stars(held_out).alias("predicted")),
+        model.with_guesses(rows).select("id", "label", _as_stars(held_out).alias("predicted")),
         rmse=F.sqrt(F.avg(F.pow(F.col("predicted") - label, 2))),
     )
     return Training(model, predictions, measured["rmse"])

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from undertone.operators.correlation import rated
 from undertone.plans.reuse import checkpoint
-from undertone.plans.sizing import partitions_for
+from undertone.plans.sizing import in_fixed_layout
 
 FEATURES = ["mean_polarity", "spread", "rating_level"]
 
 _DECIMALS = 12
+_PRODUCTS_PER_TASK = 50_000
 
 
-def product_segments(
-    scored: DataFrame, n_segments: int = 4, min_reviews: int = 5, n_starts: int = 2, seed: int = 0
-) -> DataFrame:
+def product_segments(scored: DataFrame, n_segments: int = 4, min_reviews: int = 5, seed: int = 0) -> DataFrame:
     """Clusters the products by mean polarity, its spread and their stars; segment 0 has the lowest stars."""
     products = (
         rated(scored)
@@ -37,11 +36,9 @@ def product_segments(
     if products.isEmpty():
         return products.withColumn("segment", F.lit(0))
 
-    # The seeding draws rows by position, so a fixed layout makes it repeatable.
-    arranged = products.repartition(partitions_for(products), "asin").sortWithinPartitions("asin")
+    arranged = in_fixed_layout(products, "asin", _PRODUCTS_PER_TASK)
     points = checkpoint(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(arranged))
-    fits = (KMeans(k=n_segments, seed=seed + start, maxIter=100, tol=2e-3).fit(points) for start in range(n_starts))
-    clustered = min(fits, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
+    clustered = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
 
     levels = clustered.groupBy("prediction").agg(F.avg("rating_level").alias("level")).collect()
     ascending = [row.prediction for row in sorted(levels, key=lambda row: (row.level, row.prediction))]

@@ -12,13 +12,14 @@ from undertone.functions import text
 from undertone.functions.dictionaries import Dictionaries, word_set
 from undertone.functions.expressions import Lookup, constant, let
 from undertone.plans.reuse import checkpoint
-from undertone.plans.sizing import partitions_for
+from undertone.plans.sizing import in_fixed_layout
 
 NO_TOPIC = -1
 
 _TERMS_PER_LABEL = 6
 _MIN_TERM_LENGTH = 3
 _MIN_PRODUCTS_PER_TERM = 2
+_PRODUCTS_PER_TASK = 250
 
 
 def complaint_topics(
@@ -77,12 +78,8 @@ def _fit_topics(mentions: DataFrame, vocabulary: list[str], model: LDA) -> np.nd
     """
     repeated = F.array_repeat("term", (F.log2("count") + 1).cast("int"))
     known = mentions.where(word_set(set(vocabulary)).has(F.col("term")))
-    bags = (
-        known.repartition(max(partitions_for(known), 8), "asin")
-        .groupBy("asin")
-        .agg(F.flatten(F.collect_list(repeated)).alias("terms"))
-        .sortWithinPartitions("asin")
-    )
+    bags = checkpoint(known.groupBy("asin").agg(F.flatten(F.collect_list(repeated)).alias("terms")))
+    bags = in_fixed_layout(bags, "asin", _PRODUCTS_PER_TASK)
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(bags)
     fitted = model.setParams(subsamplingRate=1.0, learningOffset=1.0).fit(checkpoint(vectors.select("features")))
     return fitted.topicsMatrix().toArray()

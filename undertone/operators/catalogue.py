@@ -61,7 +61,7 @@ def family_sentiment(scored: DataFrame, parsed_products: DataFrame) -> DataFrame
 
 
 def related_product_estimates(
-    scored: DataFrame, parsed_products: DataFrame, trust: float = 0.85, tolerance: float = 2e-7
+    scored: DataFrame, parsed_products: DataFrame, trust: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """Stars for every product: from its own reviews, or else from the products that are bought with it.
 
@@ -72,7 +72,8 @@ def related_product_estimates(
         average_polarity(scored), mean=F.sum(F.col("mean_polarity") * F.col("n_reviews")) / F.sum("n_reviews")
     )
     corpus_mean = measured["mean"] or 0.0
-    reviewed = averages.select(F.col("asin").alias("node"), "n_reviews", (F.col("mean_polarity") - corpus_mean).alias("own"))
+    deviation = (F.col("mean_polarity") - corpus_mean).alias("own")
+    reviewed = averages.select(F.col("asin").alias("node"), "n_reviews", deviation)
 
     products, links = _product_links(parsed_products, "related.also_bought")
     links = checkpoint(links)

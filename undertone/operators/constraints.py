@@ -30,30 +30,36 @@ def unknown_products(reviews: DataFrame, product_ids: DataFrame) -> DataFrame:
 
 
 def vet_review_messages(messages: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
-    """Adds the ``outcome`` of inserting each message into the stored reviews: "loaded", or the constraint it breaks.
+    """For each ``feed_no``, the ``outcome`` of inserting it into the stored reviews: "loaded", or what it breaks.
 
-    Messages count in the order of their ``feed_no``, and one that is rejected does not claim its id.
+    Each message must come once. They count in order, and one that is rejected does not claim its id.
     """
-    known = products.selectExpr("id AS asin", "true AS is_known")
-    broken = (
+    malformed = (
         F.when(F.isnull("id"), "null_id")
         .when(REVIEWS.too_long("reviewername"), "name_too_long")
         .when(REVIEWS.too_long("asin"), "asin_too_long")
-        .when(F.isnotnull("asin") & F.isnull("is_known"), "unknown_product")
     )
-    checked = lookup_join(messages, known, "asin", scatter_by="feed_no", how="left")
-    checked = checkpoint(checked.withColumn("outcome", broken).drop("is_known"))
+    messages = messages.select("feed_no", "id", "asin", malformed.alias("reason"))
+    checked = checkpoint(flag_unknown_products(messages, products, row_key="feed_no"))
     accepted = (
-        checked.where("outcome IS NULL")
+        checked.where("reason IS NULL")
         .groupBy("id")
         .agg(F.min("feed_no").alias("feed_no"))
         .join(stored.select("id"), "id", "left_anti")
         .select("feed_no", F.lit(LOADED).alias("accepted"))
     )
-    outcome = F.coalesce("outcome", "accepted", F.lit("duplicate_id"))
-    return checked.join(accepted, "feed_no", "left").withColumn("outcome", outcome).drop("accepted")
+    outcome = F.coalesce("reason", "accepted", F.lit("duplicate_id"))
+    return checked.join(accepted, "feed_no", "left").select("feed_no", outcome.alias("outcome"))
+
+
+def flag_unknown_products(reviews: DataFrame, products: DataFrame, row_key: str) -> DataFrame:
+    """Sets the ``reason`` of reviews that have none yet to "unknown_product" if their ``asin`` is not listed."""
+    known = products.selectExpr("id AS asin", "true AS is_known")
+    unknown = F.when(F.isnotnull("asin") & F.isnull("is_known"), "unknown_product")
+    joined = lookup_join(reviews, known, "asin", scatter_by=row_key, how="left")
+    return joined.withColumn("reason", F.coalesce("reason", unknown)).drop("is_known")
 
 
-def vet_product_messages(messages: DataFrame) -> DataFrame:
-    """Adds the ``reason`` for which the product table would reject each message; null if there is none."""
-    return messages.withColumn("reason", F.when(F.isnull("id"), "null_id").when(PRODUCTS.too_long("id"), "id_too_long"))
+def vet_products(rows: DataFrame) -> DataFrame:
+    """Adds the ``reason`` for which the product table would reject each row's id; null if there is none."""
+    return rows.withColumn("reason", F.when(F.isnull("id"), "null_id").when(PRODUCTS.too_long("id"), "id_too_long"))

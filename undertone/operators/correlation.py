@@ -50,7 +50,9 @@ def rating_correlation(scored: DataFrame) -> DataFrame:
         pearson("title_score").alias("pearson_title"),
     )
     # The star scale is a rising straight line, which leaves a correlation as it is.
-    return correlations.selectExpr("n_pairs", "pearson", "pearson AS pearson_star_scale", "pearson_body", "pearson_title")
+    return correlations.selectExpr(
+        "n_pairs", "pearson", "pearson AS pearson_star_scale", "pearson_body", "pearson_title"
+    )
 
 
 def segment_correlations(scored: DataFrame) -> DataFrame:
@@ -84,26 +86,7 @@ def rank_correlation(scored: DataFrame) -> DataFrame:
     Reviews are counted per distinct pair of values, so ties, however many, are single rows when they are ranked.
     """
     n, rating = F.col("n"), F.col("overall")
-    cells = rated(scored).groupBy(settled("polarity").alias("polarity"), "overall").agg(F.count("*").alias("n"))
-    n_low = F.when(rating <= _LOW_RATING, n).otherwise(0)
-    cells = KeyRanges(checkpoint(cells), ["polarity"]).running_totals(through=n, low_through=n_low)
-    ties = Window.partitionBy(RANGE, "polarity")
-    ranked = cells.withColumns(
-        {
-            "x": F.col("through") - F.sum(n).over(ties) / 2,
-            "lows_beaten": F.col("low_through") - F.sum(n_low).over(ties) / 2,
-        }
-    )
-    by_rating = ranked.groupBy("overall").agg(
-        F.sum(n).alias("n"),
-        F.expr("sum(n * x) AS sum_x"),
-        F.expr("sum(n * x * x) AS sum_xx"),
-        F.expr("sum(n * lows_beaten) AS wins"),
-        F.min("x").alias("min_x"),
-        F.max("x").alias("max_x"),
-    )
-    by_rating = KeyRanges(checkpoint(by_rating), ["overall"]).running_totals(through=n)
-
+    by_rating = KeyRanges(checkpoint(_polarity_ranks_by_rating(scored)), ["overall"]).running_totals(through=n)
     y = F.col("through") - n / 2
     # Both ranks run from 0 to the number of reviews, so both have half of it as their mean.
     centering = F.pow(F.sum(n), 3) / 4
@@ -111,7 +94,7 @@ def rank_correlation(scored: DataFrame) -> DataFrame:
     spearman = F.try_divide(F.sum(F.col("sum_x") * y) - centering, F.sqrt(spread_x * spread_y))
     both_vary = (F.max("max_x") > F.min("min_x")) & (F.count("*") > 1)
     is_high = rating >= _HIGH_RATING
-    n_comparisons = F.sum(F.when(is_high, n)).cast("double") * F.sum(n_low)
+    n_comparisons = F.sum(F.when(is_high, n)).cast("double") * F.sum(F.when(rating <= _LOW_RATING, n))
     return by_rating.agg(
         F.coalesce(F.sum(n), F.lit(0)).alias("n_reviews"),
         F.when(both_vary, clamp(spearman, -1.0, 1.0)).alias("spearman"),
@@ -119,7 +102,9 @@ def rank_correlation(scored: DataFrame) -> DataFrame:
     )
 
 
-def sampled_correlation(reviews: DataFrame, dictionaries: Dictionaries, share: float = 0.01, seed: int = 0) -> DataFrame:
+def sampled_correlation(
+    reviews: DataFrame, dictionaries: Dictionaries, share: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Estimates mean polarity and its correlation with the rating, scoring only a random share of the reviews.
 
     The draw is a hash of the review id, so it does not depend on row order or partitioning.
@@ -163,6 +148,29 @@ def correlation_interval(scored: DataFrame, level: float = 0.95, n_resamples: in
     return summary.select("n_pairs", "pearson", ends[0].alias("ci_low"), ends[1].alias("ci_high"))
 
 
+def _polarity_ranks_by_rating(scored: DataFrame) -> DataFrame:
+    """Per rating, its ``n`` reviews, sums and extremes of their polarity ranks ``x``, and the complaints they beat."""
+    n = F.col("n")
+    n_low = F.when(F.col("overall") <= _LOW_RATING, n).otherwise(0)
+    cells = rated(scored).groupBy(settled("polarity").alias("polarity"), "overall").agg(F.count("*").alias("n"))
+    cells = KeyRanges(checkpoint(cells), ["polarity"]).running_totals(through=n, low_through=n_low)
+    ties = Window.partitionBy(RANGE, "polarity")
+    ranked = cells.withColumns(
+        {
+            "x": F.col("through") - F.sum(n).over(ties) / 2,
+            "lows_beaten": F.col("low_through") - F.sum(n_low).over(ties) / 2,
+        }
+    )
+    return ranked.groupBy("overall").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n * x) AS sum_x"),
+        F.expr("sum(n * x * x) AS sum_xx"),
+        F.expr("min(x) AS min_x"),
+        F.expr("max(x) AS max_x"),
+        F.expr("sum(n * lows_beaten) AS wins"),
+    )
+
+
 def _poisson(quantile: Column) -> Column:
     """The given quantile of the Poisson distribution with mean 1."""
     cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))

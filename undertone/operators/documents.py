@@ -14,7 +14,7 @@ from undertone.functions import documents as json
 from undertone.functions import measures
 from undertone.functions.dictionaries import Dictionaries
 from undertone.operators.scoring import score_reviews
-from undertone.plans.reuse import checkpoint_and_measure, with_computed, with_fields
+from undertone.plans.reuse import checkpoint_and_measure, with_computed
 
 # The string fields of a review document, by the column that each becomes.
 _REVIEW_STRINGS = {
@@ -50,14 +50,7 @@ def unreadable(collection: DataFrame) -> DataFrame:
 
 def conform_reviews(parsed: DataFrame) -> DataFrame:
     """Adds a review document's typed columns, and the names of its ``other_fields``."""
-    return with_fields(parsed, _review_columns()).withColumns(
-        {
-            "reviewed_on": measures.parse_document_date(F.col("review_time")),
-            "other_fields": F.sort_array(
-                F.array_except(json.field_names(F.col("fields")), F.lit([*_REVIEW_STRINGS.values(), _RATING]))
-            ),
-        }
-    )
+    return parsed.withColumns(_review_columns())
 
 
 def score_documents(parsed: DataFrame, dictionaries: Dictionaries) -> DataFrame:
@@ -128,7 +121,13 @@ def field_census(parsed: DataFrame) -> DataFrame:
 
 
 @cache
-def _review_columns() -> Column:
+def _review_columns() -> dict[str, Column]:
     fields = F.col("fields")
-    strings = (json.string_field(fields, name).alias(column) for column, name in _REVIEW_STRINGS.items())
-    return F.struct(*strings, json.number_field(fields, _RATING).alias("rating"))
+    strings = {column: json.string_field(fields, name) for column, name in _REVIEW_STRINGS.items()}
+    others = F.array_except(json.field_names(fields), F.lit([*_REVIEW_STRINGS.values(), _RATING]))
+    return {
+        **strings,
+        "rating": json.number_field(fields, _RATING),
+        "reviewed_on": measures.parse_document_date(strings["review_time"]),
+        "other_fields": F.sort_array(others),
+    }

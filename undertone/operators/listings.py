@@ -35,7 +35,7 @@ def nest_reviews(reviews: DataFrame, products: DataFrame, page_size: int = PAGE_
         .join(reviews.groupBy("asin").count(), "asin")
         .withColumn("page_no", F.explode(F.sequence(F.lit(0), last_page)))
     )
-    return pages.join(headers, ["asin", "page_no"]).select(
+    return pages.join(headers.hint("shuffle_hash"), ["asin", "page_no"]).select(
         "asin", "page_no", "title", "description", F.size("reviews").alias("n_reviews"), "reviews"
     )
 
@@ -48,6 +48,9 @@ def sort_by_product(reviews: DataFrame) -> DataFrame:
 def review_page(reviews: DataFrame, products: DataFrame, offset: int, limit: int = PAGE_SIZE) -> DataFrame:
     """A page of the reviews in product order. Reviews of unlisted products drop out after the page is cut."""
     page = _product_order(reviews).numbered_slice("row_no", offset, offset + limit)
+    if limit <= PAGE_SIZE:
+        # A page this short goes to the products, which spares shuffling the catalogue for it.
+        page = F.broadcast(page)
     return page.join(products.selectExpr("id AS asin", "title AS product_title"), "asin")
 
 

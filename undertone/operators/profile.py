@@ -57,9 +57,12 @@ def profile_corpus(reviews: DataFrame) -> DataFrame:
 def year_star_histogram(reviews: DataFrame) -> DataFrame:
     """Reviews and their mean number of words by year and stars, with subtotals; ``grain`` names the grouping."""
     grain = F.get(F.lit(["year_stars", "year", "stars", "all"]), F.grouping_id().cast("int"))
-    cube = with_measures(reviews).cube("review_year", "stars")
-    counted = cube.agg(grain.alias("grain"), F.count("*").alias("n_reviews"), F.avg("text_words").alias("mean_text_words"))
-    return counted.select("grain", "review_year", "stars", "n_reviews", "mean_text_words")
+    return (
+        with_measures(reviews)
+        .cube("review_year", "stars")
+        .agg(grain.alias("grain"), F.count("*").alias("n_reviews"), F.avg("text_words").alias("mean_text_words"))
+        .select("grain", "review_year", "stars", "n_reviews", "mean_text_words")
+    )
 
 
 def length_quantiles(reviews: DataFrame) -> DataFrame:

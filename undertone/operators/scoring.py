@@ -146,7 +146,8 @@ def _prepared_polarity(dictionaries: Dictionaries) -> Column:
 
 @lru_cache(maxsize=8)
 def _review_scores(dictionaries: Dictionaries, title: str, body: str, weights: Weights) -> Column:
-    weighed = polarity.prepare_review(F.col(title), F.col(body), dictionaries, polarity.read_and_weigh(dictionaries, weights))
+    step = polarity.read_and_weigh(dictionaries, weights)
+    weighed = polarity.prepare_review(F.col(title), F.col(body), dictionaries, step)
     return polarity.review_scores(weighed, weights)
 
 

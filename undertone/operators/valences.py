@@ -21,7 +21,9 @@ def sentiment_words(prepared: DataFrame, dictionaries: Dictionaries) -> DataFram
     """
     tokens = F.col("tokens")
     but_place = F.array_position(text.lower_all(tokens), CONTRAST_WORD).cast("int")
-    sentences = with_hits(prepared, dictionaries).withColumns({"cap_diff": has_mixed_case(tokens), "but_pos": but_place})
+    sentences = with_hits(prepared, dictionaries).withColumns(
+        {"cap_diff": has_mixed_case(tokens), "but_pos": but_place}
+    )
     words = F.transform(
         "hits",
         lambda hit: F.struct(
@@ -64,4 +66,6 @@ def degree_modifiers(words: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Da
 def contrast_shift(words: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Adds the ``weight`` of the word's side of a "but", and its final ``score``."""
     hit = F.col("hit")
-    return words.withColumns({"weight": valence.contrast_weight(hit, weights), "score": valence.hit_score(hit, weights)})
+    return words.withColumns(
+        {"weight": valence.contrast_weight(hit, weights), "score": valence.hit_score(hit, weights)}
+    )

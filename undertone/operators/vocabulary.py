@@ -84,10 +84,11 @@ def frequent_phrases(words: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 def _uses(tokens: Column) -> Column:
     """Each token with a flag that is set on one of its occurrences."""
-    return let(
-        F.sort_array(tokens),
-        lambda ordered: F.transform(
-            ordered,
-            lambda token, i: F.struct(token.alias("token"), (~token.eqNullSafe(F.get(ordered, i - 1))).alias("is_first")),
-        ),
-    )
+
+    def flagged(ordered: Column) -> Column:
+        def use(token: Column, place: Column) -> Column:
+            return F.struct(token.alias("token"), (~token.eqNullSafe(F.get(ordered, place - 1))).alias("is_first"))
+
+        return F.transform(ordered, use)
+
+    return let(F.sort_array(tokens), flagged)

@@ -53,6 +53,7 @@ def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None,
     first = inflow.groupBy("node").agg(F.sum("value").alias("value")).withColumn("change", F.col("value"))
     values = checkpoint(first)
     constant_part = values.withColumn("change", F.lit(0.0))
+    sums = [F.sum(name).alias(name) for name in ("value", "change")]
     done = 1
     with repeated_join(edges, "neighbour", scatter_by="node") as join_neighbours:
         while done != steps:
@@ -60,7 +61,7 @@ def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None,
             for _ in range(stretch):
                 received = join_neighbours(values.withColumnRenamed("node", "neighbour"))
                 parts = received.selectExpr("node", "weight * value AS value", "weight * change AS change")
-                values = parts.union(constant_part).groupBy("node").sum("value", "change").toDF("node", "value", "change")
+                values = parts.union(constant_part).groupBy("node").agg(*sums)
             values, measured = checkpoint_and_measure(values, change=F.max(F.abs("change")))
             done += stretch
             if (measured["change"] or 0.0) <= until:

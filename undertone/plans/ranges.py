@@ -16,11 +16,10 @@ from pyspark.sql.types import ArrayType
 
 from undertone.functions.expressions import constant, either
 from undertone.plans.reuse import with_computed
-from undertone.plans.sizing import shuffle_partitions
+from undertone.plans.sizing import partitions_for
 
 RANGE = "_range"
 
-_ROWS_PER_RANGE = 250_000
 _SAMPLES_PER_RANGE = 20
 _MIN_SAMPLES = 1_000
 # Spark numbers output files with five digits; beyond that, name order would no longer be range order.
@@ -54,13 +53,12 @@ class KeyRanges:
         keys = rows.select(self._key.alias("key"))
         self._key_type = keys.schema["key"].dataType
 
-        n_rows = rows.count()
+        self.n_rows = rows.count()
         if range_size:
-            n_ranges = math.ceil(n_rows / range_size)
+            n_ranges = math.ceil(self.n_rows / range_size)
         elif not n_ranges:
-            wanted = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_RANGE)
-            n_ranges = min(wanted, shuffle_partitions(rows.sparkSession))
-        self._cuts = _sample_cuts(keys, n_rows, min(n_ranges, n_rows, _MAX_RANGES))
+            n_ranges = partitions_for(rows.sparkSession, self.n_rows)
+        self._cuts = _sample_cuts(keys, self.n_rows, min(n_ranges, self.n_rows, _MAX_RANGES))
 
     def __len__(self) -> int:
         return len(self._cuts) + 1

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Below this much input per core, a scan may be a handful of row groups that leave most cores idle.
 _SPLITTABLE_BYTES_PER_CORE = 8 << 20
-_ROWS_PER_PARTITION = 50_000
+_UNKNOWN_BYTES = 1 << 56
+_ROWS_PER_PARTITION = 250_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,14 +25,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """Counts the rows and returns how many partitions they are worth, at most the session's shuffle partitions."""
-    return min(rows.count() // _ROWS_PER_PARTITION + 1, shuffle_partitions(rows.sparkSession))
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions to use where adaptive execution cannot merge them: the session's, or fewer for few rows."""
+    return min(max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_PARTITION), shuffle_partitions(spark))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deals a small table out to all cores before costly row-by-row work. A large one is left where it is."""
+    """Deals a table out to all cores before costly row-by-row work, unless its scan already keeps them busy.
+
+    That concerns small files, and sources of unknown size with few partitions, such as a database.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _SPLITTABLE_BYTES_PER_CORE:
+    size = estimated_bytes(rows)
+    if size < cores * _SPLITTABLE_BYTES_PER_CORE or (size >= _UNKNOWN_BYTES and rows.rdd.getNumPartitions() < cores):
         return rows.repartition(cores, key)
     return rows
+
+
+def in_fixed_layout(rows: DataFrame, key: str, rows_per_partition: int) -> DataFrame:
+    """Partitions and sorts by a unique key, so that models that draw rows by position give the same result again."""
+    n_partitions = min(rows.count() // rows_per_partition + 1, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(n_partitions, key).sortWithinPartitions(key)

@@ -1,7 +1,8 @@
 WITH paths AS (
     SELECT asin, unnest(json_extract(doc, '$.categories[*]')) AS path FROM first_product_documents
 ), named AS (
-    SELECT asin, json_extract_string(path, '$[*]') AS names, unnest(range(1, json_array_length(path)::BIGINT + 1)) AS depth
+    SELECT asin, json_extract_string(path, '$[*]') AS names,
+           unnest(range(1, json_array_length(path)::BIGINT + 1)) AS depth
     FROM paths
     WHERE list_distinct(json_type(path, '$[*]')) = ['VARCHAR']
 ), nodes AS (

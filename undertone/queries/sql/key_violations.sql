@@ -8,7 +8,7 @@ WITH keyed AS (
     UNION ALL SELECT 'review_feed', asin FROM review_messages ANTI JOIN products ON products.id = asin
     UNION ALL SELECT 'review_docs', asin FROM typed_review_documents ANTI JOIN first_product_documents USING (asin)
 )
-SELECT table_name, 'null_id' AS problem, '' AS key_value, count(*) AS n_rows FROM keyed WHERE id IS NULL GROUP BY table_name
+SELECT table_name, 'null_id' AS problem, '' AS key_value, count(*) AS n_rows FROM keyed WHERE id IS NULL GROUP BY ALL
 UNION ALL
 SELECT table_name, 'duplicate_id', id, count(*) FROM keyed WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 UNION ALL

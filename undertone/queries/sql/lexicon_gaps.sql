@@ -13,6 +13,7 @@ WITH corpus AS (
     ) AS z
     FROM words
 )
-SELECT word, n_reviews, mean_rating, CASE WHEN z >= 3 THEN 'positive' WHEN z <= -3 THEN 'negative' ELSE 'none' END AS leaning
+SELECT word, n_reviews, mean_rating,
+       CASE WHEN z >= 3 THEN 'positive' WHEN z <= -3 THEN 'negative' ELSE 'none' END AS leaning
 FROM tested
 WHERE n_reviews >= 10

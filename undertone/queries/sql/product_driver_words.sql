@@ -6,7 +6,9 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT asin, if(total_score > 0, 'raises', 'lowers') AS side,
-       row_number() OVER (PARTITION BY asin, total_score > 0 ORDER BY abs(round(total_score, 9)) DESC, word)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY asin, total_score > 0 ORDER BY abs(round(total_score, 9)) DESC, word
+       )::INTEGER AS place,
        word, n_hits, total_score
 FROM totals
 WHERE round(total_score, 9) <> 0

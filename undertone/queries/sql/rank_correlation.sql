@@ -4,7 +4,8 @@ WITH rounded AS (
     SELECT overall,
            rank() OVER (ORDER BY polarity) + (count(*) OVER (PARTITION BY polarity) - 1) / 2 AS x,
            rank() OVER (ORDER BY overall) + (count(*) OVER (PARTITION BY overall) - 1) / 2 AS y,
-           count_if(overall <= 2) OVER (ORDER BY polarity) - count_if(overall <= 2) OVER (PARTITION BY polarity) / 2 AS wins
+           count_if(overall <= 2) OVER (ORDER BY polarity)
+               - count_if(overall <= 2) OVER (PARTITION BY polarity) / 2 AS wins
     FROM rounded
 )
 SELECT count(*) AS n_reviews, nullif(corr(x, y), 'nan') AS spearman,

@@ -10,5 +10,7 @@ WITH checked AS (
     FROM review_messages
 )
 SELECT feed_no, id, asin,
-       coalesce(problem, if(feed_no = min(feed_no) OVER (PARTITION BY id, problem), 'loaded', 'duplicate_id')) AS outcome
+       coalesce(
+           problem, if(feed_no = min(feed_no) OVER (PARTITION BY id, problem), 'loaded', 'duplicate_id')
+       ) AS outcome
 FROM checked

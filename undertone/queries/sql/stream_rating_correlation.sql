@@ -1,5 +1,7 @@
 WITH pairs AS (
-    SELECT received_at::DATE AS day, polarity, overall FROM message_scores WHERE isfinite(overall) AND polarity IS NOT NULL
+    SELECT received_at::DATE AS day, polarity, overall
+    FROM message_scores
+    WHERE isfinite(overall) AND polarity IS NOT NULL
 )
 SELECT received_day,
        count(*) FILTER (WHERE day = received_day) AS n_pairs,

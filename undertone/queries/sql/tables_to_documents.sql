@@ -5,6 +5,6 @@ WITH exported AS (
     FROM reviews
 )
 SELECT *,
-       (1 + list_count([asin, reviewer_name, summary, review_text, review_time]) + list_count([overall, score]))::INTEGER
-           AS n_fields
+       (1 + list_count([asin, reviewer_name, summary, review_text, review_time])
+           + list_count([overall, score]))::INTEGER AS n_fields
 FROM exported

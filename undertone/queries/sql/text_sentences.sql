@@ -4,7 +4,9 @@ WITH marked AS (
     )
     FROM review_texts
 ), cut AS (
-    SELECT *, string_split(regexp_replace(text, '\b(Mr|Mrs|Ms|Dr|St|vs|e\.g|i\.e)\.\x1f', '\1. ', 'g'), chr(31)) AS pieces
+    SELECT *, string_split(
+        regexp_replace(text, '\b(Mr|Mrs|Ms|Dr|St|vs|e\.g|i\.e)\.\x1f', '\1. ', 'g'), chr(31)
+    ) AS pieces
     FROM marked
 ), trimmed AS (
     SELECT *, list_filter(

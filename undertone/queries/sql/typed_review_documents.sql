@@ -4,6 +4,8 @@ SELECT oid, doc, asin,
        if(json_type(doc, 'summary') = 'VARCHAR', doc ->> 'summary', NULL) AS title,
        if(json_type(doc, 'reviewText') = 'VARCHAR', doc ->> 'reviewText', NULL) AS body,
        if(json_type(doc, 'reviewTime') = 'VARCHAR', doc ->> 'reviewTime', NULL) AS review_time,
-       if(json_type(doc, 'overall') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), try_cast(doc ->> 'overall' AS DOUBLE), NULL) AS rating
+       CASE
+           WHEN json_type(doc, 'overall') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN try_cast(doc ->> 'overall' AS DOUBLE)
+       END AS rating
 FROM json_objects
 WHERE collection_name = 'review_docs'

@@ -22,7 +22,8 @@ WITH looked_up AS (
 ), in_context AS (
     SELECT *,
            lag(cue, 1) OVER ordered AS c1, lag(cue, 2) OVER ordered AS c2, lag(cue, 3) OVER ordered AS c3,
-           variant_name <> 'no_capitals' AND bool_or(is_upper) OVER whole AND NOT bool_and(is_upper) OVER whole AS cap_diff,
+           variant_name <> 'no_capitals'
+               AND bool_or(is_upper) OVER whole AND NOT bool_and(is_upper) OVER whole AS cap_diff,
            min(if(word = 'but', pos, NULL)) OVER whole AS but_pos
     FROM packed
     WINDOW whole AS (PARTITION BY variant_name, kind, id, sentence_no), ordered AS (whole ORDER BY pos)

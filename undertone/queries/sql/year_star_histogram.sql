@@ -1,4 +1,4 @@
-SELECT CASE grouping(review_year, stars) WHEN 0 THEN 'year_stars' WHEN 1 THEN 'year' WHEN 2 THEN 'stars' ELSE 'all' END AS grain,
+SELECT ['year_stars', 'year', 'stars', 'all'][grouping(review_year, stars) + 1] AS grain,
        review_year, stars, count(*) AS n_reviews, avg(text_words) AS mean_text_words
 FROM review_measures
 GROUP BY GROUPING SETS ((review_year, stars), (review_year), (stars), ())

@@ -62,9 +62,8 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 @cache
 def _parsed_columns() -> dict[str, Column]:
     name, line = F.col("file_name"), F.col("line_text")
-    fields = (
-        F.when(name == "negators", F.array(line)).when(name == "slang", F.split(line, ";")).otherwise(F.split(line, "\t"))
-    )
+    separator = F.when(name == "slang", ";").otherwise("\t")
+    fields = F.when(name == "negators", F.array(line)).otherwise(F.split(line, separator))
     token, value = fields[0], F.nullif(F.get(fields, 1), F.lit(""))
     number = value.try_cast("double")
     step = DEFAULT_WEIGHTS.modifier_step

@@ -149,7 +149,14 @@ class UpsertTable(KeyedTable):
         super().__init__(spark, folder, layout, keys, compact_every)
         self.layout = layout.with_columns(_version="bigint")
 
+    def read(self, before: int | None = None) -> DataFrame:
+        # The oldest step is usually most of the table. It has no key twice, so it is only filtered, not merged.
+        steps = self._live_steps(before)
+        oldest, later = self._scan(steps[:1]).drop("_version"), self._scan(steps[1:])
+        return oldest.join(later, self.keys, "left_anti").unionByName(self._merge(later))
+
     def upsert(self, version: int, rows: DataFrame) -> None:
+        """Writes rows whose keys are neither null nor repeated."""
         self.append(version, rows)
 
     def _merge(self, rows: DataFrame) -> DataFrame:

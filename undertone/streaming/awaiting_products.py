@@ -39,8 +39,8 @@ class AwaitingProducts(StreamJob):
 
     def transform(self, reviews: DataFrame, products: DataFrame) -> DataFrame:
         listing = "struct(received_at AS listed_at, feed_no AS listing_no, title AS product_title) AS listing"
-        both = reviews.select(*_MESSAGE).unionByName(products.selectExpr("id AS asin", listing), allowMissingColumns=True)
-        return both.where("asin IS NOT NULL")
+        listings = products.selectExpr("id AS asin", listing)
+        return reviews.select(*_MESSAGE).unionByName(listings, allowMissingColumns=True).where("asin IS NOT NULL")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         messages = batch.where("listing IS NULL").select(*_MESSAGE).distinct()

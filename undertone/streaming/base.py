@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from undertone.plans.reuse import cached
 from undertone.sources.layouts import REVIEW_FEED, Layout
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder. Started again on that folder, it resumes.
@@ -37,17 +46,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last batch."""
 
-    def start(self, *inboxes: str, files_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, *inboxes: str, files_per_batch: int | None = None, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
         """Follows one growing folder of Parquet files for each of ``feeds``.
 
+        State is kept in RocksDB, where it may outgrow the heap, unless the session asks for another store.
+
         Args:
+            partitions: of the state and of each batch's shuffles; by default the session's shuffle partitions.
             trigger: as for ``DataStreamWriter.trigger``, such as ``availableNow=True``.
         """
         streams = [self._follow(inbox, feed, files_per_batch) for inbox, feed in zip(inboxes, self.feeds, strict=True)]
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        with _temporarily(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def _follow(self, inbox: str, feed: Layout, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(feed.schema)
@@ -60,3 +79,18 @@ class StreamJob(ABC):
             # Spark saves its own state only when the batch is computed, even if all tables already hold it.
             batch.count()
             self.apply(batch, number)
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -46,9 +46,8 @@ class NegativeRuns(StreamJob):
             self.open_runs.upsert(number, state)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().selectExpr(
-            "asin", "first_feed_no", "last_feed_no", "n_messages", "polarity_sum / n_messages AS mean_polarity", "ongoing"
-        )
+        mean = (F.col("polarity_sum") / F.col("n_messages")).alias("mean_polarity")
+        return self.alerts.read().select("asin", "first_feed_no", "last_feed_no", "n_messages", mean, "ongoing")
 
     def _stretches(self, batch: DataFrame, number: int) -> DataFrame:
         """Each new message as a stretch of one, and the open run of each of their products as a longer one."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.statistics import moments, pooled_pearson
+from undertone.functions.statistics import moments, pearson, pooled_pearson
 from undertone.operators.correlation import with_any_rating
 from undertone.operators.scoring import score_reviews
 from undertone.sources.layouts import Layout
@@ -41,18 +41,14 @@ class RatingCorrelation(StreamJob):
             .select("feed_no", F.col("received_at").cast("date").alias("received_day"), "polarity", "overall")
             .dropDuplicates(["feed_no"])
             .groupBy("received_day")
-            .agg(*moments(F.col("polarity"), F.col("overall")))
+            .agg(pearson("polarity").alias("pearson"), *moments(F.col("polarity"), F.col("overall")))
         )
 
     def apply(self, days: DataFrame, number: int) -> None:
+        # One row per day, so this window stays small however many reviews there are.
         to_date = Window.orderBy("received_day")
-        that_day = to_date.rowsBetween(Window.currentRow, Window.currentRow)
-        figures = days.select(
-            "received_day",
-            "n_pairs",
-            pooled_pearson(over=lambda total: total.over(that_day)).alias("pearson"),
-            F.sum("n_pairs").over(to_date).alias("n_to_date"),
-            pooled_pearson(over=lambda total: total.over(to_date)).alias("pearson_to_date"),
+        figures = days.withColumns(
+            {"n_to_date": F.sum("n_pairs").over(to_date), "pearson_to_date": pooled_pearson(window=to_date)}
         )
         self.table.replace(number, figures)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from undertone.plans.ranges import KeyRanges
 from undertone.plans.reuse import scratch_folder
-from undertone.plans.sizing import spread
+from undertone.plans.sizing import partitions_for, spread
 from undertone.sources.files import Folder
 from undertone.sources.stores import Store
 from undertone.streaming.base import StreamJob
@@ -19,13 +19,15 @@ def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
     """
     workspace = Folder(job.spark, scratch_folder(job.spark, "replay"))
     routes = [(workspace / f"{feed.name}-waiting", workspace / f"{feed.name}-inbox") for feed in job.feeds]
+    n_rows = 0
     for feed, (waiting, inbox) in zip(job.feeds, routes):
         rows = archive.read(feed)
-        deliveries = KeyRanges(rows, [feed.key], n_ranges=n_batches).assign(spread(rows, feed.key), "delivery")
-        deliveries.write.partitionBy("delivery").parquet(waiting.path)
+        deliveries = KeyRanges(rows, [feed.key], n_ranges=n_batches)
+        deliveries.assign(spread(rows, feed.key), "delivery").write.partitionBy("delivery").parquet(waiting.path)
         inbox.make()
+        n_rows += deliveries.n_rows
 
-    query = job.start(*(inbox.path for _, inbox in routes))
+    query = job.start(*(inbox.path for _, inbox in routes), partitions=partitions_for(job.spark, n_rows))
     try:
         for name in (f"delivery={number}" for number in range(n_batches)):
             for waiting, inbox in routes:
