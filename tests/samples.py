@@ -223,6 +223,7 @@ def _review_document(chance: random.Random) -> str:
         "summary": _text(chance, 5),
         "reviewText": _text(chance, 40),
         "overall": chance.choice([1, 2.0, 3, 4.75, 5.0, 5, -0.5, 10]),
+        "helpful": chance.choice([[0, 0], [3, 4], [-1, 2], ["7", 9]]),
         "reviewTime": chance.choice(dates),
     }
     return _spoil(chance, {**fields, **chance.choice(extras)})

@@ -3,6 +3,7 @@ import pytest
 from tests import samples
 from tests.compare import by_key, sql_rows
 from undertone.cli import main
+from undertone.sources.layouts import REVIEW_FEED
 
 
 @pytest.fixture
@@ -30,10 +31,11 @@ def test_scoring_tables_reports_the_correlation(run, awkward_dir, tmp_path):
     ]
 
 
-def test_a_missing_dictionary_fails_before_anything_is_written(run, awkward_dir, dictionary_paths, tmp_path):
+def test_a_missing_dictionary_fails_before_anything_is_written(run, awkward_dir, dictionary_paths, tmp_path, capsys):
     incomplete = {**dictionary_paths, "lexicon": tmp_path / "nowhere"}
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit):
         run("score-tables", "--source", awkward_dir, "--target", tmp_path, dictionaries=incomplete)
+    assert "The lexicon dictionary is missing" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
 
 
@@ -54,6 +56,6 @@ def test_sql_sees_both_views(run, awkward_dir):
 
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    samples.write_rows(tmp_path / "inbox" / "first.parquet", samples.layouts.REVIEW_FEED, [samples.message(1)])
-    run("stream-averages", "--inbox", tmp_path / "inbox", "--target", tmp_path / "job")
-    assert by_key(spark.read.parquet(str(tmp_path / "job" / "product_totals")), "asin", "n_reviews") == {"A": 1}
+    samples.write_rows(tmp_path / "inbox" / "first.parquet", REVIEW_FEED, [samples.message(1)])
+    run("stream-averages", "--inbox", tmp_path / "inbox", "--target", tmp_path / "job", "--output", tmp_path / "out")
+    assert by_key(spark.read.parquet(str(tmp_path / "out")), "asin", "n_reviews") == {"A": 1}

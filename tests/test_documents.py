@@ -87,14 +87,15 @@ def test_the_profile_leaves_out_metrics_that_count_nothing(spark):
 
 
 def test_adding_a_field_keeps_the_rest_of_the_text(spark):
-    docs = ['{"b": 5.00, "a": {"score": 1}} ', "{ }", '{"score": {"old": true}}', '{"n": null, "\\u0073core": 1}']
-    parsed = documents.readable(spark.createDataFrame(samples.collection(docs), REVIEW_DOCS.schema))
-    assert column(documents.put_number(parsed, "score", F.lit(0.5)).orderBy("oid"), "doc") == [
-        '{"b": 5.00, "a": {"score": 1},"score":0.5}',
-        '{ "score":0.5}',
-        '{"score":0.5}',
-        '{"n":null,"score":0.5}',
-    ]
+    expected = {
+        '{"b": 5.00, "a": {"score": 1}} ': '{"b": 5.00, "a": {"score": 1},"score":0.5}',
+        "{ }": '{ "score":0.5}',
+        '{"score": {"old": [1, "]"], "n": 2}}': '{"score":0.5}',
+        r'{"n": 1e999, "\u0073core": 1, "s": "\\\", {"}': r'{"n": 1e999, "s": "\\\", {","score":0.5}',
+        '{"a": [{"x": 1, "score": 2}], "score": null}': '{"a": [{"x": 1, "score": 2}],"score":0.5}',
+    }
+    parsed = documents.readable(spark.createDataFrame(samples.collection(list(expected)), REVIEW_DOCS.schema))
+    assert column(documents.put_number(parsed, "score", F.lit(0.5)).orderBy("oid"), "doc") == list(expected.values())
 
 
 def test_scored_documents_keep_every_other_field(spark, awkward_dir):

@@ -15,7 +15,7 @@ from undertone.jobs.product_upsert import ProductUpsert
 from undertone.jobs.review_load import ReviewLoad
 from undertone.jobs.running_averages import RunningAverages
 from undertone.operators import products
-from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS
+from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS, PRODUCTS_SCORE, REVIEW_FEED, REVIEWS
 from undertone.sources.stores import FolderStore
 
 
@@ -37,7 +37,7 @@ def test_the_table_job_stores_reviews_unchanged_and_products_in_order(spark, sou
     table_sentiment.run(source, target, dictionaries)
     expected = only(sql_rows(source.path, "scored_reviews"), *REVIEWS.columns)
     assert_same_rows(rows_of(target.read(table_sentiment.SCORE_REVIEWS)), expected)
-    ids = [row["id"] for row in in_file_order(target.location(table_sentiment.PRODUCTS_SCORE))]
+    ids = [row["id"] for row in in_file_order(target.location(PRODUCTS_SCORE))]
     assert ids == sorted(ids)
 
 
@@ -56,7 +56,7 @@ def test_identical_product_rows_are_each_enriched_but_scored_once(spark):
     assert rows_of(products.product_scores(scored, twice)) == [row]
 
 
-def test_a_backfill_survives_a_stop_after_every_write(source, dictionaries, tmp_path):
+def test_a_backfill_survives_a_stop_after_every_write(spark, source, dictionaries, tmp_path):
     for batch_size in (250, 1, 10, 100, 1_000):
         with stop_after_steps(1), pytest.raises(Stop):
             Backfill(source, tmp_path, dictionaries).run(batch_size)
@@ -64,7 +64,9 @@ def test_a_backfill_survives_a_stop_after_every_write(source, dictionaries, tmp_
     report = backfill.run(batch_size=7)
 
     expected = sql_rows(source.path, "batched_sentiment_job")
-    assert_same_rows(rows_of(backfill.products_score.read()), only(expected, *PRODUCTS.columns))
+    finished = FolderStore(spark, tmp_path / "finished")
+    backfill.copy_to(finished)
+    assert_same_rows(rows_of(finished.read(PRODUCTS_SCORE)), only(expected, *PRODUCTS.columns))
     assert len(by_key(backfill.reviews_score.read(), "id")) == report.n_scored == sum(r["n_reviews"] for r in expected)
     assert report.pearson == pytest.approx(expected[0]["pearson"])
 

@@ -33,7 +33,7 @@ def counts(spark, **values):
     return spark.sql("VALUES " + ", ".join(f"('{key}', {n})" for key, n in values.items())).toDF("key", "n")
 
 
-def test_the_table_job_runs_from_database_to_database(spark, database, data_root):
+def test_the_table_job_runs_from_database_to_database(spark, database, data_root, caplog):
     folder = FolderStore(spark, data_root / "sf0.001")
     for layout in (REVIEWS, PRODUCTS):
         database.create(layout, folder.read(layout))
@@ -42,6 +42,7 @@ def test_the_table_job_runs_from_database_to_database(spark, database, data_root
     report = table_sentiment.run(store, store, dictionaries)
     stored = [{**row, **report._asdict()} for row in rows_of(store.read(table_sentiment.PRODUCTS_SCORE))]
     assert_same_rows(stored, sql_rows(folder.path, "table_sentiment_job"))
+    assert "too many" not in caplog.text
     with pytest.raises(FileExistsError):
         table_sentiment.run(store, store, dictionaries)
     with pytest.raises(AnalysisException):

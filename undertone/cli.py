@@ -83,7 +83,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"undertone {arguments.command}").getOrCreate()
     run, _ = _COMMANDS[arguments.command]
-    run(spark, arguments)
+    try:
+        run(spark, arguments)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _command(*option_groups: Options) -> Callable[[Command], Command]:

@@ -49,10 +49,12 @@ class Dictionaries:
         return replace(self.with_patch(valences), caseless=frozenset(valences))
 
     def without_slang(self) -> Dictionaries:
+        """These dictionaries with no abbreviation to spell out."""
         return replace(self, slang={})
 
     @cached_property
     def placeholder_of(self) -> Lookup:
+        """The placeholders, for use in expressions."""
         return Lookup(self.placeholders, "string")
 
     @cached_property

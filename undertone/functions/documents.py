@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from undertone.functions.expressions import constant, either, let
 
 _JSON_BLANKS = " \t\n\r"
+_NEVER_IN_JSON = "\x00"
+
+# A bracket or a comma, or everything up to the next one that is not inside a string.
+_PIECE = r"""[\[\]{},]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)++"""
 
 # Spark's names for the JSON types; any other that it gives a parsed value is a kind of number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
@@ -48,6 +52,7 @@ def members(fields: Column) -> Column:
 
 
 def field_names(fields: Column) -> Column:
+    """The names of an object's top-level fields, null-valued ones included."""
     return F.map_keys(members(fields))
 
 
@@ -57,14 +62,17 @@ def as_string(value: Column) -> Column:
 
 
 def as_array(value: Column) -> Column:
+    """The elements of a JSON array as variants, else null."""
     return value.try_cast("array<variant>")
 
 
 def string_field(fields: Column, path: str) -> Column:
+    """The JSON string at a path, else null."""
     return as_string(field(fields, path))
 
 
 def number_field(fields: Column, path: str) -> Column:
+    """The JSON number at a path as a double, else null."""
     value = field(fields, path)
     return F.when(json_type(value) == "number", value.cast("double"))
 
@@ -75,17 +83,30 @@ def strings_field(fields: Column, path: str) -> Column:
 
 
 def put_field(doc: Column, fields: Column, name: str, json_value: Column) -> Column:
-    """The text of a document with one top-level field added or replaced.
+    """The text of a document, parsed as ``fields``, with one top-level field added or replaced.
 
-    The field is spliced into the original text, which leaves everything else byte for byte as it was. Only a
-    document that already has the field is written out anew from ``fields``, its parsed form.
+    The text is edited and not written anew, which would turn ``5.0`` into ``5`` and round long numbers.
     """
-    others = F.to_json(F.map_filter(members(fields), lambda key, _: key != name))
-    text = F.when(field(fields, name).isNull(), F.btrim(doc, F.lit(_JSON_BLANKS))).otherwise(others)
-    entry = F.concat(F.lit(f"{json.dumps(name)}:"), json_value, F.lit("}"))
 
-    def splice(whole: Column) -> Column:
-        comma = F.when(whole.rlike(r"\A\{\s*\}"), "").otherwise(",")
-        return F.concat(F.left(whole, F.length(whole) - 1), comma, entry)
+    def is_other(member: Column) -> Column:
+        return F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))[0] != name
+
+    def with_entry(others: Column) -> Column:
+        comma = either(others.contains('"'), ",", "")
+        return F.concat(F.lit("{"), others, comma, F.lit(f"{json.dumps(name)}:"), json_value, F.lit("}"))
+
+    inside = let(F.btrim(doc, F.lit(_JSON_BLANKS)), lambda whole: F.substring(whole, 2, F.length(whole) - 2))
+    without_old = F.concat_ws(",", F.filter(_split_members(inside), is_other))
+    return let(either(field(fields, name).isNull(), inside, without_old), with_entry)
+
+
+def _split_members(inside: Column) -> Column:
+    """Cuts the text between an object's braces at the commas that stand in no string, array or inner object."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        depth = state.depth + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        marked = either((piece == ",") & (state.depth == 0), _NEVER_IN_JSON, piece)
+        return F.struct(depth.alias("depth"), F.concat(state.text, marked).alias("text"))
 
-    return let(text, splice)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(F.aggregate(F.regexp_extract_all(inside, F.lit(_PIECE), 0), start, advance).text, _NEVER_IN_JSON)

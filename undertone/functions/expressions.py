@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# With this many shards most stay empty for a small table, and a miss costs no comparison.
+_MIN_SHARDS = 1024
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body uses it.
@@ -21,7 +24,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
-def either(condition: Column, then: Column | float, otherwise: Column | float | None = None) -> Column:
+def either(condition: Column, then: Column | float | str, otherwise: Column | float | str | None = None) -> Column:
     """SQL's ``if``. Inside lambdas, which Spark interprets, it is markedly faster than ``when``."""
     return F.call_function("if", condition, F.lit(then), F.lit(otherwise))
 
@@ -48,12 +51,10 @@ class Lookup:
     Python and Spark compute alike. A probe then costs the same whatever the size of the table.
     """
 
-    _MIN_SHARDS = 1024
-
     def __init__(self, entries: Mapping[str, object], value_type: str):
         self._entries = entries
         self._value_type = value_type
-        self._n_shards = max(self._MIN_SHARDS, 1 << (len(entries) // 2).bit_length())
+        self._n_shards = max(_MIN_SHARDS, 1 << (len(entries) // 2).bit_length())
 
     def get(self, key: Column) -> Column:
         """The value for ``key``, or null. The key is evaluated twice, so it should be cheap."""

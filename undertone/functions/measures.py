@@ -27,6 +27,7 @@ def is_finite(value: Column) -> Column:
 
 
 def is_valid_rating(rating: Column) -> Column:
+    """Whether the rating is on the scale of 1 to 5 stars."""
     return rating.between(MIN_STARS, MAX_STARS)
 
 
@@ -54,11 +55,13 @@ def parse_document_date(date_text: Column) -> Column:
 
 
 def format_document_date(date: Column) -> Column:
+    """A date as documents write it: two-digit month, day, comma, year."""
     month, day, year = (part(date).cast("string") for part in (F.month, F.day, F.year))
     return F.concat(F.lpad(month, 2, "0"), F.lit(" "), day, F.lit(", "), year)
 
 
 def utc_date(epoch_seconds: Column) -> Column:
+    """The day in UTC on which a moment falls."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
 
 

@@ -1,10 +1,10 @@
 """Scores whole texts and reviews within their row.
 
-A sentence goes through three steps. After each it is a struct of its counts of "!" and "?" and one more field:
+A sentence goes through three steps. After each it is a struct of its counts of "!" and "?" and what that step found:
 
 1. *prepared*, it has its ``tokens``;
 2. *read*, it has its ``hits``, which depend on the lexicon;
-3. *weighed*, it has its ``net`` valence, which alone depends on the weights.
+3. *weighed*, it has ``n_hits`` and their ``net`` valence, which alone depends on the weights.
 
 A text is an array of sentences, and a review an array of two texts, its title and its body. Plain scoring takes each
 sentence through all steps at once. Experiments stop after one of them and repeat only the rest.
@@ -40,18 +40,23 @@ Step = Callable[[Sentence], Column]
 
 
 def keep_tokens(sentence: Sentence) -> Column:
+    """The step that leaves a sentence prepared."""
     return _with_marks(sentence, tokens=sentence.tokens)
 
 
 def read(dictionaries: Dictionaries) -> Step:
+    """The step from a prepared sentence to a read one."""
     return lambda sentence: _with_marks(sentence, hits=find_hits(sentence.tokens, dictionaries))
 
 
 def weigh(weights: AnyWeights) -> Step:
+    """The step from a read sentence to a weighed one."""
     return lambda sentence: _weighed(sentence, sentence.hits, weights)
 
 
 def read_and_weigh(dictionaries: Dictionaries, weights: AnyWeights) -> Step:
+    """Both steps in one, without a struct in between."""
+
     def step(sentence: Sentence) -> Column:
         return let(find_hits(sentence.tokens, dictionaries), lambda hits: _weighed(sentence, hits, weights))
 
@@ -69,6 +74,7 @@ def prepare_text(content: Column, dictionaries: Dictionaries, then: Step = keep_
 
 
 def prepare_review(title: Column, body: Column, dictionaries: Dictionaries, then: Step = keep_tokens) -> Column:
+    """Like :func:`prepare_text`, for both texts of a review."""
     return F.transform(F.array(title, body), lambda content: prepare_text(content, dictionaries, then))
 
 

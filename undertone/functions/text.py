@@ -26,6 +26,8 @@ _CUT_AFTER_ABBREVIATION = r"\x1f(?<=(?<!\w)(?:Mr|Mrs|Ms|Dr|St|vs|e\.g|i\.e)\.\x1
 
 # The "n't" of "isn't" and the "not" of "cannot". A letter may take two UTF-16 units, hence the {1,2}.
 _ATTACHED_NEGATION = r"(?i)n(?:'t(?<=\pL{1,2}n't)(?!\w)|ot(?<=(?<!\w)cannot)(?=(?:n't)?(?!\w)))"
+
+# The first that fits wins; any other character is a token by itself.
 _LONG_TOKEN = "|".join(
     [
         r"(?i:n't|'(?:s|m|d|re|ve|ll))(?!\w)",  # clitics
@@ -71,6 +73,7 @@ def mask_emoticons(sentence: Column, dictionaries: Dictionaries) -> Column:
 
 
 def count_emoticons(sentence: Column, dictionaries: Dictionaries) -> Column:
+    """How many pieces :func:`mask_emoticons` replaces."""
     return array_count(pieces(sentence), dictionaries.placeholder_of.has)
 
 
@@ -98,6 +101,7 @@ def expand_slang(tokens: Column, slang: Mapping[str, Sequence[str]]) -> Column:
 
 
 def drop_silent_marks(tokens: Column) -> Column:
+    """The tokens that are not one of ``SILENT_MARKS``."""
     return F.filter(tokens, lambda token: ~token.isin(*SILENT_MARKS))
 
 
@@ -115,11 +119,13 @@ def all_scoring_tokens(text: Column, dictionaries: Dictionaries) -> Column:
 
 
 def lower_all(tokens: Column) -> Column:
+    """The tokens in lower case."""
     return F.transform(tokens, lambda token: F.lower(token))
 
 
 def is_upper(token: Column) -> Column:
     """Whether the token has no letter other than capitals, which is also true of "!" and "5"."""
+    # Most tokens start with a small ASCII letter, which settles it without a search.
     starts_small = (token >= "a") & (token < "{")
     return ~(starts_small | token.rlike(r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]"))
 

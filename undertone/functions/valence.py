@@ -72,6 +72,7 @@ def emphasized_valence(hit: Column, weights: AnyWeights) -> Column:
 
 
 def negation_factor(negation: Column, weights: AnyWeights) -> Column:
+    """What a cue's kind of negation multiplies the word by; 1 for none."""
     return either(negation.isNull(), 1.0, either(negation == FLIPS, weights.negation_factor, weights.emphatic_factor))
 
 
@@ -88,10 +89,12 @@ def modified_valence(hit: Column, weights: AnyWeights) -> Column:
 
 
 def contrast_weight(hit: Column, weights: AnyWeights) -> Column:
+    """What the hit's side of a "but" multiplies it by; 1 in a sentence without one."""
     return either(hit.clause == 0, 1.0, either(hit.clause < 0, weights.before_contrast, weights.after_contrast))
 
 
 def hit_score(hit: Column, weights: AnyWeights) -> Column:
+    """What a hit finally adds to its sentence."""
     return contrast_weight(hit, weights) * modified_valence(hit, weights)
 
 

@@ -1,11 +1,12 @@
-"""Compares what each person writes with what others write about the same products."""
+"""Sets what each person writes against what others write about the same products, and how readers vote on it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.measures import is_valid_rating
+from undertone.functions.documents import number_field
+from undertone.functions.measures import is_finite, is_valid_rating
 from undertone.functions.statistics import exact, mean_of
 from undertone.plans.reuse import checkpoint
 from undertone.plans.skew import lookup_join
@@ -50,3 +51,23 @@ def author_profiles(scored_documents: DataFrame) -> DataFrame:
             mean_of(F.sum(peer_mean * n), F.sum(F.when(peer_mean.isNotNull(), n))).alias("peer_polarity"),
         )
     )
+
+
+def helpfulness_weighted_scores(scored_documents: DataFrame) -> DataFrame:
+    """Each product's mean polarity, and the mean in which every "helpful" vote counts as one more such review.
+
+    The votes are the first number of the field ``helpful``; anything but a finite number above zero is no vote.
+    """
+    first = number_field(F.col("fields"), "helpful[0]")
+    votes = F.when(is_finite(first) & (first > 0), first).otherwise(0.0)
+    return (
+        scored_documents.where("asin IS NOT NULL")
+        .withColumn("votes", votes)
+        .groupBy("asin")
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.count_if(F.col("votes") > 0).alias("n_endorsed"),
+            F.avg("polarity").alias("mean_polarity"),
+            F.expr("sum((1 + votes) * polarity) / sum(1 + votes)").alias("weighted_polarity"),
+        )
+    )

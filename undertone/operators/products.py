@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.statistics import SCORE_NOISE, exact, mean_of
 from undertone.functions.valence import settled
+from undertone.plans.reuse import checkpoint_and_measure
 
 _QUANTILE_ACCURACY = 1_000
 
@@ -81,6 +82,32 @@ def best_and_worst(scored: DataFrame, products: DataFrame, size: int = 20, min_r
     )
 
 
+def shrunken_averages(scored: DataFrame, prior_reviews: float = 5.0) -> DataFrame:
+    """Each product's mean polarity, pulled towards that of the typical product by a few imaginary reviews.
+
+    Sorting by ``shrunken_polarity`` keeps a product with one glowing review from outranking one with hundreds.
+    """
+    averages, measured = checkpoint_and_measure(
+        average_polarity(scored.where("asin IS NOT NULL")), typical=F.avg("mean_polarity")
+    )
+    n_reviews, mean = F.col("n_reviews"), F.col("mean_polarity")
+    shrunken = (mean * n_reviews + F.lit(measured["typical"]) * prior_reviews) / (n_reviews + prior_reviews)
+    return averages.select("asin", n_reviews, mean, shrunken.alias("shrunken_polarity"))
+
+
+def stale_averages(scored: DataFrame, products: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The products whose stored average their reviews do not bear out: "missing", "unfounded" or "outdated"."""
+    fresh = average_polarity(scored).selectExpr("asin AS id", "mean_polarity AS fresh_average")
+    compared = products.selectExpr("id", "polarityavg AS stored_average").join(fresh, "id", "left")
+    stored, current = F.col("stored_average"), F.col("fresh_average")
+    problem = (
+        F.when(stored.isNull() & current.isNotNull(), "missing")
+        .when(stored.isNotNull() & current.isNull(), "unfounded")
+        .when(F.abs(stored - current) > tolerance, "outdated")
+    )
+    return compared.withColumn("problem", problem).where("problem IS NOT NULL")
+
+
 def polarity_quantiles(scored: DataFrame) -> DataFrame:
     """Each product's approximate 10th, 50th and 90th percentile of polarity, from mergeable summaries."""
     deciles = F.percentile_approx("polarity", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from undertone.functions import polarity, text
 from undertone.functions.dictionaries import Dictionaries, word_set
 from undertone.functions.expressions import array_count, array_sum, let
-from undertone.functions.statistics import clamp
+from undertone.functions.statistics import SCORE_NOISE, clamp
 from undertone.functions.valence import DEFAULT_WEIGHTS, Weights
 from undertone.plans.reuse import with_computed, with_fields
 
-# A change of polarity smaller than this is rounding noise, and so is a polarity nearer to zero than the second.
+# A polarity that moves by no more than this has not changed.
 MIN_CHANGE = 1e-8
-_NEUTRAL = 1e-9
 
 
 def is_scorable(title: str = "title", body: str = "reviewtext") -> Column:
@@ -117,7 +116,7 @@ def rescore_with_patch(reviews: DataFrame, dictionaries: Dictionaries, patch: Ma
             "asin",
             old.alias("old_polarity"),
             new.alias("new_polarity"),
-            ((F.greatest(old, new) > _NEUTRAL) & (F.least(old, new) < -_NEUTRAL)).alias("sign_flipped"),
+            ((F.greatest(old, new) > SCORE_NOISE) & (F.least(old, new) < -SCORE_NOISE)).alias("sign_flipped"),
         )
     )
 

@@ -99,3 +99,8 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's stars net of how harsh or kind its particular authors are."""
     return author_adjusted_scores(Corpus(spark, data_dir).scored_documents)
+
+
+def helpfulness_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sentiment with more weight on the reviews that readers found helpful."""
+    return authors.helpfulness_weighted_scores(Corpus(spark, data_dir).scored_documents)

@@ -57,6 +57,17 @@ def best_and_worst_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_and_worst(corpus.scored_reviews, corpus.products)
 
 
+def shrunken_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product means that can be ranked fairly, because those from few reviews are pulled towards the typical one."""
+    return products.shrunken_averages(Corpus(spark, data_dir).scored_reviews)
+
+
+def stale_product_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose stored average is missing or no longer matches their reviews, and so needs an upsert."""
+    corpus = Corpus(spark, data_dir)
+    return products.stale_averages(corpus.scored_reviews, corpus.products)
+
+
 def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's median polarity and spread, which tell a divisive product from a middling one."""
     return products.polarity_quantiles(Corpus(spark, data_dir).scored_reviews)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from undertone.sources.files import Folder
 from undertone.sources.layouts import Layout
 
+# A step holds added rows or the whole table. If a version has both, the whole one sorts last and includes the other.
 _PART, _WHOLE = "part", "whole"
 
 
@@ -29,12 +30,13 @@ class _Step(NamedTuple):
 
     @property
     def folder_name(self) -> str:
-        return f"step={self.version:010d}-{self.kind}-{quote(self.label, safe='')}"
+        parts = (f"step={self.version:010d}", self.kind, quote(self.label, safe=""))
+        return "-".join(filter(None, parts))
 
     @classmethod
     def parse(cls, folder_name: str) -> _Step:
-        version, kind, label = folder_name.removeprefix("step=").split("-", 2)
-        return cls(int(version), kind, unquote(label))
+        version, kind, *label = folder_name.removeprefix("step=").split("-", 2)
+        return cls(int(version), kind, unquote("".join(label)))
 
 
 def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -112,7 +114,7 @@ class KeyedTable(VersionedTable, ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout, keys: Sequence[str], compact_every: int = 20):
-        super().__init__(spark, folder, layout)
+        super().__init__(spark, folder, layout.with_columns(_version="bigint"))
         self.keys = list(keys)
         self.values = [name for name in layout.columns if name not in keys]
         self.compact_every = compact_every
@@ -129,26 +131,22 @@ class KeyedTable(VersionedTable, ABC):
         return self._merge(self.changes(before).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def append(self, version: int, rows: DataFrame, label: str = "") -> None:
-        super().append(version, self._stamp(rows, version), label)
+        super().append(version, rows, label)
         live = self._live_steps()
         if len(live) > self.compact_every:
-            self._write_whole(live[-1].version, self._stamp(self.read(), live[-1].version))
+            self._write_whole(live[-1].version, self.read())
+
+    def _write(self, step: _Step, rows: DataFrame) -> None:
+        super()._write(step, rows.withColumn("_version", F.lit(step.version)))
 
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Reduces the stored rows to one per key."""
 
-    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn("_version", F.lit(version))
-
 
 class UpsertTable(KeyedTable):
     """A keyed table in which a row replaces the earlier one with its key."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout, keys: Sequence[str], compact_every: int = 20):
-        super().__init__(spark, folder, layout, keys, compact_every)
-        self.layout = layout.with_columns(_version="bigint")
-
     def read(self, before: int | None = None) -> DataFrame:
         # The oldest step is usually most of the table. It has no key twice, so it is only filtered, not merged.
         steps = self._live_steps(before)
