@@ -34,7 +34,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
-    """A data folder large enough to judge estimates and models by."""
+    """A data folder large enough to measure estimates and models on."""
     return str(data_root / "sf0.01")
 
 

@@ -13,7 +13,7 @@ from pytest import approx
 from tests.compare import assert_same_rows, by_key, rows_of
 from undertone.operators import documents, listings, products, profile
 from undertone.operators.scoring import score_reviews
-from undertone.plans import reuse
+from undertone.plans import reuse, sizing
 from undertone.plans.graphs import connected_components, propagate
 from undertone.plans.ranges import RANGE, KeyRanges
 from undertone.plans.skew import HotKeys, lookup_join
@@ -112,6 +112,15 @@ def test_propagation_takes_exactly_the_given_steps_or_converges(spark):
     assert by_key(propagate(edges, start, until=1e-8), "node", "value") == approx(dict(enumerate(solution)), abs=1e-8)
 
 
+@pytest.mark.parametrize("files_per_core", [0, 1])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, monkeypatch, plan_of, files_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_FEW_BYTES", 0)
+    spark.range(10_000, numPartitions=max(1, files_per_core * cores)).write.parquet(str(tmp_path / "ids"))
+    plan = plan_of(sizing.spread(spark.read.parquet(str(tmp_path / "ids")), "id"))
+    assert ("Exchange" in plan) == (cores > 1 and not files_per_core)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=reuse.CHECKPOINT_SETTING):

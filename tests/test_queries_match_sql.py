@@ -8,6 +8,18 @@ from undertone.queries.index import all_queries
 
 EXACT = [name for name in all_queries() if name in sql.names()]
 
+# These take another plan when the product table is small enough to broadcast.
+JOINING = [
+    "table_sentiment_job",
+    "batched_sentiment_job",
+    "review_load_job",
+    "reviews_with_products",
+    "rating_mismatches",
+    "reviewer_profiles",
+    "stream_scored_reviews",
+    "stream_reviews_awaiting_products",
+]
+
 
 def check(spark, data_dir: str, name: str) -> None:
     actual, expected = all_queries()[name](spark, data_dir).toArrow(), sql_table(data_dir, name)
@@ -18,8 +30,8 @@ def check(spark, data_dir: str, name: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, data_root, name):
+@pytest.mark.parametrize("name", JOINING)
+def test_on_sample_data_with_broadcast_joins(spark, data_root, name):
     check(spark, str(data_root / "sf0.001"), name)
 
 

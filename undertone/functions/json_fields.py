@@ -85,7 +85,7 @@ def strings_field(fields: Column, path: str) -> Column:
 def put_field(doc: Column, fields: Column, name: str, json_value: Column) -> Column:
     """The text of a document, parsed as ``fields``, with one top-level field added or replaced.
 
-    The text is edited and not written anew, which would turn ``5.0`` into ``5`` and round long numbers.
+    The text is edited and not written anew, which would turn ``5.0`` into ``5`` and cut digits off long numbers.
     """
 
     def is_other(member: Column) -> Column:

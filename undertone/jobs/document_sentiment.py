@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.documents import number_field
+from undertone.functions.json_fields import number_field
 from undertone.jobs.report import ScoringReport
 from undertone.operators import documents
 from undertone.operators.documents import AVERAGE_FIELD, SCORE_FIELD

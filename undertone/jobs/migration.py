@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.documents import string_field
+from undertone.functions.json_fields import string_field
 from undertone.functions.measures import utc_midnight
 from undertone.operators import documents
 from undertone.operators.constraints import flag_unknown_products, vet_products
@@ -49,8 +49,8 @@ def documents_to_tables(
     target.create(REVIEWS, reviews.where("reason IS NULL"))
     target.create(REVIEW_ORIGINS, reviews.where("reason IS NULL"))
     rejected = {
-        layout.name: vetted.where("reason IS NOT NULL").select("oid", "reason").join(source.read(layout), "oid")
-        for layout, vetted in ((product_docs, products), (review_docs, reviews))
+        product_docs.name: _rejected_documents(products, source.read(product_docs)),
+        review_docs.name: _rejected_documents(reviews, source.read(review_docs)),
     }
     target.append(REJECTED_DOCS, labelled_union("collection_name", rejected))
 
@@ -65,6 +65,10 @@ def export_sorted(source: Store, target: FolderStore) -> None:
     target.create(SORTED_REVIEWS, sort_by_product(source.read(REVIEWS)))
 
 
+def _rejected_documents(rows: DataFrame, collection: DataFrame) -> DataFrame:
+    return collection.join(rows.where("reason IS NOT NULL").select("oid", "reason").distinct(), "oid")
+
+
 def _product_rows(collection: DataFrame) -> DataFrame:
     """Every product document in the product layout, with its ``oid`` and the ``reason`` to leave it out, if any."""
     fields = F.col("fields")
@@ -73,9 +77,9 @@ def _product_rows(collection: DataFrame) -> DataFrame:
     reason = F.when(fields.isNull(), NOT_AN_OBJECT).otherwise(F.col("reason"))
     candidates = stage(vet_products(named).select("oid", "id", *texts, reason.alias("reason")))
     firsts = candidates.groupBy("id").agg(F.min("oid").alias("oid")).selectExpr("oid", "true AS is_first")
-    return candidates.join(firsts, "oid", "left").withColumns(
-        {"reason": F.coalesce("reason", F.when(F.isnull("is_first"), "duplicate_id")), "polarityavg": F.lit(None)}
-    )
+    marked = candidates.dropDuplicates(["oid"]).join(firsts, "oid", "left")
+    repeated = F.when(F.isnull("is_first"), "duplicate_id")
+    return marked.withColumns({"reason": F.coalesce("reason", repeated), "polarityavg": F.lit(None)})
 
 
 def _review_rows(collection: DataFrame, products: DataFrame) -> DataFrame:

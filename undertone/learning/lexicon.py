@@ -53,13 +53,13 @@ def learn_lexicon(
 ) -> DataFrame:
     """A valence for every frequent word, from how far the ratings of its reviews lie from the mean.
 
-    A review in which the word follows a negator counts the other way round. The lexicon is not consulted.
+    A review in which the word follows a negator counts with the opposite sign. The lexicon is not consulted.
 
     Args:
         shrinkage: the number of neutral reviews added to every word, which pulls rare words towards zero.
     """
     corpus = rated(reviews).where(text.has_sentence(F.col("reviewtext")))
-    baseline = rating_baseline(corpus)
+    mean, deviation = rating_baseline(corpus)
     words = (
         corpus.select("overall", F.explode(_words_by_sign(dictionaries)).alias("sign", "words"))
         .select("overall", "sign", F.explode("words").alias("word"))
@@ -68,8 +68,8 @@ def learn_lexicon(
         .agg(F.count("*").alias("n_reviews"), F.expr("sum(sign) AS signs"), F.expr("sum(sign * overall) AS ratings"))
         .where(F.col("n_reviews") >= min_reviews)
     )
-    effect = (F.col("ratings") - F.col("signs") * baseline["mean"]) / (F.col("n_reviews") + shrinkage)
-    valence = MAX_VALENCE * F.tanh(F.coalesce(F.try_divide(effect, baseline["deviation"]), F.lit(0.0)))
+    effect = (F.col("ratings") - F.col("signs") * mean) / (F.col("n_reviews") + shrinkage)
+    valence = MAX_VALENCE * F.tanh(F.coalesce(F.try_divide(effect, F.lit(deviation)), F.lit(0.0)))
     return words.select("word", "n_reviews", F.round(valence, _VALENCE_DECIMALS).alias("valence"))
 
 

@@ -38,7 +38,9 @@ def product_segments(scored: DataFrame, n_segments: int = 4, min_reviews: int =
 
     arranged = in_fixed_layout(products, "asin", _PRODUCTS_PER_TASK)
     points = checkpoint(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(arranged))
-    clustered = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
+    # One seeding step per segment finds enough distinct centres even among a handful of similar products.
+    k_means = KMeans(k=n_segments, initSteps=n_segments, maxIter=100, tol=1e-3, seed=seed)
+    clustered = k_means.fit(points).transform(points)
 
     levels = clustered.groupBy("prediction").agg(F.avg("rating_level").alias("level")).collect()
     ascending = [row.prediction for row in sorted(levels, key=lambda row: (row.level, row.prediction))]

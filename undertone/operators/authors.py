@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.documents import number_field
+from undertone.functions.json_fields import number_field
 from undertone.functions.measures import is_finite, is_valid_rating
 from undertone.functions.statistics import exact, mean_of
 from undertone.plans.reuse import checkpoint

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions import documents as json
+from undertone.functions import json_fields
 from undertone.functions.measures import MAX_STARS, MIN_STARS
 from undertone.functions.statistics import clamp, mean_of
 from undertone.functions.valence import settled, star_scale
@@ -31,7 +31,8 @@ def category_sentiment(scored: DataFrame, parsed_products: DataFrame) -> DataFra
 
 def brand_sentiment(scored: DataFrame, parsed_products: DataFrame) -> DataFrame:
     """Each brand's mean polarity over its reviews and over its reviewed products, and its worst product."""
-    brands = first_per_product(parsed_products, brand=F.lower(F.trim(json.string_field(F.col("fields"), "brand"))))
+    brand = F.lower(F.trim(json_fields.string_field(F.col("fields"), "brand")))
+    brands = first_per_product(parsed_products, brand=brand)
     n_reviews, mean = F.col("n_reviews"), F.col("mean_polarity")
     return (
         brands.where("brand != ''")
@@ -101,7 +102,7 @@ def related_product_estimates(
 def _product_links(parsed_products: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """All products as ``node``, and the distinct links (``node``, ``neighbour``) between two different ones."""
     listed = with_product_id(parsed_products).where("asin IS NOT NULL")
-    named = F.explode_outer(json.strings_field(F.col("fields"), path)).alias("neighbour")
+    named = F.explode_outer(json_fields.strings_field(F.col("fields"), path)).alias("neighbour")
     mentions = checkpoint(listed.select(F.col("asin").alias("node"), named).distinct())
     products = mentions.select("node").distinct()
     links = lookup_join(
@@ -121,8 +122,8 @@ def _category_nodes(fields: Column) -> Column:
             ),
         )
 
-    listed = json.as_array(json.field(fields, "categories"))
-    paths = F.transform(listed, lambda path: F.transform(json.as_array(path), json.as_string))
+    listed = json_fields.as_array(json_fields.field(fields, "categories"))
+    paths = F.transform(listed, lambda path: F.transform(json_fields.as_array(path), json_fields.as_string))
     valid = F.filter(paths, lambda path: F.forall(path, lambda name: name.isNotNull()))
     return F.array_distinct(F.flatten(F.transform(valid, beginnings)))
 

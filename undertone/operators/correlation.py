@@ -36,9 +36,10 @@ def with_any_rating(reviews: DataFrame) -> DataFrame:
     return reviews.where(is_finite(F.col("overall")))
 
 
-def rating_baseline(reviews: DataFrame) -> Column:
-    """A scalar subquery for the ``mean`` and the population ``deviation`` of the ratings."""
-    return reviews.agg(F.struct(F.avg("overall").alias("mean"), F.stddev_pop("overall").alias("deviation"))).scalar()
+def rating_baseline(reviews: DataFrame) -> tuple[float, float]:
+    """The mean and the population deviation of the ratings; both are 0 without any."""
+    [(mean, deviation)] = reviews.agg(F.avg("overall"), F.stddev_pop("overall")).collect()
+    return mean or 0.0, deviation or 0.0
 
 
 def rating_correlation(scored: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions import documents as json
-from undertone.functions import measures
+from undertone.functions import json_fields, measures
 from undertone.functions.dictionaries import Dictionaries
 from undertone.operators.scoring import score_reviews
 from undertone.plans.reuse import checkpoint_and_measure, with_computed
@@ -35,7 +34,7 @@ NOT_AN_OBJECT = "not_an_object"
 
 def parse(collection: DataFrame) -> DataFrame:
     """Adds ``fields``, the parsed document, which is null unless the text is one complete JSON object."""
-    return with_computed(collection, "fields", json.parse_object(F.col("doc")))
+    return with_computed(collection, "fields", json_fields.parse_object(F.col("doc")))
 
 
 def readable(collection: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def score_documents(parsed: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 
 def with_product_id(parsed: DataFrame) -> DataFrame:
     """Adds a document's ``asin``; null unless it is a JSON string."""
-    return with_computed(parsed, "asin", json.string_field(F.col("fields"), "asin"))
+    return with_computed(parsed, "asin", json_fields.string_field(F.col("fields"), "asin"))
 
 
 def first_per_product(parsed_products: DataFrame, **columns: Column) -> DataFrame:
@@ -73,7 +72,8 @@ def first_per_product(parsed_products: DataFrame, **columns: Column) -> DataFram
 
 def put_number(parsed: DataFrame, name: str, value: Column) -> DataFrame:
     """The collection with a numeric top-level field added to every document, or replaced in it."""
-    return parsed.select("oid", json.put_field(F.col("doc"), F.col("fields"), name, value.cast("string")).alias("doc"))
+    edited = json_fields.put_field(F.col("doc"), F.col("fields"), name, value.cast("string"))
+    return parsed.select("oid", edited.alias("doc"))
 
 
 def summarize(collection: DataFrame, number_field: str) -> DataFrame:
@@ -82,8 +82,8 @@ def summarize(collection: DataFrame, number_field: str) -> DataFrame:
     return with_product_id(readable(collection)).select(
         "oid",
         "asin",
-        json.number_field(fields, number_field).alias(number_field),
-        F.size(json.field_names(fields)).alias("n_fields"),
+        json_fields.number_field(fields, number_field).alias(number_field),
+        F.size(json_fields.field_names(fields)).alias("n_fields"),
         "doc",
     )
 
@@ -107,8 +107,9 @@ def reviews_as_documents(reviews: DataFrame) -> DataFrame:
 def field_census(parsed: DataFrame) -> DataFrame:
     """For each top-level field name and JSON type: how many documents have it, their share, and the first of them."""
     # Every document has exactly one row at position 0 or, if it is empty, one without a position.
-    fields = parsed.select("oid", F.posexplode_outer(json.members(F.col("fields"))).alias("pos", "field_name", "value"))
-    counts = fields.groupBy("field_name", json.json_type(F.col("value")).alias("json_type")).agg(
+    members = F.posexplode_outer(json_fields.members(F.col("fields")))
+    fields = parsed.select("oid", members.alias("pos", "field_name", "value"))
+    counts = fields.groupBy("field_name", json_fields.json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("n_docs"),
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_leading"),
         F.min("oid").alias("first_oid"),
@@ -123,11 +124,11 @@ def field_census(parsed: DataFrame) -> DataFrame:
 @cache
 def _review_columns() -> dict[str, Column]:
     fields = F.col("fields")
-    strings = {column: json.string_field(fields, name) for column, name in _REVIEW_STRINGS.items()}
-    others = F.array_except(json.field_names(fields), F.lit([*_REVIEW_STRINGS.values(), _RATING]))
+    strings = {column: json_fields.string_field(fields, name) for column, name in _REVIEW_STRINGS.items()}
+    others = F.array_except(json_fields.field_names(fields), F.lit([*_REVIEW_STRINGS.values(), _RATING]))
     return {
         **strings,
-        "rating": json.number_field(fields, _RATING),
+        "rating": json_fields.number_field(fields, _RATING),
         "reviewed_on": measures.parse_document_date(strings["review_time"]),
         "other_fields": F.sort_array(others),
     }

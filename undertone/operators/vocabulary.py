@@ -53,7 +53,7 @@ def dictionary_usage(reviews: DataFrame, entries: DataFrame, dictionaries: Dicti
 def lexicon_gaps(reviews: DataFrame, dictionaries: Dictionaries, min_reviews: int = 10) -> DataFrame:
     """The unlisted words of rated reviews, with their mean rating and whether it leans positive or negative."""
     corpus = rated(reviews).where(text.has_sentence(F.col("reviewtext")))
-    baseline = rating_baseline(corpus)
+    mean, deviation = rating_baseline(corpus)
     words = F.array_distinct(text.lower_all(text.all_scoring_tokens(F.col("reviewtext"), dictionaries)))
     counted = (
         corpus.select("overall", F.explode(words).alias("word"))
@@ -62,8 +62,8 @@ def lexicon_gaps(reviews: DataFrame, dictionaries: Dictionaries, min_reviews: in
         .agg(F.count("*").alias("n_reviews"), F.avg("overall").alias("mean_rating"))
         .where(F.col("n_reviews") >= min_reviews)
     )
-    excess = (F.col("mean_rating") - baseline["mean"]) * F.sqrt("n_reviews")
-    z = F.round(F.try_divide(excess, baseline["deviation"]), _Z_DECIMALS)
+    excess = (F.col("mean_rating") - mean) * F.sqrt("n_reviews")
+    z = F.round(F.try_divide(excess, F.lit(deviation)), _Z_DECIMALS)
     leaning = F.when(z >= _LEANING_Z, "positive").when(z <= -_LEANING_Z, "negative").otherwise("none")
     return counted.withColumn("leaning", leaning)
 

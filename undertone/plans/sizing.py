@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# With less input per core than the first, Spark leaves cores idle; with more than the second, it never does. In
+# between it depends on the row groups of the files.
+_FEW_BYTES, _MANY_BYTES = 4 << 20, 256 << 20
+# The share of the rows, as a multiple of a core's fair share, above which one task holds up all others.
+_STRAGGLER = 1.5
 
-# Below this much input per core, a scan may be a handful of row groups that leave most cores idle.
-_SPLITTABLE_BYTES_PER_CORE = 8 << 20
 _UNKNOWN_BYTES = 1 << 56
 _ROWS_PER_PARTITION = 250_000
 
@@ -22,6 +27,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -31,18 +37,26 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deals a table out to all cores before costly row-by-row work, unless its scan already keeps them busy.
+    """Deals a stored table out to all cores before costly row-by-row work, unless its scan already keeps them busy.
 
-    That concerns small files, and sources of unknown size with few partitions, such as a database.
+    That concerns small files, files of one row group, and databases. A large table is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    if size < cores * _SPLITTABLE_BYTES_PER_CORE or (size >= _UNKNOWN_BYTES and rows.rdd.getNumPartitions() < cores):
-        return rows.repartition(cores, key)
-    return rows
+    return rows if _keeps_busy(rows, cores) else rows.repartition(cores, key)
 
 
 def in_fixed_layout(rows: DataFrame, key: str, rows_per_partition: int) -> DataFrame:
     """Partitions and sorts by a unique key, so that models that draw rows by position give the same result again."""
     n_partitions = min(rows.count() // rows_per_partition + 1, shuffle_partitions(rows.sparkSession))
     return rows.repartition(n_partitions, key).sortWithinPartitions(key)
+
+
+def _keeps_busy(rows: DataFrame, cores: int) -> bool:
+    size = estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return rows.rdd.getNumPartitions() >= cores
+    if not _FEW_BYTES < size / cores < _MANY_BYTES:
+        return size / cores >= _MANY_BYTES
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    [(largest, total)] = per_task.agg(F.max("count"), F.sum("count")).collect()
+    return not total or largest <= _STRAGGLER * total / cores

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.functions import documents
+from undertone.functions import json_fields
 from undertone.plans.reuse import stage, with_computed
 from undertone.sources.layouts import Layout
 from undertone.sources.stores import FolderStore, Store, refuse_existing
@@ -41,9 +41,9 @@ class JsonLinesStore(FolderStore):
             layout.conform(rows).write.json(self.location(layout), mode=mode, ignoreNullFields=True)
             return
         doc, fields = F.col("doc"), F.col("fields")
-        identified = documents.put_field(doc, fields, ID_FIELD, F.to_json(F.col("oid").cast("variant")))
-        line = F.when(documents.field(fields, ID_FIELD).isNull(), identified).otherwise(doc)
-        lines = with_computed(rows, "fields", documents.parse_object(doc)).select(F.translate(line, "\r\n", "  "))
+        identified = json_fields.put_field(doc, fields, ID_FIELD, F.to_json(F.col("oid").cast("variant")))
+        line = F.when(json_fields.field(fields, ID_FIELD).isNull(), identified).otherwise(doc)
+        lines = with_computed(rows, "fields", json_fields.parse_object(doc)).select(F.translate(line, "\r\n", "  "))
         lines.write.mode(mode).text(self.location(layout))
 
 
@@ -94,7 +94,7 @@ def open_collections(spark: SparkSession, location: str, file_format: str = "par
 
 def _json_columns(collection: DataFrame) -> DataFrame:
     """One column per top-level field with its JSON text, which is null only where the field is missing."""
-    members = with_computed(collection, "members", documents.members(documents.parse_object(F.col("doc"))))
+    members = with_computed(collection, "members", json_fields.members(json_fields.parse_object(F.col("doc"))))
     found = members.select(F.explode(F.map_keys("members"))).distinct().limit(_MAX_FIELD_NAMES + 1).collect()
     if len(found) > _MAX_FIELD_NAMES:
         raise ValueError(f"The documents have more than {_MAX_FIELD_NAMES:,} different top-level fields")

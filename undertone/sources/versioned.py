@@ -39,11 +39,12 @@ class _Step(NamedTuple):
         return cls(int(version), kind, unquote("".join(label)))
 
 
-def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Writes a new Parquet folder that appears all at once."""
-    draft = parent / f"_draft-{uuid.uuid4().hex}"
+def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> Folder:
+    """Writes a new Parquet folder that appears all at once, and returns it."""
+    draft, published = parent / f"_draft-{uuid.uuid4().hex}", parent / name
     rows.write.partitionBy(*partition_by).parquet(draft.path)
-    draft.move_to(parent / name)
+    draft.move_to(published)
+    return published
 
 
 class VersionedTable:
@@ -53,12 +54,12 @@ class VersionedTable:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, folder) / layout.name
-        self._own_steps: list[_Step] = []
+        self._written: dict[_Step, Folder] = {}
 
     @property
     def next_version(self) -> int:
-        """0 for a table that was never written."""
-        return max((step.version + 1 for step in self._steps()), default=0)
+        """0 for a table that was never written. The writer knows it without listing the folder."""
+        return max((step.version + 1 for step in self._written or self._steps()), default=0)
 
     def has_label(self, label: str) -> bool:
         return any(step.label == label for step in self._steps())
@@ -93,18 +94,14 @@ class VersionedTable:
         return self.spark.read.schema(self.layout.schema).parquet(*paths) if paths else self.layout.empty(self.spark)
 
     def _write(self, step: _Step, rows: DataFrame) -> None:
-        publish(self.layout.conform(rows), self.folder, step.folder_name)
-        if not step.label:
-            self._own_steps.append(step)
+        self._written[step] = publish(self.layout.conform(rows), self.folder, step.folder_name)
 
     def _write_whole(self, version: int, rows: DataFrame) -> None:
         """Also removes the steps that this object wrote two generations ago; readers may still be on the last one."""
-        previous = self._live_steps()
-        stale = [step for step in self._own_steps if step not in previous]
+        stale = [step for step in self._written.keys() - self._live_steps() if not step.label]
         self._write(_Step(version, _WHOLE), rows)
         for step in stale:
-            (self.folder / step.folder_name).remove()
-            self._own_steps.remove(step)
+            self._written.pop(step).remove()
 
 
 class KeyedTable(VersionedTable, ABC):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from undertone.plans.ranges import KeyRanges
@@ -11,6 +13,8 @@ from undertone.sources.files import Folder
 from undertone.sources.stores import Store
 from undertone.streaming.base import StreamJob
 
+_MIN_FILE_ROWS = 2_000
+
 
 def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
     """Delivers the job's feeds unchanged, in consecutive ranges of their keys, and returns its result.
@@ -21,11 +25,8 @@ def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
     routes = [(workspace / f"{feed.name}-waiting", workspace / f"{feed.name}-inbox") for feed in job.feeds]
     n_rows = 0
     for feed, (waiting, inbox) in zip(job.feeds, routes):
-        rows = archive.read(feed)
-        deliveries = KeyRanges(rows, [feed.key], n_ranges=n_batches)
-        deliveries.assign(spread(rows, feed.key), "delivery").write.partitionBy("delivery").parquet(waiting.path)
+        n_rows += _cut_into_deliveries(archive.read(feed), feed.key, n_batches, waiting)
         inbox.make()
-        n_rows += deliveries.n_rows
 
     query = job.start(*(inbox.path for _, inbox in routes), partitions=partitions_for(job.spark, n_rows))
     try:
@@ -37,3 +38,12 @@ def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
     finally:
         query.stop()
     return job.result()
+
+
+def _cut_into_deliveries(rows: DataFrame, key: str, n_batches: int, folder: Folder) -> int:
+    """Writes one subfolder per delivery, with enough files to occupy all cores, and returns the number of rows."""
+    deliveries = KeyRanges(rows, [key], n_ranges=n_batches)
+    per_core = deliveries.n_rows / (n_batches * rows.sparkSession.sparkContext.defaultParallelism)
+    writer = deliveries.assign(spread(rows, key), "delivery").write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, math.ceil(per_core))).parquet(folder.path)
+    return deliveries.n_rows
