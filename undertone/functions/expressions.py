@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Callable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
+def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
+    """Like :func:`let`, for a body of several values."""
+    if not values:
+        return body()
+    return let(values[0], lambda first: let_all(values[1:], partial(body, first)))
+
+
 def either(condition: Column, then: Column | float | str, otherwise: Column | float | str | None = None) -> Column:
     """SQL's ``if``. Inside lambdas, which Spark interprets, it is markedly faster than ``when``."""
     return F.call_function("if", condition, F.lit(then), F.lit(otherwise))

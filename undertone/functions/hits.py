@@ -13,13 +13,14 @@ corpus can be read once and then scored under many settings:
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.expressions import Lookup, either, let
+from undertone.functions.expressions import Lookup, either, let, let_all
 from undertone.functions.text import is_upper
 
 DISTANCES = (1, 2, 3)
@@ -56,6 +57,7 @@ class _Sentence(NamedTuple):
 
 
 def has_lower_case(tokens: Column) -> Column:
+    """Whether any token is not in capitals. Only then can capitals stress a word."""
     return F.exists(tokens, lambda token: ~is_upper(token))
 
 
@@ -67,14 +69,12 @@ def has_mixed_case(tokens: Column) -> Column:
 def find_hits(tokens: Column, dictionaries: Dictionaries) -> Column:
     """The hits of one sentence in order. ``tokens`` is read many times, so it should be a column or a variable."""
 
-    def hits(sentence: _Sentence) -> Column:
-        return F.array_compact(F.transform(sentence.roles, lambda role, pos: _hit(sentence, role, pos)))
+    def hits(roles: Column, but_place: Column, has_lower: Column) -> Column:
+        sentence = _Sentence(tokens, roles, but_place, has_lower)
+        return F.array_compact(F.transform(roles, lambda role, pos: _hit(sentence, role, pos)))
 
     def read(roles: Column) -> Column:
-        return let(
-            F.array_position(roles.keyword, _BUT),
-            lambda place: let(has_lower_case(tokens), lambda lower: hits(_Sentence(tokens, roles, place, lower))),
-        )
+        return let_all([F.array_position(roles.keyword, _BUT), has_lower_case(tokens)], partial(hits, roles))
 
     role_of = _roles(dictionaries)
     return let(F.transform(tokens, lambda token: let(F.lower(token), role_of.get)), read)

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from undertone.functions import text, valence
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.expressions import array_sum, either, let
+from undertone.functions.expressions import array_sum, either, let, let_all
 from undertone.functions.hits import find_hits
 from undertone.functions.valence import AnyWeights
 
-_TITLE, _BODY = 0, 1
-
 
 class _Prepared(NamedTuple):
     """A prepared sentence that goes straight on to the next step, and so need not be packed into a struct."""
@@ -106,15 +104,11 @@ def title_score(weighed: Column, weights: AnyWeights) -> Column:
 
 def review_scores(weighed: Column, weights: AnyWeights) -> Column:
     """A struct of a review's ``title_score``, its ``body_score`` and their mean, ``polarity``."""
-    halves = let(weighed, lambda texts: F.array(title_score(texts[_TITLE], weights), body_score(texts[_BODY], weights)))
-    return let(
-        halves,
-        lambda half: F.struct(
-            half[_TITLE].alias("title_score"),
-            half[_BODY].alias("body_score"),
-            ((half[_TITLE] + half[_BODY]) / 2).alias("polarity"),
-        ),
-    )
+
+    def combine(title: Column, body: Column) -> Column:
+        return F.struct(title.alias("title_score"), body.alias("body_score"), ((title + body) / 2).alias("polarity"))
+
+    return let(weighed, lambda texts: let_all([title_score(texts[0], weights), body_score(texts[1], weights)], combine))
 
 
 def _score(net: Column, n_exclamations: Column, n_questions: Column, weights: AnyWeights) -> Column:

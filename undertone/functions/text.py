@@ -92,10 +92,12 @@ def expand_slang(tokens: Column, slang: Mapping[str, Sequence[str]]) -> Column:
     """The tokens with each abbreviation replaced, once, by its words."""
     words_for = Lookup(slang, "array<string>")
 
+    def spell_out(token: Column) -> Column:
+        return F.coalesce(words_for.get(token), F.array_repeat(token, 1))
+
     def expand(original: Column) -> Column:
-        expanded = F.flatten(F.transform(original, lambda token: F.coalesce(words_for.get(token), F.array(token))))
         # Flattening is costly and few sentences need it.
-        return either(F.exists(original, words_for.has), expanded, original)
+        return either(F.exists(original, words_for.has), F.flatten(F.transform(original, spell_out)), original)
 
     return let(tokens, expand)
 
