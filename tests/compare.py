@@ -27,7 +27,7 @@ def sql_table(data_dir: str | Path, name: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.execute(sql.statement(name)).to_arrow_table()
+        return connection.sql(sql.statement(name)).to_arrow_table()
 
 
 def sql_rows(data_dir: str | Path, name: str) -> list[dict]:

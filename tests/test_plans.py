@@ -117,7 +117,7 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, monkeypat
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(sizing, "_FEW_BYTES", 0)
     spark.range(10_000, numPartitions=max(1, files_per_core * cores)).write.parquet(str(tmp_path / "ids"))
-    plan = plan_of(sizing.spread(spark.read.parquet(str(tmp_path / "ids")), "id"))
+    plan = plan_of(sizing.spread(spark.read.parquet(str(tmp_path / "ids"))))
     assert ("Exchange" in plan) == (cores > 1 and not files_per_core)
 
 

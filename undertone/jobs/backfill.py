@@ -26,6 +26,9 @@ REVIEWS_SCORE = REVIEWS.named("reviews_score")
 
 _BACKLOG = "backlog"
 
+# Every task writes one file per batch. With more batches than this, a shuffle is cheaper than all the small files.
+_FILES_PER_TASK = 8
+
 
 class Backfill:
     """Fills ``reviews_score``, ``product_totals`` and ``products_score`` in a target folder.
@@ -66,11 +69,12 @@ class Backfill:
         reviews = self.source.read(REVIEWS)
         batches = KeyRanges(reviews, ["asin", "id"], range_size=batch_size)
         listed = self.source.read(PRODUCTS).select(F.col("id").alias("asin"))
-        catalogued = lookup_join(reviews, listed, "asin", scatter_by="id", how="left_semi")
-        return batches.assign(catalogued, "batch").hint("rebalance", "batch")
+        catalogued = lookup_join(spread(reviews), listed, "asin", scatter_by="id", how="left_semi")
+        assigned = batches.assign(catalogued, "batch")
+        return assigned if len(batches) <= _FILES_PER_TASK else assigned.hint("rebalance", "batch")
 
     def _apply(self, number: int, reviews: DataFrame) -> None:
-        self.reviews_score.append(number, score_reviews(spread(reviews, "id"), self.dictionaries))
+        self.reviews_score.append(number, score_reviews(spread(reviews), self.dictionaries))
         scored = self.reviews_score.appended_at(number)
         self.totals.add(number, polarity_totals(scored))
         updates = enrich_products(self.source.read(PRODUCTS), means_from_totals(self.totals.lookup(scored)))

@@ -32,12 +32,12 @@ class ReviewScores:
 
     def initialize(self, reviews: DataFrame) -> None:
         """Scores the stored reviews, unless the table exists."""
-        scored = score_reviews(spread(reviews, "id"), self.dictionaries)
+        scored = score_reviews(spread(reviews), self.dictionaries)
         self.table.upsert(0, scored.withColumn("feed_no", F.lit(None)))
 
     def merge(self, feed: DataFrame) -> None:
         """Applies each review's latest message, if it is later than the stored version."""
-        scored = with_polarity(spread(feed, "feed_no"), self.dictionaries)
+        scored = with_polarity(spread(feed), self.dictionaries)
         latest = latest_versions(scored.select(*REVIEW_SCORES.columns))
         stored = self.table.lookup(feed).selectExpr("id", "feed_no AS stored_no")
         newer = latest.join(stored, "id", "left").where("stored_no IS NULL OR feed_no > stored_no")

@@ -51,7 +51,7 @@ def run(
 
 def append_scores(collection: DataFrame, target: Store, dictionaries: Dictionaries) -> None:
     """Appends every scorable review document to ``scores``, whole and under its own id, with its ``score``."""
-    scored = documents.score_documents(documents.readable(spread(collection, "oid")), dictionaries)
+    scored = documents.score_documents(documents.readable(spread(collection)), dictionaries)
     target.append(SCORES, documents.put_number(scored, SCORE_FIELD, F.col("polarity")))
 
 

@@ -72,7 +72,7 @@ def _rejected_documents(rows: DataFrame, collection: DataFrame) -> DataFrame:
 def _product_rows(collection: DataFrame) -> DataFrame:
     """Every product document in the product layout, with its ``oid`` and the ``reason`` to leave it out, if any."""
     fields = F.col("fields")
-    named = documents.with_product_id(documents.parse(spread(collection, "oid"))).withColumnRenamed("asin", "id")
+    named = documents.with_product_id(documents.parse(spread(collection))).withColumnRenamed("asin", "id")
     texts = (string_field(fields, name).alias(name) for name in ("title", "description"))
     reason = F.when(fields.isNull(), NOT_AN_OBJECT).otherwise(F.col("reason"))
     candidates = stage(vet_products(named).select("oid", "id", *texts, reason.alias("reason")))
@@ -87,7 +87,7 @@ def _review_rows(collection: DataFrame, products: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("fields"), NOT_AN_OBJECT).when(
         REVIEWS.too_long("reviewername", F.col("reviewer_name")), "name_too_long"
     )
-    candidates = documents.conform_reviews(documents.parse(spread(collection, "oid"))).select(
+    candidates = documents.conform_reviews(documents.parse(spread(collection))).select(
         "oid",
         F.monotonically_increasing_id().alias("id"),
         F.col("reviewer_name").alias("reviewername"),

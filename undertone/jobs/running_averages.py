@@ -24,7 +24,7 @@ class RunningAverages:
         if not batch_name:
             raise ValueError("A batch needs a name")
         if not self.totals.has_label(batch_name):
-            amounts = polarity_totals(score_reviews(spread(reviews, "id"), self.dictionaries))
+            amounts = polarity_totals(score_reviews(spread(reviews), self.dictionaries))
             self.totals.add(self.totals.next_version, amounts, label=batch_name)
 
     def read(self) -> DataFrame:

@@ -23,7 +23,7 @@ def run(source: Store, target: Store, dictionaries: Dictionaries) -> ScoringRepo
     """
     refuse_existing(target, SCORE_REVIEWS, PRODUCTS_SCORE)
     reviews, products = source.read(REVIEWS), source.read(PRODUCTS)
-    target.create(SCORE_REVIEWS, score_reviews(spread(reviews, "id"), dictionaries))
+    target.create(SCORE_REVIEWS, score_reviews(spread(reviews), dictionaries))
     scored = target.read(SCORE_REVIEWS)
     target.create(PRODUCTS_SCORE, product_scores(scored, products).orderBy("id"))
     return ScoringReport.of(scored)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.measures import MAX_STARS, MIN_STARS, is_valid_rating
 from undertone.functions.statistics import clamp, uniform
-from undertone.plans.reuse import checkpoint_and_measure
+from undertone.plans.reuse import checkpoint, checkpoint_and_measure
 from undertone.sources.files import Folder
 
 UNINFORMED_STARS = 3.0
@@ -67,25 +67,26 @@ class Training(NamedTuple):
 def train_rating_model(reviews: DataFrame, n_folds: int = 2, ridge: float = 1.0, max_iterations: int = 20) -> Training:
     """Fits one regression per fold on the rated reviews of all other folds, and predicts the fold with it."""
     label, fold = F.col("label"), F.col("fold")
-    rows = _with_features(reviews).select(
-        "id",
-        F.when(is_valid_rating(F.col("overall")), F.col("overall")).alias("label"),
-        F.floor(uniform(F.col("id")) * n_folds).alias("fold"),
-        "features",
+    labelled = reviews.withColumns(
+        {
+            "label": F.when(is_valid_rating(F.col("overall")), F.col("overall")),
+            "fold": F.floor(uniform(F.col("id")) * n_folds),
+        }
     )
-    trains = {number: label.isNotNull() & (fold != number) for number in range(n_folds)}
-    rows, sizes = checkpoint_and_measure(rows, **{str(number): F.count_if(uses) for number, uses in trains.items()})
+    fold_sizes = dict(labelled.groupBy(fold).agg(F.count(label)).collect())
+    rows = checkpoint(_with_features(labelled).select("id", label, fold, "features"))
     members = {}
-    for number, uses in trains.items():
-        if sizes[str(number)]:
+    for number in range(n_folds):
+        n_training = sum(fold_sizes.values()) - fold_sizes.get(number, 0)
+        if n_training:
             regression = LinearRegression(
-                regParam=ridge / sizes[str(number)],
+                regParam=ridge / n_training,
                 standardization=False,
                 solver="l-bfgs",
                 maxIter=max_iterations,
                 predictionCol=_guess(number),
             )
-            members[number] = regression.fit(rows.where(uses))
+            members[number] = regression.fit(rows.where(label.isNotNull() & (fold != number)))
     model = RatingModel(members)
 
     own_guesses = (F.when(fold == number, F.col(_guess(number))) for number in members)

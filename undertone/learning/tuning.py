@@ -15,7 +15,7 @@ from undertone.functions.statistics import pearson
 from undertone.functions.valence import DEFAULT_WEIGHTS, Weights
 from undertone.operators.correlation import with_any_rating
 from undertone.operators.experiments import read_reviews, with_polarities
-from undertone.plans.reuse import checkpoint_and_measure
+from undertone.plans.reuse import checkpoint
 
 # The constants that are tuned, and the range of each.
 RANGES = {
@@ -43,13 +43,11 @@ def tune_weights(reviews: DataFrame, dictionaries: Dictionaries, n_refinements:
 
     The texts are read once. Each pass then scores all reviews under a whole set of candidates.
     """
-    readings = read_reviews(with_any_rating(reviews), dictionaries).select("overall", "reading")
-    readings, measured = checkpoint_and_measure(readings, n_pairs=F.count("*"))
-    search = _Search(readings)
+    search = _Search(checkpoint(read_reviews(with_any_rating(reviews), dictionaries).select("overall", "reading")))
     corners = (replace(DEFAULT_WEIGHTS, **dict(zip(RANGES, ends))) for ends in product(*RANGES.values()))
     search.evaluate([DEFAULT_WEIGHTS, *corners])
     if search.tried.get(DEFAULT_WEIGHTS) is None:
-        return Tuning(measured["n_pairs"], DEFAULT_WEIGHTS, None, None)
+        return Tuning(search.n_pairs, DEFAULT_WEIGHTS, None, None)
 
     centre = search.best(search.tried)
     for refinement in range(1, n_refinements + 1):
@@ -58,21 +56,28 @@ def tune_weights(reviews: DataFrame, dictionaries: Dictionaries, n_refinements:
         centre = replace(centre, **{name: getattr(search.best(candidates), name) for name, candidates in moves.items()})
     search.evaluate([centre])
     best = search.best(search.tried)
-    return Tuning(measured["n_pairs"], best, search.tried[DEFAULT_WEIGHTS], search.tried[best])
+    return Tuning(search.n_pairs, best, search.tried[DEFAULT_WEIGHTS], search.tried[best])
 
 
 class _Search:
+    """The weights tried so far, with their correlations."""
+
     def __init__(self, readings: DataFrame):
         self._readings = readings
         self.tried: dict[Weights, float | None] = {}
+        self.n_pairs = 0
 
     def evaluate(self, candidates: Iterable[Weights]) -> None:
+        """Tries all new candidates in one pass over the readings."""
         new = [weights for weights in dict.fromkeys(candidates) if weights not in self.tried]
-        if new:
-            each = F.posexplode("polarities").alias("place", "polarity")
-            scored = with_polarities(self._readings, new).select("overall", each)
-            found = dict(scored.groupBy("place").agg(pearson("polarity").alias("pearson")).collect())
-            self.tried.update({weights: found.get(place) for place, weights in enumerate(new)})
+        if not new:
+            return
+        each = F.posexplode("polarities").alias("place", "polarity")
+        scored = with_polarities(self._readings, new).select("overall", each)
+        found = scored.groupBy("place").agg(F.count("*").alias("n"), pearson("polarity").alias("pearson"))
+        for row in sorted(found.collect()):
+            self.n_pairs = row.n
+            self.tried[new[row.place]] = row.pearson
 
     def best(self, candidates: Iterable[Weights]) -> Weights:
         """The first of the candidates with the highest correlation."""

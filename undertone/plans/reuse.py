@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,10 +47,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`checkpoint`, and evaluates aggregates of the rows in the same job."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
+    """Like :func:`checkpoint`, and also returns aggregates over all the saved rows, by name."""
+    saved = checkpoint(rows)
+    [measured] = saved.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return saved, measured.asDict()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# With less input per core than the first, Spark leaves cores idle; with more than the second, it never does. In
-# between it depends on the row groups of the files.
+# With less input per core than the first, Spark hardly splits files; with more than the second, there is work for
+# all. In between it depends on the row groups of the files.
 _FEW_BYTES, _MANY_BYTES = 4 << 20, 256 << 20
 # The share of the rows, as a multiple of a core's fair share, above which one task holds up all others.
 _STRAGGLER = 1.5
@@ -36,13 +36,13 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return min(max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_PARTITION), shuffle_partitions(spark))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deals a stored table out to all cores before costly row-by-row work, unless its scan already keeps them busy.
 
     That concerns small files, files of one row group, and databases. A large table is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if _keeps_busy(rows, cores) else rows.repartition(cores, key)
+    return rows if _keeps_busy(rows, cores) else rows.repartition(cores)
 
 
 def in_fixed_layout(rows: DataFrame, key: str, rows_per_partition: int) -> DataFrame:
@@ -55,8 +55,10 @@ def _keeps_busy(rows: DataFrame, cores: int) -> bool:
     size = estimated_bytes(rows)
     if size >= _UNKNOWN_BYTES:
         return rows.rdd.getNumPartitions() >= cores
-    if not _FEW_BYTES < size / cores < _MANY_BYTES:
-        return size / cores >= _MANY_BYTES
+    if size >= cores * _MANY_BYTES:
+        return True
+    if size < cores * _FEW_BYTES:
+        return len(rows.inputFiles()) >= cores
     per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     [(largest, total)] = per_task.agg(F.max("count"), F.sum("count")).collect()
     return not total or largest <= _STRAGGLER * total / cores

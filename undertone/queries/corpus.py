@@ -20,7 +20,7 @@ class Corpus(FolderStore):
 
     def balanced(self, layout: layouts.Layout) -> DataFrame:
         """A table on which all cores can work, even if it is one small file."""
-        return spread(self.read(layout), layout.key)
+        return spread(self.read(layout))
 
     @cached_property
     def dictionaries(self) -> Dictionaries:

@@ -44,6 +44,6 @@ def _cut_into_deliveries(rows: DataFrame, key: str, n_batches: int, folder: Fold
     """Writes one subfolder per delivery, with enough files to occupy all cores, and returns the number of rows."""
     deliveries = KeyRanges(rows, [key], n_ranges=n_batches)
     per_core = deliveries.n_rows / (n_batches * rows.sparkSession.sparkContext.defaultParallelism)
-    writer = deliveries.assign(spread(rows, key), "delivery").write.partitionBy("delivery")
+    writer = deliveries.assign(spread(rows), "delivery").write.partitionBy("delivery")
     writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, math.ceil(per_core))).parquet(folder.path)
     return deliveries.n_rows
