@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
 from undertone.jobs.report import ScoringReport
-from undertone.operators.products import enrich_products, means_from_totals, polarity_totals, upsert_products
+from undertone.operators.products import enrich_products, means_from_totals, polarity_totals
 from undertone.operators.scoring import score_reviews
 from undertone.plans.ranges import KeyRanges
 from undertone.plans.sizing import spread
@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 
 REVIEWS_SCORE = REVIEWS.named("reviews_score")
 
-_BACKLOG = "backlog"
-
 # Every task writes one file per batch. With more batches than this, a shuffle is cheaper than all the small files.
 _FILES_PER_TASK = 8
 
@@ -33,30 +31,29 @@ _FILES_PER_TASK = 8
 class Backfill:
     """Fills ``reviews_score``, ``product_totals`` and ``products_score`` in a target folder.
 
-    The first run divides the reviews into batches and stores them, so the source is scanned once and not once per
-    batch, and later runs resume the same batches whatever size they ask for. Batches follow the product order, which
-    keeps each upsert small. Batch ``n`` is version ``n`` of all three tables, so a half-done batch is completed.
+    The first run divides the reviews and their products into batches and stores them, so the source is not scanned
+    for every batch, and later runs resume the same batches whatever size they ask for. A product that spans batches
+    has the same texts in each, so upserting it changes only its mean. Batches follow the product order, which keeps
+    each upsert small. Batch ``n`` is version ``n`` of all three tables, so a half-done batch is completed.
     """
 
     def __init__(self, source: Store, target: str, dictionaries: Dictionaries):
         self.source = source
-        self.target = Folder(source.spark, target)
+        self.spark = source.spark
+        self.backlog = Folder(self.spark, target) / "backlog"
         self.dictionaries = dictionaries
-        self.reviews_score = VersionedTable(source.spark, target, REVIEWS_SCORE)
-        self.totals = TotalsTable(source.spark, target, PRODUCT_TOTALS, ["asin"])
-        self.products_score = UpsertTable(source.spark, target, PRODUCTS_SCORE, ["id"])
+        self.reviews_score = VersionedTable(self.spark, target, REVIEWS_SCORE)
+        self.totals = TotalsTable(self.spark, target, PRODUCT_TOTALS, ["asin"])
+        self.products_score = UpsertTable(self.spark, target, PRODUCTS_SCORE, ["id"])
 
     def run(self, batch_size: int) -> ScoringReport:
         """Works off the remaining batches of about ``batch_size`` reviews each."""
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1")
-        backlog = self.target / _BACKLOG
-        if not backlog.exists():
-            publish(self._batched_reviews(batch_size), self.target, _BACKLOG, partition_by=["batch"])
-        numbers = sorted(int(name.removeprefix("batch=")) for name in backlog.names())
+        numbers = self._plan(batch_size)
         for number in numbers[bisect_left(numbers, self.products_score.next_version) :]:
             log.info("Scoring batch %d of %d", number + 1, numbers[-1] + 1)
-            self._apply(number, self.source.spark.read.schema(REVIEWS.schema).parquet(f"{backlog.path}/batch={number}"))
+            self._apply(number)
         return ScoringReport.of(self.reviews_score.read())
 
     def copy_to(self, store: Store) -> None:
@@ -65,6 +62,17 @@ class Backfill:
         store.create(PRODUCTS_SCORE, self.products_score.read())
         store.create(REVIEWS_SCORE, self.reviews_score.read())
 
+    def _plan(self, batch_size: int) -> list[int]:
+        """Stores the reviews and the products of every batch, unless an earlier run did, and lists the batches."""
+        reviews, products = self.backlog / REVIEWS.name, self.backlog / PRODUCTS.name
+        if not reviews.exists():
+            publish(self._batched_reviews(batch_size), self.backlog, REVIEWS.name, partition_by=["batch"])
+        if not products.exists():
+            needed = self.spark.read.schema("asin string, batch int").parquet(reviews.path).toDF("id", "batch")
+            listed = self.source.read(PRODUCTS).join(needed.distinct(), "id").hint("rebalance", "batch")
+            publish(listed, self.backlog, PRODUCTS.name, partition_by=["batch"])
+        return sorted(int(name.removeprefix("batch=")) for name in reviews.names())
+
     def _batched_reviews(self, batch_size: int) -> DataFrame:
         reviews = self.source.read(REVIEWS)
         batches = KeyRanges(reviews, ["asin", "id"], range_size=batch_size)
@@ -73,10 +81,16 @@ class Backfill:
         assigned = batches.assign(catalogued, "batch")
         return assigned if len(batches) <= _FILES_PER_TASK else assigned.hint("rebalance", "batch")
 
-    def _apply(self, number: int, reviews: DataFrame) -> None:
+    def _apply(self, number: int) -> None:
+        reviews, products = (
+            self.spark.read.schema(layout.schema).parquet(f"{self.backlog.path}/{layout.name}/batch={number}")
+            for layout in (REVIEWS, PRODUCTS)
+        )
         self.reviews_score.append(number, score_reviews(spread(reviews), self.dictionaries))
         scored = self.reviews_score.appended_at(number)
         self.totals.add(number, polarity_totals(scored))
-        updates = enrich_products(self.source.read(PRODUCTS), means_from_totals(self.totals.lookup(scored)))
-        stored = self.products_score.lookup(scored.select(F.col("asin").alias("id")))
-        self.products_score.upsert(number, upsert_products(stored, updates))
+
+        # Earlier batches hold lower ids, so this bound lets the scan skip nearly all of their totals.
+        [(lowest,)] = products.agg(F.min("id")).collect()
+        means = means_from_totals(self.totals.read().where(F.col("asin") >= lowest))
+        self.products_score.upsert(number, enrich_products(products, means))
