@@ -66,13 +66,16 @@ def test_a_database_scan_is_balanced_however_the_keys_lie(spark, database, monke
 def test_rows_that_a_retried_task_wrote_twice_come_back_once(spark, database, awkward_dir, monkeypatch):
     write = DataFrameWriter.jdbc
 
-    def write_and_repeat_some(writer, url, table, mode, properties):
+    def write_and_repeat_five(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
-        write(checkpoint(spark.read.jdbc(url, table).limit(5)).write, url, table, "append")
+        if mode != "overwrite":
+            write(checkpoint(spark.read.jdbc(url, table).limit(5)).write, url, table, "append")
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_some)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_five)
     reviews = FolderStore(spark, awkward_dir).read(REVIEWS)
     assert_same_rows(rows_of(database_load.run(reviews, database, REVIEWS.named("retried"), 2)), rows_of(reviews))
+    # The first load was written anew, so only the copies from the append are stored.
+    assert spark.read.jdbc(database.url, "retried").count() == reviews.count() + 5
 
 
 def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark):
