@@ -111,6 +111,7 @@ def test_what_the_mongodb_connector_is_asked_for(spark, monkeypatch):
     asked = {}
     monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: asked.update(read=options))
     monkeypatch.setattr(DataFrameWriter, "save", lambda self, **options: asked.update(write=options, rows=self._df))
+    # The address is made up; nothing connects to it.
     store = open_collections(spark, "mongodb://router.test/shop")
     store.read(REVIEW_DOCS)
     docs = samples.collection([{"_id": {"$oid": "ab12"}, "a.b": "5"}, {"a.b": None, "n": [1]}])

@@ -59,25 +59,12 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return labelled_union("file_name", files)
 
 
-@cache
-def _parsed_columns() -> dict[str, Column]:
-    name, line = F.col("file_name"), F.col("line_text")
-    separator = F.when(name == "slang", ";").otherwise("\t")
-    fields = F.when(name == "negators", F.array(line)).otherwise(F.split(line, separator))
-    token, value = fields[0], F.nullif(F.get(fields, 1), F.lit(""))
-    number = value.try_cast("double")
-    step = DEFAULT_WEIGHTS.modifier_step
-    weight = F.when(name == "modifiers", F.when(value == "+", step).when(value.isNotNull(), -step)).when(
-        name.isin("lexicon", "emoticons", PATCH) & value.rlike(_DECIMAL) & is_finite(number), number
-    )
-    expansion = F.when(name == "slang", F.array_remove(F.split(value, " "), ""))
-    well_formed = (token != "") & ((name == "negators") | weight.isNotNull() | expansion.isNotNull())
-    return {"token": token, "weight": weight, "expansion": expansion, "well_formed": well_formed}
-
-
 def parse_lines(lines: DataFrame, names: Sequence[str] = FILE_NAMES) -> DataFrame:
     """Adds ``token``, ``weight``, ``expansion`` and ``well_formed`` to the lines of the named dictionaries."""
-    return lines.where(F.col("file_name").isin(*names)).withColumns(_parsed_columns())
+    parsed = lines.where(F.col("file_name").isin(*names))
+    for columns in _parsing_steps():
+        parsed = parsed.withColumns(columns)
+    return parsed
 
 
 def entries(lines: DataFrame) -> DataFrame:
@@ -132,6 +119,26 @@ def write_lexicon(words: DataFrame, path: str) -> None:
     words.select(F.concat_ws("\t", "word", F.col("valence").cast("string"))).write.text(str(path))
 
 
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """Columns to add one step after another, so that each is computed once per line."""
+    name, line, value = F.col("file_name"), F.col("line_text"), F.col("value")
+    fields = F.when(name == "negators", F.array(line)).when(name == "slang", F.split(line, ";", 3))
+    number, step = value.try_cast("double"), DEFAULT_WEIGHTS.modifier_step
+    is_valence = name.isin("lexicon", "emoticons", PATCH) & value.rlike(_DECIMAL) & is_finite(number)
+    is_sign = (name == "modifiers") & (value != "")
+    has_value = (name == "negators") | F.isnotnull("weight") | F.isnotnull("expansion")
+    return [
+        {"fields": fields.otherwise(F.split(line, "\t", 3))},
+        {"token": F.get("fields", 0), "value": F.get("fields", 1)},
+        {
+            "weight": F.when(is_valence, number).when(is_sign, F.when(value == "+", step).otherwise(-step)),
+            "expansion": F.when((name == "slang") & (value != ""), F.array_remove(F.split(value, " "), "")),
+        },
+        {"well_formed": (F.col("token") != "") & has_value},
+    ]
+
+
 def _load(lines: DataFrame, names: Sequence[str], log_level: int) -> dict[str, dict]:
     line = F.struct("line_no", "file_name", "token", "weight", "expansion", "well_formed")
     bounded = parse_lines(lines, names).coalesce(1).limit(MAX_LINES + 1)
