@@ -54,8 +54,37 @@ def test_sql_sees_both_views(run, awkward_dir):
     assert f"|{expected}|" in run("sql", statement, "--source", awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "needs_dictionaries", "output"),
+    [
+        ("score-documents", True, "products_score.parquet"),
+        ("backfill --batch-size 1000", True, "products_score"),
+        ("apply-corrections", True, "review_scores"),
+        ("fold-averages reviews", True, "product_totals"),
+        ("load-reviews", False, "rejected_reviews"),
+        ("upsert-products", False, "products_score"),
+        ("documents-to-tables", False, "reviews.parquet"),
+        ("export-sorted", False, "sorted_reviews.parquet"),
+    ],
+)
+def test_a_job_writes_to_its_target(run, awkward_dir, dictionary_paths, tmp_path, command, needs_dictionaries, output):
+    files = dictionary_paths if needs_dictionaries else None
+    run(*command.split(), "--source", awkward_dir, "--target", tmp_path, dictionaries=files)
+    assert list((tmp_path / output).rglob("part-*.parquet"))
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    samples.write_rows(tmp_path / "inbox" / "first.parquet", REVIEW_FEED, [samples.message(1)])
-    run("stream-averages", "--inbox", tmp_path / "inbox", "--target", tmp_path / "job", "--output", tmp_path / "out")
-    assert by_key(spark.read.parquet(str(tmp_path / "out")), "asin", "n_reviews") == {"A": 1}
+    samples.write_rows(tmp_path / "inbox" / "first.parquet", REVIEW_FEED, [samples.message(1, ":)")])
+    places = ["--inbox", tmp_path / "inbox", "--target", tmp_path / "job", "--output", tmp_path / "out"]
+    run("stream-averages", *places, "--score-emoticons")
+    assert by_key(spark.read.parquet(str(tmp_path / "out")), "asin", "mean_polarity")["A"] > 0
+
+
+def test_a_stream_can_follow_json_lines(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # The second document is cut off on purpose.
+    (tmp_path / "inbox" / "first.jsonl").write_text('{"overall": 5}\n{"overall": \n')
+    places = ["--inbox", tmp_path / "inbox", "--target", tmp_path / "job", "--output", tmp_path / "out"]
+    run("stream-profile", *places, "--format", "jsonl", dictionaries=None)
+    assert by_key(spark.read.parquet(str(tmp_path / "out")), "metric", "n") == {"reviews": 1, "stars": 1}

@@ -20,8 +20,10 @@ from undertone.jobs.review_load import ReviewLoad
 from undertone.jobs.running_averages import RunningAverages
 from undertone.operators import documents, profile, views
 from undertone.operators.scoring import score_reviews
+from undertone.plans.sizing import spread
 from undertone.queries.index import all_queries
 from undertone.sources.collections import JsonLinesStore, open_collections
+from undertone.sources.database import DEFAULT_CONNECTIONS
 from undertone.sources.dictionaries import FILE_NAMES, load_dictionaries
 from undertone.sources.layouts import PRODUCT_DOCS, PRODUCT_FEED, PRODUCTS, REVIEW_DOCS, REVIEW_FEED, REVIEWS
 from undertone.sources.stores import FolderStore, Store, open_store
@@ -46,10 +48,12 @@ _DICTIONARIES: Options = {
 _TABLES: Options = {
     "--source": {"required": True, "help": "a folder, a JDBC address or catalog:<namespace>"},
     "--user": {"help": f"the database user; the password is read from {PASSWORD_VARIABLE}"},
+    "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "how many to open to a database at once"},
 }
+_FORMAT: Options = {"--format": {"choices": ["parquet", "jsonl"], "default": "parquet", "help": "of the files"}}
 _COLLECTIONS: Options = {
     "--source": {"required": True, "help": "a folder or a MongoDB address"},
-    "--format": {"choices": ["parquet", "jsonl"], "default": "parquet", "help": "of collections in a folder"},
+    **_FORMAT,
     "--reviews": {"type": REVIEW_DOCS.named, "default": REVIEW_DOCS, "help": "the name of the review collection"},
     "--products": {"type": PRODUCT_DOCS.named, "default": PRODUCT_DOCS, "help": "the name of the product collection"},
 }
@@ -62,6 +66,7 @@ _OUTPUT: Options = {"--output": {"help": "a new Parquet folder for the result; w
 _STREAM: Options = {
     **_TARGET,
     **_OUTPUT,
+    **_FORMAT,
     "--inbox": {"required": True, "nargs": "+", "help": "the growing folder of each feed that the job reads"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; without it, the job stops once it has caught up"},
     "--files-per-batch": {"type": int},
@@ -187,7 +192,7 @@ def _export_sorted(spark: SparkSession, arguments: Namespace) -> None:
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a SQL query over the views score_reviews and products."""
     source = _store(spark, arguments)
-    scored = score_reviews(source.read(REVIEWS), _dictionaries(spark, arguments))
+    scored = score_reviews(spread(source.read(REVIEWS)), _dictionaries(spark, arguments))
     _deliver(views.run_sql(scored, source.read(PRODUCTS), arguments.statement), arguments)
 
 
@@ -246,7 +251,8 @@ def _dictionaries(spark: SparkSession, arguments: Namespace) -> Dictionaries:
 
 
 def _store(spark: SparkSession, arguments: Namespace, location: str | None = None) -> Store:
-    return open_store(spark, location or arguments.source, arguments.user, os.environ.get(PASSWORD_VARIABLE))
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return open_store(spark, location or arguments.source, arguments.user, password, arguments.connections)
 
 
 def _print(report: ScoringReport) -> None:
@@ -263,5 +269,6 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 
 def _follow(job: StreamJob, arguments: Namespace) -> None:
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    job.start(*arguments.inbox, files_per_batch=arguments.files_per_batch, **trigger).awaitTermination()
+    reading = {"file_format": arguments.format, "files_per_batch": arguments.files_per_batch}
+    job.start(*arguments.inbox, **reading, **trigger).awaitTermination()
     _deliver(job.result(), arguments)

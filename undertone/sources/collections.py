@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from undertone.functions import json_fields
 from undertone.plans.reuse import stage, with_computed
@@ -17,24 +18,30 @@ ID_FIELD = "_id"
 _MAX_FIELD_NAMES = 1_000
 
 
-class JsonLinesStore(FolderStore):
-    """A folder in which each table is a file or folder ``<name>.jsonl`` with one JSON object per line.
+def read_json_lines(reader: DataFrameReader | DataStreamReader, layout: Layout, path: str) -> DataFrame:
+    """Reads one JSON object per line, as a table or a stream: into declared columns, or whole for a collection.
 
-    A document carries its id in ``_id``, as in the exports of document databases; without one, a hash stands in.
+    A document carries its id in ``_id``, as in the exports of document databases. Without one, a hash of its line
+    stands in, so identical lines share an id.
     """
+    if not layout.is_collection:
+        return reader.schema(layout.schema).json(path, mode="FAILFAST")
+    oid = F.coalesce(
+        F.get_json_object("value", f"$.{ID_FIELD}['$oid']"),
+        F.get_json_object("value", f"$.{ID_FIELD}"),
+        F.sha1("value"),
+    )
+    return reader.text(path).select(oid.alias("oid"), F.col("value").alias("doc"))
+
+
+class JsonLinesStore(FolderStore):
+    """A folder in which each table is a file or folder ``<name>.jsonl`` with one JSON object per line."""
 
     def location(self, layout: Layout) -> str:
         return f"{self.path}/{layout.name}.jsonl"
 
     def read(self, layout: Layout) -> DataFrame:
-        if not layout.is_collection:
-            return self.spark.read.schema(layout.schema).json(self.location(layout))
-        oid = F.coalesce(
-            F.get_json_object("value", f"$.{ID_FIELD}['$oid']"),
-            F.get_json_object("value", f"$.{ID_FIELD}"),
-            F.sha1("value"),
-        )
-        return self.spark.read.text(self.location(layout)).select(oid.alias("oid"), F.col("value").alias("doc"))
+        return read_json_lines(self.spark.read, layout, self.location(layout))
 
     def _write(self, layout: Layout, rows: DataFrame, mode: str) -> None:
         if not layout.is_collection:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.sources.catalog import CatalogStore
-from undertone.sources.database import Database
+from undertone.sources.database import DEFAULT_CONNECTIONS, Database
 from undertone.sources.files import Folder
 from undertone.sources.layouts import Layout
 
@@ -17,7 +17,8 @@ class Store(Protocol):
 
     spark: SparkSession
 
-    def exists(self, layout: Layout) -> bool: ...
+    def exists(self, layout: Layout) -> bool:
+        """Whether the table is there."""
 
     def read(self, layout: Layout) -> DataFrame:
         """The whole table with its declared columns."""
@@ -55,10 +56,16 @@ class FolderStore:
         layout.conform(rows).write.parquet(self.location(layout), mode=mode)
 
 
-def open_store(spark: SparkSession, location: str, user: str | None = None, password: str | None = None) -> Store:
+def open_store(
+    spark: SparkSession,
+    location: str,
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> Store:
     """A database for ``jdbc:...``, a namespace of Spark's catalog for ``catalog:<name>``, else a folder."""
     if location.startswith("jdbc:"):
-        return Database(spark, location, user, password)
+        return Database(spark, location, user, password, connections=connections)
     if location.startswith("catalog:"):
         return CatalogStore(spark, location.removeprefix("catalog:"))
     return FolderStore(spark, location)

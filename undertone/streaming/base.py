@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.plans.reuse import cached
+from undertone.sources.collections import read_json_lines
 from undertone.sources.layouts import REVIEW_FEED, Layout
 
 _STATE_STORE = {
@@ -47,17 +48,26 @@ class StreamJob(ABC):
         """The job's output as of the last batch."""
 
     def start(
-        self, *inboxes: str, files_per_batch: int | None = None, partitions: int | None = None, **trigger: str | bool
+        self,
+        *inboxes: str,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+        **trigger: str | bool,
     ) -> StreamingQuery:
-        """Follows one growing folder of Parquet files for each of ``feeds``.
+        """Follows one growing folder for each of ``feeds``.
 
         State is kept in RocksDB, where it may outgrow the heap, unless the session asks for another store.
 
         Args:
+            file_format: "parquet" or "jsonl".
             partitions: of the state and of each batch's shuffles; by default the session's shuffle partitions.
             trigger: as for ``DataStreamWriter.trigger``, such as ``availableNow=True``.
         """
-        streams = [self._follow(inbox, feed, files_per_batch) for inbox, feed in zip(inboxes, self.feeds, strict=True)]
+        streams = [
+            self._follow(str(inbox), feed, file_format, files_per_batch)
+            for inbox, feed in zip(inboxes, self.feeds, strict=True)
+        ]
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -68,11 +78,13 @@ class StreamJob(ABC):
         with _temporarily(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
-    def _follow(self, inbox: str, feed: Layout, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(feed.schema)
+    def _follow(self, inbox: str, feed: Layout, file_format: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(str(inbox), recursiveFileLookup=True)
+        if file_format == "jsonl":
+            return read_json_lines(reader, feed, inbox)
+        return reader.load(inbox, format=file_format, schema=feed.schema)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
