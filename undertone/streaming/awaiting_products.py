@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.plans.reuse import cached
 from undertone.plans.skew import lookup_join
 from undertone.sources.layouts import PRODUCT_FEED, REVIEW_FEED, Layout
 from undertone.sources.versioned import UpsertTable
@@ -43,19 +42,9 @@ class AwaitingProducts(StreamJob):
         return reviews.select(*_MESSAGE).unionByName(listings, allowMissingColumns=True).where("asin IS NOT NULL")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        messages = batch.where("listing IS NULL").select(*_MESSAGE).distinct()
-        self.held.upsert(number, lookup_join(messages, self.catalogue, "asin", scatter_by="feed_no", how="left_anti"))
-
-        offered = batch.where("listing IS NOT NULL").groupBy("asin").agg(F.min("listing").alias("listing"))
-        known = self.listings.lookup(offered, before=number).select("asin", F.struct(*_LISTING).alias("known"))
-        earlier = offered.join(known, "asin", "left").where("known IS NULL OR listing < known")
-        self.listings.upsert(number, earlier.select("asin", "listing.*"))
-
-        relisted = self.listings.appended_at(number).select("asin")
-        waiting = lookup_join(self.held.changes(before=number), relisted, "asin", scatter_by="feed_no", how="left_semi")
-        due = waiting.select(*_MESSAGE).union(self.held.appended_at(number).select(*_MESSAGE)).distinct()
-        with cached(due):
-            self.released.upsert(number, lookup_join(due, self.listings.lookup(due), "asin", scatter_by="feed_no"))
+        self._hold(batch.where("listing IS NULL"), number)
+        self._list(batch.where("listing IS NOT NULL"), number)
+        self._release(number)
 
     def pending(self) -> DataFrame:
         """The reviews whose product has not been listed yet."""
@@ -66,3 +55,24 @@ class AwaitingProducts(StreamJob):
         released, pending = self.released.read().withColumn("outcome", outcome), self.pending()
         both = released.unionByName(pending.withColumn("outcome", F.lit(PENDING)), allowMissingColumns=True)
         return both.select("feed_no", "id", "asin", "outcome", "listing_no", "product_title")
+
+    def _hold(self, messages: DataFrame, number: int) -> None:
+        """Stores the reviews whose product the catalogue lacks."""
+        distinct = messages.select(*_MESSAGE).distinct()
+        self.held.upsert(number, lookup_join(distinct, self.catalogue, "asin", scatter_by="feed_no", how="left_anti"))
+
+    def _list(self, messages: DataFrame, number: int) -> None:
+        """Stores the product messages that are earlier than any other for their product so far."""
+        offered = messages.groupBy("asin").agg(F.min("listing").alias("listing"))
+        known = self.listings.lookup(offered, before=number).select("asin", F.struct(*_LISTING).alias("known"))
+        earlier = offered.join(known, "asin", "left").where("known IS NULL OR listing < known")
+        self.listings.upsert(number, earlier.select("asin", "listing.*"))
+
+    def _release(self, number: int) -> None:
+        """Joins this batch's reviews to all listings, and all earlier reviews to this batch's listings."""
+        arrived = self.held.appended_at(number).select(*_MESSAGE)
+        relisted = self.listings.appended_at(number).select("asin")
+        waiting = lookup_join(self.held.changes(before=number), relisted, "asin", scatter_by="feed_no", how="left_semi")
+        due = arrived.union(waiting.select(*_MESSAGE)).distinct()
+        listings = self.listings.lookup(relisted.union(arrived.select("asin")))
+        self.released.upsert(number, lookup_join(due, listings, "asin", scatter_by="feed_no"))
