@@ -214,7 +214,7 @@ def _spoil(chance: random.Random, fields: dict) -> str:
 
 def _review_document(chance: random.Random) -> str:
     dates = ["03 7, 2019", "3 07, 2020", "02 29, 2020", "02 29, 2019", "13 1, 2019", "1 1, 2040"]
-    dates += ["2009", "a, b", "x,\t-12 "]
+    dates += ["01 1, 1970", "1 1, 1900", "2009", "a, b", "x,\t-12 "]
     extras = [{}, {}, {"score": 0.25}, {"score": None}, {"Summary": "bad", "a.b": [1, {"é": None}], "": 1e-7}]
     fields = {
         "asin": _asin(chance),

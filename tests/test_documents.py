@@ -155,7 +155,7 @@ def test_migrated_reviews_satisfy_the_constraints(spark, awkward_dir):
                     "reviewername": row["reviewer_name"],
                     "reviewtext": row["body"],
                     "title": row["title"],
-                    "reviewtime": seconds if seconds and seconds < 2**31 else None,
+                    "reviewtime": seconds if seconds is not None and -(2**31) <= seconds < 2**31 else None,
                     "asin": row["product_id"],
                     "overall": row["rating"],
                     "product_title": titles[row["product_id"]],

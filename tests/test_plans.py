@@ -16,7 +16,7 @@ from undertone.operators.scoring import score_reviews
 from undertone.plans import reuse, sizing
 from undertone.plans.graphs import connected_components, propagate
 from undertone.plans.ranges import RANGE, KeyRanges
-from undertone.plans.skew import HotKeys, lookup_join
+from undertone.plans.skew import HotKeys, lookup_join, repeated_join
 from undertone.sources.layouts import PRODUCTS, REVIEW_DOCS, REVIEWS
 from undertone.sources.stores import FolderStore
 
@@ -80,6 +80,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, plan_of, how):
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_facts_kept_in_place_join_like_any_others(spark, skewed):
+    with repeated_join(skewed, "key", scatter_by="id") as join:
+        for values in ("('hot', 1), ('k1', 2)", "('hot', 3), ('k2', 4)"):
+            lookup = spark.sql(f"VALUES {values}").toDF("key", "value")
+            assert_same_rows(rows_of(join(lookup)), rows_of(skewed.join(lookup, "key")))
+
+
 def test_salting_leaves_no_large_group(skewed):
     hot = HotKeys.find(skewed, "key")
     assert hot.slices.keys() == {"hot", ""}

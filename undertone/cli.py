@@ -76,6 +76,7 @@ _COMMANDS: dict[str, tuple[Command, Options]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parses the arguments, starts a session and runs one command."""
     parser = argparse.ArgumentParser(prog="undertone", description="Sentiment analytics for product reviews.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():

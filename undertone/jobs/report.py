@@ -18,4 +18,5 @@ class ScoringReport(NamedTuple):
 
     @classmethod
     def of(cls, scored: DataFrame) -> ScoringReport:
+        """The report on a table with ``polarity`` and ``overall``."""
         return cls(*scored.agg(F.count("*"), pearson("polarity").alias("pearson")).first())

@@ -30,36 +30,44 @@ def author_adjusted_scores(scored_documents: DataFrame, penalty: float = 5.0, to
         pairs.agg(F.count("*").alias("n"), F.sum("polarity").alias("total")), mean=F.sum("total") / F.sum("n")
     )
     mean = measured["mean"] or 0.0
-    n, excess = F.col("n"), F.col("total") - F.col("n") * mean
-    authors = pairs.groupBy("reviewer_id").agg((F.sum(n) + penalty).alias("mass"), F.sum(excess).alias("habit"))
-    pairs = lookup_join(pairs, authors, "reviewer_id", scatter_by="product_id").withColumn("share", n / F.col("mass"))
-    pairs, share = checkpoint(pairs), F.col("share")
+    effects = _product_effects(pairs.withColumn("excess", F.col("total") - F.col("n") * mean), penalty, tolerance)
+    products = pairs.groupBy("product_id").agg(F.sum("n").alias("n_reviews"), F.sum("total").alias("total"))
+    return products.join(effects, "product_id").select(
+        "product_id",
+        "n_reviews",
+        star_scale(F.col("total") / F.col("n_reviews")).alias("raw_stars"),
+        star_scale(F.col("effect") + mean).alias("adjusted_stars"),
+    )
+
+
+def _product_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """The ``effect`` of each product, from the ``n`` reviews of each author and their ``excess`` over the mean.
+
+    An author's effect is their whole excess, less the effects of the products they reviewed, divided by their
+    ``mass``, which is their reviews plus the penalty. Putting that into the products' equations couples any two
+    products through their shared authors. The coupling is applied author by author and never listed pair by pair.
+    """
+    authors = pairs.groupBy("reviewer_id").agg((F.sum("n") + penalty).alias("mass"), F.sum("excess").alias("habit"))
+    n, share = F.col("n"), F.col("share")
+    pairs = lookup_join(pairs, authors, "reviewer_id", scatter_by="product_id")
+    pairs = checkpoint(pairs.withColumn("share", n / F.col("mass")))
     equations = pairs.groupBy("product_id").agg(
-        F.sum(excess - share * F.col("habit")).alias("residual"),
+        F.sum(F.col("excess") - share * F.col("habit")).alias("residual"),
         (F.sum(n) + penalty).alias("mass"),
         (F.sum(n - share * n) + penalty).alias("diagonal"),
         ((F.sum(share) + 1) * penalty).alias("margin"),
     )
-
-    links = pairs.select("product_id", "reviewer_id", "n", "share")
+    counts, shares = (pairs.select("product_id", "reviewer_id", weight) for weight in (n, share))
     with (
-        repeated_join(links.drop("share"), "product_id", scatter_by="reviewer_id") as join_products,
-        repeated_join(links.drop("n"), "reviewer_id", scatter_by="product_id") as join_authors,
+        repeated_join(counts, "product_id", scatter_by="reviewer_id") as join_products,
+        repeated_join(shares, "reviewer_id", scatter_by="product_id") as join_authors,
     ):
 
         def through_authors(vector: DataFrame) -> DataFrame:
             per_author = join_products(vector).groupBy("reviewer_id").agg(F.expr("sum(n * value) AS value"))
             return join_authors(per_author).selectExpr("product_id", "-share * value AS image")
 
-        effects = _conjugate_gradients(equations, through_authors, tolerance)
-
-    products = pairs.groupBy("product_id").agg(F.sum(n).alias("n_reviews"), F.sum("total").alias("total"))
-    return products.join(effects, "product_id").select(
-        "product_id",
-        "n_reviews",
-        star_scale(F.col("total") / F.col("n_reviews")).alias("raw_stars"),
-        star_scale(F.col("effect") + mean).alias("adjusted_stars"),
-    )
+        return _conjugate_gradients(equations, through_authors, tolerance)
 
 
 def _conjugate_gradients(

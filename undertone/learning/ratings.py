@@ -37,12 +37,14 @@ class RatingModel:
         return rows.select(*reviews.columns, _as_stars(sum(guesses) / len(guesses)).alias("predicted"))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the model to a new folder."""
         Folder(spark, path).make()
         for fold, member in self.members.items():
             member.save(f"{path}/fold={fold}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        """Reads a model that :meth:`save` wrote."""
         folder = Folder(spark, path)
         if not folder.exists():
             raise FileNotFoundError(f"No model at {path}")

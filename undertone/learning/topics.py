@@ -39,13 +39,7 @@ def complaint_topics(
         ``asin``; ``topic`` and its ``topic_terms``; ``n_sentences`` and their ``share`` of the product's complaints;
         their ``mean_score``; and the most negative one as an ``example``.
     """
-    common = dictionaries.listed_words.union(StopWordsRemover.loadDefaultStopWords("english"))
-    terms = F.filter(
-        F.array_distinct(text.lower_all(F.col("tokens"))),
-        lambda word: (F.length(word) >= _MIN_TERM_LENGTH) & text.is_word(word, excluding=common),
-    )
-    negative = scored_sentences.where("score < 0 AND asin IS NOT NULL")
-    complaints = checkpoint(negative.select("asin", "sentence", "score", terms.alias("terms")))
+    complaints = checkpoint(_complaints(scored_sentences, dictionaries))
     mentions = checkpoint(complaints.select("asin", F.explode("terms").alias("term")).groupBy("asin", "term").count())
 
     widespread = mentions.groupBy("term").count().where(F.col("count") >= _MIN_PRODUCTS_PER_TERM)
@@ -71,6 +65,17 @@ def complaint_topics(
     )
 
 
+def _complaints(scored_sentences: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The negative sentences with their ``terms``: the words that are neither in a dictionary nor stop words."""
+    common = dictionaries.listed_words.union(StopWordsRemover.loadDefaultStopWords("english"))
+    terms = F.filter(
+        F.array_distinct(text.lower_all(F.col("tokens"))),
+        lambda word: (F.length(word) >= _MIN_TERM_LENGTH) & text.is_word(word, excluding=common),
+    )
+    negative = scored_sentences.where("score < 0 AND asin IS NOT NULL")
+    return negative.select("asin", "sentence", "score", terms.alias("terms"))
+
+
 def _fit_topics(mentions: DataFrame, vocabulary: list[str], model: LDA) -> np.ndarray:
     """The expected count of every term in every topic.
 

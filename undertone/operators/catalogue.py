@@ -12,7 +12,7 @@ from undertone.functions.valence import settled, star_scale
 from undertone.operators.documents import first_per_product, with_product_id
 from undertone.operators.products import average_polarity, polarity_totals
 from undertone.plans.graphs import connected_components, propagate
-from undertone.plans.reuse import checkpoint, checkpoint_and_measure
+from undertone.plans.reuse import checkpoint, checkpoint_and_measure, stage
 from undertone.plans.skew import lookup_join
 
 CATEGORY_SEPARATOR = " > "
@@ -79,24 +79,29 @@ def related_product_estimates(
     products, links = _product_links(parsed_products, "related.also_bought")
     links = checkpoint(links)
     degrees = links.groupBy("node").agg(F.count("*").cast("int").alias("n_neighbours"))
-    products = checkpoint(products.join(degrees, "node", "left").join(reviewed, "node", "left"))
+    products = stage(products.join(degrees, "node", "left").join(reviewed, "node", "left"))
+    estimates = _borrowed_deviations(products, links, trust, tolerance)
+    stars = star_scale(F.coalesce("own", "value", F.lit(0.0)) + corpus_mean)
+    return products.join(estimates, "node", "left").select(
+        F.col("node").alias("asin"),
+        F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
+        F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+        clamp(stars, MIN_STARS, MAX_STARS).alias("stars"),
+    )
+
 
+def _borrowed_deviations(products: DataFrame, links: DataFrame, trust: float, tolerance: float) -> DataFrame:
+    """The deviation ``value`` of products without an ``own`` one. Only links among those take part in the iteration."""
     shares = products.where("own IS NULL").select("node", (trust / F.col("n_neighbours")).alias("weight"))
+    known = products.where("own IS NOT NULL").selectExpr("node AS neighbour", "own")
     edges = lookup_join(links, shares, "node", scatter_by="neighbour")
-    known = reviewed.selectExpr("node AS neighbour", "own")
     edges = checkpoint(lookup_join(edges, known, "neighbour", scatter_by="node", how="left"))
-    estimates = propagate(
+    # Every update shrinks the error by the factor trust, so a small last update bounds what is left.
+    return propagate(
         edges.where("own IS NULL").drop("own"),
         edges.where("own IS NOT NULL").selectExpr("node", "weight * own AS value"),
         until=tolerance * (1 - trust) / trust,
     )
-    stars = star_scale(F.coalesce("own", "value", F.lit(0.0)) + corpus_mean)
-    return products.join(estimates, "node", "left").select(
-        F.col("node").alias("asin"),
-        F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
-        F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
-        clamp(stars, MIN_STARS, MAX_STARS).alias("stars"),
-    )
 
 
 def _product_links(parsed_products: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -45,6 +45,7 @@ class HotKeys:
 
     @property
     def join_keys(self) -> list[str]:
+        """The key, and the salt if any key is hot."""
         return [self.key, SALT] if self.slices else [self.key]
 
     def scatter(self, facts: DataFrame, by: str) -> DataFrame:

@@ -16,7 +16,7 @@ from undertone.sources.stores import FolderStore
 
 
 class Corpus(FolderStore):
-    """The tables of one folder. Apart from loading the dictionaries, nothing here runs a job."""
+    """The tables of one folder. The derived ones are lazy, so a query computes only what it selects."""
 
     def balanced(self, layout: layouts.Layout) -> DataFrame:
         """A table on which all cores can work, even if it is one small file."""
@@ -24,31 +24,38 @@ class Corpus(FolderStore):
 
     @cached_property
     def dictionaries(self) -> Dictionaries:
+        """The dictionaries in the table ``dictionary_lines``."""
         return dictionaries.from_lines(self.read(layouts.DICTIONARY_LINES))
 
     @property
     def reviews(self) -> DataFrame:
+        """The review table, ready for row-by-row work."""
         return self.balanced(layouts.REVIEWS)
 
     @property
     def products(self) -> DataFrame:
+        """The product table."""
         return self.read(layouts.PRODUCTS)
 
     @property
     def scored_reviews(self) -> DataFrame:
+        """The reviews that get a polarity, with it."""
         return score_reviews(self.reviews, self.dictionaries)
 
     @property
     def prepared_sentences(self) -> DataFrame:
+        """The sentences of the review texts with their scoring tokens."""
         texts = self.reviews.select("id", "asin", "reviewtext")
         return sentences.prepare_sentences(texts, "reviewtext", self.dictionaries)
 
     @property
     def scored_sentences(self) -> DataFrame:
+        """Those sentences with their scores."""
         return sentences.score_sentences(self.prepared_sentences, self.dictionaries)
 
     @property
     def sentiment_words(self) -> DataFrame:
+        """The lexicon words in those sentences."""
         return sentiment_words(self.prepared_sentences, self.dictionaries)
 
     @property
@@ -58,6 +65,7 @@ class Corpus(FolderStore):
 
     @property
     def scored_documents(self) -> DataFrame:
+        """The review documents that get a polarity, with it."""
         return documents.score_documents(documents.readable(self.balanced(layouts.REVIEW_DOCS)), self.dictionaries)
 
     @property

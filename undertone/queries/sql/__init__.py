@@ -18,6 +18,7 @@ _SWAP = re.compile(r"-- Reads (\w+) in place of (\w+)\.")
 
 
 def names() -> set[str]:
+    """The names of all files: queries, and the steps that they share."""
     return set(_selects())
 
 

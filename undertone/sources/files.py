@@ -21,6 +21,7 @@ class Folder:
         return self._file_system.exists(self._hadoop_path)
 
     def make(self) -> None:
+        """Creates the folder and its parents, if need be."""
         self._file_system.mkdirs(self._hadoop_path)
 
     def names(self) -> list[str]:

@@ -22,6 +22,7 @@ class Layout:
 
     @property
     def schema(self) -> str:
+        """The columns as a DDL string."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     @property
@@ -34,6 +35,7 @@ class Layout:
         return replace(self, name=name)
 
     def with_columns(self, **columns: str) -> Layout:
+        """The layout with columns added, or given another type."""
         return replace(self, columns={**self.columns, **columns})
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ class Layout:
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """A table of this layout without rows."""
         return self.conform(spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.columns))).limit(0)
 
     def too_long(self, column: str, value: Column | None = None) -> Column:

@@ -38,6 +38,7 @@ class FolderStore:
         self.path = str(path).rstrip("/")
 
     def location(self, layout: Layout) -> str:
+        """The path of a table."""
         return f"{self.path}/{layout.name}.parquet"
 
     def exists(self, layout: Layout) -> bool:

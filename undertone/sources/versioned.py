@@ -62,6 +62,7 @@ class VersionedTable:
         return max((step.version + 1 for step in self._written or self._steps()), default=0)
 
     def has_label(self, label: str) -> bool:
+        """Whether rows were ever appended under this label."""
         return any(step.label == label for step in self._steps())
 
     def read(self, before: int | None = None) -> DataFrame:
