@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.plans.reuse import checkpoint, checkpoint_and_measure, stage
-from undertone.plans.sizing import fits_broadcast
+from undertone.plans.reuse import checkpoint, checkpoint_and_measure, release, stage
+from undertone.plans.sizing import partitions_for
 from undertone.plans.skew import lookup_join, repeated_join
 
 _STEPS_PER_CHECKPOINT = 5
@@ -23,19 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both_ways = edges.select("node", "neighbour").union(edges.select("neighbour", "node"))
     edges = stage(both_ways.where("node != neighbour").distinct())
-    members = edges.selectExpr("node AS member", "node").distinct()
-    for seed in count():
-        if edges.isEmpty():
-            return members.selectExpr("member AS node", "node AS component")
-        own, other = (f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in ("node", "neighbour"))
-        merges = edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS survivor"))
-        moved = lookup_join(members, merges, "node", scatter_by="member", how="left")
-        members = moved.selectExpr("member", "coalesce(survivor, node) AS node")
-        if not fits_broadcast(merges):
-            members = checkpoint(members)
+    passes = []
+    while n_edges := edges.count():
+        n_files = partitions_for(edges.sparkSession, n_edges)
+        own, other = (f"struct(xxhash64({end}, {len(passes)}), {end} AS id)" for end in ("node", "neighbour"))
+        lowest = edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS component"))
+        merges = stage(lowest.coalesce(n_files))
+        passes.append(merges)
         half = lookup_join(edges, merges, "node", scatter_by="neighbour").toDF("origin", "node", "neighbour")
-        whole = lookup_join(half, merges, "node", scatter_by="origin").selectExpr("survivor AS node", "neighbour")
-        edges = stage(whole.where("node != neighbour").distinct())
+        whole = lookup_join(half, merges, "node", scatter_by="origin").selectExpr("component AS node", "neighbour")
+        superseded, edges = edges, stage(whole.where("node != neighbour").distinct().coalesce(n_files))
+        release(superseded)
+    if not passes:
+        return edges.toDF("node", "component")
+    release(edges)
+    return reduce(_follow_merges, reversed(passes))
+
+
+def _follow_merges(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Hands the labels of one pass's survivors down to the nodes that merged into them."""
+    moved = lookup_join(merges.toDF("member", "node"), labels, "node", scatter_by="member", how="left")
+    followed = stage(moved.selectExpr("member", "coalesce(component, node)").toDF("node", "component"))
+    release(labels, merges)
+    return followed
 
 
 def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None, until: float = 0.0) -> DataFrame:
@@ -51,19 +61,24 @@ def propagate(edges: DataFrame, inflow: DataFrame, *, steps: int | None = None,
         ``node`` and ``value``, for the nodes that any inflow has reached.
     """
     first = inflow.groupBy("node").agg(F.sum("value").alias("value")).withColumn("change", F.col("value"))
-    values = checkpoint(first)
-    constant_part = values.withColumn("change", F.lit(0.0))
+    values = start = checkpoint(first)
+    constant_part = start.withColumn("change", F.lit(0.0))
     sums = [F.sum(name).alias(name) for name in ("value", "change")]
     done = 1
     with repeated_join(edges, "neighbour", scatter_by="node") as join_neighbours:
         while done != steps:
             stretch = _STEPS_PER_CHECKPOINT if steps is None else min(_STEPS_PER_CHECKPOINT, steps - done)
+            superseded = values
             for _ in range(stretch):
                 received = join_neighbours(values.withColumnRenamed("node", "neighbour"))
                 parts = received.selectExpr("node", "weight * value AS value", "weight * change AS change")
                 values = parts.union(constant_part).groupBy("node").agg(*sums)
             values, measured = checkpoint_and_measure(values, change=F.max(F.abs("change")))
+            if superseded is not start:
+                release(superseded)
             done += stretch
             if (measured["change"] or 0.0) <= until:
                 break
+    if values is not start:
+        release(start)
     return values.drop("change")

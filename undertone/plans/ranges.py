@@ -89,6 +89,12 @@ class KeyRanges:
         """Adds each row's place in its group, from 0. The key must be unique."""
         return self.running_totals(**{name: F.lit(1)}).withColumn(name, F.col(name) - 1).drop(RANGE)
 
+    def offsets(self, name: str, size: Column) -> DataFrame:
+        """Lays each group's rows end to end and adds where each begins. Rows of equal key follow one another."""
+        ties = Window.partitionBy(RANGE, *self._within, *self._order).orderBy(*self._order)
+        taken = F.sum(size).over(ties.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return self.running_totals(**{name: size}).withColumn(name, F.col(name) - taken).drop(RANGE)
+
     def numbered_slice(self, name: str, start: int, stop: int) -> DataFrame:
         """The rows of :meth:`numbered` from ``start`` up to ``stop``. Only the ranges that hold them are shuffled."""
         if self._within:

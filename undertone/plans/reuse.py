@@ -6,12 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undertone.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process made for each checkpoint and stage.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
@@ -43,7 +49,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes the rows now and cuts their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _OWN_FOLDERS[saved] = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return saved
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -60,7 +68,26 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[saved] = path
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Deletes the files of checkpoints and stages that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _OWN_FOLDERS.pop(table, None):
+            Folder(table.sparkSession, path).remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for the length of a block."""
+    saved = stage(rows)
+    try:
+        yield saved
+    finally:
+        release(saved)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.expressions import Lookup
-from undertone.plans.reuse import cached, stage
+from undertone.plans.reuse import cached, staged
 from undertone.plans.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
@@ -82,11 +82,11 @@ def repeated_join(facts: DataFrame, key: str, *, scatter_by: str) -> Iterator[Ca
     The facts are computed once. If small they are broadcast; otherwise they are salted, partitioned and sorted once
     and then stay in place.
     """
-    facts = stage(facts)
-    if fits_broadcast(facts):
-        yield lambda lookup: F.broadcast(facts).join(lookup, key)
-        return
-    hot = HotKeys.find(facts, key)
-    partitioned = hot.scatter(facts, scatter_by).repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)
-    with cached(partitioned.sortWithinPartitions(*hot.join_keys)) as resident:
-        yield lambda lookup: hot.join(resident, lookup)
+    with staged(facts) as stored:
+        if fits_broadcast(stored):
+            yield lambda lookup: F.broadcast(stored).join(lookup, key)
+            return
+        hot = HotKeys.find(stored, key)
+        dealt = hot.scatter(stored, scatter_by).repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)
+        with cached(dealt.sortWithinPartitions(*hot.join_keys)) as resident:
+            yield lambda lookup: hot.join(resident, lookup)

@@ -31,6 +31,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Writes a new file into the folder and returns its path."""
+        target = self / name
+        stream = self._file_system.create(target._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.path
+
     def remove(self) -> None:
         """Deletes the folder. Call it only on one that the running job has written itself."""
         self._file_system.delete(self._hadoop_path, True)
