@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from undertone.queries import sql
@@ -14,6 +15,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plain_rows(folder: Path, *columns: str) -> list[dict]:
+    """What any Parquet reader finds in a folder."""
+    return pq.read_table(folder, columns=list(columns) or None).to_pylist()
+
+
 def by_key(frame: DataFrame, key: str, value: str | None = None) -> dict:
     """The rows, or one of their columns, by a key that must be unique."""
     rows = rows_of(frame)
@@ -24,10 +30,14 @@ def by_key(frame: DataFrame, key: str, value: str | None = None) -> dict:
 
 def sql_table(data_dir: str | Path, name: str) -> pa.Table:
     """The result of one of the library's SQL files, as computed by DuckDB."""
+    return run_sql(data_dir, sql.statement(name))
+
+
+def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(data_dir: str | Path, name: str) -> list[dict]:

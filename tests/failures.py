@@ -11,13 +11,18 @@ class Stop(Exception):
     """Stands for the job being killed."""
 
 
-@contextmanager
 def stop_after_steps(n_steps: int):
     """Lets that many table versions appear. The next one is written out but never renamed into place."""
-    move_to, published = Folder.move_to, count()
+    return stop_after_moves(n_steps, lambda path: "/step=" in path and "/_superseded/" not in path)
+
+
+@contextmanager
+def stop_after_moves(n_moves: int, is_counted=lambda path: True):
+    """Lets that many files or folders be renamed."""
+    move_to, moved = Folder.move_to, count()
 
     def move_or_stop(folder: Folder, target: Folder) -> None:
-        if "/step=" in target.path and next(published) >= n_steps:
+        if is_counted(target.path) and next(moved) >= n_moves:
             raise Stop
         move_to(folder, target)
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
+from tests.compare import assert_same_rows, by_key, plain_rows, rows_of, sql_rows
 from tests.failures import Stop, stop_after_steps
 from undertone.jobs import migration, table_sentiment
 from undertone.jobs.backfill import Backfill
@@ -15,7 +15,8 @@ from undertone.jobs.product_upsert import ProductUpsert
 from undertone.jobs.review_load import ReviewLoad
 from undertone.jobs.running_averages import RunningAverages
 from undertone.operators import products
-from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS, PRODUCTS_SCORE, REVIEW_FEED, REVIEWS
+from undertone.sources.keyed import BucketedTable
+from undertone.sources.layouts import PRODUCT_FEED, PRODUCTS, PRODUCTS_SCORE, REVIEW_FEED, REVIEWS, REVIEWS_SCORE
 from undertone.sources.stores import FolderStore
 
 
@@ -71,6 +72,19 @@ def test_a_backfill_survives_a_stop_after_every_write(spark, source, dictionarie
     assert report.pearson == pytest.approx(expected[0]["pearson"])
 
 
+def test_fifty_backfill_batches_equal_one_and_each_touches_two_buckets(source, dictionaries, tmp_path, monkeypatch):
+    touched, rewrite = [], BucketedTable.rewrite
+    monkeypatch.setattr(BucketedTable, "rewrite", lambda *given: touched.append(given[2]) or rewrite(*given))
+    Backfill(source, tmp_path / "many", dictionaries).run(batch_size=7)
+    assert len(touched) >= 3 * 50 and max(map(len, touched)) == 2
+
+    Backfill(source, tmp_path / "one", dictionaries).run(batch_size=1_000)
+    for layout in (REVIEWS_SCORE, PRODUCTS_SCORE):
+        stored = plain_rows(tmp_path / "many" / layout.name)
+        assert_same_rows(stored, plain_rows(tmp_path / "one" / layout.name))
+        assert list(stored[0]) == list(layout.columns) and len({row["id"] for row in stored}) == len(stored)
+
+
 @pytest.mark.parametrize("steps", [2, 3])
 def test_a_load_that_stopped_is_completed_and_a_repeat_adds_nothing(spark, source, tmp_path, steps):
     reviews, feed, catalogue = map(source.read, (REVIEWS, REVIEW_FEED, PRODUCTS))
@@ -94,10 +108,12 @@ def test_an_upsert_that_stops_leaves_the_old_table_and_can_be_repeated(spark, so
         job.run(initial, feed)
     assert_same_rows(rows_of(job.products.read()), rows_of(initial))
 
-    expected = only(sql_rows(source.path, "product_upsert_job"), *PRODUCTS.columns)
+    expected, files = sql_rows(source.path, "product_upsert_job"), []
     for _ in range(2):
-        job.run(initial, feed)
-        assert_same_rows(rows_of(job.products.read()), expected)
+        assert_same_rows(rows_of(ProductUpsert(spark, tmp_path).run(initial, feed)), expected)
+        assert_same_rows(plain_rows(tmp_path / "products_score", *PRODUCTS.columns), only(expected, *PRODUCTS.columns))
+        files.append(set(tmp_path.rglob("*")))
+    assert files[0] == files[1]
     rejected = feed.where("id IS NULL OR length(id) > 20").distinct()
     assert by_key(job.quarantine.read(), "feed_no").keys() == by_key(rejected, "feed_no").keys()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
+from tests.compare import assert_same_rows, by_key, plain_rows, rows_of, sql_rows
 from tests.failures import stop_after_steps
 from undertone.sources.layouts import PRODUCTS
 from undertone.sources.stores import FolderStore
@@ -48,11 +48,17 @@ class Harness:
         return self.run()
 
 
+def assert_kept_current(job, table: str, expected: list[dict]) -> None:
+    assert_same_rows(rows_of(job.result()), expected)
+    assert_same_rows(plain_rows(f"{job.folder}/{table}", *expected[0]), expected)
+
+
 @pytest.fixture(scope="module")
 def catalogue(spark, awkward_dir):
     return FolderStore(spark, awkward_dir).read(PRODUCTS)
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_every_message_is_appended_once(spark, tmp_path, awkward_dir, dictionaries, catalogue):
     job = Harness(spark, tmp_path, ScoredReviews, dictionaries, catalogue).run_with_failure(TABLES["review_feed"])
     assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_scored_reviews"))
@@ -60,14 +66,26 @@ def test_every_message_is_appended_once(spark, tmp_path, awkward_dir, dictionari
 
 def test_averages_follow_the_latest_versions(spark, tmp_path, awkward_dir, dictionaries):
     harness = Harness(spark, tmp_path, ProductAverages, dictionaries)
-    job = harness.run_with_failure(TABLES["review_feed"], tables_written=1)
-    assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_product_averages"))
+    job = harness.run_with_failure(TABLES["review_feed"])
+    assert_kept_current(job, "product_averages", sql_rows(awkward_dir, "stream_product_averages"))
+
+
+def test_an_edit_takes_back_its_earlier_version(spark, tmp_path, dictionaries):
+    harness, review = Harness(spark, tmp_path, ProductAverages, dictionaries), 2**62 + 1
+    steps = [
+        ([samples.message(1, None, id=review, asin=None), samples.message(2, id=review + 1)], {"A": 1}),
+        ([samples.message(5, id=review, asin="B")], {"A": 1, "B": 1}),
+        ([samples.message(4, id=review), samples.message(6, None, id=review + 1)], {"B": 1}),
+    ]
+    for messages, expected in steps:
+        harness.land(messages)
+        assert by_key(harness.run().result(), "asin", "n_reviews") == expected
 
 
 def test_days_count_timely_messages_and_the_others_are_kept_aside(spark, tmp_path, awkward_dir, dictionaries):
     harness = Harness(spark, tmp_path, DailySentiment, dictionaries)
     job = harness.run_with_failure(TABLES["review_feed"], tables_written=1)
-    assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_daily_sentiment"))
+    assert_kept_current(job, "daily_sentiment", sql_rows(awkward_dir, "stream_daily_sentiment"))
 
     def is_untimely(row: dict) -> bool:
         since_epoch = row["received_at"] - samples.EPOCH
@@ -81,10 +99,13 @@ def test_correlations_count_each_message_once(spark, tmp_path, awkward_dir, dict
     assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_rating_correlation"))
 
 
-def test_runs_span_batches_and_failures(spark, tmp_path, awkward_dir, dictionaries):
+@pytest.mark.parametrize("tables_written", [1, 2])
+def test_runs_span_batches_and_failures(spark, tmp_path, awkward_dir, dictionaries, caplog, tables_written):
     ascending = sorted(TABLES["review_feed"], key=lambda row: row["feed_no"])
-    job = Harness(spark, tmp_path, NegativeRuns, dictionaries).run_with_failure(ascending, tables_written=1)
-    assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_negative_runs"))
+    harness = Harness(spark, tmp_path, NegativeRuns, dictionaries)
+    job = harness.run_with_failure(ascending, tables_written=tables_written)
+    assert_kept_current(job, "alerts", sql_rows(awkward_dir, "stream_negative_runs"))
+    assert "as repeats" in caplog.text
 
 
 def test_an_alert_grows_with_its_run_and_then_closes(spark, tmp_path, dictionaries):
@@ -100,19 +121,21 @@ def test_an_alert_grows_with_its_run_and_then_closes(spark, tmp_path, dictionari
         assert alerts.collect() == expected
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_reviews_find_their_earliest_listing_in_any_order(spark, tmp_path, awkward_dir, catalogue):
     latest_first = sorted(TABLES["product_feed"], key=lambda row: row["received_at"], reverse=True)
     harness = Harness(spark, tmp_path, AwaitingProducts, catalogue)
-    job = harness.run_with_failure(TABLES["review_feed"], latest_first, tables_written=1)
+    job = harness.run_with_failure(TABLES["review_feed"], latest_first, tables_written=2)
     assert_same_rows(rows_of(job.result()), sql_rows(awkward_dir, "stream_reviews_awaiting_products"))
 
 
 def test_a_review_is_pending_until_its_product_is_listed(spark, tmp_path, catalogue):
     harness = Harness(spark, tmp_path, AwaitingProducts, catalogue)
     harness.land([samples.message(1, asin="SOON"), samples.message(2, asin="NEVER")], [])
-    assert by_key(harness.run().pending(), "feed_no", "asin") == {1: "SOON", 2: "NEVER"}
+    assert by_key(harness.run().pending.read(), "feed_no", "asin") == {1: "SOON", 2: "NEVER"}
     harness.land([], [{"feed_no": 9, "received_at": samples.FEED_START + timedelta(days=400), "id": "SOON"}])
     assert by_key(harness.run().result(), "feed_no", "outcome") == {1: "waited", 2: "pending"}
+    assert plain_rows(tmp_path / "job" / "pending_reviews", "feed_no") == [{"feed_no": 2}]
 
 
 def test_the_profile_counts_every_file_once(spark, tmp_path, awkward_dir):

@@ -5,36 +5,38 @@ from __future__ import annotations
 import logging
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
 from undertone.jobs.report import ScoringReport
-from undertone.operators.products import enrich_products, means_from_totals, polarity_totals
+from undertone.operators.products import add_totals, enrich_products, polarity_totals
 from undertone.operators.scoring import score_reviews
 from undertone.plans.ranges import KeyRanges
 from undertone.plans.sizing import spread
 from undertone.plans.skew import lookup_join
 from undertone.sources.files import Folder
-from undertone.sources.layouts import PRODUCT_TOTALS, PRODUCTS, PRODUCTS_SCORE, REVIEWS
+from undertone.sources.keyed import BUCKET, BucketedTable
+from undertone.sources.layouts import PRODUCT_AVERAGES, PRODUCTS, PRODUCTS_SCORE, REVIEWS, REVIEWS_SCORE
 from undertone.sources.stores import Store, refuse_existing
-from undertone.sources.versioned import TotalsTable, UpsertTable, VersionedTable, publish
+from undertone.sources.versioned import publish
 
 log = logging.getLogger(__name__)
 
-REVIEWS_SCORE = REVIEWS.named("reviews_score")
-
 # Every task writes one file per batch. With more batches than this, a shuffle is cheaper than all the small files.
 _FILES_PER_TASK = 8
 
 
 class Backfill:
-    """Fills ``reviews_score``, ``product_totals`` and ``products_score`` in a target folder.
+    """Fills ``reviews_score``, ``product_averages`` and ``products_score`` in a target folder.
 
     The first run divides the reviews and their products into batches and stores them, so the source is not scanned
     for every batch, and later runs resume the same batches whatever size they ask for. A product that spans batches
-    has the same texts in each, so upserting it changes only its mean. Batches follow the product order, which keeps
-    each upsert small. Batch ``n`` is version ``n`` of all three tables, so a half-done batch is completed.
+    has the same texts in each, so upserting it changes only its mean. Batch ``n`` is version ``n`` of all three
+    tables, so a half-done batch is completed.
+
+    A product is stored in the bucket of its first batch. Batches follow the product order, so at most one product is
+    carried over, and a batch touches two buckets however many came before it.
     """
 
     def __init__(self, source: Store, target: str, dictionaries: Dictionaries):
@@ -42,9 +44,9 @@ class Backfill:
         self.spark = source.spark
         self.backlog = Folder(self.spark, target) / "backlog"
         self.dictionaries = dictionaries
-        self.reviews_score = VersionedTable(self.spark, target, REVIEWS_SCORE)
-        self.totals = TotalsTable(self.spark, target, PRODUCT_TOTALS, ["asin"])
-        self.products_score = UpsertTable(self.spark, target, PRODUCTS_SCORE, ["id"])
+        self.reviews_score = BucketedTable(self.spark, target, REVIEWS_SCORE)
+        self.totals = BucketedTable(self.spark, target, PRODUCT_AVERAGES)
+        self.products_score = BucketedTable(self.spark, target, PRODUCTS_SCORE)
 
     def run(self, batch_size: int) -> ScoringReport:
         """Works off the remaining batches of about ``batch_size`` reviews each."""
@@ -57,7 +59,7 @@ class Backfill:
         return ScoringReport.of(self.reviews_score.read())
 
     def copy_to(self, store: Store) -> None:
-        """Creates ``reviews_score`` and ``products_score`` in another store, such as the database of the source."""
+        """Creates ``reviews_score`` and ``products_score`` in another store, once."""
         refuse_existing(store, REVIEWS_SCORE, PRODUCTS_SCORE)
         store.create(PRODUCTS_SCORE, self.products_score.read())
         store.create(REVIEWS_SCORE, self.reviews_score.read())
@@ -69,7 +71,8 @@ class Backfill:
             publish(self._batched_reviews(batch_size), self.backlog, REVIEWS.name, partition_by=["batch"])
         if not products.exists():
             needed = self.spark.read.schema("asin string, batch int").parquet(reviews.path).toDF("id", "batch")
-            listed = self.source.read(PRODUCTS).join(needed.distinct(), "id").hint("rebalance", "batch")
+            placed = needed.distinct().withColumn(BUCKET, F.min("batch").over(Window.partitionBy("id")))
+            listed = self.source.read(PRODUCTS).join(placed, "id").hint("rebalance", "batch")
             publish(listed, self.backlog, PRODUCTS.name, partition_by=["batch"])
         return sorted(int(name.removeprefix("batch=")) for name in reviews.names())
 
@@ -84,13 +87,16 @@ class Backfill:
     def _apply(self, number: int) -> None:
         reviews, products = (
             self.spark.read.schema(layout.schema).parquet(f"{self.backlog.path}/{layout.name}/batch={number}")
-            for layout in (REVIEWS, PRODUCTS)
+            for layout in (REVIEWS, PRODUCTS.with_columns(**{BUCKET: "int"}))
         )
-        self.reviews_score.append(number, score_reviews(spread(reviews), self.dictionaries))
-        scored = self.reviews_score.appended_at(number)
-        self.totals.add(number, polarity_totals(scored))
-
-        # Earlier batches hold lower ids, so this bound lets the scan skip nearly all of their totals.
-        [(lowest,)] = products.agg(F.min("id")).collect()
-        means = means_from_totals(self.totals.read().where(F.col("asin") >= lowest))
-        self.products_score.upsert(number, enrich_products(products, means))
+        scored = score_reviews(spread(reviews), self.dictionaries)
+        self.reviews_score.rewrite(number, [number], scored.withColumn(BUCKET, F.lit(number)))
+
+        buckets = {number, products.agg(F.min(BUCKET)).collect()[0][0]}
+        amounts = polarity_totals(self.reviews_score.read_buckets([number]))
+        placed = amounts.join(products.selectExpr("id AS asin", BUCKET), "asin")
+        self.totals.rewrite(number, buckets, add_totals(self.totals.read_buckets(buckets), placed))
+
+        stored = self.products_score.read_buckets(buckets)
+        listed = stored.unionByName(products.join(stored, "id", "left_anti"))
+        self.products_score.rewrite(number, buckets, enrich_products(listed, self.totals.read_buckets(buckets)))

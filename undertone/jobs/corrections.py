@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.operators.feeds import latest_versions
 from undertone.operators.scoring import score_reviews, with_polarity
-from undertone.plans.sizing import spread
+from undertone.plans.sizing import partitions_for, spread
+from undertone.sources.keyed import KeyedTable
 from undertone.sources.layouts import Layout
-from undertone.sources.versioned import UpsertTable
 
 REVIEW_SCORES = Layout(
     "review_scores",
@@ -20,14 +19,14 @@ REVIEW_SCORES = Layout(
 
 
 class ReviewScores:
-    """The table ``review_scores`` in a folder. A merge scores and writes only the messages, never the history.
+    """The table ``review_scores`` in a folder. A merge scores only the messages that take effect.
 
     A correction that cannot be scored is stored without a polarity. That hides the review from :meth:`read`, and
     keeps an older message that arrives later from bringing it back.
     """
 
     def __init__(self, spark: SparkSession, target: str, dictionaries: Dictionaries):
-        self.table = UpsertTable(spark, target, REVIEW_SCORES, ["id"])
+        self.table = KeyedTable(spark, target, REVIEW_SCORES, ["id"])
         self.dictionaries = dictionaries
 
     def initialize(self, reviews: DataFrame) -> None:
@@ -37,11 +36,13 @@ class ReviewScores:
 
     def merge(self, feed: DataFrame) -> None:
         """Applies each review's latest message, if it is later than the stored version."""
-        scored = with_polarity(spread(feed), self.dictionaries)
-        latest = latest_versions(scored.select(*REVIEW_SCORES.columns))
-        stored = self.table.lookup(feed).selectExpr("id", "feed_no AS stored_no")
+        latest = feed.where("id IS NOT NULL").groupBy("id").agg(F.max("feed_no").alias("feed_no"))
+        stored = self.table.near(feed).selectExpr("id", "feed_no AS stored_no")
         newer = latest.join(stored, "id", "left").where("stored_no IS NULL OR feed_no > stored_no")
-        self.table.upsert(self.table.next_version, newer)
+        messages = feed.join(newer, "feed_no", "left_semi").dropDuplicates(["feed_no"])
+        # Adaptive execution sizes tasks by bytes, and would leave all the scoring of a small feed to one.
+        dealt = messages.repartition(partitions_for(feed.sparkSession, feed.count()))
+        self.table.upsert(self.table.next_version, REVIEW_SCORES.conform(with_polarity(dealt, self.dictionaries)))
 
     def read(self) -> DataFrame:
         return self.table.read().where("polarity IS NOT NULL")

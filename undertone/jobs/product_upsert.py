@@ -15,7 +15,7 @@ from undertone.sources.versioned import VersionedTable
 class ProductUpsert:
     """Keeps the tables ``products_score`` and ``rejected_products`` in a folder.
 
-    The merged table replaces the old one in a single step, and applying a feed again changes no row.
+    The merged table replaces the old one in a single step, and applying a feed again writes nothing.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -28,23 +28,27 @@ class ProductUpsert:
         """Upserts the feed, and returns the stored table with each product's ``n_messages`` and ``outcome``.
 
         Args:
-            initial: the rows that the table starts with if it does not exist yet.
+            initial: the rows that the table starts with if it does not exist yet. Outcomes are relative to them.
         """
+        is_rerun = self.products.next_version > 1
         self.products.replace(0, initial)
         vetted = vet_products(feed)
         rejected = vetted.where("reason IS NOT NULL").distinct()
         unseen = rejected.join(self.quarantine.read().select("feed_no"), "feed_no", "left_anti")
-        self.quarantine.append(self.quarantine.next_version, unseen)
+        if not (is_rerun and unseen.isEmpty()):
+            self.quarantine.append(self.quarantine.next_version, unseen)
 
         messages = vetted.where("reason IS NULL")
-        before = self.products.read()
-        self.products.replace(self.products.next_version, upsert_products(before, net_product_updates(messages)))
+        before, updates = self.products.read(), net_product_updates(messages)
+        changes = updates.select("id", "polarityavg").subtract(before.select("id", "polarityavg"))
+        if not (is_rerun and changes.isEmpty()):
+            self.products.replace(self.products.next_version, upsert_products(before, updates))
 
         counts = messages.groupBy("id").agg(F.count_distinct("feed_no").alias("n_messages"))
         outcome = F.when(F.isnull("existed"), "inserted").when(F.isnull("n_messages"), "kept").otherwise("updated")
         return (
             self.products.read()
             .join(counts, "id", "left")
-            .join(before.selectExpr("id", "true AS existed"), "id", "left")
+            .join(initial.selectExpr("id", "true AS existed"), "id", "left")
             .select(*PRODUCTS.columns, F.coalesce("n_messages", F.lit(0)).alias("n_messages"), outcome.alias("outcome"))
         )

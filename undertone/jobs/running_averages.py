@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.operators.products import means_from_totals, polarity_totals
+from undertone.operators.products import add_totals, polarity_totals
 from undertone.operators.scoring import score_reviews
 from undertone.plans.sizing import spread
-from undertone.sources.layouts import PRODUCT_TOTALS
-from undertone.sources.versioned import TotalsTable
+from undertone.sources.keyed import KeyedTable
+from undertone.sources.layouts import PRODUCT_AVERAGES
 
 
 class RunningAverages:
-    """The table ``product_totals`` in a folder."""
+    """The table ``product_averages`` in a folder."""
 
     def __init__(self, spark: SparkSession, target: str, dictionaries: Dictionaries):
-        self.totals = TotalsTable(spark, target, PRODUCT_TOTALS, ["asin"])
+        self.totals = KeyedTable(spark, target, PRODUCT_AVERAGES, ["asin"])
         self.dictionaries = dictionaries
 
     def fold(self, batch_name: str, reviews: DataFrame) -> None:
@@ -25,8 +25,8 @@ class RunningAverages:
             raise ValueError("A batch needs a name")
         if not self.totals.has_label(batch_name):
             amounts = polarity_totals(score_reviews(spread(reviews), self.dictionaries))
-            self.totals.add(self.totals.next_version, amounts, label=batch_name)
+            self.totals.merge(self.totals.next_version, amounts, add_totals, label=batch_name)
 
     def read(self) -> DataFrame:
         """``n_reviews`` and ``mean_polarity`` per product over the batches folded so far."""
-        return means_from_totals(self.totals.read())
+        return self.totals.read().drop("polarity_sum")

@@ -26,19 +26,21 @@ def average_polarity(scored: DataFrame) -> DataFrame:
     )
 
 
-def polarity_totals(scored: DataFrame) -> DataFrame:
+def polarity_totals(scored: DataFrame, *further_keys: str) -> DataFrame:
     """``n_reviews`` and ``polarity_sum`` per product id. Totals of separate batches can simply be added."""
     return (
         scored.where("asin IS NOT NULL")
-        .groupBy("asin")
+        .groupBy("asin", *further_keys)
         .agg(F.count("*").alias("n_reviews"), F.sum(exact(F.col("polarity"))).alias("polarity_sum"))
     )
 
 
-def means_from_totals(totals: DataFrame) -> DataFrame:
-    """``n_reviews`` and ``mean_polarity`` of the products whose totals count any review."""
-    mean = mean_of(F.col("polarity_sum"), F.col("n_reviews"))
-    return totals.where("n_reviews > 0").select("asin", "n_reviews", mean.alias("mean_polarity"))
+def add_totals(totals: DataFrame, amounts: DataFrame) -> DataFrame:
+    """The sum of two tables of totals, with its ``mean_polarity``. Products that are left without a review drop out."""
+    figures = ("n_reviews", "polarity_sum")
+    both = totals.select(*amounts.columns).union(amounts).groupBy(*amounts.drop(*figures).columns)
+    summed = both.agg(*(F.sum(name).alias(name) for name in figures)).where("n_reviews > 0")
+    return summed.withColumn("mean_polarity", mean_of(F.col("polarity_sum"), F.col("n_reviews")))
 
 
 def enrich_products(products: DataFrame, averages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -31,6 +31,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each of those entries that is a file. The path of a file gives that file."""
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        sizes = {status.getPath().getName(): status.getLen() for status in statuses if status.isFile()}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
     def add_file(self, name: str, content: bytes) -> str:
         """Writes a new file into the folder and returns its path."""
         target = self / name

@@ -64,9 +64,14 @@ _PRODUCT_CONTENT = {"id": "string", "title": "string", "description": "string",
 _ENVELOPE = {"feed_no": "bigint", "received_at": "timestamp_ntz"}
 
 REVIEWS = Layout("reviews", {**_REVIEW_CONTENT, "polarity": "double"}, "id", {"reviewername": 50, "asin": 20})
+REVIEWS_SCORE = REVIEWS.named("reviews_score")
 PRODUCTS = Layout("products", _PRODUCT_CONTENT, "id", {"id": 20})
 PRODUCTS_SCORE = PRODUCTS.named("products_score")
-PRODUCT_TOTALS = Layout("product_totals", {"asin": "string", "n_reviews": "bigint", "polarity_sum": EXACT_SUM}, "asin")
+PRODUCT_AVERAGES = Layout(
+    "product_averages",
+    {"asin": "string", "n_reviews": "bigint", "mean_polarity": "double", "polarity_sum": EXACT_SUM},
+    "asin",
+)
 
 # Feeds deliver at least once, so a feed_no may come several times, always with the same content.
 REVIEW_FEED = Layout("review_feed", {**_ENVELOPE, **_REVIEW_CONTENT}, "feed_no")

@@ -1,4 +1,4 @@
-"""Parquet tables that change in numbered steps, so that a job can stop anywhere and be run again.
+"""Parquet tables that grow or are replaced in numbered steps, so that a job can stop anywhere and be run again.
 
 Each step is written to a hidden folder and renamed into place. It is therefore visible whole or not at all, and a
 step that is repeated is skipped. Like a streaming checkpoint, this needs one writer at a time and a file system with
@@ -8,43 +8,48 @@ atomic renames.
 from __future__ import annotations
 
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from undertone.sources.files import Folder
 from undertone.sources.layouts import Layout
 
-# A step holds added rows or the whole table. If a version has both, the whole one sorts last and includes the other.
+# A step holds added rows or the whole table.
 _PART, _WHOLE = "part", "whole"
 
 
-class _Step(NamedTuple):
-    version: int
-    kind: str
-    label: str = ""
+def draft(rows: DataFrame, parent: Folder, partition_by: Sequence[str] = ()) -> Folder:
+    """Writes a new Parquet folder that readers of its parent ignore."""
+    hidden = parent / f"_draft-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(hidden.path)
+    return hidden
 
-    @property
-    def folder_name(self) -> str:
-        parts = (f"step={self.version:010d}", self.kind, quote(self.label, safe=""))
-        return "-".join(filter(None, parts))
 
-    @classmethod
-    def parse(cls, folder_name: str) -> _Step:
-        version, kind, *label = folder_name.removeprefix("step=").split("-", 2)
-        return cls(int(version), kind, unquote("".join(label)))
+def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Writes a new Parquet folder that appears all at once."""
+    draft(rows, parent, partition_by).move_to(parent / name)
+
+
+def retire(table: Folder, name: str, own: set[str]) -> None:
+    """Takes superseded data out of a table. It is deleted if this run wrote it, and else kept in ``_superseded``."""
+    if name in own:
+        own.remove(name)
+        (table / name).remove()
+    else:
+        archive = table / "_superseded"
+        archive.make()
+        (table / name).move_to(archive / name)
+
 
+def step_name(version: int, suffix: str) -> str:
+    """The name of a step's folder. Names sort by version."""
+    return f"step={version:010d}-{suffix}"
 
-def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> Folder:
-    """Writes a new Parquet folder that appears all at once, and returns it."""
-    draft, published = parent / f"_draft-{uuid.uuid4().hex}", parent / name
-    rows.write.partitionBy(*partition_by).parquet(draft.path)
-    draft.move_to(published)
-    return published
+
+def version_of(step: str) -> int:
+    """The version in the name of a step's folder."""
+    return int(step.removeprefix("step=").partition("-")[0])
 
 
 class VersionedTable:
@@ -54,118 +59,43 @@ class VersionedTable:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, folder) / layout.name
-        self._written: dict[_Step, Folder] = {}
+        self._own: set[str] = set()
+        self._last_written: str | None = None
 
     @property
     def next_version(self) -> int:
         """0 for a table that was never written. The writer knows it without listing the folder."""
-        return max((step.version + 1 for step in self._written or self._steps()), default=0)
-
-    def has_label(self, label: str) -> bool:
-        """Whether rows were ever appended under this label."""
-        return any(step.label == label for step in self._steps())
+        last = self._last_written or max(self.folder.names(), default=None)
+        return version_of(last) + 1 if last else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version was written."""
-        return self._scan(self._live_steps(before))
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        steps = self.folder.names()
+        return self._scan(steps[max((i for i, step in enumerate(steps) if step.endswith(_WHOLE)), default=0) :])
 
     def appended_at(self, version: int) -> DataFrame:
         """The rows that one version appended."""
-        return self._scan([step for step in self._steps() if (step.version, step.kind) == (version, _PART)])
+        step = step_name(version, _PART)
+        return self._scan([step] if (self.folder / step).exists() else [])
 
-    def append(self, version: int, rows: DataFrame, label: str = "") -> None:
-        """Adds rows, unless the table has already reached this version. A label is remembered for good."""
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Adds rows, unless the table has already reached this version."""
         if version >= self.next_version:
-            self._write(_Step(version, _PART, label), rows)
+            self._write(step_name(version, _PART), rows)
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Replaces all rows, unless the table has already reached this version."""
+        """Replaces all rows, unless the table has already reached this version, and retires the steps before it."""
         if version >= self.next_version:
-            self._write_whole(version, rows)
-
-    def _steps(self) -> list[_Step]:
-        return [_Step.parse(name) for name in self.folder.names()]
+            self._write(step_name(version, _WHOLE), rows)
+        for step in self.folder.names():
+            if version_of(step) < version:
+                retire(self.folder, step, self._own)
 
-    def _live_steps(self, before: int | None = None) -> list[_Step]:
-        steps = [step for step in self._steps() if before is None or step.version < before]
-        return steps[max((i for i, step in enumerate(steps) if step.kind == _WHOLE), default=0) :]
-
-    def _scan(self, steps: list[_Step]) -> DataFrame:
-        paths = [f"{self.folder.path}/{step.folder_name}" for step in steps]
+    def _scan(self, steps: list[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{step}" for step in steps]
         return self.spark.read.schema(self.layout.schema).parquet(*paths) if paths else self.layout.empty(self.spark)
 
-    def _write(self, step: _Step, rows: DataFrame) -> None:
-        self._written[step] = publish(self.layout.conform(rows), self.folder, step.folder_name)
-
-    def _write_whole(self, version: int, rows: DataFrame) -> None:
-        """Also removes the steps that this object wrote two generations ago; readers may still be on the last one."""
-        stale = [step for step in self._written.keys() - self._live_steps() if not step.label]
-        self._write(_Step(version, _WHOLE), rows)
-        for step in stale:
-            self._written.pop(step).remove()
-
-
-class KeyedTable(VersionedTable, ABC):
-    """A table with one row per key, in which a change costs only the changed rows.
-
-    Changes are appended and merged on reading. Every so often the merged table is written out whole.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout, keys: Sequence[str], compact_every: int = 20):
-        super().__init__(spark, folder, layout.with_columns(_version="bigint"))
-        self.keys = list(keys)
-        self.values = [name for name in layout.columns if name not in keys]
-        self.compact_every = compact_every
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._merge(self.changes(before))
-
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The stored rows before merging, so a key may come several times. Reading them needs no shuffle."""
-        return super().read(before)
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. Only those are merged, so the rest need not be shuffled."""
-        return self._merge(self.changes(before).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi"))
-
-    def append(self, version: int, rows: DataFrame, label: str = "") -> None:
-        super().append(version, rows, label)
-        live = self._live_steps()
-        if len(live) > self.compact_every:
-            self._write_whole(live[-1].version, self.read())
-
-    def _write(self, step: _Step, rows: DataFrame) -> None:
-        super()._write(step, rows.withColumn("_version", F.lit(step.version)))
-
-    @abstractmethod
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduces the stored rows to one per key."""
-
-
-class UpsertTable(KeyedTable):
-    """A keyed table in which a row replaces the earlier one with its key."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        # The oldest step is usually most of the table. It has no key twice, so it is only filtered, not merged.
-        steps = self._live_steps(before)
-        oldest, later = self._scan(steps[:1]).drop("_version"), self._scan(steps[1:])
-        return oldest.join(later, self.keys, "left_anti").unionByName(self._merge(later))
-
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Writes rows whose keys are neither null nor repeated."""
-        self.append(version, rows)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*self.values), "_version").alias("latest")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-
-
-class TotalsTable(KeyedTable):
-    """A keyed table of sums and counts."""
-
-    def add(self, version: int, amounts: DataFrame, label: str = "") -> None:
-        """Upserts by adding: new keys are inserted, and the totals of the others grow or shrink by the amounts."""
-        self.append(version, amounts, label)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
+    def _write(self, step: str, rows: DataFrame) -> None:
+        publish(self.layout.conform(rows), self.folder, step)
+        self._own.add(step)
+        self._last_written = step

@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undertone.plans.probes import narrowed_to
+from undertone.plans.reuse import cached
 from undertone.plans.skew import lookup_join
+from undertone.sources.keyed import KeyedTable
 from undertone.sources.layouts import PRODUCT_FEED, REVIEW_FEED, Layout
-from undertone.sources.versioned import UpsertTable
+from undertone.sources.versioned import VersionedTable
 from undertone.streaming.base import StreamJob
 
-PENDING = "pending"
-
 _MESSAGE = {"feed_no": "bigint", "received_at": "timestamp_ntz", "id": "bigint", "asin": "string"}
 _LISTING = {"listed_at": "timestamp_ntz", "listing_no": "bigint", "product_title": "string"}
 
 LISTINGS = Layout("listings", {"asin": "string", **_LISTING})
-HELD = Layout("held_reviews", _MESSAGE)
-RELEASED = Layout("released_reviews", {**_MESSAGE, **_LISTING})
+PENDING = Layout("pending_reviews", _MESSAGE)
+RELEASED = Layout("released_reviews", _MESSAGE)
 
 
 class AwaitingProducts(StreamJob):
     """Joins the review feed to the product feed, however long a review has to wait.
 
-    Spark's join of two streams would need a limit on the wait before it could show unmatched rows, so both sides are
-    kept in tables. A product's listing is its earliest message; if an earlier one turns up, its reviews are updated.
+    Spark's join of two streams would need a limit on the wait before it could show unmatched rows. So a review stays
+    in ``pending_reviews`` until its product is in ``listings``, and then moves to ``released_reviews`` for good. A
+    product's listing is its earliest message; if an earlier one turns up, only that one row changes.
     """
 
     feeds = (REVIEW_FEED, PRODUCT_FEED)
@@ -32,47 +34,38 @@ class AwaitingProducts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self.catalogue = products.select(F.col("id").alias("asin"))
-        self.listings = UpsertTable(spark, folder, LISTINGS, ["asin"])
-        self.held = UpsertTable(spark, folder, HELD, ["feed_no"])
-        self.released = UpsertTable(spark, folder, RELEASED, ["feed_no"])
+        self.listings = KeyedTable(spark, folder, LISTINGS, ["asin"])
+        self.pending = KeyedTable(spark, folder, PENDING, ["feed_no"], bucket_by="asin")
+        self.released = VersionedTable(spark, folder, RELEASED)
 
     def transform(self, reviews: DataFrame, products: DataFrame) -> DataFrame:
         listing = "struct(received_at AS listed_at, feed_no AS listing_no, title AS product_title) AS listing"
-        listings = products.selectExpr("id AS asin", listing)
-        return reviews.select(*_MESSAGE).unionByName(listings, allowMissingColumns=True).where("asin IS NOT NULL")
+        listings = products.where("id IS NOT NULL").selectExpr("id AS asin", listing)
+        messages = reviews.where("asin IS NOT NULL").select(*_MESSAGE).dropDuplicates(["feed_no"])
+        return messages.unionByName(listings, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._hold(batch.where("listing IS NULL"), number)
-        self._list(batch.where("listing IS NOT NULL"), number)
-        self._release(number)
-
-    def pending(self) -> DataFrame:
-        """The reviews whose product has not been listed yet."""
-        return self.held.read().join(self.released.changes().select("feed_no"), "feed_no", "left_anti")
+        offered = batch.where("listing IS NOT NULL").select("asin", "listing.*")
+        self.listings.merge(number, offered, _earliest)
+
+        messages = batch.where("listing IS NULL").select(*_MESSAGE)
+        catalogue = narrowed_to(self.catalogue, "asin", messages.select("asin"))
+        arrived = lookup_join(messages, catalogue, "asin", scatter_by="feed_no", how="left_anti")
+        with cached(arrived):
+            listings = self.listings.near(offered.select("asin").union(arrived.select("asin")))
+            waiting = self.pending.near(offered).unionByName(arrived)
+            with cached(lookup_join(waiting, listings, "asin", scatter_by="feed_no", how="left")) as checked:
+                self.released.append(number, checked.where("listing_no IS NOT NULL"))
+                self.pending.upsert(number, checked, keep="listing_no IS NULL")
 
     def result(self) -> DataFrame:
         outcome = F.when(F.col("listed_at") > F.col("received_at"), "waited").otherwise("ready")
-        released, pending = self.released.read().withColumn("outcome", outcome), self.pending()
-        both = released.unionByName(pending.withColumn("outcome", F.lit(PENDING)), allowMissingColumns=True)
+        released = lookup_join(self.released.read(), self.listings.read(), "asin", scatter_by="feed_no")
+        pending = self.pending.read().withColumn("outcome", F.lit("pending"))
+        both = released.withColumn("outcome", outcome).unionByName(pending, allowMissingColumns=True)
         return both.select("feed_no", "id", "asin", "outcome", "listing_no", "product_title")
 
-    def _hold(self, messages: DataFrame, number: int) -> None:
-        """Stores the reviews whose product the catalogue lacks."""
-        distinct = messages.select(*_MESSAGE).distinct()
-        self.held.upsert(number, lookup_join(distinct, self.catalogue, "asin", scatter_by="feed_no", how="left_anti"))
-
-    def _list(self, messages: DataFrame, number: int) -> None:
-        """Stores the product messages that are earlier than any other for their product so far."""
-        offered = messages.groupBy("asin").agg(F.min("listing").alias("listing"))
-        known = self.listings.lookup(offered, before=number).select("asin", F.struct(*_LISTING).alias("known"))
-        earlier = offered.join(known, "asin", "left").where("known IS NULL OR listing < known")
-        self.listings.upsert(number, earlier.select("asin", "listing.*"))
-
-    def _release(self, number: int) -> None:
-        """Joins this batch's reviews to all listings, and all earlier reviews to this batch's listings."""
-        arrived = self.held.appended_at(number).select(*_MESSAGE)
-        relisted = self.listings.appended_at(number).select("asin")
-        waiting = lookup_join(self.held.changes(before=number), relisted, "asin", scatter_by="feed_no", how="left_semi")
-        due = arrived.union(waiting.select(*_MESSAGE)).distinct()
-        listings = self.listings.lookup(relisted.union(arrived.select("asin")))
-        self.released.upsert(number, lookup_join(due, listings, "asin", scatter_by="feed_no"))
+
+def _earliest(known: DataFrame, offered: DataFrame) -> DataFrame:
+    earliest = known.unionByName(offered).groupBy("asin").agg(F.min(F.struct(*_LISTING)).alias("listing"))
+    return earliest.select("asin", "listing.*")

@@ -24,8 +24,8 @@ _STATE_STORE = {
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder. Started again on that folder, it resumes.
 
-    Subclasses write batch ``n`` as version ``n`` of their tables and read their state as it was before ``n``, so a
-    batch that Spark repeats after a failure has the same effect as the first attempt.
+    Subclasses write batch ``n`` as version ``n`` of their tables, and change a table only after all that are derived
+    from its old rows. So a batch that Spark repeats after a failure has the same effect as the first attempt.
     """
 
     feeds: tuple[Layout, ...] = (REVIEW_FEED,)

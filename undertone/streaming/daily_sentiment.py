@@ -11,13 +11,15 @@ from undertone.functions.dictionaries import Dictionaries
 from undertone.functions.measures import utc_date
 from undertone.functions.statistics import EXACT_SUM, exact, mean_of
 from undertone.operators.scoring import with_polarity
+from undertone.sources.keyed import KeyedTable
 from undertone.sources.layouts import REVIEW_FEED, Layout
-from undertone.sources.versioned import TotalsTable, VersionedTable
+from undertone.sources.versioned import VersionedTable
 from undertone.streaming.base import StreamJob
 
-DAILY_TOTALS = Layout(
-    "daily_totals",
-    {"asin": "string", "review_day": "date", "n_messages": "bigint", "n_scored": "bigint", "polarity_sum": EXACT_SUM},
+_TOTALS = {"n_messages": "bigint", "n_scored": "bigint", "polarity_sum": EXACT_SUM}
+
+DAILY_SENTIMENT = Layout(
+    "daily_sentiment", {"asin": "string", "review_day": "date", **_TOTALS, "mean_polarity": "double"}
 )
 
 _WRITTEN_AT = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + reviewtime * INTERVAL 1 SECOND"
@@ -27,6 +29,7 @@ class DailySentiment(StreamJob):
     """Counts the messages that were received within ``tolerance`` of being written, and sets the others aside.
 
     Each message is judged by its own two times. A watermark would let one review dated in the future drop others.
+    The table ``daily_sentiment`` is bucketed by day, so a batch rewrites only the days that it has messages for.
     """
 
     def __init__(
@@ -35,31 +38,36 @@ class DailySentiment(StreamJob):
         super().__init__(spark, folder)
         self.dictionaries = dictionaries
         self.tolerance = tolerance
-        self.days = TotalsTable(spark, folder, DAILY_TOTALS, ["asin", "review_day"])
+        self.days = KeyedTable(spark, folder, DAILY_SENTIMENT, ["asin", "review_day"], bucket_by="review_day")
         self.untimely = VersionedTable(spark, folder, REVIEW_FEED.named("untimely_messages"))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         on_time = F.abs(F.col("received_at") - F.expr(_WRITTEN_AT)) <= F.lit(self.tolerance)
         set_aside = F.when(on_time, None).otherwise(F.struct(*REVIEW_FEED.columns))
+        # A message that counts nowhere loses its text here, and is not scored.
+        counted = F.when(on_time & F.isnotnull("asin"), F.col("reviewtext"))
         return (
-            with_polarity(messages, self.dictionaries)
-            .select("feed_no", "asin", "reviewtime", "polarity", set_aside.alias("set_aside"))
+            with_polarity(messages.withColumns({"set_aside": set_aside, "reviewtext": counted}), self.dictionaries)
+            .select("feed_no", "asin", "reviewtime", "polarity", "set_aside")
             .dropDuplicates(["feed_no"])
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.untimely.append(number, batch.where("set_aside IS NOT NULL").select("set_aside.*"))
-        amounts = (
-            batch.where("set_aside IS NULL AND asin IS NOT NULL")
-            .groupBy("asin", utc_date(F.col("reviewtime")).alias("review_day"))
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count("polarity").alias("n_scored"),
-                F.sum(exact(F.col("polarity"))).alias("polarity_sum"),
-            )
+        amounts = batch.where("set_aside IS NULL AND asin IS NOT NULL").select(
+            "asin",
+            utc_date(F.col("reviewtime")).alias("review_day"),
+            F.lit(1).alias("n_messages"),
+            F.isnotnull("polarity").cast("int").alias("n_scored"),
+            exact(F.col("polarity")).alias("polarity_sum"),
         )
-        self.days.add(number, amounts)
+        self.days.merge(number, amounts, _add_up)
 
     def result(self) -> DataFrame:
-        mean = mean_of(F.col("polarity_sum"), F.col("n_scored"))
-        return self.days.read().withColumn("mean_polarity", mean).drop("polarity_sum")
+        return self.days.read().drop("polarity_sum")
+
+
+def _add_up(days: DataFrame, amounts: DataFrame) -> DataFrame:
+    both = days.drop("mean_polarity").unionByName(amounts)
+    summed = both.groupBy("asin", "review_day").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return summed.withColumn("mean_polarity", mean_of(F.col("polarity_sum"), F.col("n_scored")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,49 +12,57 @@ from undertone.functions.valence import settled
 from undertone.operators.scoring import score_reviews
 from undertone.plans.ranges import KeyRanges
 from undertone.plans.reuse import cached
+from undertone.sources.keyed import KeyedTable
 from undertone.sources.layouts import Layout
-from undertone.sources.versioned import UpsertTable
+from undertone.sources.versioned import VersionedTable
 from undertone.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 _RUN = {"first_feed_no": "bigint", "last_feed_no": "bigint", "n_messages": "bigint", "polarity_sum": "double"}
 
-ALERTS = Layout("alerts", {"asin": "string", **_RUN, "ongoing": "boolean"})
-OPEN_RUNS = Layout("open_runs", {"asin": "string", **_RUN, "seen_through": "bigint"})
+ALERTS = Layout("alerts", {"asin": "string", **_RUN, "mean_polarity": "double", "ongoing": "boolean"})
+OPEN_RUNS = Layout("open_runs", {"asin": "string", **_RUN})
+PROGRESS = Layout("progress", {"seen_through": "bigint"})
 
 
 class NegativeRuns(StreamJob):
     """Keeps one alert per run of at least ``min_length`` negative messages, and updates it as the run grows.
 
-    Batches must follow ascending ``feed_no``, so a message at or below the highest one seen is a repeat. The state is
-    one row per product: the run, if any, that its last message belongs to.
+    Batches must follow ascending ``feed_no``, so a message at or below the highest one seen is a repeat; their
+    number is logged. The state is one row for each product whose last message was negative.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dictionaries: Dictionaries, min_length: int = 3):
         super().__init__(spark, folder)
         self.dictionaries = dictionaries
         self.min_length = min_length
-        self.alerts = UpsertTable(spark, folder, ALERTS, ["asin", "first_feed_no"])
-        self.open_runs = UpsertTable(spark, folder, OPEN_RUNS, ["asin"])
+        self.alerts = KeyedTable(spark, folder, ALERTS, ["asin", "first_feed_no"])
+        self.open_runs = KeyedTable(spark, folder, OPEN_RUNS, ["asin"])
+        self.progress = VersionedTable(spark, folder, PROGRESS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         scored = score_reviews(messages.where("asin IS NOT NULL"), self.dictionaries)
         return scored.select("asin", "feed_no", "polarity")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(self._stretches(batch, number)) as stretches, cached(_runs(stretches)) as runs:
+        seen_through = next((row.seen_through for row in self.progress.read().collect()), None)
+        is_new = F.lit(True) if seen_through is None else F.col("feed_no") > seen_through
+        highest, n_old = batch.agg(F.max(F.when(is_new, F.col("feed_no"))), F.count_if(~is_new)).first()
+        if n_old:
+            log.warning("Batch %d: skipped %d messages up to feed_no %d as repeats", number, n_old, seen_through)
+        if highest is None:
+            return
+        with cached(self._stretches(batch.where(is_new))) as stretches, cached(_runs(stretches)) as runs:
             self.alerts.upsert(number, runs.where(F.col("n_messages") >= self.min_length))
-            still_open = (F.max(F.when(F.col("ongoing"), F.col(name))).alias(name) for name in _RUN)
-            state = runs.groupBy("asin").agg(*still_open, F.max("seen_through").alias("seen_through"))
-            self.open_runs.upsert(number, state)
+            self.open_runs.upsert(number, runs.where("n_breaks <= 1"), keep="ongoing")
+        self.progress.replace(number, self.spark.range(1, numPartitions=1).select(F.lit(highest).alias("seen_through")))
 
     def result(self) -> DataFrame:
-        mean = (F.col("polarity_sum") / F.col("n_messages")).alias("mean_polarity")
-        return self.alerts.read().select("asin", "first_feed_no", "last_feed_no", "n_messages", mean, "ongoing")
+        return self.alerts.read().drop("polarity_sum")
 
-    def _stretches(self, batch: DataFrame, number: int) -> DataFrame:
+    def _stretches(self, new: DataFrame) -> DataFrame:
         """Each new message as a stretch of one, and the open run of each of their products as a longer one."""
-        seen_through = self.open_runs.changes(before=number).agg(F.max("seen_through")).first()[0]
-        new = batch if seen_through is None else batch.where(F.col("feed_no") > seen_through)
         singles = new.distinct().select(
             "asin",
             F.col("feed_no").alias("first_feed_no"),
@@ -61,7 +71,7 @@ class NegativeRuns(StreamJob):
             F.col("polarity").alias("polarity_sum"),
             (settled("polarity") < 0).alias("negative"),
         )
-        carried = self.open_runs.lookup(new, before=number).where("n_messages > 0")
+        carried = self.open_runs.near(new).join(new.select("asin").distinct(), "asin")
         return singles.unionByName(carried.select("asin", *_RUN, F.lit(True).alias("negative")))
 
 
@@ -73,9 +83,6 @@ def _runs(stretches: DataFrame) -> DataFrame:
     return (
         latest_first.running_totals(n_breaks=(~negative).cast("int"))
         .groupBy("asin", "n_breaks")
-        .agg(
-            *(aggregate(F.when(negative, F.col(name))).alias(name) for name, aggregate in aggregates.items()),
-            F.max("last_feed_no").alias("seen_through"),
-        )
-        .withColumn("ongoing", F.col("n_breaks") == 0)
+        .agg(*(aggregate(F.when(negative, F.col(name))).alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({"ongoing": F.col("n_breaks") == 0, "mean_polarity": F.col("polarity_sum") / F.col("n_messages")})
     )

@@ -2,44 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.operators.feeds import latest_versions
-from undertone.operators.products import means_from_totals, polarity_totals
+from undertone.functions.statistics import exact
+from undertone.operators.products import add_totals
 from undertone.operators.scoring import with_polarity
-from undertone.plans.reuse import cached
-from undertone.sources.layouts import PRODUCT_TOTALS, Layout
-from undertone.sources.versioned import TotalsTable, UpsertTable
+from undertone.sources.keyed import KeyedTable
+from undertone.sources.layouts import PRODUCT_AVERAGES
 from undertone.streaming.base import StreamJob
 
-CURRENT_REVIEWS = Layout(
-    "current_reviews", {"id": "bigint", "feed_no": "bigint", "asin": "string", "polarity": "double"}
-)
+# Neighbouring ids share a state row, which spares a call into Python for each review.
+_ID_BITS_PER_STATE = 9
+_STATE = "versions array<struct<id: bigint, feed_no: bigint, asin: string, polarity: double>>"
 
 
 class ProductAverages(StreamJob):
-    """Remembers what each review contributes, so that a later version can take that back before adding its own."""
+    """Upserts the changed products into the table ``product_averages``.
+
+    Spark's state store remembers what each review contributes, so that a later version can take that back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dictionaries: Dictionaries):
         super().__init__(spark, folder)
         self.dictionaries = dictionaries
-        self.reviews = UpsertTable(spark, folder, CURRENT_REVIEWS, ["id"])
-        self.totals = TotalsTable(spark, folder, PRODUCT_TOTALS, ["asin"])
+        self.averages = KeyedTable(spark, folder, PRODUCT_AVERAGES, ["asin"])
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return with_polarity(messages.where("id IS NOT NULL"), self.dictionaries).select(*CURRENT_REVIEWS.columns)
+        scored = with_polarity(messages.where("id IS NOT NULL"), self.dictionaries)
+        return _contributions(scored.select("id", "feed_no", "asin", "polarity")).dropna()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        known = self.reviews.lookup(batch, before=number).select("id", F.struct("*").alias("old"))
-        newer = latest_versions(batch).join(known, "id", "left").where("old IS NULL OR feed_no > old.feed_no")
-        with cached(newer):
-            added, withdrawn = (
-                polarity_totals(side.where("polarity IS NOT NULL")) for side in (newer, newer.select("old.*"))
-            )
-            self.totals.add(number, added.union(withdrawn.selectExpr("asin", "-n_reviews", "-polarity_sum")))
-            self.reviews.upsert(number, newer)
+        signed = exact(F.col("sign") * F.col("polarity"))
+        amounts = batch.groupBy("asin").agg(F.sum("sign").alias("n_reviews"), F.sum(signed).alias("polarity_sum"))
+        self.averages.merge(number, amounts, add_totals)
 
     def result(self) -> DataFrame:
-        return means_from_totals(self.totals.read())
+        return self.averages.read().drop("polarity_sum")
+
+
+def _contributions(versions: DataFrame) -> DataFrame:
+    """``asin`` and ``polarity`` with a ``sign``: 1 for each version that becomes current, -1 for that it replaces.
+
+    Each task first drops the versions that it sees superseded, so a much edited review sends few rows to its state.
+    """
+
+    def latest_of_each(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (chunk.sort_values("feed_no").drop_duplicates("id", keep="last") for chunk in chunks)
+
+    def supersede(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {version[0]: tuple(version) for version in (state.get[0] if state.exists else ())}
+        after = dict(before)
+        for chunk in chunks:
+            for version in zip(*(chunk[name].tolist() for name in ("id", "feed_no", "asin", "polarity"))):
+                review, feed_no, *_ = version
+                if review not in after or feed_no > after[review][1]:
+                    after[review] = version
+        state.update((list(after.values()),))
+        changed = [review for review, version in after.items() if version is not before.get(review)]
+        sides = ((1, after), (-1, before))
+        rows = [(*side[review][2:], sign) for sign, side in sides for review in changed if review in side]
+        yield pd.DataFrame(rows, columns=["asin", "polarity", "sign"])
+
+    reduced = versions.mapInPandas(latest_of_each, versions.schema)
+    blocks = reduced.withColumn("block", F.shiftright("id", _ID_BITS_PER_STATE)).groupBy("block")
+    output = "asin string, polarity double, sign int"
+    return blocks.applyInPandasWithState(supersede, output, _STATE, "append", GroupStateTimeout.NoTimeout)

@@ -37,6 +37,7 @@ def replay(job: StreamJob, archive: Store, n_batches: int = 3) -> DataFrame:
             query.processAllAvailable()
     finally:
         query.stop()
+        workspace.remove()
     return job.result()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.functions.dictionaries import Dictionaries
 from undertone.operators.listings import join_products
 from undertone.operators.scoring import score_reviews
+from undertone.plans.probes import narrowed_to
 from undertone.sources.layouts import Layout
 from undertone.sources.versioned import VersionedTable
 from undertone.streaming.base import StreamJob
@@ -42,7 +43,8 @@ class ScoredReviews(StreamJob):
         return scored.dropDuplicates(["feed_no"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.table.append(number, join_products(batch, self.products, "left", review_key="feed_no"))
+        products = narrowed_to(self.products, "id", batch.select("asin"))
+        self.table.append(number, join_products(batch, products, "left", review_key="feed_no"))
 
     def result(self) -> DataFrame:
         return self.table.read()
