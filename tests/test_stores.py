@@ -1,25 +1,27 @@
-"""Folders, catalog tables, an in-process database, JSON lines and versioned tables."""
+"""Folders, catalog tables, an in-process database, JSON lines and the tables that jobs keep."""
 
 import json
 import uuid
-from pathlib import Path
+from itertools import cycle
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
-from undertone.jobs import database_load, table_sentiment
+from tests.compare import assert_same_rows, by_key, plain_rows, rows_of, sql_rows
+from tests.failures import Stop, stop_after_moves
+from undertone.jobs import database_load, database_refresh, table_sentiment
 from undertone.plans.reuse import checkpoint
 from undertone.queries.corpus import Corpus
 from undertone.sources import database as jdbc
+from undertone.sources import keyed
 from undertone.sources.collections import JsonLinesStore, open_collections
-from undertone.sources.database import Database
-from undertone.sources.layouts import PRODUCTS, REVIEW_DOCS, REVIEWS, Layout
+from undertone.sources.database import Database, Upsert
+from undertone.sources.keyed import KeyedTable
+from undertone.sources.layouts import PRODUCTS, PRODUCTS_SCORE, REVIEW_DOCS, REVIEWS, REVIEWS_SCORE, Layout
 from undertone.sources.stores import FolderStore, open_store
-from undertone.sources.versioned import TotalsTable, UpsertTable, VersionedTable
+from undertone.sources.versioned import VersionedTable
 
 COUNTS = Layout("counts", {"key": "string", "n": "bigint"})
 
@@ -42,10 +44,10 @@ def test_the_table_job_runs_from_database_to_database(spark, database, data_root
     report = table_sentiment.run(store, store, dictionaries)
     stored = [{**row, **report._asdict()} for row in rows_of(store.read(table_sentiment.PRODUCTS_SCORE))]
     assert_same_rows(stored, sql_rows(folder.path, "table_sentiment_job"))
-    assert "too many" not in caplog.text
+    assert "repeated rows" not in caplog.text
     with pytest.raises(FileExistsError):
         table_sentiment.run(store, store, dictionaries)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         store.create(PRODUCTS, folder.read(PRODUCTS))
 
 
@@ -63,19 +65,51 @@ def test_a_database_scan_is_balanced_however_the_keys_lie(spark, database, monke
     assert len(sizes) == 4 and max(sizes) <= 101
 
 
-def test_rows_that_a_retried_task_wrote_twice_come_back_once(spark, database, awkward_dir, monkeypatch):
-    write = DataFrameWriter.jdbc
+def test_rows_that_a_retried_task_wrote_twice_are_stored_once(spark, database, awkward_dir, monkeypatch):
+    write, retried = DataFrameWriter.jdbc, cycle([True, False])
 
     def write_and_repeat_five(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
-        if mode != "overwrite":
+        if next(retried):
             write(checkpoint(spark.read.jdbc(url, table).limit(5)).write, url, table, "append")
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_five)
     reviews = FolderStore(spark, awkward_dir).read(REVIEWS)
     assert_same_rows(rows_of(database_load.run(reviews, database, REVIEWS.named("retried"), 2)), rows_of(reviews))
-    # The first load was written anew, so only the copies from the append are stored.
-    assert spark.read.jdbc(database.url, "retried").count() == reviews.count() + 5
+    assert spark.read.jdbc(database.url, "retried").count() == reviews.count()
+    assert spark.read.jdbc(database.url, "sys.systables").where("tablename LIKE 'STAGING%'").isEmpty()
+
+
+def test_a_refresh_resumes_and_changes_only_the_means_of_stored_products(spark, dictionaries, tmp_path, monkeypatch):
+    shop = Database.embedded(spark, str(tmp_path))
+
+    def load(reviews: list[dict], **titles: str | None) -> None:
+        shop.append(database_load.lossless(REVIEWS, shop), spark.createDataFrame(reviews, REVIEWS.schema))
+        listed = spark.createDataFrame([(*product, None, 9.0) for product in titles.items()], PRODUCTS.schema)
+        shop.declare(PRODUCTS)
+        shop.upsert(Upsert(PRODUCTS, listed, replaced=["title"]))
+
+    def stored() -> dict:
+        return {row.id: (row.title, round(row.polarityavg, 4)) for row in shop.read(PRODUCTS_SCORE).collect()}
+
+    left_out = [samples.review(7, None), samples.review(8, reviewername="n" * 51), samples.review(9, asin="LATE")]
+    taken = [samples.review(1, overall=samples.NAN), samples.review(2, "bad", reviewername="🙂" * 50)]
+    load([*taken, *left_out], A=None)
+    upsert, batches = shop.upsert, iter([True, False])
+    with monkeypatch.context() as patched, pytest.raises(pytest.fail.Exception):
+        patched.setattr(shop, "upsert", lambda *changes: upsert(*changes) if next(batches) else pytest.fail("Stop"))
+        database_refresh.run(shop, dictionaries, batch_size=1)
+    # Under a neutral title, "good" scores 0.2202 and "bad" -0.2712.
+    assert stored() == {"A": (None, 0.2202)}
+    assert (database_refresh.run(shop, dictionaries, batch_size=9), stored()) == (1, {"A": (None, -0.0255)})
+
+    load([samples.review(3)], A="Renamed", LATE="Kettle")
+    assert [database_refresh.run(shop, dictionaries, batch_size=9) for _ in range(2)] == [2, 0]
+    assert stored() == {"A": (None, 0.0564), "LATE": ("Kettle", 0.2202)}
+    assert by_key(shop.read(REVIEWS_SCORE), "id").keys() == {1, 2, 3, 9}
+    for clash in (samples.review(1), samples.review(4, asin="A" * 41)):
+        with pytest.raises(Exception, match="duplicate key|truncation"):
+            shop.append(REVIEWS_SCORE, spark.createDataFrame([clash], REVIEWS.schema))
 
 
 def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark):
@@ -110,7 +144,7 @@ def test_json_lines_carry_their_ids_inside(spark, tmp_path):
 def test_what_the_mongodb_connector_is_asked_for(spark, monkeypatch):
     asked = {}
     monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: asked.update(read=options))
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self, **options: asked.update(write=options, rows=self._df))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda to, **given: asked.update(write=given, rows=rows_of(to._df)))
     # The address is made up; nothing connects to it.
     store = open_collections(spark, "mongodb://router.test/shop")
     store.read(REVIEW_DOCS)
@@ -120,12 +154,12 @@ def test_what_the_mongodb_connector_is_asked_for(spark, monkeypatch):
     assert asked["read"]["connection.uri"].endswith("/shop?readPreference=secondaryPreferred")
     assert (asked["write"]["collection"], asked["write"]["writeConcern.w"]) == ("review_docs", "majority")
     assert_same_rows(
-        rows_of(asked["rows"]),
+        asked["rows"],
         [{"_id": '{"$oid":"ab12"}', "a.b": '"5"', "n": None}, {"_id": f'"{1:024x}"', "a.b": "null", "n": "[1]"}],
     )
 
 
-def test_a_version_is_written_once_and_earlier_ones_stay_readable(spark, tmp_path):
+def test_a_version_is_written_once_and_a_replacement_retires_the_earlier_ones(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, COUNTS)
     assert rows_of(table.read()) == []
     table.append(0, counts(spark, a=1))
@@ -134,7 +168,10 @@ def test_a_version_is_written_once_and_earlier_ones_stay_readable(spark, tmp_pat
     assert by_key(spark.read.parquet(table.folder.path), "key", "n") == {"a": 1, "b": 2}
     table.replace(4, counts(spark, c=3))
     assert by_key(table.read(), "key", "n") == {"c": 3}
-    assert by_key(table.read(before=3), "key", "n") == {"a": 1}
+    assert [path.name for path in (tmp_path / "counts").iterdir()] == ["step=0000000004-whole"]
+    VersionedTable(spark, tmp_path, COUNTS).replace(5, counts(spark, d=4))
+    assert plain_rows(tmp_path / "counts", "key") == [{"key": "d"}]
+    assert (tmp_path / "counts" / "_superseded" / "step=0000000004-whole").exists()
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -145,14 +182,32 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert (table.next_version, by_key(table.read(), "key", "n")) == (1, {"a": 1})
 
 
-@pytest.mark.parametrize(("kind", "expected"), [(UpsertTable, {"a": 4, "b": 1}), (TotalsTable, {"a": 10, "b": 1})])
-def test_compaction_changes_no_row_and_removes_only_its_own_steps(spark, tmp_path, kind, expected):
-    kind(spark, tmp_path, COUNTS, ["key"]).append(0, counts(spark, b=1))
-    table = kind(spark, tmp_path, COUNTS, ["key"], compact_every=1)
-    for version in range(1, 5):
-        table.append(version, counts(spark, a=version), label="first/batch" if version == 1 else "")
-    assert by_key(table.read(), "key", "n") == expected
-    assert by_key(table.lookup(counts(spark, b=0), before=4), "key", "n") == {"b": 1}
-    assert table.has_label("first/batch")
-    versions = {int(path.name[5:15]) for path in Path(table.folder.path).glob("step=*")}
-    assert versions == {0, 1, 3, 4}
+def test_a_small_change_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, tmp_path, COUNTS, ["key"])
+    table.upsert(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    table.upsert(1, counts(spark, a=1))
+    before = set(tmp_path.rglob("*.parquet"))
+
+    changes = counts(spark, **{"a": 2, "7": -1})
+    table.upsert(2, changes, keep="n > 0")
+    after = set(tmp_path.rglob("*.parquet"))
+    assert len(before) == len(after) >= 16 and len(after - before) == len(table.near(changes).inputFiles()) == 2
+    expected = [{"key": "a", "n": 2}, *({"key": str(n), "n": n} for n in range(20_000) if n != 7)]
+    assert_same_rows(plain_rows(tmp_path / "counts"), expected)
+    assert len(list((tmp_path / "counts" / "_log").iterdir())) == 1
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2])
+def test_a_change_that_stops_at_any_rename_takes_effect_once(spark, tmp_path, n_moves):
+    def add(version: int, **amounts: int) -> KeyedTable:
+        table, label = KeyedTable(spark, tmp_path, COUNTS, ["key"]), f"batch/{version}"
+        changes = counts(spark, **amounts)
+        table.merge(version, changes, lambda old, new: old.union(new).groupBy("key").sum().toDF("key", "n"), label)
+        return table
+
+    add(0, a=1, b=1)
+    with stop_after_moves(n_moves), pytest.raises(Stop):
+        add(1, a=10)
+    assert add(1, a=10).has_label("batch/0")
+    assert_same_rows(plain_rows(tmp_path / "counts"), [{"key": "a", "n": 11}, {"key": "b", "n": 1}])

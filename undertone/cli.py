@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from argparse import Namespace
@@ -11,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.jobs import document_sentiment, migration, table_sentiment
+from undertone.jobs import database_refresh, document_sentiment, migration, table_sentiment
 from undertone.jobs.backfill import Backfill
 from undertone.jobs.corrections import ReviewScores
 from undertone.jobs.product_upsert import ProductUpsert
@@ -23,7 +24,7 @@ from undertone.operators.scoring import score_reviews
 from undertone.plans.sizing import spread
 from undertone.queries.index import all_queries
 from undertone.sources.collections import JsonLinesStore, open_collections
-from undertone.sources.database import DEFAULT_CONNECTIONS
+from undertone.sources.database import DEFAULT_CONNECTIONS, Database
 from undertone.sources.dictionaries import FILE_NAMES, load_dictionaries
 from undertone.sources.layouts import PRODUCT_DOCS, PRODUCT_FEED, PRODUCTS, REVIEW_DOCS, REVIEW_FEED, REVIEWS
 from undertone.sources.stores import FolderStore, Store, open_store
@@ -58,10 +59,9 @@ _COLLECTIONS: Options = {
     "--products": {"type": PRODUCT_DOCS.named, "default": PRODUCT_DOCS, "help": "the name of the product collection"},
 }
 _TARGET: Options = {"--target": {"required": True, "help": "where to write"}}
-_BATCHES: Options = {
-    "--batch-size": {"type": int, "required": True, "metavar": "REVIEWS"},
-    "--copy-to": {"help": "a database or folder in which to create the finished tables"},
-}
+_BATCHES: Options = {"--batch-size": {"type": int, "required": True, "metavar": "REVIEWS"}}
+_COPY: Options = {"--copy-to": {"help": "a database or folder in which to create the finished tables"}}
+_MODEL: Options = {"--save-to": {"help": "a new folder for the lexicon or model that the query learns"}}
 _OUTPUT: Options = {"--output": {"help": "a new Parquet folder for the result; without it, the first rows are shown"}}
 _STREAM: Options = {
     **_TARGET,
@@ -122,7 +122,7 @@ def _score_documents(spark: SparkSession, arguments: Namespace) -> None:
     _print(document_sentiment.run(source, target, dictionaries, arguments.reviews, arguments.products))
 
 
-@_command(_DICTIONARIES, _TABLES, _TARGET, _BATCHES)
+@_command(_DICTIONARIES, _TABLES, _TARGET, _BATCHES, _COPY)
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Score the catalogued reviews in batches into a folder. Run it again to resume."""
     backfill = Backfill(_store(spark, arguments), arguments.target, _dictionaries(spark, arguments))
@@ -131,6 +131,15 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
         backfill.copy_to(_store(spark, arguments, arguments.copy_to))
 
 
+@_command(_DICTIONARIES, _TABLES, _BATCHES)
+def _refresh_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Score a database's new reviews, and bring its score tables up to date batch by batch."""
+    database = _store(spark, arguments)
+    if not isinstance(database, Database):
+        raise SystemExit("The source must be a JDBC address")
+    print(f"Appended reviews: {database_refresh.run(database, _dictionaries(spark, arguments), arguments.batch_size)}")
+
+
 @_command(_COLLECTIONS, _OUTPUT)
 def _profile(spark: SparkSession, arguments: Namespace) -> None:
     """Count a collection's reviews, links, years and ratings, and measure its texts."""
@@ -197,10 +206,13 @@ def _sql(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(views.run_sql(scored, source.read(PRODUCTS), arguments.statement), arguments)
 
 
-@_command({"name": {"choices": list(all_queries()), "metavar": "name"}, "folder": {}}, _OUTPUT)
+@_command({"name": {"choices": list(all_queries()), "metavar": "name"}, "folder": {}}, _OUTPUT, _MODEL)
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the ready-made queries on a folder of Parquet tables."""
-    _deliver(all_queries()[arguments.name](spark, arguments.folder), arguments)
+    query, options = all_queries()[arguments.name], {"target": arguments.save_to} if arguments.save_to else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.name} learns nothing that could be saved")
+    _deliver(query(spark, arguments.folder, **options), arguments)
 
 
 @_command(_DICTIONARIES, _TABLES, _STREAM)

@@ -86,10 +86,10 @@ def tune_rule_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_ratings_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's stars as predicted from its words by a model that never saw it. The model is saved."""
+def predict_ratings_from_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every review's stars as predicted from its words by a model that never saw it. ``target`` gets the model."""
     training = ratings.train_rating_model(Corpus(spark, data_dir).reviews)
-    path = scratch_folder(spark, "rating-model")
+    path = target or scratch_folder(spark, "rating-model")
     training.model.save(spark, path)
     log.info("Saved the rating model to %s; its held-out root mean squared error is %s", path, training.rmse)
     return training.predictions

@@ -59,11 +59,11 @@ def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.propagate_lexicon(corpus.prepared_sentences, corpus.dictionaries)
 
 
-def learn_lexicon_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lexicon learned from star ratings alone, for a domain that has none. It is also written as a lexicon file."""
+def learn_lexicon_from_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A lexicon learned from star ratings alone, for a domain that has none. It is also written to ``target``."""
     corpus = Corpus(spark, data_dir)
     learned = checkpoint(lexicon.learn_lexicon(corpus.reviews, corpus.dictionaries))
-    path = scratch_folder(spark, "lexicon")
+    path = target or scratch_folder(spark, "lexicon")
     dictionaries.write_lexicon(learned, path)
     log.info("Wrote the learned lexicon to %s", path)
     return learned
