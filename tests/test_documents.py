@@ -1,9 +1,11 @@
 """Schemaless documents: typed reading, and writing back without loss. The corrupted documents are made up."""
 
 import json
+import time
 from collections import defaultdict
 from datetime import date
 from statistics import correlation, mean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +180,21 @@ def test_migration_quarantines_every_document_it_leaves_out(spark, tmp_path):
         **dict.fromkeys(["not_an_object", "unknown_product", "name_too_long"], REVIEW_DOCS.name),
         **dict.fromkeys(["duplicate_id", "id_too_long", "null_id"], PRODUCT_DOCS.name),
     }
+
+
+def test_replacing_a_field_of_a_huge_document_takes_linear_time(spark):
+    doc = {"ids": [f"B{number:09}" for number in range(200_000)], "score": [{"score": 1}, ","], "last": None}
+    parsed = documents.parse(spark.createDataFrame(samples.collection([doc]), REVIEW_DOCS.schema))
+    began = time.monotonic()
+    [edited] = column(documents.put_number(parsed, "score", F.lit(0.5)), "doc")
+    # Copying the text for every piece would take minutes.
+    assert time.monotonic() - began < 20 and json.loads(edited) == {**doc, "score": 0.5}
+
+
+def test_the_document_job_scans_each_collection_once(spark, awkward_dir, dictionaries, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda doc: n_read.add(1) or doc).asNondeterministic()
+    folder = FolderStore(spark, awkward_dir)
+    source = SimpleNamespace(read=lambda layout: folder.read(layout).withColumn("doc", counted("doc")))
+    document_sentiment.run(source, FolderStore(spark, tmp_path), dictionaries)
+    assert n_read.value == folder.read(REVIEW_DOCS).count() + folder.read(PRODUCT_DOCS).count()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from undertone.functions.expressions import constant, either, let
 
 _JSON_BLANKS = " \t\n\r"
-_NEVER_IN_JSON = "\x00"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A bracket or a comma, or everything up to the next one that is not inside a string.
-_PIECE = r"""[\[\]{},]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)++"""
+_PIECE = r"[\[\]{},]|(?:" + _STRING + r'|[^"\[\]{},]++)++'
 
 # Spark's names for the JSON types; any other that it gives a parsed value is a kind of number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
@@ -23,7 +23,8 @@ def parse_object(doc: Column) -> Column:
     """The document as a variant if it is exactly one JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. The document is therefore parsed inside an array,
-    followed by its own hash, which comes out as the second element only if nothing trails the object.
+    followed by its own hash, which comes out as the second element only if nothing trails the object. The parser
+    also refuses valid JSON with more than 1,000 levels, or with a number of more than 1,000 digits.
     """
     seal = F.xxhash64(doc)
     parsed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -82,31 +83,37 @@ def strings_field(fields: Column, path: str) -> Column:
     return F.array_compact(F.transform(as_array(field(fields, path)), as_string))
 
 
-def put_field(doc: Column, fields: Column, name: str, json_value: Column) -> Column:
-    """The text of a document, parsed as ``fields``, with one top-level field added or replaced.
+def put_field(doc: Column, name: str, json_value: Column, is_present: Column) -> Column:
+    """The text of an object with one top-level field added, or replaced if it ``is_present``.
 
     The text is edited and not written anew, which would turn ``5.0`` into ``5`` and cut digits off long numbers.
     """
 
-    def is_other(member: Column) -> Column:
-        return F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))[0] != name
+    def with_entry(inside: Column) -> Column:
+        listed = either(inside.contains('"'), F.concat(inside, F.lit(",")), inside)
+        without_old = let(F.regexp_extract_all(listed, F.lit(_PIECE), 0), lambda pieces: _without_member(pieces, name))
+        others = either(is_present, without_old, listed)
+        return F.concat(F.lit("{"), others, F.lit(f"{json.dumps(name)}:"), json_value, F.lit("}"))
 
-    def with_entry(others: Column) -> Column:
-        comma = either(others.contains('"'), ",", "")
-        return F.concat(F.lit("{"), others, comma, F.lit(f"{json.dumps(name)}:"), json_value, F.lit("}"))
+    trimmed = F.btrim(doc, F.lit(_JSON_BLANKS))
+    return let(let(trimmed, lambda whole: F.substring(whole, 2, F.length(whole) - 2)), with_entry)
 
-    inside = let(F.btrim(doc, F.lit(_JSON_BLANKS)), lambda whole: F.substring(whole, 2, F.length(whole) - 2))
-    without_old = F.concat_ws(",", F.filter(_split_members(inside), is_other))
-    return let(either(field(fields, name).isNull(), inside, without_old), with_entry)
 
+def _without_member(pieces: Column, name: str) -> Column:
+    """Joins the pieces of members that each end in a comma, but for one member. The fold carries only numbers."""
 
-def _split_members(inside: Column) -> Column:
-    """Cuts the text between an object's braces at the commas that stand in no string, array or inner object."""
+    def state_of(*values: Column) -> Column:
+        return F.struct(*(value.alias(part) for value, part in zip(values, ("place", "depth", "first", "last"))))
 
     def advance(state: Column, piece: Column) -> Column:
+        place, is_outer = state.place + 1, state.depth == 0
         depth = state.depth + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
-        marked = either((piece == ",") & (state.depth == 0), _NEVER_IN_JSON, piece)
-        return F.struct(depth.alias("depth"), F.concat(state.text, marked).alias("text"))
+        names = F.json_object_keys(F.concat(F.lit("{"), F.regexp_extract(piece, _STRING, 0), F.lit(":0}")))
+        first = either(is_outer & (state.first == 0) & F.array_contains(names, name), place, state.first)
+        last = either(is_outer & (state.first > 0) & (state.last == 0) & (piece == ","), place, state.last)
+        return state_of(place, depth, first, last)
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.split(F.aggregate(F.regexp_extract_all(inside, F.lit(_PIECE), 0), start, advance).text, _NEVER_IN_JSON)
+    def cut_out(state: Column) -> Column:
+        return F.concat_ws("", F.slice(pieces, 1, state.first - 1), F.slice(pieces, state.last + 1, state.place))
+
+    return F.aggregate(pieces, state_of(*[F.lit(0)] * 4), advance, cut_out)

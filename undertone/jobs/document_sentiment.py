@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.dictionaries import Dictionaries
-from undertone.functions.json_fields import number_field
 from undertone.jobs.report import ScoringReport
 from undertone.operators import documents
-from undertone.operators.documents import AVERAGE_FIELD, SCORE_FIELD
+from undertone.operators.documents import AVERAGE_FIELD, NOT_AN_OBJECT, SCORE_FIELD
 from undertone.operators.products import average_polarity
-from undertone.plans.reuse import checkpoint
+from undertone.operators.scoring import with_polarity
+from undertone.plans.reuse import staged
 from undertone.plans.sizing import spread
 from undertone.plans.skew import lookup_join
 from undertone.plans.unions import labelled_union
@@ -31,22 +31,34 @@ def run(
 ) -> ScoringReport:
     """Writes the new collections ``scores`` and ``products_score``, and unreadable documents to ``rejected_docs``.
 
+    Each collection is scanned and parsed once. All outputs come from what that pass notes beside the documents.
+
     Raises:
         FileExistsError: before anything is written, if either collection exists.
     """
     refuse_existing(target, SCORES, PRODUCTS_SCORE)
-    set_aside_unreadable(source, target, reviews, products)
-    append_scores(source.read(reviews), target, dictionaries)
-
-    fields = F.col("fields")
-    stored = documents.with_product_id(documents.readable(target.read(SCORES)))
-    figures = [number_field(fields, SCORE_FIELD).alias("polarity"), number_field(fields, "overall").alias("overall")]
-    scored = checkpoint(stored.select("asin", *figures))
-
-    catalogue = documents.with_product_id(documents.readable(source.read(products)))
-    reviewed = lookup_join(catalogue, average_polarity(scored), "asin", scatter_by="oid")
-    target.create(PRODUCTS_SCORE, documents.put_number(reviewed, AVERAGE_FIELD, F.col("mean_polarity")))
-    return ScoringReport.of(scored)
+    conformed = documents.conform_reviews(documents.parse(spread(source.read(reviews))))
+    judged = with_polarity(conformed, dictionaries, title="title", body="body")
+    with (
+        staged(_noted(judged, SCORE_FIELD, "polarity", F.col("rating").alias("overall"))) as review_notes,
+        staged(_noted(documents.parse(source.read(products)), AVERAGE_FIELD)) as product_notes,
+    ):
+        both = {reviews.name: review_notes, products.name: product_notes}
+        unreadable = {name: notes.where("unreadable").select("oid", "doc") for name, notes in both.items()}
+        rejected = labelled_union("collection_name", unreadable).withColumn("reason", F.lit(NOT_AN_OBJECT))
+        target.append(REJECTED_DOCS, rejected)
+
+        scored, has_old = review_notes.where("polarity IS NOT NULL"), F.col("has_old")
+        target.append(SCORES, documents.put_number(scored, SCORE_FIELD, F.col("polarity"), has_old))
+        reviewed = lookup_join(product_notes, average_polarity(scored), "asin", scatter_by="oid")
+        target.create(PRODUCTS_SCORE, documents.put_number(reviewed, AVERAGE_FIELD, F.col("mean_polarity"), has_old))
+        return ScoringReport.of(scored)
+
+
+def _noted(parsed: DataFrame, score_field: str, *figures: Column | str) -> DataFrame:
+    """The documents with all that the job needs to know of their fields."""
+    flags = [F.isnull("fields").alias("unreadable"), documents.has_field(score_field).alias("has_old")]
+    return documents.with_product_id(parsed).select("oid", "doc", "asin", *flags, *figures)
 
 
 def append_scores(collection: DataFrame, target: Store, dictionaries: Dictionaries) -> None:

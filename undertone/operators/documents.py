@@ -70,10 +70,20 @@ def first_per_product(parsed_products: DataFrame, **columns: Column) -> DataFram
     return products.groupBy("asin").agg(F.min("first").alias("first")).select("asin", "first.*")
 
 
-def put_number(parsed: DataFrame, name: str, value: Column) -> DataFrame:
-    """The collection with a numeric top-level field added to every document, or replaced in it."""
-    edited = json_fields.put_field(F.col("doc"), F.col("fields"), name, value.cast("string"))
-    return parsed.select("oid", edited.alias("doc"))
+def has_field(name: str) -> Column:
+    """Whether a parsed document has a top-level field, be it null."""
+    return json_fields.field(F.col("fields"), name).isNotNull()
+
+
+def put_number(collection: DataFrame, name: str, value: Column, is_present: Column | None = None) -> DataFrame:
+    """The collection with a numeric top-level field added to every document, or replaced in it.
+
+    Args:
+        is_present: whether a document has the field already. Without it, the collection must be parsed.
+    """
+    is_present = has_field(name) if is_present is None else is_present
+    edited = json_fields.put_field(F.col("doc"), name, value.cast("string"), is_present)
+    return collection.select("oid", edited.alias("doc"))
 
 
 def summarize(collection: DataFrame, number_field: str) -> DataFrame:

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from undertone.functions import json_fields
-from undertone.plans.reuse import stage, with_computed
+from undertone.plans.reuse import staged, with_computed
 from undertone.sources.layouts import Layout
 from undertone.sources.stores import FolderStore, Store, refuse_existing
 
 ID_FIELD = "_id"
 
-_MAX_FIELD_NAMES = 1_000
-
 
 def read_json_lines(reader: DataFrameReader | DataStreamReader, layout: Layout, path: str) -> DataFrame:
     """Reads one JSON object per line, as a table or a stream: into declared columns, or whole for a collection.
@@ -48,7 +46,7 @@ class JsonLinesStore(FolderStore):
             layout.conform(rows).write.json(self.location(layout), mode=mode, ignoreNullFields=True)
             return
         doc, fields = F.col("doc"), F.col("fields")
-        identified = json_fields.put_field(doc, fields, ID_FIELD, F.to_json(F.col("oid").cast("variant")))
+        identified = json_fields.put_field(doc, ID_FIELD, F.to_json(F.col("oid").cast("variant")), F.lit(False))
         line = F.when(json_fields.field(fields, ID_FIELD).isNull(), identified).otherwise(doc)
         lines = with_computed(rows, "fields", json_fields.parse_object(doc)).select(F.translate(line, "\r\n", "  "))
         lines.write.mode(mode).text(self.location(layout))
@@ -58,10 +56,14 @@ class MongoStore:
     """A MongoDB database, through version 10 of its Spark connector, which must be on the class path.
 
     Reads prefer secondary replicas and writes wait for a majority. Writing a document again replaces it.
+
+    Args:
+        max_field_names: the connector needs a column per top-level field name; a write with more of them is refused.
     """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, max_field_names: int = 1_000):
         self.spark = spark
+        self.max_field_names = max_field_names
         if "readPreference=" not in uri:
             uri += f"{'&' if '?' in uri else '?'}readPreference=secondaryPreferred"
         self.uri = uri
@@ -82,11 +84,12 @@ class MongoStore:
 
     def append(self, layout: Layout, rows: DataFrame) -> None:
         options = {**self._address(layout), "writeConcern.w": "majority"}
-        rows = layout.conform(rows)
-        if layout.is_collection:
-            rows = _json_columns(stage(rows))
-            options.update(convertJson="any", ignoreNullValues="true")
-        rows.write.save(format="mongodb", mode="append", **options)
+        if not layout.is_collection:
+            layout.conform(rows).write.save(format="mongodb", mode="append", **options)
+            return
+        options.update(convertJson="any", ignoreNullValues="true")
+        with staged(layout.conform(rows)) as stored:
+            _json_columns(stored, self.max_field_names).write.save(format="mongodb", mode="append", **options)
 
     def _address(self, layout: Layout) -> dict[str, str]:
         return {"connection.uri": self.uri, "collection": layout.name}
@@ -99,12 +102,12 @@ def open_collections(spark: SparkSession, location: str, file_format: str = "par
     return {"parquet": FolderStore, "jsonl": JsonLinesStore}[file_format](spark, location)
 
 
-def _json_columns(collection: DataFrame) -> DataFrame:
+def _json_columns(collection: DataFrame, max_names: int) -> DataFrame:
     """One column per top-level field with its JSON text, which is null only where the field is missing."""
     members = with_computed(collection, "members", json_fields.members(json_fields.parse_object(F.col("doc"))))
-    found = members.select(F.explode(F.map_keys("members"))).distinct().limit(_MAX_FIELD_NAMES + 1).collect()
-    if len(found) > _MAX_FIELD_NAMES:
-        raise ValueError(f"The documents have more than {_MAX_FIELD_NAMES:,} different top-level fields")
+    found = members.select(F.explode(F.map_keys("members"))).distinct().limit(max_names + 1).collect()
+    if len(found) > max_names:
+        raise ValueError(f"The documents have more than {max_names:,} different top-level fields")
     values = {name: F.col("members")[name] for name in sorted(name for (name,) in found)}
     values[ID_FIELD] = F.coalesce(F.col("members")[ID_FIELD], F.col("oid").cast("variant"))
     return members.select(*(F.to_json(value).alias(name) for name, value in values.items()))
