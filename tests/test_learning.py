@@ -17,7 +17,7 @@ from undertone.operators.correlation import rating_correlation, with_any_rating
 from undertone.operators.experiments import read_reviews, with_polarities
 from undertone.queries import evaluation, lexicon, products
 from undertone.queries.corpus import Corpus
-from undertone.sources.dictionaries import write_lexicon
+from undertone.sources.layouts import DICTIONARY_LINES, REVIEWS
 
 
 def test_title_and_body_weights_are_the_least_squares_solution(spark, awkward_dir):
@@ -103,7 +103,7 @@ def test_propagated_valences_equal_ten_plain_updates(spark, awkward_dir, diction
 
 
 def test_a_learned_lexicon_agrees_with_the_given_one_and_loads_again(spark, sample_dir, dictionary_paths, tmp_path):
-    learned = lexicon.learn_lexicon_from_ratings(spark, sample_dir)
+    learned = lexicon.learn_lexicon_from_ratings(spark, sample_dir, target=str(tmp_path / "learned"))
     corpus = Corpus(spark, sample_dir)
     rated = by_key(corpus.reviews.where("overall BETWEEN 1 AND 5"), "id")
     used = {(row["id"], token.lower()) for row in sql_rows(sample_dir, "scoring_tokens") for token in row["tokens"]}
@@ -116,7 +116,6 @@ def test_a_learned_lexicon_agrees_with_the_given_one_and_loads_again(spark, samp
     assert len(agree) >= 30 and mean(agree) >= 0.9
     assert all(-4 <= valence <= 4 for valence in valences.values())
 
-    write_lexicon(learned.repartition(2), tmp_path / "learned")
     assert load_dictionaries(spark, **{**dictionary_paths, "lexicon": tmp_path / "learned"}).lexicon == valences
 
 
@@ -166,6 +165,25 @@ def test_fewer_distinct_products_than_segments(spark):
     assert by_key(segments.product_segments(scored), "asin", "segment") == {str(n): 1 - n % 2 for n in range(6)}
 
 
+def test_themes_stand_out_among_any_number_of_terms(spark, tmp_path):
+    rare = ["q" + "".join(letters) for letters in product("bcdfghjklmnpqrstvw", repeat=3)]
+    texts = [(f"P{number % 50}", f"The {word} is bad.") for number, word in enumerate(rare * 2)]
+    texts += [(f"G{number % 2}", "The gasket is bad.") for number in range(500)]
+    texts += [("T", f"The thermostat {word} is bad.") for word in rare[:400]]
+    texts += [("V", "The tv is bad."), ("V", "電池 is bad."), ("V", "It is bad.")]
+    rows = [samples.review(number, text, asin=asin) for number, (asin, text) in enumerate(texts)]
+    found = rows_of(products.complaint_topics(spark, samples.write_tables(tmp_path, {"reviews": rows})))
+
+    def themes(asin: str) -> list[tuple]:
+        return sorted((row["topic_terms"], row["n_sentences"]) for row in found if row["asin"] == asin)
+
+    assert len({row["topic"] for row in found}) == len(rare) + 5 > 5_000
+    assert (themes("G0"), themes("T")) == ([(["gasket"], 250)], [(["thermostat"], 400)])
+    assert themes("V") == [([], 1), (["tv"], 1), (["電池"], 1)]
+    assert {row["asin"] for row in found if row["topic"] in (0, 1) and row["recurrence"] > 10} == {"G0", "G1", "T"}
+    assert [row["example"] for row in found if row["topic"] == -1] == ["It is bad."]
+
+
 def test_topics_separate_planted_complaints(spark, tmp_path):
     chance = random.Random(3)
     parts = {"kettle": ["lid", "spout", "handle", "filter"], "radio": ["battery", "cable", "dial", "speaker"]}
@@ -181,3 +199,25 @@ def test_topics_separate_planted_complaints(spark, tmp_path):
     for row in found:
         assert row["topic_terms"][0] in parts[row["asin"].split()[0]]
         assert row["mean_score"] < 0 and row["example"].endswith("bad.")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        lexicon.learn_lexicon_from_ratings,
+        evaluation.predict_ratings_from_text,
+        evaluation.tune_rule_constants,
+        products.product_sentiment_segments,
+    ],
+)
+def test_a_rerun_in_another_partitioning_gives_the_same_model(spark, data_root, tmp_path, query):
+    given, shuffled = Corpus(spark, data_root / "sf0.001"), Corpus(spark, tmp_path)
+    shuffled.create(DICTIONARY_LINES, given.read(DICTIONARY_LINES))
+    shuffled.create(REVIEWS, given.read(REVIEWS).repartition(11, "title").sortWithinPartitions("reviewtime"))
+    first = rows_of(query(spark, given.path))
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        assert first
+        assert_same_rows(rows_of(query(spark, shuffled.path)), first, tolerance=1e-6)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)

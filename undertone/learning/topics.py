@@ -1,65 +1,61 @@
-"""Finds the themes that recur in negative sentences, and the products that suffer from each."""
+"""Finds the themes that recur in negative sentences, and the products that suffer from each.
+
+What is wrong with a product comes up again in its other complaints, while filler words are as likely anywhere. Every
+term is weighed by that recurrence, and a sentence belongs to the theme of its weightiest term. Terms and themes stay
+in tables, so neither is limited in number.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undertone.functions import text
-from undertone.functions.dictionaries import Dictionaries, word_set
-from undertone.functions.expressions import Lookup, constant, let
-from undertone.plans.reuse import checkpoint
-from undertone.plans.sizing import in_fixed_layout
+from undertone.functions.dictionaries import Dictionaries
+from undertone.plans.ranges import KeyRanges
+from undertone.plans.reuse import stage, staged
+from undertone.plans.skew import lookup_join
 
 NO_TOPIC = -1
 
 _TERMS_PER_LABEL = 6
-_MIN_TERM_LENGTH = 3
-_MIN_PRODUCTS_PER_TERM = 2
-_PRODUCTS_PER_TASK = 250
-
-
-def complaint_topics(
-    scored_sentences: DataFrame,
-    dictionaries: Dictionaries,
-    n_topics: int = 8,
-    vocabulary_size: int = 5_000,
-    n_passes: int = 20,
-    seed: int = 0,
-) -> DataFrame:
-    """One row per product and theme of its negative sentences.
+# A further term helps to name a theme if this share of its sentences has it.
+_LABEL_SHARE = 0.2
+# Imagined recurrences, as many seen as expected, which keep a coincidence from making a rare word weighty.
+_PRIOR_RECURRENCES = 5
+# What frequency counts for in a term that recurs no more than by chance.
+_BASE_WEIGHT = 0.1
 
-    Sentences are too short for a topic model, so it is fitted to what each product's complaints mention altogether.
-    Every sentence then goes to the topic that best explains its own terms, or to -1 if it has none of the vocabulary.
+
+def complaint_topics(scored_sentences: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """One row per product and theme of its negative sentences.
 
     Returns:
-        ``asin``; ``topic`` and its ``topic_terms``; ``n_sentences`` and their ``share`` of the product's complaints;
-        their ``mean_score``; and the most negative one as an ``example``.
+        ``asin``; ``topic``, from 0 for the weightiest theme, or -1 for sentences without any term; ``topic_terms``,
+        the theme's own term and its most common companions; its ``recurrence``, which is about 1 for general grumbling
+        and much higher for a defect; ``n_sentences`` and their ``share`` of the product's complaints; their
+        ``mean_score``; and the most negative one as an ``example``.
     """
-    complaints = checkpoint(_complaints(scored_sentences, dictionaries))
-    mentions = checkpoint(complaints.select("asin", F.explode("terms").alias("term")).groupBy("asin", "term").count())
-
-    widespread = mentions.groupBy("term").count().where(F.col("count") >= _MIN_PRODUCTS_PER_TERM)
-    vocabulary = [row.term for row in widespread.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()]
-    topic, labels = F.lit(NO_TOPIC), []
-    if vocabulary:
-        counts = _fit_topics(mentions, vocabulary, LDA(k=n_topics, maxIter=n_passes, seed=seed))
-        topic, labels = _best_topic(F.col("terms"), vocabulary, counts), _labels(vocabulary, counts)
-
-    themes = complaints.groupBy("asin", topic.alias("topic")).agg(
-        F.count("*").alias("n_sentences"),
-        F.avg("score").alias("mean_score"),
-        F.min(F.struct("score", "sentence")).sentence.alias("example"),
-    )
-    return themes.select(
+    with staged(_complaints(scored_sentences, dictionaries)) as complaints, staged(_themed(complaints)) as themed:
+        topics = _topics(themed.where("theme IS NOT NULL"))
+        suffered = stage(
+            themed.groupBy("asin", "theme").agg(
+                F.count("*").alias("n_sentences"),
+                F.avg("score").alias("mean_score"),
+                F.min(F.struct("score", "sentence")).sentence.alias("example"),
+            )
+        )
+    # A bestseller may have any number of themes, so its total is joined to them and not taken from a window.
+    totals = suffered.groupBy("asin").agg(F.sum("n_sentences").alias("total"))
+    shares = lookup_join(suffered, totals, "asin", scatter_by="theme")
+    return lookup_join(shares, topics, "theme", scatter_by="asin", how="left").select(
         "asin",
-        "topic",
-        F.coalesce(F.get(constant(labels, "array<array<string>>"), "topic"), F.array()).alias("topic_terms"),
+        F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"),
+        F.coalesce("topic_terms", F.array()).alias("topic_terms"),
+        "recurrence",
         "n_sentences",
-        (F.col("n_sentences") / F.sum("n_sentences").over(Window.partitionBy("asin"))).alias("share"),
+        (F.col("n_sentences") / F.col("total")).alias("share"),
         "mean_score",
         "example",
     )
@@ -68,43 +64,42 @@ def complaint_topics(
 def _complaints(scored_sentences: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """The negative sentences with their ``terms``: the words that are neither in a dictionary nor stop words."""
     common = dictionaries.listed_words.union(StopWordsRemover.loadDefaultStopWords("english"))
-    terms = F.filter(
-        F.array_distinct(text.lower_all(F.col("tokens"))),
-        lambda word: (F.length(word) >= _MIN_TERM_LENGTH) & text.is_word(word, excluding=common),
-    )
+    words = F.array_distinct(text.lower_all(F.col("tokens")))
+    terms = F.filter(words, lambda word: text.is_word(word, excluding=common))
     negative = scored_sentences.where("score < 0 AND asin IS NOT NULL")
-    return negative.select("asin", "sentence", "score", terms.alias("terms"))
-
-
-def _fit_topics(mentions: DataFrame, vocabulary: list[str], model: LDA) -> np.ndarray:
-    """The expected count of every term in every topic.
-
-    A term is repeated only by the logarithm of its count, which bounds a product's row and a bestseller's influence.
-    """
-    repeated = F.array_repeat("term", (F.log2("count") + 1).cast("int"))
-    known = mentions.where(word_set(set(vocabulary)).has(F.col("term")))
-    bags = checkpoint(known.groupBy("asin").agg(F.flatten(F.collect_list(repeated)).alias("terms")))
-    bags = in_fixed_layout(bags, "asin", _PRODUCTS_PER_TASK)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(bags)
-    fitted = model.setParams(subsamplingRate=1.0, learningOffset=1.0).fit(checkpoint(vectors.select("features")))
-    return fitted.topicsMatrix().toArray()
-
-
-def _labels(vocabulary: list[str], counts: np.ndarray) -> list[list[str]]:
-    """For each topic, the terms that are both frequent in it and rare elsewhere."""
-    in_topic, overall = counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
-    salience = in_topic * np.log(in_topic / overall)
-    return [[vocabulary[i] for i in np.argsort(-topic, kind="stable")[:_TERMS_PER_LABEL]] for topic in salience.T]
-
-
-def _best_topic(terms: Column, vocabulary: list[str], counts: np.ndarray) -> Column:
-    log_chances = np.log(counts / counts.sum(axis=0)).round(4)
-    evidence_of = Lookup(dict(zip(vocabulary, log_chances.tolist())), "array<double>")
-
-    def most_likely(evidence: Column) -> Column:
-        nothing = F.array_repeat(F.lit(0.0), counts.shape[1])
-        totals = F.aggregate(evidence, nothing, lambda total, each: F.zip_with(total, each, lambda a, b: a + b))
-        best = let(totals, lambda total: F.array_position(total, F.array_max(total)).cast("int") - 1)
-        return F.when(F.size(evidence) > 0, best).otherwise(NO_TOPIC)
-
-    return let(F.array_compact(F.transform(terms, evidence_of.get)), most_likely)
+    return negative.select("id", "sentence_no", "asin", "sentence", "score", terms.alias("terms"))
+
+
+def _themed(complaints: DataFrame) -> DataFrame:
+    """Adds each sentence's ``theme``, its weightiest term, with that term's ``weight`` and ``recurrence``."""
+    mentions = complaints.select("id", "sentence_no", F.explode("terms").alias("term"))
+    weighed = lookup_join(mentions, _term_weights(complaints), "term", scatter_by="id")
+    best = F.expr("max(struct(weight, term AS theme, recurrence)) AS best")
+    themes = weighed.groupBy("id", "sentence_no").agg(best).select("id", "sentence_no", "best.*")
+    return complaints.join(themes, ["id", "sentence_no"], "left")
+
+
+def _term_weights(complaints: DataFrame) -> DataFrame:
+    """Compares the chance that another complaint about the same product has a term with the chance that any has."""
+    counts = complaints.select("asin", F.explode("terms").alias("term")).groupBy("asin", "term").count()
+    sizes = complaints.groupBy("asin").agg(F.count("*").alias("size"))
+    terms = lookup_join(counts, sizes, "asin", scatter_by="term").groupBy("term")
+    summed = terms.agg(F.sum("count").alias("n"), F.expr("sum((count - 1) / greatest(size - 1, 1) * count) AS seen"))
+    n = F.col("n")
+    lift = (F.col("seen") + _PRIOR_RECURRENCES) / (n / max(complaints.count(), 1) * n + _PRIOR_RECURRENCES)
+    weight = F.log1p(n) * (F.greatest(F.log(lift), F.lit(0)) + _BASE_WEIGHT)
+    return summed.select("term", F.round(weight, 9).alias("weight"), F.round(lift, 6).alias("recurrence"))
+
+
+def _topics(themed: DataFrame) -> DataFrame:
+    """Each theme's number and its label."""
+    figures = [F.max(name).alias(name) for name in ("weight", "recurrence")]
+    sizes = themed.groupBy("theme").agg(F.count("*").alias("size"), *figures)
+    together = themed.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    # Spark applies a limit on the rank in every task before the shuffle.
+    ranking = Window.partitionBy("theme").orderBy(F.col("term") != F.col("theme"), F.desc("count"), "term")
+    leading = together.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= _TERMS_PER_LABEL)
+    named = leading.join(sizes, "theme").where(F.col("count") >= _LABEL_SHARE * F.col("size"))
+    label = F.sort_array(F.collect_list(F.struct("place", "term"))).term.alias("topic_terms")
+    with staged(named.groupBy("theme").agg(label, *figures)) as labelled:
+        return stage(KeyRanges(labelled, [-F.col("weight"), "theme"]).numbered("topic"))
