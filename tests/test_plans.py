@@ -1,8 +1,12 @@
 """The plan shapes that keep jobs balanced, against brute-force versions and against their physical plans."""
 
 import random
+import re
 from collections import Counter
+from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,11 +14,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tests import samples
 from tests.compare import assert_same_rows, by_key, rows_of
 from undertone.operators import documents, listings, products, profile
 from undertone.operators.scoring import score_reviews
 from undertone.plans import reuse, sizing
 from undertone.plans.graphs import connected_components, propagate
+from undertone.plans.probes import narrowed_to
 from undertone.plans.ranges import RANGE, KeyRanges
 from undertone.plans.skew import HotKeys, lookup_join, repeated_join
 from undertone.sources.layouts import PRODUCTS, REVIEW_DOCS, REVIEWS
@@ -71,6 +77,42 @@ def test_nested_pages_hold_every_review_once_and_in_order(store):
     assert all(page["n_reviews"] == min(7, sizes[page["asin"]] - 7 * page["page_no"]) for page in pages)
 
 
+def test_a_bestseller_is_paged_exactly_and_its_texts_are_shuffled_once(spark, tmp_path, capsys):
+    rows = [samples.review(3 * number, asin="BA"[number < 4_500]) for number in range(4_510)]
+    store = FolderStore(spark, samples.write_tables(tmp_path, {"reviews": rows, "products": [{"id": "A"}]}))
+    pages = listings.nest_reviews(store.read(REVIEWS), store.read(PRODUCTS))
+    found = pages.selectExpr("asin", "page_no", "n_reviews", "reviews[0].id").collect()
+    assert sorted(found) == [("A", 0, 2_000, 0), ("A", 1, 2_000, 6_000), ("A", 2, 500, 12_000)]
+    pages.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*reviewtext", capsys.readouterr().out)) == 1
+
+
+def test_offsets_lay_tied_rows_end_to_end(skewed):
+    placed = rows_of(KeyRanges(skewed, ["key"], n_ranges=5).offsets("start", F.col("weight") + 1).orderBy("start"))
+    assert [row["start"] for row in placed] == [0, *accumulate(row["weight"] + 1 for row in placed[:-1])]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("n_keys", [0, 3, 1_500])
+def test_a_large_table_is_narrowed_to_some_keys_without_a_shuffle(spark, skewed, plan_of, n_keys):
+    narrowed = narrowed_to(skewed, "id", spark.range(n_keys))
+    assert sorted(by_key(narrowed, "id")) == list(range(n_keys))
+    assert "SortMergeJoin" not in plan_of(narrowed)
+
+
+def test_iterations_leave_only_their_result_behind(spark):
+    shared = Path(urlparse(reuse.shared_folder(spark)).path)
+
+    def folders() -> set[Path]:
+        return {path.parent for path in shared.rglob("part-*")}
+
+    before, chain = folders(), spark.range(30).selectExpr("id AS node", "id + 1 AS neighbour", "0.5d AS weight")
+    assert connected_components(chain).count() == 31
+    assert propagate(chain, chain.selectExpr("node", "1d AS value"), steps=12).count() == 30
+    assert reuse.stage_result(lambda: reuse.checkpoint(reuse.stage(chain))).count() == 30
+    assert len(folders() - before) == 3
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, plan_of, how):

@@ -12,7 +12,7 @@ from undertone.operators.constraints import flag_unknown_products, vet_products
 from undertone.operators.documents import NOT_AN_OBJECT
 from undertone.operators.listings import sort_by_product
 from undertone.plans.reuse import stage
-from undertone.plans.sizing import spread
+from undertone.plans.sizing import shuffle_partitions, spread
 from undertone.plans.unions import labelled_union
 from undertone.sources.layouts import PRODUCT_DOCS, PRODUCTS, REJECTED_DOCS, REVIEW_DOCS, REVIEWS, Layout
 from undertone.sources.stores import FolderStore, Store, refuse_existing
@@ -33,6 +33,9 @@ EXPORTED_REVIEWS = Layout(
     },
 )
 
+# Spark numbers output files with five digits; beyond that, name order would no longer be range order.
+_MAX_SORTED_FILES = 100_000
+
 
 def documents_to_tables(
     source: Store, target: Store, review_docs: Layout = REVIEW_DOCS, product_docs: Layout = PRODUCT_DOCS
@@ -62,6 +65,8 @@ def tables_to_documents(source: Store, target: Store) -> None:
 
 def export_sorted(source: Store, target: FolderStore) -> None:
     """Writes ``sorted_reviews``, whose files in name order hold all reviews in product order, numbered from 0."""
+    if shuffle_partitions(source.spark) > _MAX_SORTED_FILES:
+        raise ValueError(f"A sorted export needs spark.sql.shuffle.partitions of at most {_MAX_SORTED_FILES:,}")
     target.create(SORTED_REVIEWS, sort_by_product(source.read(REVIEWS)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.valence import star_scale
 from undertone.operators.authors import attributed
-from undertone.plans.reuse import checkpoint, checkpoint_and_measure
+from undertone.plans.reuse import checkpoint, checkpoint_and_measure, release
 from undertone.plans.skew import lookup_join, repeated_join
 
 _MAX_ITERATIONS = 1_000
@@ -67,7 +67,9 @@ def _product_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Data
             per_author = join_products(vector).groupBy("reviewer_id").agg(F.expr("sum(n * value) AS value"))
             return join_authors(per_author).selectExpr("product_id", "-share * value AS image")
 
-        return _conjugate_gradients(equations, through_authors, tolerance)
+        effects = _conjugate_gradients(equations, through_authors, tolerance)
+    release(pairs)
+    return effects
 
 
 def _conjugate_gradients(
@@ -78,7 +80,8 @@ def _conjugate_gradients(
     This is the variant of Chronopoulos and Gear (1989), whose inner products all come from one job per iteration.
     Each equation is diagonally dominant by its ``margin``, so the largest residual per margin bounds the error.
     """
-    state = checkpoint(equations.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))))
+    zeros = dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))
+    state = saved = checkpoint(equations.withColumns(zeros))
     sums = [F.sum(name).alias(name) for name in (*state.drop("product_id").columns, "image")]
     residual, image = F.col("residual"), F.col("image")
     guess = residual / F.col("diagonal")
@@ -92,6 +95,8 @@ def _conjugate_gradients(
         coupled = coupling(state.select("product_id", guess.alias("value")))
         parts = state.withColumn("image", F.col("mass") * guess).unionByName(coupled, allowMissingColumns=True)
         state, measured = checkpoint_and_measure(parts.groupBy("product_id").agg(*sums), **measures)
+        release(saved)
+        saved = state
         if (measured["error"] or 0.0) <= tolerance:
             return state.select("product_id", "effect")
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from undertone.plans.ranges import KeyRanges
+from undertone.plans.ranges import RANGE, KeyRanges
 from undertone.plans.skew import lookup_join
 
 PAGE_SIZE = 2_000
@@ -20,24 +20,26 @@ def join_products(reviews: DataFrame, products: DataFrame, how: str = "inner", r
 
 
 def nest_reviews(reviews: DataFrame, products: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per product and page of its reviews in id order, so that no row grows with a product's popularity."""
+    """One row per product and page of its reviews in id order, so that no row grows with a product's popularity.
+
+    Texts are shuffled once, into ranges of whole pages. Each product travels with them to the ranges that it spans.
+    """
     reviews = reviews.where("asin IS NOT NULL").select("asin", *_NESTED_COLUMNS)
-    pages = (
-        KeyRanges(reviews, ["id"], within=["asin"])
-        .numbered("place")
-        .groupBy("asin", F.floor(F.col("place") / page_size).cast("int").alias("page_no"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_NESTED_COLUMNS))).alias("reviews"))
-    )
-    # Giving each page its own copy of the product lets the pages be joined where they are.
-    last_page = F.floor((F.col("count") - 1) / page_size).cast("int")
-    headers = (
-        products.selectExpr("id AS asin", "title", "description")
-        .join(reviews.groupBy("asin").count(), "asin")
-        .withColumn("page_no", F.explode(F.sequence(F.lit(0), last_page)))
-    )
-    return pages.join(headers.hint("shuffle_hash"), ["asin", "page_no"]).select(
-        "asin", "page_no", "title", "description", F.size("reviews").alias("n_reviews"), "reviews"
+    ranges, earlier = KeyRanges(reviews, ["id"], within=["asin"]).aligned(page_size)
+    headers = products.selectExpr("id AS asin", "struct(title, description) AS header")
+    for name, review_id in (("first", -(2**63)), ("last", 2**63 - 1)):
+        headers = ranges.assign(headers.withColumn("id", F.lit(review_id)), name)
+    headers = headers.select("asin", "header", F.explode(F.sequence("first", "last")).alias(RANGE))
+    rows = ranges.assign(reviews).unionByName(headers, allowMissingColumns=True).repartitionById(len(ranges), RANGE)
+
+    product = Window.partitionBy(RANGE, "asin")
+    place = earlier + F.row_number().over(product.orderBy(F.asc_nulls_last("id"))) - 1
+    paged = rows.withColumn("page_no", F.when(F.isnull("header"), F.floor(place / page_size).cast("int")))
+    pages = paged.groupBy(RANGE, "asin", "page_no").agg(
+        F.first("header").alias("header"), F.sort_array(F.collect_list(F.struct(*_NESTED_COLUMNS))).alias("reviews")
     )
+    headed = pages.withColumn("header", F.max("header").over(product)).dropna(subset=["header", "page_no"])
+    return headed.select("asin", "page_no", "header.*", F.size("reviews").alias("n_reviews"), "reviews")
 
 
 def sort_by_product(reviews: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ ranges before it. The cuts are literals in the plan, so a recomputed task puts e
 
 from __future__ import annotations
 
+import copy
 import json
 import math
 from collections.abc import Mapping, Sequence
@@ -21,9 +22,8 @@ from undertone.plans.sizing import partitions_for
 RANGE = "_range"
 
 _SAMPLES_PER_RANGE = 20
-_MIN_SAMPLES = 1_000
-# Spark numbers output files with five digits; beyond that, name order would no longer be range order.
-_MAX_RANGES = 100_000
+# The sample meets in one task. Beyond this size it grows only by one key per range, and ranges get less even.
+_MIN_SAMPLES, _MAX_SAMPLES = 1_000, 2_000_000
 
 
 class KeyRanges:
@@ -58,7 +58,7 @@ class KeyRanges:
             n_ranges = math.ceil(self.n_rows / range_size)
         elif not n_ranges:
             n_ranges = partitions_for(rows.sparkSession, self.n_rows)
-        self._cuts = _sample_cuts(keys, self.n_rows, min(n_ranges, self.n_rows, _MAX_RANGES))
+        self._cuts = _sample_cuts(keys, self.n_rows, min(n_ranges, self.n_rows))
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
@@ -105,6 +105,20 @@ class KeyRanges:
         counted = self._totals(rows.where(F.col(RANGE).between(first, last)), weights, carried)
         return counted.withColumn(name, F.col(name) - 1).drop(RANGE).where(F.col(name).between(start, stop - 1))
 
+    def aligned(self, page_size: int) -> tuple[KeyRanges, Column]:
+        """Moves every cut on to where a page of its group begins, so that no page is split. Only keys are shuffled.
+
+        Returns:
+            The new ranges, and for a row assigned to them the number of rows that its group has in earlier ones.
+        """
+        counted = self.running_totals(_count=F.lit(1)).where(f"{RANGE} > 0 AND (_count - 1) % {page_size} = 0")
+        firsts = counted.groupBy(RANGE).agg(F.to_json(F.min(self._key)), F.min_by("_count", self._key) - 1)
+        starts = sorted(firsts.collect())
+        moved = copy.copy(self)
+        moved._cuts = [json.loads(key) for _, key, _ in starts]
+        earlier = F.get(constant([0, *(place for _, _, place in starts)], "array<bigint>"), RANGE)
+        return moved, either(moved._is_in_group_of_cut(F.col(RANGE) - 1), earlier, 0)
+
     def _is_in_group_of_cut(self, number: Column) -> Column:
         groups = constant([cut["group"] for cut in self._cuts], ArrayType(self._key_type["group"].dataType))
         return self._group == F.get(groups, number)
@@ -135,7 +149,7 @@ class KeyRanges:
 def _sample_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[dict]:
     if n_ranges < 2:
         return []
-    share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * n_ranges) / n_rows)
+    share = min(1.0, max(_MIN_SAMPLES, min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES), n_ranges) / n_rows)
     sample = keys.sample(share, seed=0).selectExpr("sort_array(collect_list(key)) AS keys")
     cuts = f"transform(sequence(1, {n_ranges - 1}), place -> get(keys, int(place / {n_ranges} * size(keys))))"
     return json.loads(sample.select(F.to_json(F.expr(cuts))).collect()[0][0])

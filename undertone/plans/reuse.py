@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from undertone.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folder that this process made for each checkpoint and stage.
+# The folder that this process made for each checkpoint and stage, and those made for the result now being built.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_ON_THE_WAY: ContextVar[list[str]] = ContextVar("on_the_way")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,8 +52,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes the rows now and cuts their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    _OWN_FOLDERS[saved] = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    return saved
+    return _owned(saved, saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -68,8 +69,20 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _OWN_FOLDERS[saved] = path
+    return _owned(rows.sparkSession.read.schema(rows.schema).parquet(path), path)
+
+
+def stage_result(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Stages what a function returns, and deletes the checkpoints and stages that it made on the way."""
+    made: list[str] = []
+    scope = _ON_THE_WAY.set(made)
+    try:
+        rows = build(*arguments)
+    finally:
+        _ON_THE_WAY.reset(scope)
+    saved = stage(rows)
+    for path in made:
+        Folder(rows.sparkSession, path).remove()
     return saved
 
 
@@ -113,3 +126,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     computed = with_computed(rows, "_computed", struct)
     names = computed.schema["_computed"].dataType.names
     return computed.withColumns({name: F.col(f"_computed.{name}") for name in names}).drop("_computed")
+
+
+def _owned(saved: DataFrame, path: str) -> DataFrame:
+    _OWN_FOLDERS[saved] = path
+    _ON_THE_WAY.get([]).append(path)
+    return saved
