@@ -45,3 +45,7 @@ def test_oversized_dictionaries_are_refused(spark, dictionary_paths, monkeypatch
     monkeypatch.setattr(loader, "MAX_LINES", 10)
     with pytest.raises(ValueError, match="more than 10 lines"):
         load_dictionaries(spark, **dictionary_paths)
+    loader.validate(loader.read_lines(spark, dictionary_paths))
+    monkeypatch.setattr(loader, "MAX_FILE_BYTES", 10)
+    with pytest.raises(ValueError, match="more than 10 bytes"):
+        loader.read_lines(spark, dictionary_paths)

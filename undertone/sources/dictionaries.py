@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 from operator import itemgetter
 
@@ -35,6 +35,8 @@ PATCH = "lexicon_patch"
 
 # Dictionaries travel to the executors inside the plan, so their size is checked when they are loaded.
 MAX_LINES = 500_000
+# Files are read whole, to number their lines.
+MAX_FILE_BYTES = 64 << 20
 
 # A byte order mark and a final line break.
 _FRAME = r"\A\ufeff|(?:\r\n?|\n)\z"
@@ -46,11 +48,14 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     Raises:
         FileNotFoundError: at once, if a file is missing.
+        ValueError: at once, if a file is larger than ``MAX_FILE_BYTES``.
     """
     files = {}
     for name, path in paths.items():
         if not Folder(spark, path).exists():
             raise FileNotFoundError(f"The {name} dictionary is missing: {path}")
+        if sum(Folder(spark, path).sizes().values()) > MAX_FILE_BYTES:
+            raise ValueError(f"The {name} dictionary has more than {MAX_FILE_BYTES:,} bytes: {path}")
         # An empty file is a dictionary without entries. It gives one empty line, which tells it from a missing one.
         content = F.concat_ws("\n", F.sort_array(F.collect_list(F.regexp_replace("value", _FRAME, ""))))
         whole = spark.read.text(str(path), wholetext=True).agg(F.split(content, r"\r\n?|\n").alias("lines"))
@@ -80,8 +85,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate(lines: DataFrame) -> None:
-    """Warns of every malformed line, and fails as loading would if a dictionary is missing or too large."""
-    _load(lines, FILE_NAMES, logging.WARNING)
+    """Warns of malformed lines, and fails if a dictionary is missing. The files may have any size."""
+    malformed = F.when(~F.col("well_formed"), F.col("line_no"))
+    files = parse_lines(lines).groupBy("file_name").agg(F.count(malformed), F.min(malformed)).collect()
+    _require(FILE_NAMES, (row.file_name for row in files))
+    for name, n_malformed, first in sorted(files):
+        if n_malformed:
+            log.warning("Skipped %d malformed lines of the %s dictionary, first line %d", n_malformed, name, first)
 
 
 def from_lines(lines: DataFrame, log_level: int = logging.INFO) -> Dictionaries:
@@ -139,15 +149,18 @@ def _parsing_steps() -> list[dict[str, Column]]:
     ]
 
 
+def _require(names: Sequence[str], present: Iterable[str]) -> None:
+    if missing := set(names).intersection(FILE_NAMES).difference(present):
+        raise FileNotFoundError(f"Missing dictionaries: {', '.join(sorted(missing))}")
+
+
 def _load(lines: DataFrame, names: Sequence[str], log_level: int) -> dict[str, dict]:
     line = F.struct("line_no", "file_name", "token", "weight", "expansion", "well_formed")
     bounded = parse_lines(lines, names).coalesce(1).limit(MAX_LINES + 1)
     rows = json.loads(bounded.agg(F.to_json(F.collect_list(line))).collect()[0][0])
     if len(rows) > MAX_LINES:
         raise ValueError(f"The dictionaries have more than {MAX_LINES:,} lines")
-    missing = set(names).intersection(FILE_NAMES).difference(row["file_name"] for row in rows)
-    if missing:
-        raise FileNotFoundError(f"Missing dictionaries: {', '.join(sorted(missing))}")
+    _require(names, (row["file_name"] for row in rows))
     values: dict[str, dict] = {name: {} for name in names}
     for row in sorted(rows, key=itemgetter("line_no")):
         if row["well_formed"]:
