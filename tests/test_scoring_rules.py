@@ -18,26 +18,26 @@ from undertone.queries import scoring as queries
 SHOUTED_BOOSTER = 0.293 + 0.733
 
 TOTALS = {
-    "The lid was good.": 1.9,
-    "A smart, handsome, and funny toy.": 1.7 + 2.2 + 1.9,
-    "A very smart, handsome, and funny toy.": (1.7 + 0.293) + (2.2 + 0.293 * 0.95) + 1.9,
-    "it is VERY SMART, handsome": (1.7 + 0.733 + SHOUTED_BOOSTER) + (2.2 + SHOUTED_BOOSTER * 0.95),
+    "Its handle feels good.": 1.9,
+    "Our great, okay, or best kettle.": 3.1 + 0.9 + 3.2,
+    "One really great, okay, or best kettle.": (3.1 + 0.293) + (0.9 + 0.293 * 0.95) + 3.2,
+    "pours REALLY GREAT, okay": (3.1 + 0.733 + SHOUTED_BOOSTER) + (0.9 + SHOUTED_BOOSTER * 0.95),
     "very much a good lid": 1.9 + 0.293 * 0.9,
-    "It is not smart, handsome, nor funny.": (1.7 + 2.2 + 1.9) * -0.74,
-    "It isn't a horrible lid.": -2.5 * -0.74,
+    "Its dial seems not great, okay, nor honest.": (3.1 + 0.9 + 2.3) * -0.74,
+    "Mine doesn't smell horrible.": -2.5 * -0.74,
     "I cannot love it": 3.2 * -0.74,
-    "The lid was good, but the cable is not great.": 1.9 * 0.5 + 3.1 * -0.74 * 1.5,
-    "Lid SUX!": -1.5 - 0.733 - 0.292,
-    "It kinda sux!": -1.5 + 0.293 - 0.292,
-    "It has never been good.": 1.9 * -0.74,
-    "Not at all good.": 1.9 * -0.74,
+    "Good spout but a never great seal.": 1.9 * 0.5 + 3.1 * -0.74 * 1.5,
+    "Hinge WORTHLESS!": -1.9 - 0.733 - 0.292,
+    "Tastes slightly bad!": -2.5 + 0.293 - 0.292,
+    "Reception never got good.": 1.9 * -0.74,
+    "Not even half good.": 1.9 * -0.74,
     "Not one bit of good.": 1.9,
-    "Without a doubt, excellent lid.": -1.5 * -0.74 + 2.7,
+    "Bought without much doubt: best toaster.": -1.5 * -0.74 + 3.2,
     # Modifiers and negation act in turn, nearest first.
     "It isn't very good.": (1.9 + 0.293) * -0.74,
     "It is really not good.": 1.9 * -0.74 - 0.293 * 0.95,
     # "So" and "this" strengthen a word, twice after "never", and hide a negator three places back.
-    "It has never been this good!": 1.9 * 1.25 + 0.292,
+    "Toast never tasted this good!": 1.9 * 1.25 + 0.292,
     "It was never so good.": (1.9 + 0.293) * 1.25 * 1.25,
     "this good": 1.9,
     # A negator that is also a sentiment word does not negate.
@@ -50,13 +50,13 @@ TOTALS = {
     "a PLAIN lid": -0.733,
     "good, worthless!!!": 0,
     # Emoticons are neutral, even one that is also a sentiment word, and their marks do not count.
-    "Make it :) or :D today!": 0,
+    "Arrived :) on Monday :D too!": 0,
     "nice good (!?)": 1.9,
     "nice, but okay": 1.8 * 0.5 + 0.9 * 1.5,
     "good good but good": 1.9 * 0.5 * 2 + 1.9 * 1.5,
     "not , ; , ; , ; good": 1.9 * -0.74,
     # An entry with a space never matches a token.
-    "The lid was only kind of good.": 1.9,
+    "Brews kind of good tea.": 1.9,
     # A word in both lists is a modifier as listed, and a sentiment word in any other spelling.
     "greatly": 0,
     "Greatly": 1.0,
