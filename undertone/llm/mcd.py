@@ -25,6 +25,7 @@ from undertone.plans.skew import lookup_join
 # Rings are 3 % of the squared distance wide, so a group has a few hundred at most.
 _RINGS_PER_LOG = 32
 _GROUPS_PER_TASK = 2_000
+_REWEIGHTED_SHARE = 0.975
 # The interquartile range of the standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -67,7 +68,7 @@ class Mcd:
     max_steps: int = 20
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """Fits stored rows of ``group`` and ``vector``, from two starts, of which the lower determinant wins.
+        """Fits stored rows of ``group`` and ``vector`` from two starts, and reweights the one of lower determinant.
 
         Returns:
             ``group`` and ``model``: ``center``, ``precision`` (the inverse covariance, row by row) and ``log_det``.
@@ -79,8 +80,9 @@ class Mcd:
             release(superseded)
             if step and models.where(F.col("previous") - F.col("model.log_det") > self.tolerance).isEmpty():
                 break
-        lowest = models.groupBy("group").agg(F.expr("min_by(model, struct(model.log_det, start)) AS model"))
-        fitted = stage(lowest.coalesce(n_tasks))
+        lowest = models.groupBy("group").agg(F.expr("min(struct(model.log_det, start, model)) AS best"))
+        reweighted = self._reweight(rows, lowest.select("group", "best.start", "best.model"))
+        fitted = stage(reweighted.select("group", "model").coalesce(n_tasks))
         release(models)
         return fitted
 
@@ -99,32 +101,42 @@ class Mcd:
         return starts.select("group", "start", self._model(center, covariance))
 
     def _concentrate(self, rows: DataFrame, models: DataFrame) -> DataFrame:
+        # The ring in which the share is reached counts in part.
+        wanted = f"{self.support}D * sum(n) OVER (PARTITION BY group, start)"
+        inside = "sum(n) OVER (PARTITION BY group, start ORDER BY ring) - n"
+        return self._estimate(self._rings(rows, models), f"least(1D, ({wanted} - ({inside})) / n)", self.support)
+
+    def _reweight(self, rows: DataFrame, models: DataFrame) -> DataFrame:
+        """Estimates once more from all rows that are not far out, which is much more precise than the support alone."""
+        last_ring = _RINGS_PER_LOG * math.log1p(chi_square_quantile(_REWEIGHTED_SHARE, self.dimensions))
+        weight = f"double(ring <= greatest({last_ring}D, min(ring) OVER (PARTITION BY group, start)))"
+        return self._estimate(self._rings(rows, models), weight, _REWEIGHTED_SHARE)
+
+    @property
+    def _moments(self) -> dict[str, str]:
         axes = range(self.dimensions)
-        pairs = list(combinations_with_replacement(axes, 2))
-        moments = {f"m{i}": f"vector[{i}]" for i in axes}
-        moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in pairs}
+        products = {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in combinations_with_replacement(axes, 2)}
+        return {f"m{i}": f"vector[{i}]" for i in axes} | products
 
+    def _rings(self, rows: DataFrame, models: DataFrame) -> DataFrame:
         ring = F.floor(_RINGS_PER_LOG * F.log1p(squared_distance("vector", "model", self.dimensions)))
         measured = with_computed(lookup_join(rows, models, "group", scatter_by="vector"), "ring", ring)
-        rings = measured.groupBy("group", "start", "ring").agg(
+        return measured.groupBy("group", "start", "ring").agg(
             F.count("*").alias("n"),
             F.max("model.log_det").alias("previous"),
-            *(F.expr(f"sum({value}) AS {name}") for name, value in moments.items()),
+            *(F.expr(f"sum({value}) AS {name}") for name, value in self._moments.items()),
         )
-        # The ring in which the share is reached counts in part.
-        wanted = f"{self.support}D * sum(n) OVER (PARTITION BY group, start)"
-        inside = "sum(n) OVER (PARTITION BY group, start ORDER BY ring) - n"
-        weighted = rings.selectExpr("*", f"least(1D, ({wanted} - ({inside})) / n) AS weight").where("weight > 0")
+
+    def _estimate(self, rings: DataFrame, weight: str, share: float) -> DataFrame:
+        """The weighted mean and covariance, widened by what a normal distribution loses when cut down to the share."""
+        weighted = rings.selectExpr("*", f"{weight} AS weight").where("weight > 0")
         means = weighted.groupBy("group", "start", "previous").agg(
-            *(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments)
+            *(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in self._moments)
         )
-        covariance = {(i, j): f"{self._consistency}D * (m{i}_{j} - m{i} * m{j})" for i, j in pairs}
-        return means.select("group", "start", "previous", self._model([f"m{i}" for i in axes], covariance))
-
-    @property
-    def _consistency(self) -> float:
-        """The covariance of a normal distribution, as a multiple of that of its innermost share."""
-        return self.support / chi_square_cdf(chi_square_quantile(self.support, self.dimensions), self.dimensions + 2)
+        axes = range(self.dimensions)
+        factor = share / chi_square_cdf(chi_square_quantile(share, self.dimensions), self.dimensions + 2)
+        cells = {(i, j): f"{factor}D * (m{i}_{j} - m{i} * m{j})" for i, j in combinations_with_replacement(axes, 2)}
+        return means.select("group", "start", "previous", self._model([f"m{i}" for i in axes], cells))
 
     def _model(self, center: list[str], covariance: dict[tuple[int, int], str]) -> Column:
         """Sweeping every pivot turns a matrix into its negated inverse; the pivots multiply to its determinant."""
