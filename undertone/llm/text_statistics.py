@@ -29,7 +29,7 @@ def text_statistics(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(whole, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": either(F.size(words) > WINDOW_WORDS, let(_windows(words), _repeated_words), 0),
+            "n_repeat_words": either(F.size(words) > WINDOW_WORDS, _repeated_words(words), 0),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(whole, F.lit(_NON_LETTER)),
@@ -45,24 +45,47 @@ def text_statistics(text: Column) -> Column:
     return let(text, of_whole)
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
+def _repeated_words(words: Column) -> Column:
+    """Hashes rule out nearly all windows, and most texts at once. The words themselves then decide on the rest."""
 
-
-def _repeated_words(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows at less cost."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return (window.words == F.get(ordered, place - 1).words) | (window.words == F.get(ordered, place + 1).words)
-
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled_out(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)), start)
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(WINDOW_WORDS)))
         return array_sum(gaps, 0)
 
-    placed = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return either(all_differ, 0, let(let(F.sort_array(placed), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(hashes, _keyed))
+        repeated = F.sort_array(_starts_of_twins(F.transform(suspects, spelled_out)))
+        return either(F.size(F.array_distinct(hashes)) == F.size(hashes), 0, let(repeated, covered))
+
+    return let(_window_hashes(words), count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Hashes pairs of words, then pairs of pairs, and so on up to whole windows."""
+
+    def doubled(half: Column, width: int) -> Column:
+        return let(half, lambda parts: F.transform(parts, lambda part, at: F.xxhash64(part, F.get(parts, at + width))))
+
+    hashes = words
+    for level in range(WINDOW_WORDS.bit_length() - 1):
+        hashes = doubled(hashes, 1 << level)
+    return F.slice(hashes, 1, F.size(words) - WINDOW_WORDS + 1)
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(windows: Column) -> Column:
+    """The starts of the windows whose key another has too. Sorting makes those neighbours."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(window: Column, place: Column) -> Column:
+            return (window.key == F.get(ordered, place - 1).key) | (window.key == F.get(ordered, place + 1).key)
+
+        return F.filter(ordered, has_twin).start
+
+    return let(F.sort_array(windows), with_twin)
