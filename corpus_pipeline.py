@@ -1,14 +1,19 @@
 """From raw documents to training sequences: drop the toxic, the poor and the near duplicates, and pack the rest.
 
-Every stage takes a session, the documents that its predecessor kept, and the data folder.
+Every stage takes a session, the documents that its predecessor kept, and the data folder. To run them all::
+
+    spark-submit corpus_pipeline.py <data folder> <new folder for the sequences>
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.llm import quality, queries, simhash, toxicity
-from undertone.plans.reuse import release, stage
+from undertone.plans.reuse import release, stage_result
 from undertone.plans.sizing import spread
 
 
@@ -27,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.drop_near_duplicates(spread(docs), simhash.SimHash(shingle_words=4, max_distance=4))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the documents into sequences whose lengths are powers of two, and lists those."""
-    return queries.pack(spread(docs))
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Stores the documents as sequences whose lengths are powers of two, and lists those."""
+    return queries.pack(spread(docs), target)
 
 
 STAGES = [
@@ -40,14 +45,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Applies all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage.
 
     Documents without a text fail the quality rules, and repeated rows are duplicates. Ids, languages and sources may
     be null, further columns pass through the filters, and an empty table gives no sequence.
+
+    Args:
+        target: a new folder for the sequences' ids; by default one in the shared folder.
     """
     rows = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, apply in STAGES:
-        superseded, rows = rows, stage(apply(spark, rows, sf_dir))
+    *filters, last = (apply for _, apply in STAGES)
+    for apply in (*filters, partial(last, target=target) if target else last):
+        superseded, rows = rows, stage_result(apply, spark, rows, sf_dir)
         release(superseded)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, arguments.data, arguments.target).groupBy("length").count().orderBy("length").show()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from undertone.llm.mcd import Mcd, chi_square_quantile, squared_distance
 from undertone.llm.rows import row_key, unused_name, whole_text
 from undertone.llm.text_statistics import text_statistics
-from undertone.plans.reuse import stage, staged
+from undertone.plans.reuse import stage, stage_result, staged
 from undertone.plans.skew import lookup_join
 
 # Each statistic, and the difference in it that means nothing even where all documents agree. Square roots and
@@ -68,7 +68,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`assess` keeps, with all their columns."""
     name = unused_name(docs, "rejected")
-    rejected = stage(_verdicts(docs, rules).where("NOT kept").select(F.col("row").alias(name)).distinct())
+    rejected = stage_result(lambda: _verdicts(docs, rules).where("NOT kept").select("row").distinct().toDF(name))
     return docs.join(rejected, row_key(_groups(rules)) == F.col(name), "left_anti")
 
 

@@ -23,7 +23,7 @@ from undertone.llm.rows import row_key, unused_name, whole_text
 from undertone.llm.vantage import Forest, ShardTree, close_pairs
 from undertone.llm.workers import Batches, map_batches, text_slices
 from undertone.plans.graphs import connected_components
-from undertone.plans.reuse import release, stage, staged
+from undertone.plans.reuse import stage, stage_result
 from undertone.plans.skew import lookup_join
 
 _SEED = 42
@@ -72,8 +72,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     table gives no row.
     """
     rows = _fingerprints(docs, settings)
-    leaders = stage(_leaders(rows, settings).where("n_rows > 1 OR leader != first").select("fingerprint", "leader"))
-    grouped = lookup_join(rows, leaders, "fingerprint", scatter_by="row", how="left")
+    leaders = stage_result(lambda: _leaders(rows, settings).where("n_rows > 1 OR leader != first"))
+    grouped = lookup_join(rows, leaders.select("fingerprint", "leader"), "fingerprint", scatter_by="row", how="left")
     return grouped.selectExpr("row.doc_id", "fingerprint", "coalesce(leader.row, row).doc_id AS component_id")
 
 
@@ -83,14 +83,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Rows of the same id are told apart by hashes of their contents, so that a rerun keeps the same one.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    rows = _fingerprints(docs, settings)
-    leaders = stage(_leaders(rows, settings).where("leader = first").select(F.col("first.row").alias(key)))
-    release(rows)
-    # The window needs no shuffle beyond the join's. It only has work where a leader's row repeats.
-    candidates = docs.withColumn(key, row_key()).join(leaders, key, "left_semi")
-    ranked = candidates.withColumn(place, F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
-    ranked = ranked.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    return ranked.where(F.col(place) == 1).drop(key, place)
+    leaders = stage_result(lambda: _leaders(_fingerprints(docs, settings), settings).where("leader = first"))
+    # Repeated rows are reduced in every task before the shuffle, which the join then shares.
+    rows = docs.withColumns({key: row_key(), place: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
+    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return ranked.where(F.col(place) == 1).join(leaders.select(F.col("first.row").alias(key)), key).drop(key, place)
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -133,13 +130,11 @@ def _leaders(rows: DataFrame, settings: SimHash) -> DataFrame:
     """For each fingerprint its ``n_rows``, the ``first`` of those, and the ``leader``: the first of its component."""
     first = F.expr("min(struct(row.doc_id IS NULL AS nameless, row)) AS first")
     distinct = stage(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
-    with staged(link_fingerprints(distinct, settings)) as edges:
-        components = connected_components(edges)
-    with staged(distinct.join(components.toDF("fingerprint", "component"), "fingerprint")) as linked:
-        with staged(linked.groupBy("component").agg(F.min("first").alias("leader"))) as leaders:
-            led = lookup_join(linked, leaders, "component", scatter_by="fingerprint")
-            followers = stage(led.where("leader != first").select("fingerprint", "leader"))
-    release(components)
+    components = connected_components(stage(link_fingerprints(distinct, settings)))
+    linked = stage(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = lookup_join(linked, leaders, "component", scatter_by="fingerprint")
+    followers = led.where("leader != first").select("fingerprint", "leader")
     return distinct.join(followers, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 

@@ -36,8 +36,8 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
 
     Args:
         model_path: a SentencePiece model, which supplies the pieces, their scores and the normalisation. The pieces
-            are always segmented as a unigram model, so for a model trained by merges the counts are close to its own
-            but not the same.
+            are always segmented as a unigram model, so a model that was trained by merges does not get its own counts.
+            SentencePiece itself adds scores as 32-bit floats, and may round its way to another path in a long text.
     """
     file_name = distribute(docs.sparkSession, Path(model_path).read_bytes())
 
