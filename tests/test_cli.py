@@ -16,7 +16,7 @@ def run(spark, dictionary_paths, capsys):
     return invoke
 
 
-@pytest.mark.parametrize("command", ["score-tables", "score-documents", "backfill", "profile"])
+@pytest.mark.parametrize("command", ["score-tables", "score-documents", "backfill", "refresh-database", "profile"])
 def test_missing_arguments_fail(command):
     with pytest.raises(SystemExit) as stopped:
         main([command])
@@ -60,7 +60,7 @@ def test_sql_sees_both_views(run, awkward_dir):
         ("score-documents", True, "products_score.parquet"),
         ("backfill --batch-size 1000", True, "products_score"),
         ("apply-corrections", True, "review_scores"),
-        ("fold-averages reviews", True, "product_totals"),
+        ("fold-averages reviews", True, "product_averages"),
         ("load-reviews", False, "rejected_reviews"),
         ("upsert-products", False, "products_score"),
         ("documents-to-tables", False, "reviews.parquet"),
@@ -70,7 +70,7 @@ def test_sql_sees_both_views(run, awkward_dir):
 def test_a_job_writes_to_its_target(run, awkward_dir, dictionary_paths, tmp_path, command, needs_dictionaries, output):
     files = dictionary_paths if needs_dictionaries else None
     run(*command.split(), "--source", awkward_dir, "--target", tmp_path, dictionaries=files)
-    assert list((tmp_path / output).rglob("part-*.parquet"))
+    assert list((tmp_path / output).rglob("*part-*.parquet"))
 
 
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
