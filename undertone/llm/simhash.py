@@ -29,6 +29,7 @@ from undertone.plans.skew import lookup_join
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _MIN_VISITORS_AT_ONCE = 1 << 18
+_SAMPLES_PER_SHARD = 64
 _PACKETS = "shard int, visiting boolean, points binary"
 
 
@@ -139,9 +140,11 @@ def _leaders(rows: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def _shard_tree(points: DataFrame, settings: SimHash) -> ShardTree:
-    n_shards = max(points.count() / settings.shard_size, points.sparkSession.sparkContext.defaultParallelism)
+    n_points, luck = points.count(), F.xxhash64("fingerprint")
+    n_shards = max(n_points / settings.shard_size, points.sparkSession.sparkContext.defaultParallelism)
     depth = math.ceil(math.log2(n_shards))
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(min(settings.sample_size, 64 << depth)).toArrow()
+    size = min(settings.sample_size, _SAMPLES_PER_SHARD << depth)
+    sample = points.where(luck % max(n_points // size, 1) == 0).orderBy(luck).limit(size).toArrow()
     return ShardTree.fit(sample[0].to_numpy().view(np.uint64), depth, settings.max_distance)
 
 
