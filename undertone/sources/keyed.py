@@ -50,7 +50,7 @@ class BucketedTable:
         return self._files is not None and version < self.next_version
 
     def read(self) -> DataFrame:
-        """The whole table."""
+        """The whole table. Like any scan of files, the result is good only until the next change."""
         return self._scan([self.folder.path] if any(self._files.values()) else []).drop(BUCKET)
 
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:

@@ -69,7 +69,7 @@ class VersionedTable:
         return version_of(last) + 1 if last else 0
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
+        """The table as it is now. The result is good until the table is replaced."""
         steps = self.folder.names()
         return self._scan(steps[max((i for i, step in enumerate(steps) if step.endswith(_WHOLE)), default=0) :])
 
