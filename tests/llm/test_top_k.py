@@ -25,6 +25,12 @@ def test_bounds_settle_on_the_exact_answer(size, largest):
         assert (answer.rows.tolist(), answer.scores.tolist()) == (best, scores[best].tolist())
 
 
+def test_huge_components_are_exact_as_far_as_a_long_goes():
+    vectors = np.array([[2**40, 0], [1, 2**60], [1, 2**60 + 1], [-(2**61), 0], [0, 0]])
+    [answer] = SortedLists(vectors).top(np.array([[2**40, 1]]), np.ones((1, 5), bool), 2)
+    assert (answer.rows.tolist(), answer.scores.tolist()) == ([0, 2], [2**63 - 1, 2**60 + 2**40 + 1])
+
+
 def test_reading_stops_early_when_the_leaders_are_clear():
     vectors = np.random.default_rng(0).integers(-5, 6, (3_000, 4))
     vectors[[7, 70, 700]] = 100

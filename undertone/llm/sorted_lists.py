@@ -43,12 +43,12 @@ class SortedLists:
         Args:
             allowed: for each query and row, whether the row may be returned.
         """
-        number_type = float if self._fits_double(queries) else object
+        queries = queries.astype(float if self._fits_double(queries) else object)
         waiting, rows, alive = np.arange(len(queries)), np.arange(len(self._vectors)), allowed
         stop = 0
         while len(waiting):
             stop += 1
-            lower, upper = self._bounds(queries[waiting].astype(number_type), rows, stop)
+            lower, upper = self._bounds(queries[waiting], rows, stop)
             if len(rows) > k:
                 kth_best = np.partition(np.where(alive, lower, -np.inf), -k, axis=1)[:, -k]
                 alive = alive & (upper >= kth_best[:, None])
@@ -84,6 +84,7 @@ class SortedLists:
         return middle - slack, middle + slack
 
     def _resolve(self, query: np.ndarray, finalists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        scores = self._vectors[finalists] @ query
+        exact = self._vectors[finalists].astype(query.dtype) @ query
+        scores = np.clip(exact, -(2**63 - 1), 2**63 - 1).astype(np.int64)
         best = np.argsort(-scores, kind="stable")[:k]
         return finalists[best], scores[best]

@@ -25,12 +25,10 @@ _HITS = pa.schema(dict.fromkeys(("query_id", "query_hash", "vec_id", "score"), p
 def quantise(embedding: Column, scale: float) -> Column:
     """``floor(scale * x)`` for each component, as longs.
 
-    The result is null for a vector that is null, has a null or non-finite component, or is so long (2 ** 31 after
-    scaling) that an inner product might not fit into a long.
+    The result is null for a vector that is null, or has a component that is null, not finite, or beyond 2 ** 61.
     """
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < 2.0**62, F.transform(scaled, lambda x: F.floor(x)))
+    return F.when(F.forall(scaled, lambda x: F.abs(x) <= 2.0**61), F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_inner_products(
@@ -44,7 +42,7 @@ def top_inner_products(
     empty, so is the result.
 
     Returns:
-        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Scores beyond the range of a long stop at its ends.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
