@@ -20,6 +20,7 @@ from undertone.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transdu
 from undertone.llm.word_bpe import WordBpe
 from undertone.llm.words import interleave, join_lists
 from undertone.llm.workers import Batches, distribute, map_batches, text_slices
+from undertone.plans.reuse import staged
 
 _ENCODED = "doc_id bigint, ids array<int>"
 _ROWS_PER_DECODE = 1_000
@@ -44,7 +45,12 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str | Path, *, max_words: int
     """
     rules = WordBpe(tokenizer_path)
     repeated = word_counts(docs, tokenizer_path).where((F.col("n") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    frequent = repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+    with staged(repeated) as counts:
+        # Without this floor, every partition would send its own most frequent words to the task that ranks them.
+        levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).count().collect()
+        enough = (row.level for row in levels if sum(n for level, n in levels if level >= row.level) >= max_words)
+        contenders = counts.where(F.log2("n") >= max(enough, default=0))
+        frequent = contenders.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
     words = frequent["word"].cast(pa.string()).combine_chunks()
     return compile_transducer(dict(zip(words.to_pylist(), rules.merge(words).to_pylist())))
 
