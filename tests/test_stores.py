@@ -185,8 +185,8 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 def test_a_small_change_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "BUCKET_BYTES", 20_000)
     table = KeyedTable(spark, tmp_path, COUNTS, ["key"])
-    table.upsert(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
-    table.upsert(1, counts(spark, a=1))
+    for version, (low, high) in enumerate([(0, 3_000), (3_000, 20_000)]):
+        table.upsert(version, spark.range(low, high).selectExpr("string(id) AS key", "id AS n"))
     before = set(tmp_path.rglob("*.parquet"))
 
     changes = counts(spark, **{"a": 2, "7": -1})

@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     for name, path in paths.items():
         if not Folder(spark, path).exists():
             raise FileNotFoundError(f"The {name} dictionary is missing: {path}")
-        if sum(Folder(spark, path).sizes().values()) > MAX_FILE_BYTES:
+        if Folder(spark, path).n_bytes() > MAX_FILE_BYTES:
             raise ValueError(f"The {name} dictionary has more than {MAX_FILE_BYTES:,} bytes: {path}")
         # An empty file is a dictionary without entries. It gives one empty line, which tells it from a missing one.
         content = F.concat_ws("\n", F.sort_array(F.collect_list(F.regexp_replace("value", _FRAME, ""))))

@@ -32,11 +32,15 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def sizes(self) -> dict[str, int]:
-        """The bytes of each of those entries that is a file. The path of a file gives that file."""
+        """The bytes of each of those entries that is a file."""
         statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
         sizes = {status.getPath().getName(): status.getLen() for status in statuses if status.isFile()}
         return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
+    def n_bytes(self) -> int:
+        """The size of everything under the path, which must exist."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def add_file(self, name: str, content: bytes) -> str:
         """Writes a new file into the folder and returns its path."""
         target = self / name

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +30,11 @@ class BucketedTable:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, folder) / layout.name
+        self._with_bucket = layout.with_columns(**{BUCKET: "bigint"})
         self._log = self.folder / "_log"
         self._own: set[str] = set()
         self._own_step: str | None = None
+        self._listing: dict[int, dict[str, int]] | None = None
 
     @property
     def next_version(self) -> int:
@@ -47,7 +48,8 @@ class BucketedTable:
 
     def has_reached(self, version: int) -> bool:
         """Whether the version was written. If a stop left its files in the log, they are in place afterwards."""
-        return self._files is not None and version < self.next_version
+        self._recover()
+        return version < self.next_version
 
     def read(self) -> DataFrame:
         """The whole table. Like any scan of files, the result is good only until the next change."""
@@ -57,31 +59,42 @@ class BucketedTable:
         """The rows of some buckets, with the column ``BUCKET``. No other file is listed or opened."""
         return self._scan([f"{self.folder.path}/{name}" for bucket in buckets for name in self._files[bucket]])
 
-    def rewrite(self, version: int, buckets: Collection[int], rows: DataFrame, label: str = "") -> None:
+    def rewrite(self, version: int, buckets: Collection[int], rows: DataFrame) -> None:
         """Empties the buckets and stores each row in its ``BUCKET``, unless the table has reached this version."""
-        if self.has_reached(version):
-            return
-        written = draft(self.layout.with_columns(**{BUCKET: "bigint"}).conform(rows), self._log, [BUCKET])
+        if not self.has_reached(version):
+            self._commit(version, buckets, self._draft(rows))
+
+    def _draft(self, rows: DataFrame) -> Folder:
+        return draft(self._with_bucket.conform(rows), self._log, [BUCKET])
+
+    def _commit(self, version: int, buckets: Collection[int], written: Folder, label: str = "") -> None:
         for name in {f"{BUCKET}={bucket}" for bucket in buckets}.difference(written.names()):
             (written / name).make()
         step = step_name(version, quote(label, safe=""))
         written.move_to(self._log / step)
         previous, self._own_step = self._own_step, step
-        self._move_into_place(step, self._files)
+        self._move_into_place(step)
         if previous and not previous.partition("-")[2]:
             (self._log / previous).remove()
 
-    @cached_property
+    @property
     def _files(self) -> dict[int, dict[str, int]]:
-        """The sizes of each bucket's files by name. The folder is listed only once."""
-        files = defaultdict(dict)
-        for name, size in self.folder.sizes().items():
-            files[int(name.partition("-")[0])][name] = size
-        for step in self._log.names()[-1:]:
-            self._move_into_place(step, files)
-        return files
-
-    def _move_into_place(self, step: str, files: dict[int, dict[str, int]]) -> None:
+        """The sizes of each bucket's files by name."""
+        self._recover()
+        return self._listing
+
+    def _recover(self) -> None:
+        """Lists the folder, once, and finishes the last step."""
+        if self._listing is None:
+            self._listing = defaultdict(dict)
+            for name, size in self.folder.sizes().items():
+                self._listing[int(name.partition("-")[0])][name] = size
+            for step in self._log.names()[-1:]:
+                self._move_into_place(step)
+
+    def _move_into_place(self, step: str) -> None:
+        # If this fails halfway, the next use lists the folder again and goes on.
+        files, self._listing = self._listing, None
         for entry in (self._log / step).names():
             bucket, source = int(entry.partition("=")[2]), self._log / f"{step}/{entry}"
             prefix = f"{bucket}-{version_of(step)}-"
@@ -93,10 +106,11 @@ class BucketedTable:
                 files[bucket][prefix + name] = size
                 if step == self._own_step:
                     self._own.add(prefix + name)
+        self._listing = files
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.layout.with_columns(**{BUCKET: "bigint"}).empty(self.spark)
+            return self._with_bucket.empty(self.spark)
         bucket = F.substring_index(F.col("_metadata.file_name"), "-", 1).cast("bigint")
         return self.spark.read.schema(self.layout.schema).parquet(*paths).withColumn(BUCKET, bucket)
 
@@ -104,8 +118,8 @@ class BucketedTable:
 class KeyedTable(BucketedTable):
     """A table whose buckets follow from a hash, and whose keys are never null.
 
-    When the buckets outgrow ``BUCKET_BYTES``, the next change deals the table into at least four times as many. So a
-    change costs about that much per changed key at most, however large the table has become.
+    A change that makes the buckets outgrow ``BUCKET_BYTES`` deals the table into at least four times as many. So any
+    other costs about that much per changed key at most, however large the table has become.
 
     Args:
         bucket_by: the column to hash. By default it is the first of the ``keys``.
@@ -134,14 +148,20 @@ class KeyedTable(BucketedTable):
         """Replaces the rows :meth:`near` the changes by what ``combine`` makes of those rows and the changes."""
         if self.has_reached(version):
             return
-        n_buckets, n_bytes = self._n_buckets, sum(sum(sizes.values()) for sizes in self._files.values())
         with cached(changes):
-            if n_bytes > n_buckets * BUCKET_BYTES:
-                touched, n_buckets = list(self._files), 2 << (n_bytes // BUCKET_BYTES).bit_length()
-            else:
-                touched = self._buckets_of(changes)
-            rows = combine(self.read_buckets(touched).drop(BUCKET), changes).withColumn(BUCKET, self._bucket(n_buckets))
-            self.rewrite(version, touched, rows.hint("rebalance", BUCKET), label)
+            touched = self._buckets_of(changes)
+            written = self._deal(combine(self.read_buckets(touched).drop(BUCKET), changes), self._n_buckets)
+        others = self._files.keys() - touched
+        n_bytes = written.n_bytes() + sum(sum(self._files[bucket].values()) for bucket in others)
+        if n_bytes > self._n_buckets * BUCKET_BYTES:
+            crowded, reader = written, self.spark.read.schema(self._with_bucket.schema)
+            whole = reader.parquet(crowded.path).union(self.read_buckets(others))
+            touched, written = [*touched, *others], self._deal(whole, 2 << (n_bytes // BUCKET_BYTES).bit_length())
+            crowded.remove()
+        self._commit(version, touched, written, label)
+
+    def _deal(self, rows: DataFrame, n_buckets: int) -> Folder:
+        return self._draft(rows.withColumn(BUCKET, self._bucket(n_buckets)).hint("rebalance", BUCKET))
 
     @property
     def _n_buckets(self) -> int:
