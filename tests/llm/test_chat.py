@@ -61,7 +61,7 @@ def test_formatting_is_one_shuffle_without_python(spark):
     assert chat.audit(formatted).collect() == []
 
 
-@pytest.mark.parametrize("closing", ["", "end", "\\end"])
+@pytest.mark.parametrize("closing", ["", "end", "\\end", "/<turn>"])
 def test_markers_that_cannot_be_escaped_are_refused(closing):
     with pytest.raises(ValueError, match="marker"):
         ChatTemplate(closing=closing)

@@ -33,6 +33,8 @@ class ChatTemplate:
         for marker in (self.opening, self.separator, self.closing):
             if not marker or marker[0].isalnum() or marker[0] == _BACKSLASH:
                 raise ValueError(f"A marker must start with a sign other than a backslash: {marker!r}")
+        if (self.closing + self.gap + self.opening).index(self.opening) < len(self.closing + self.gap):
+            raise ValueError(f"The opening marker must not begin within the end of the turn before it: {self}")
 
     def render(self, role: Column, text: Column, level: int) -> Column:
         """One turn, escaped as far as ``level`` says."""
