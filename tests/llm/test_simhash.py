@@ -55,28 +55,39 @@ def test_a_bit_needs_more_than_half_of_the_shingles(spark, text, shingles):
 
 @pytest.mark.parametrize("radius", [0, 1, 4, 9])
 @pytest.mark.parametrize("depth", [0, 4])
-def test_shards_and_trees_find_every_pair_once(monkeypatch, radius, depth):
+def test_shards_and_trees_find_exactly_the_close_pairs(monkeypatch, radius, depth):
     monkeypatch.setattr(vantage, "_LEAF_PAIRS", 200)
-    points, found = clustered_points(radius, 1_200), []
-    for _, residents, visitors in vantage.ShardTree.fit(points[::9], depth, radius).route(points):
-        own, others = np.searchsorted(points, residents), np.searchsorted(points, visitors)
-        for partners in (own, others):
-            for pairs in vantage.close_pairs(points, own, partners, radius):
-                found += map(tuple, np.sort(pairs, axis=0).T.tolist())
-    assert sorted(found) == all_close(points, radius)
+    points, by_any_tree = clustered_points(radius, 1_200), set()
+    for search in vantage.Search.covering(radius):
+        found = []
+        for _, residents, visitors in vantage.ShardTree.fit(search, points[::9], depth).route(points):
+            own, others = np.searchsorted(points, residents), np.searchsorted(points, visitors)
+            for partners in (own, others):
+                for pairs in search.close_pairs(points, own, partners):
+                    found += map(tuple, np.sort(pairs, axis=0).T.tolist())
+        assert len(set(found)) == len(found)
+        by_any_tree.update(found)
+    assert sorted(by_any_tree) == all_close(points, radius)
 
 
 def test_the_triangle_bounds_spare_most_comparisons(monkeypatch):
-    points, compared, plain = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64), [], vantage.distances
+    points, compared = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64), []
+    everyone, plain = np.arange(len(points)), vantage.Ruler.distances
 
-    def counting(*sides):
-        compared.append((result := plain(*sides)).size)
+    def counting(*arguments):
+        compared.append((result := plain(*arguments)).size)
         return result
 
-    monkeypatch.setattr(vantage, "distances", counting)
-    everyone = np.arange(len(points))
-    list(vantage.close_pairs(points, everyone, everyone, 4))
-    assert sum(compared) < 0.25 * len(points) ** 2 / 2
+    monkeypatch.setattr(vantage.Ruler, "distances", counting)
+    for search in vantage.Search.covering(4):
+        list(search.close_pairs(points, everyone, everyone))
+    assert sum(compared) < 0.1 * len(points) ** 2 / 2
+
+
+def test_points_that_agree_on_a_block_are_still_dealt_evenly():
+    points = np.random.default_rng(0).integers(0, 2**32, 16_000, np.uint64)
+    tree = vantage.ShardTree.fit(vantage.Search.covering(4)[-1], points[::16], depth=4)
+    assert max(len(residents) for _, residents, _ in tree.route(points)) < 2_500
 
 
 def test_few_edges_connect_what_all_pairs_do(spark):

@@ -1,7 +1,7 @@
-"""Near duplicates by SimHash (Charikar, 2002), with every pair of close fingerprints found in a vantage-point tree.
+"""Near duplicates by SimHash (Charikar, 2002), with every pair of close fingerprints found in vantage-point trees.
 
-Copies collapse into one fingerprint before the search. The top of the tree deals the distinct fingerprints into
-shards and sends those near a boundary to the shards beyond it as well. Each shard grows the rest of the tree and
+Copies collapse into one fingerprint before the search. The top of each tree deals the distinct fingerprints into
+shards and sends those near a boundary to the shards beyond it as well. Each shard grows the rest of its tree and
 returns a spanning forest of its links, and these forests are merged into components.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from undertone.llm.rows import row_key, unused_name, whole_text
-from undertone.llm.vantage import Forest, ShardTree, close_pairs
+from undertone.llm.vantage import Forest, Search, ShardTree
 from undertone.llm.workers import Batches, map_batches, text_slices
 from undertone.plans.graphs import connected_components
 from undertone.plans.reuse import stage, stage_result
@@ -41,7 +41,7 @@ class SimHash:
         shingle_words: the words per shingle.
         max_distance: fingerprints link if they differ in this many bits or fewer.
         shard_size: the distinct fingerprints per shard to aim for at most. There is at least a shard per core.
-        sample_size: the most fingerprints on which the top of the tree is balanced.
+        sample_size: the most fingerprints on which the tops of the trees are balanced.
     """
 
     shingle_words: int = 4
@@ -96,24 +96,31 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     A shard returns at most one edge for each point that it sees, however many pairs there are.
     """
-    points = distinct.select("fingerprint")
-    tree = _shard_tree(points, settings)
+    points, searches = distinct.select("fingerprint"), Search.covering(settings.max_distance)
+    n_points, n_cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    depth = math.ceil(math.log2(max(n_points / settings.shard_size, n_cores / len(searches), 2)))
+    sample = _sample(points, n_points, min(settings.sample_size, _SAMPLES_PER_SHARD << depth))
+    trees = [ShardTree.fit(search, sample, depth) for search in searches]
 
     def route(batches: Batches) -> Batches:
         for batch in batches:
-            for shard, residents, visitors in tree.route(batch[0].to_numpy().view(np.uint64)):
-                shards, packets = np.full(2, shard, np.int32), [residents.tobytes(), visitors.tobytes()]
-                routed = pa.record_batch({"shard": shards, "visiting": [False, True], "points": packets})
-                yield routed.filter([bool(packet) for packet in packets])
-
-    def search(batches: Batches) -> Batches:
+            for number, tree in enumerate(trees):
+                packets = [
+                    (np.int32(number << depth | shard), visiting, members.tobytes())
+                    for shard, *parties in tree.route(batch[0].to_numpy().view(np.uint64))
+                    for visiting, members in zip((False, True), parties)
+                    if len(members)
+                ]
+                yield pa.record_batch(dict(zip(("shard", "visiting", "points"), zip(*packets))))
+
+    def link(batches: Batches) -> Batches:
         packets = (packet for batch in batches for packet in batch.to_pylist())
-        for _, of_shard in groupby(packets, itemgetter("shard")):
-            for nodes, neighbours in _search_shard(of_shard, tree.radius):
+        for shard, of_shard in groupby(packets, itemgetter("shard")):
+            for nodes, neighbours in _search_shard(of_shard, searches[shard >> depth]):
                 yield pa.record_batch({"node": nodes.view(np.int64), "neighbour": neighbours.view(np.int64)})
 
-    shards = map_batches(points, route, _PACKETS).repartitionById(tree.n_shards, "shard")
-    return map_batches(shards.sortWithinPartitions("shard", "visiting"), search, "node bigint, neighbour bigint")
+    shards = map_batches(points, route, _PACKETS).repartitionById(len(trees) << depth, "shard")
+    return map_batches(shards.sortWithinPartitions("shard", "visiting"), link, "node bigint, neighbour bigint")
 
 
 def _fingerprints(docs: DataFrame, settings: SimHash) -> DataFrame:
@@ -139,31 +146,28 @@ def _leaders(rows: DataFrame, settings: SimHash) -> DataFrame:
     return distinct.join(followers, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
-def _shard_tree(points: DataFrame, settings: SimHash) -> ShardTree:
-    n_points, luck = points.count(), F.xxhash64("fingerprint")
-    n_shards = max(n_points / settings.shard_size, points.sparkSession.sparkContext.defaultParallelism)
-    depth = math.ceil(math.log2(n_shards))
-    size = min(settings.sample_size, _SAMPLES_PER_SHARD << depth)
-    sample = points.where(luck % max(n_points // size, 1) == 0).orderBy(luck).limit(size).toArrow()
-    return ShardTree.fit(sample[0].to_numpy().view(np.uint64), depth, settings.max_distance)
+def _sample(points: DataFrame, n_points: int, size: int) -> np.ndarray:
+    luck = F.xxhash64("fingerprint")
+    drawn = points.where(luck % max(n_points // size, 1) == 0).orderBy(luck).limit(size)
+    return drawn.toArrow()[0].to_numpy().view(np.uint64)
 
 
-def _search_shard(packets: Iterator[dict], radius: int) -> Iterator[np.ndarray]:
+def _search_shard(packets: Iterator[dict], search: Search) -> Iterator[np.ndarray]:
     """Links a shard's residents to its visitors, who are let in by parties of bounded size, and to each other."""
     residents, visitors = bytearray(), bytearray()
     for packet in packets:
         (visitors if packet["visiting"] else residents).extend(packet["points"])
         if len(visitors) >= max(len(residents), 8 * _MIN_VISITORS_AT_ONCE):
-            yield _spanning_links(residents, visitors, radius, among_residents=False)
+            yield _spanning_links(residents, visitors, search, among_residents=False)
             visitors.clear()
-    yield _spanning_links(residents, visitors, radius, among_residents=True)
+    yield _spanning_links(residents, visitors, search, among_residents=True)
 
 
-def _spanning_links(residents: bytearray, visitors: bytearray, radius: int, *, among_residents: bool) -> np.ndarray:
+def _spanning_links(residents: bytearray, visitors: bytearray, search: Search, *, among_residents: bool) -> np.ndarray:
     points = np.frombuffer(residents + visitors, np.uint64)
     own, others = np.split(np.arange(len(points), dtype=np.int32), [len(residents) // 8])
     forest = Forest(len(points))
     for partners in (others, own) if among_residents else (others,):
-        for pairs in close_pairs(points, own, partners, radius):
+        for pairs in search.close_pairs(points, own, partners):
             forest.join(pairs)
     return np.ascontiguousarray(points[forest.links()])

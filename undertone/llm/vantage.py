@@ -1,117 +1,151 @@
 """Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints under Hamming distance.
 
 A node splits its points at their median distance from a vantage point. By the triangle inequality, the distances of
-two points from it differ by no more than their distance from each other. So only the points within ``radius`` of the
-boundary can have a partner on its other side.
+two points from it differ by no more than their distance from each other. So only the points near the boundary can
+have a partner on its other side.
+
+On all 64 bits, two thirds of the points lie within four of any boundary. But a close pair differs in at most one bit
+on some block of the bits, where that rim is half as full. So there is one tree per block. It measures on its block as
+long as that tells its points apart, and on all bits from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+_ALL_BITS = 2**64 - 1
 # Comparing this many pairs at once costs about as much as splitting them further.
-_LEAF_PAIRS = 1 << 16
-_VANTAGE_TRIALS = 16
+_LEAF_PAIRS = 1 << 15
+# A block is used up where it parts less than this share of the points from the others.
+_MIN_SPLIT = 1 / 8
+
+
+class Ruler(NamedTuple):
+    """Some bits, and in how many of them a wanted pair differs at most."""
+
+    mask: int
+    reach: int
+
+    def distances(self, points: np.ndarray, others: np.ndarray | np.uint64) -> np.ndarray:
+        """In how many of the bits unsigned fingerprints differ."""
+        differences = points ^ others
+        return np.bitwise_count(differences if self.mask == _ALL_BITS else differences & self.mask).view(np.int8)
+
 
+class Split(NamedTuple):
+    """A node of a tree."""
 
-def distances(points: np.ndarray, others: np.ndarray | np.uint64) -> np.ndarray:
-    """The number of bits in which unsigned fingerprints differ."""
-    return np.bitwise_count(points ^ others).view(np.int8)
+    ruler: Ruler
+    vantage: np.uint64
+    boundary: int
+
+    def beyond(self, points: np.ndarray) -> np.ndarray:
+        """How far each point lies outside the boundary; zero or less is inside."""
+        return self.ruler.distances(points, self.vantage) - self.boundary
 
 
 @dataclass(frozen=True)
-class ShardTree:
-    """The top of the tree, whose leaves are shards. Node ``i`` has the children ``2i`` (inside) and ``2i + 1``."""
+class Search:
+    """One tree's share of the work: the pairs within ``radius`` that are also within reach on a ``block``."""
 
-    vantages: np.ndarray
-    boundaries: np.ndarray
+    block: Ruler
     radius: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, radius: int) -> ShardTree:
-        """Balances ``2 ** depth`` shards on a sample, preferring vantage points that leave few points near a boundary.
+    def covering(cls, radius: int) -> list[Search]:
+        """Searches that together find all pairs. To be out of reach on every block takes ``radius + 1`` bits."""
+        reaches = [*[1] * (radius // 2), radius % 2]
+        edges = pairwise(64 * number // len(reaches) for number in range(len(reaches) + 1))
+        return [cls(Ruler((1 << high) - (1 << low), reach), radius) for (low, high), reach in zip(edges, reaches)]
 
-        The sample decides only how even the shards are. Any tree finds every pair.
+    @property
+    def whole(self) -> Ruler:
+        return Ruler(_ALL_BITS, self.radius)
+
+    def split(self, points: np.ndarray) -> Split:
+        """A node that halves the points as nearly as their distances from one of them allow."""
+        vantage = points[len(points) // 2] if len(points) else np.uint64(0)
+        for ruler in (self.block, self.whole):
+            inside = np.cumsum(np.bincount(ruler.distances(points, vantage), minlength=1))
+            smaller_side = np.minimum(inside, len(points) - inside)
+            if smaller_side.max() >= _MIN_SPLIT * len(points):
+                break
+        return Split(ruler, vantage, int(smaller_side.argmax()))
+
+    def close_pairs(self, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+        """Yields, leaf by leaf, pairs of a position in ``left`` and one in ``right`` whose points are within radius.
+
+        Both sets descend the tree together, which is built on the way (Jacox and Samet, 2008). Every pair of this
+        search comes once, also if the sets are the same array. The points within a set must be distinct.
         """
-        tree = cls(np.zeros(1 << depth, np.uint64), np.full(1 << depth, 32), radius)
-        waiting = [(1, sample)]
+        waiting = [(left, right)]
         while waiting:
-            node, points = waiting.pop()
-            if node < tree.n_shards and len(points):
-                trials = points[:: len(points) // _VANTAGE_TRIALS + 1]
-                tree.vantages[node] = max(trials, key=lambda vantage: distances(points, vantage).var())
-                away = distances(points, tree.vantages[node])
-                tree.boundaries[node] = boundary = _median(away)
-                waiting += [(2 * node, points[away <= boundary]), (2 * node + 1, points[away > boundary])]
-        return tree
+            some, others = sorted(waiting.pop(), key=len, reverse=True)
+            if len(some) * len(others) <= _LEAF_PAIRS:
+                found = np.flatnonzero(self.whole.distances(points[others, None], points[some]) <= self.radius)
+                if len(found):
+                    pairs = np.stack([some[found % len(some)], others[found // len(some)]])
+                    yield pairs[:, pairs[0] < pairs[1]] if some is others else pairs
+                continue
+            split = self.split(points[some])
+            inside, inner_rim, outer_rim, outside = _zones(points, some, split)
+            if some is others:
+                waiting += [(inside, inside), (outside, outside), (inner_rim, outer_rim)]
+            else:
+                waiting += zip((inside, outer_rim, inner_rim, outside), _zones(points, others, split))
+
+
+def _zones(points: np.ndarray, members: np.ndarray, split: Split) -> list[np.ndarray]:
+    """The members inside a boundary, those just inside, those just outside, and those outside."""
+    beyond, reach = split.beyond(points[members]), split.ruler.reach
+    inside = beyond <= 0
+    return [members[zone] for zone in (inside, inside & (beyond > -reach), ~inside & (beyond <= reach), ~inside)]
 
-    @property
-    def n_shards(self) -> int:
-        return len(self.vantages)
 
-    def homes(self, points: np.ndarray) -> np.ndarray:
-        """The shard in which each point lives."""
-        nodes = np.ones(len(points), np.int64)
-        for _ in range(self.n_shards.bit_length() - 1):
-            nodes = 2 * nodes + (distances(points, self.vantages[nodes]) > self.boundaries[nodes])
-        return nodes - self.n_shards
+@dataclass(frozen=True)
+class ShardTree:
+    """The top of a tree, whose leaves are shards. Node ``i``, from 1, has the children ``2i`` and ``2i + 1``."""
+
+    splits: dict[int, Split]
+
+    @classmethod
+    def fit(cls, search: Search, sample: np.ndarray, depth: int) -> ShardTree:
+        """Balances ``2 ** depth`` shards on a sample. That decides only how even they are, never what is found."""
+        splits, members = {}, {1: sample}
+        for node in range(1, 1 << depth):
+            points = members.pop(node)
+            splits[node] = search.split(points)
+            outside = splits[node].beyond(points) > 0
+            members |= {2 * node: points[~outside], 2 * node + 1: points[outside]}
+        return cls(splits)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yields each shard with the points that live in it, and those that visit it because a partner might.
+        """Yields shards with the points that live in them, and those that visit because a partner might.
 
         Between two shards, visits go one way only. Its direction alternates, which spreads the visitors evenly.
         """
-        waiting = [(1, points, self.homes(points))]
+        homes = np.empty(len(points), np.int64)
+        for shard, residents in self._descend(points, overlapping=False):
+            homes[residents] = shard
+        for shard, near in self._descend(points, overlapping=True):
+            home = homes[near]
+            visits = (home != shard) & ((home < shard) == ((home + shard) % 2 == 0))
+            yield shard, points[near[home == shard]], points[near[visits]]
+
+    def _descend(self, points: np.ndarray, *, overlapping: bool) -> Iterator[tuple[int, np.ndarray]]:
+        waiting = [(1, np.arange(len(points)))]
         while waiting:
-            node, near, homes = waiting.pop()
-            if node >= self.n_shards:
-                shard = node - self.n_shards
-                visits = (homes != shard) & ((homes < shard) == ((homes + shard) % 2 == 0))
-                yield shard, near[homes == shard], near[visits]
-            elif len(near):
-                beyond = distances(near, self.vantages[node]) - self.boundaries[node]
-                for child, reaches in ((2 * node, beyond <= self.radius), (2 * node + 1, beyond > -self.radius)):
-                    waiting.append((child, near[reaches], homes[reaches]))
-
-
-def close_pairs(points: np.ndarray, left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Yields, block by block, the pairs of a position in ``left`` and one in ``right`` whose points are in reach.
-
-    Both sets descend the tree together, which is built on the way (Jacox and Samet, 2008). If they are the same
-    array, each pair comes once. The points within a set must be distinct.
-    """
-    waiting = [(left, right)]
-    while waiting:
-        some, others = sorted(waiting.pop(), key=len, reverse=True)
-        if len(some) * len(others) <= _LEAF_PAIRS:
-            found = np.flatnonzero(distances(points[others, None], points[some]) <= radius)
-            if len(found):
-                pairs = np.stack([some[found % len(some)], others[found // len(some)]])
-                yield pairs[:, pairs[0] < pairs[1]] if some is others else pairs
-            continue
-        vantage = points[some[len(some) // 2]]
-        away = distances(points[some], vantage)
-        boundary = _median(away)
-        inside, inner_rim, outer_rim, outside = _zones(some, away - boundary, radius)
-        if some is others:
-            waiting += [(inside, inside), (outside, outside), (inner_rim, outer_rim)]
-        else:
-            zones = _zones(others, distances(points[others], vantage) - boundary, radius)
-            waiting += zip((inside, outer_rim, inner_rim, outside), zones)
-
-
-def _zones(members: np.ndarray, beyond: np.ndarray, radius: int) -> list[np.ndarray]:
-    """The members inside a boundary, those just inside, those just outside, and those outside."""
-    inside = beyond <= 0
-    return [members[zone] for zone in (inside, inside & (beyond > -radius), ~inside & (beyond <= radius), ~inside)]
-
-
-def _median(away: np.ndarray) -> int:
-    """The distance up to which most nearly half of the points lie."""
-    return int(np.abs(2 * np.cumsum(np.bincount(away)) - len(away)).argmin())
+            node, members = waiting.pop()
+            if node not in self.splits:
+                yield node - len(self.splits) - 1, members
+            elif len(members):
+                beyond, reach = self.splits[node].beyond(points[members]), overlapping * self.splits[node].ruler.reach
+                waiting += [(2 * node, members[beyond <= reach]), (2 * node + 1, members[beyond > -reach])]
 
 
 class Forest:
