@@ -1,6 +1,7 @@
 """Fingerprints against Spark's own hash, and the tree against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -122,5 +123,11 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert all(row in given and list(row) == docs.columns for row in kept)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_texts_are_shuffled_once(no_docs, capsys):
+    simhash.drop_near_duplicates(no_docs).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*text#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_has_no_group(no_docs):
     assert simhash.near_duplicate_groups(no_docs).collect() == []

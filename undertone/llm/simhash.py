@@ -30,6 +30,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _MIN_VISITORS_AT_ONCE = 1 << 18
 _SAMPLES_PER_SHARD = 64
+_ROW_KEY = "struct<doc_id: bigint, content: bigint>"
 _PACKETS = "shard int, visiting boolean, points binary"
 
 
@@ -85,8 +86,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     leaders = stage_result(lambda: _leaders(_fingerprints(docs, settings), settings).where("leader = first"))
-    # Repeated rows are reduced in every task before the shuffle, which the join then shares.
-    rows = docs.withColumns({key: row_key(), place: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
+    # Repeated rows are reduced in every task before the shuffle. The join shares it if its key needs no cast.
+    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    rows = docs.withColumns({key: row_key().cast(_ROW_KEY), place: others})
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return ranked.where(F.col(place) == 1).join(leaders.select(F.col("first.row").alias(key)), key).drop(key, place)
 
@@ -131,7 +133,7 @@ def _fingerprints(docs: DataFrame, settings: SimHash) -> DataFrame:
             yield pa.record_batch({"row": batch["row"], "fingerprint": prints.view(np.int64)})
 
     texts = docs.select(row_key().alias("row"), whole_text())
-    return stage(map_batches(texts, hash_texts, "row struct<doc_id: bigint, content: bigint>, fingerprint bigint"))
+    return stage(map_batches(texts, hash_texts, f"row {_ROW_KEY}, fingerprint bigint"))
 
 
 def _leaders(rows: DataFrame, settings: SimHash) -> DataFrame:
