@@ -11,7 +11,7 @@ from undertone.llm.encoding import CachingTokenizer
 from undertone.llm.words import WordCache, split_words
 from undertone.llm.workers import text_slices
 
-PARTS = [*" \n\t\r.,!?';aZé7電\xa0\u2003\u3000\x85\x1f\u0301Σ", " ", "the", "'s", "<|endoftext|>"]
+PARTS = [*" \n\t\r.,!?';\")*#$%&aZé7電\xa0\u2003\u3000\x85\x1f\u0301Σ", " ", "the", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=25).map("".join), max_size=6)
 
 
@@ -30,6 +30,22 @@ def test_cached_words_add_up_to_the_whole_text(both, texts):
     assert cached.encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist() == expected
 
 
+def test_every_letter_of_the_common_alphabets_gets_the_ids_of_the_library(both):
+    library, cached = both
+    letters = [chr(code) for code in range(0x41, 0x530)]
+    texts = [form.format(letter) for letter in letters for form in ("{0}", "The {0}{0}", "a{0} x{0}ing", "{0}\n")]
+    texts += ["ΟΔΟΣ Straße ДОМА İstanbul", "so" * 200, " " + "é" * 70]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert cached.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_added_token_within_a_word_is_found(byte_path):
+    library = Tokenizer.from_file(str(byte_path))
+    library.add_special_tokens(["ount"])
+    text = "the mountain counts"
+    assert CachingTokenizer(library).encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_path):
     library = Tokenizer.from_file(str(byte_path))
     library.normalizer = normalizers.Strip()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
@@ -9,18 +10,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from undertone.llm.words import WordCache, join_lists, lists_of, split_words
+from undertone.llm.byte_bpe import ByteMerger, keeps_spaces, marks_word_ends
+from undertone.llm.words import MARKS, WordCache, interleave, join_lists, lists_of, split_words
 from undertone.llm.workers import distribute
 
 ID_LISTS = pa.list_(pa.int32())
 
 _TEXTS_PER_CALL = 4096
+# Every batch goes through the whole cache. Where new words are cheap, remembering rare ones costs more than it saves.
+_SMALL_CACHE_BYTES = 12 << 20
 # Every kind of cut, for trying whether a tokenizer notices it.
-_PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No "
+_PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No \"so\" a* b# c$ d% e&f "
+# Latin, Greek and Cyrillic letters that are in normal form and have a single letter as their lower case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
+# The usual pattern of vocabularies with word ends. It never cuts a run of letters.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -47,13 +56,22 @@ class DocumentEncoder:
 
 
 class CachingTokenizer:
-    """Asks the library only about words that it has not met lately. Tokenizers that look across words get texts."""
+    """Encodes only the words that it has not met lately. Tokenizers that look across words get whole texts.
+
+    Most new words are plain runs of letters. The two common kinds of byte-level BPE only have to merge those, which
+    is several times faster for all at once than by one call of the library each.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cache = WordCache(self._encode_each)
+        settings = json.loads(tokenizer.to_str())
+        if _leaves_plain_words_whole(settings):
+            self._merge_bytes, self._lower_cases = ByteMerger(settings["model"]), marks_word_ends(settings)
+            self._cache = WordCache(self._encode_new, _SMALL_CACHE_BYTES)
+        else:
+            self._cache = WordCache(self._encode_each)
         self.works_by_word = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -64,6 +82,13 @@ class CachingTokenizer:
         words = split_words(texts, at_marks=True)
         return join_lists(self._cache(words.values), words)
 
+    def _encode_new(self, new_words: list[str]) -> pa.ListArray:
+        words = pa.array(new_words, pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        merged = self._merge_bytes(pc.utf8_lower(pc.ascii_ltrim(plain, " ")) if self._lower_cases else plain)
+        return interleave(is_plain, merged, self._encode_each(words.filter(~is_plain).to_pylist()))
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         parts = [pa.array([], ID_LISTS)]
         for first in range(0, len(texts), _TEXTS_PER_CALL):
@@ -76,11 +101,19 @@ class CachingTokenizer:
         return (
             splitter is not None
             and len(splitter.pre_tokenize_str("two words")) > 1
-            and not any(set(token.content) & set(" \n.,;:!?") or token.lstrip or token.rstrip for token in added)
+            and not any(set(token.content) & set(f" \n{MARKS}") or token.lstrip or token.rstrip for token in added)
             and self._encode_by_word(pa.array([_PROBE])) == self._encode_each([_PROBE])
         )
 
 
+def _leaves_plain_words_whole(settings: dict) -> bool:
+    if any(token["content"].strip().isalpha() for token in settings["added_tokens"]):
+        return False
+    if marks_word_ends(settings):
+        return settings["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": _WORD_PATTERN}
+    return keeps_spaces(settings)
+
+
 @lru_cache(maxsize=1)
 def _worker_tokenizer(file_name: str) -> CachingTokenizer:
     # Spark gives each task one core, so the library should not start threads for all of the machine's.

@@ -11,17 +11,10 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from undertone.llm.byte_bpe import ByteMerger, marks_word_ends
 from undertone.llm.encoding import ID_LISTS
-from undertone.llm.merges import MergeTable
-from undertone.llm.words import bytes_of, interleave, lists_of
+from undertone.llm.words import interleave, lists_of
 
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-# The bytes that byte-level vocabularies write as themselves. The others take the code points from 256 on, in order.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Latin letters and common punctuation are in normal form, and have one case and class in every version of Unicode.
 _BEYOND_LATIN = regex.compile(r"[^\x00-ɏ‐-‧]")
 
@@ -36,17 +29,12 @@ class WordBpe:
     def __init__(self, path: str | Path):
         self._library = Tokenizer.from_file(str(path))
         settings = json.loads(self._library.to_str())
-        if not _is_supported(settings):
+        if not marks_word_ends(settings) or settings["decoder"]:
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
         model, ids = settings["model"], settings["model"]["vocab"]
         self._word = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._splitter = self._library.pre_tokenizer[0]
-        self._merges = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]])
-
-        spare = iter(range(256, 512))
-        letters = [chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256)]
-        self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)
-        self._final_ids = np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters], np.int32)
+        self._merge_bytes = ByteMerger(model)
 
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
@@ -74,10 +62,7 @@ class WordBpe:
         """The ids of each of :meth:`words`' results, by the merge rules alone."""
         special = pc.index_in(words, self._special_tokens)
         is_special = special.is_valid().to_numpy(zero_copy_only=False)
-        content, bounds = bytes_of(words.filter(~is_special))
-        symbols, lasts = self._inner_ids[content], bounds[1:] - 1
-        symbols[lasts] = self._final_ids[content[lasts]]
-        merged = self._merges.merge(lists_of(symbols, np.diff(bounds)))
+        merged = self._merge_bytes(words.filter(~is_special))
         return interleave(is_special, self._special_ids.take(special.drop_null()), merged)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -87,20 +72,3 @@ class WordBpe:
         owners = np.repeat(np.arange(len(ids), dtype=np.int32), ids.value_lengths().fill_null(0).to_numpy())
         tokens = lists_of(self._tokens.take(numbers[known]), np.bincount(owners[known], minlength=len(ids)))
         return pc.binary_join(tokens, " ")
-
-
-def _is_supported(settings: dict) -> bool:
-    def has(section: dict, **wanted: object) -> bool:
-        return all(section.get(name) == value for name, value in wanted.items())
-
-    model, steps = settings["model"], (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-    verbatim = dict.fromkeys(("single_word", "lstrip", "rstrip", "normalized"), False)
-    return (
-        has(settings, decoder=None, normalizer={"type": "Sequence", "normalizers": _NORMALIZERS})
-        and has(model, type="BPE", dropout=None, continuing_subword_prefix=None, ignore_merges=False)
-        and bool(model["end_of_word_suffix"])
-        and len(steps) == 2
-        and has(steps[0], type="Split", behavior="Removed", invert=True)
-        and has(steps[1], type="ByteLevel", add_prefix_space=False, use_regex=False)
-        and all(has(token, **verbatim) for token in settings["added_tokens"])
-    )

@@ -8,9 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Punctuation and markup that often clings to the end of a word. Brackets and bars are left to special tokens.
+MARKS = '.,;:!?")*#$%&'
+
 _SPACE, _LINE_BREAK = b" \n"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_IS_MARK = np.array([byte in b".,;:!?" for byte in range(256)])
+_IS_MARK = np.array([chr(byte) in MARKS for byte in range(256)])
 # The last byte but one of the UTF-8 form of every white-space character outside ASCII.
 _BEFORE_LAST_BYTE_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _CACHE_BYTES = 48 << 20
