@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.samples import ODD_TEXTS
-from undertone.llm.encoding import CachingTokenizer
+from undertone.llm.encoding import ID_LISTS, CachingTokenizer
+from undertone.llm.id_cache import IdCache
 from undertone.llm.words import WordCache, split_words
 from undertone.llm.workers import text_slices
 
@@ -68,6 +69,21 @@ def test_a_full_cache_forgets_rare_words_and_stays_right():
     assert (asked.count("common"), asked.count("x" * 30)) == (1, 2)
 
 
+@pytest.mark.parametrize("max_words", [5, 1000])
+def test_the_id_cache_tells_apart_words_that_begin_alike(max_words):
+    asked = []
+
+    def spell(words):
+        asked.extend(words.to_pylist())
+        return pa.array([list(word.encode()) for word in words.to_pylist()], ID_LISTS)
+
+    cache = IdCache(spell, max_words)
+    words = ["a" * size + end for size in range(20) for end in ("", "b", "\0", "\x0f", "\x10", "é")]
+    for batch in (words * 2, [], words[::-1], [""]):
+        assert cache(pa.array(batch, pa.string())).to_pylist() == [list(word.encode()) for word in batch]
+    assert asked.count("aab") == (2 if max_words < len(words) else 1)
+
+
 def test_slices_hold_every_row_and_a_bounded_amount_of_text():
     sizes = [0, 3 << 20, 3 << 20, 9 << 20, 0, 1]
     slices = text_slices([pa.record_batch({"text": ["x" * size for size in sizes]})])

@@ -16,14 +16,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from undertone.llm.byte_bpe import ByteMerger, keeps_spaces, marks_word_ends
+from undertone.llm.id_cache import IdCache
 from undertone.llm.words import MARKS, WordCache, interleave, join_lists, lists_of, split_words
 from undertone.llm.workers import distribute
 
 ID_LISTS = pa.list_(pa.int32())
 
 _TEXTS_PER_CALL = 4096
-# Every batch goes through the whole cache. Where new words are cheap, remembering rare ones costs more than it saves.
-_SMALL_CACHE_BYTES = 12 << 20
 # Every kind of cut, for trying whether a tokenizer notices it.
 _PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No \"so\" a* b# c$ d% e&f "
 # Latin, Greek and Cyrillic letters that are in normal form and have a single letter as their lower case.
@@ -69,7 +68,7 @@ class CachingTokenizer:
         settings = json.loads(tokenizer.to_str())
         if _leaves_plain_words_whole(settings):
             self._merge_bytes, self._lower_cases = ByteMerger(settings["model"]), marks_word_ends(settings)
-            self._cache = WordCache(self._encode_new, _SMALL_CACHE_BYTES)
+            self._cache = IdCache(self._encode_new)
         else:
             self._cache = WordCache(self._encode_each)
         self.works_by_word = self._keeps_words_apart()
@@ -82,8 +81,7 @@ class CachingTokenizer:
         words = split_words(texts, at_marks=True)
         return join_lists(self._cache(words.values), words)
 
-    def _encode_new(self, new_words: list[str]) -> pa.ListArray:
-        words = pa.array(new_words, pa.string())
+    def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         merged = self._merge_bytes(pc.utf8_lower(pc.ascii_ltrim(plain, " ")) if self._lower_cases else plain)

@@ -13,7 +13,7 @@ MARKS = '.,;:!?")*#$%&'
 
 _SPACE, _LINE_BREAK = b" \n"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_IS_MARK = np.array([chr(byte) in MARKS for byte in range(256)])
+_IS_MARK = bytes(chr(byte) in MARKS for byte in range(256))
 # The last byte but one of the UTF-8 form of every white-space character outside ASCII.
 _BEFORE_LAST_BYTE_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _CACHE_BYTES = 48 << 20
@@ -33,6 +33,18 @@ def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
+def as_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of token ids as little-endian 32-bit integers in a row."""
+    bounds, values = ids.offsets.to_numpy(), np.asarray(ids.flatten(), "<i4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, (4 * (bounds - bounds[0]), values))])
+
+
+def as_id_lists(ids: pa.BinaryArray) -> pa.ListArray:
+    """Undoes :func:`as_bytes`."""
+    content, bounds = bytes_of(ids)
+    return pa.ListArray.from_arrays(bounds // 4, content.view("<i4"))
+
+
 def join_lists(lists: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
     """Concatenates the lists of each group; there is one list for every item of ``groups``."""
     return pa.ListArray.from_arrays(lists.offsets.take(groups.offsets), lists.values)
@@ -55,7 +67,8 @@ def split_words(texts: pa.Array, *, at_marks: bool = False) -> pa.ListArray:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[_after_no_space(content, _SPACE)] = is_cut[bounds] = True
     if at_marks:
-        marks, breaks = np.flatnonzero(_IS_MARK[content]), _after_no_space(content[:-1], _LINE_BREAK)
+        marks = np.flatnonzero(np.frombuffer(content.tobytes().translate(_IS_MARK), bool))
+        breaks = _after_no_space(content[:-1], _LINE_BREAK)
         is_cut[marks[_IS_LETTER[content[marks - 1]]]] = is_cut[breaks[_IS_LETTER[content[breaks + 1]]] + 1] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
