@@ -26,7 +26,8 @@ def test_buckets_hold_each_id_once_and_number_their_sequences(odd_docs, word_pat
             place = {"doc_id": doc_id, "start": start, "length": length, "doc_tokens": len(ids)}
             expected.append({**place, "ids": ids[start : start + length]})
             start += length
-    assert_same_rows(rows_of(stored), expected)
+    loaded = [{**row, "ids": np.frombuffer(row["ids"], "<u4").tolist()} for row in rows_of(stored)]
+    assert_same_rows(loaded, expected)
     assert len(list((tmp_path / "buckets").glob("length=*"))) == 9
 
     numbered = rows_of(packing.number_sequences(stored, batch_tokens=512))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from undertone.llm.encoding import DocumentEncoder
 from undertone.llm.rows import texts_of
-from undertone.llm.words import lists_of
+from undertone.llm.words import as_bytes, lists_of
 from undertone.llm.workers import Batches, map_batches, text_slices
 from undertone.plans.ranges import KeyRanges
 
-PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids array<int>, length bigint"
+PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, length bigint"
 
 
 def decompose(docs: DataFrame, tokenizer_path: str | Path, *, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -29,7 +29,8 @@ def decompose(docs: DataFrame, tokenizer_path: str | Path, *, end_id: int, max_l
     other than ``doc_id`` and ``text`` are ignored, and an empty table gives no piece.
 
     Returns:
-        ``doc_id``, ``start`` (the document's ids before the piece), ``doc_tokens``, ``ids`` and ``length``.
+        ``doc_id``, ``start`` (the document's ids before the piece), ``doc_tokens``, ``ids`` and ``length``. The ids
+        are little-endian unsigned 32-bit integers in a row, so a loader needs only ``numpy.frombuffer(ids, "<u4")``.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -41,7 +42,8 @@ def decompose(docs: DataFrame, tokenizer_path: str | Path, *, end_id: int, max_l
             sizes = ids.value_lengths().to_numpy().astype(np.int64)
             owners, lengths = binary_pieces(sizes, max_length)
             starts = np.cumsum(lengths) - lengths - ids.offsets.to_numpy()[owners]
-            columns = [batch["doc_id"].take(owners), starts, sizes[owners], lists_of(ids.values, lengths), lengths]
+            pieces = as_bytes(lists_of(ids.values, lengths))
+            columns = [batch["doc_id"].take(owners), starts, sizes[owners], pieces, lengths]
             yield pa.record_batch(columns, ["doc_id", "start", "doc_tokens", "ids", "length"])
 
     return map_batches(texts_of(docs), cut, PIECES)

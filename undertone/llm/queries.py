@@ -58,7 +58,7 @@ def pack(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None =
     """Stores documents in ``target`` as sequences of up to 4,096 tokens, and returns a checksummed list of those."""
     pieces = packing.decompose(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=END_ID)
     stored = packing.write_buckets(pieces, target or scratch_folder(docs.sparkSession, "sequences"))
-    numbered = packing.number_sequences(stage(_with_checksum(stored)))
+    numbered = packing.number_sequences(stage(stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
     return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "batch_no")
 
 
