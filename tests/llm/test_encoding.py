@@ -9,6 +9,7 @@ from tokenizers import Tokenizer, normalizers
 from tests.llm.samples import ODD_TEXTS
 from undertone.llm.encoding import ID_LISTS, CachingTokenizer
 from undertone.llm.id_cache import IdCache
+from undertone.llm.word_bpe import WordBpe
 from undertone.llm.words import WordCache, split_words
 from undertone.llm.workers import text_slices
 
@@ -31,6 +32,18 @@ def test_cached_words_add_up_to_the_whole_text(both, texts):
     assert cached.encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist() == expected
 
 
+@pytest.fixture(scope="module")
+def rules(word_path):
+    return WordBpe(word_path)
+
+
+@settings(max_examples=400, deadline=None)
+@given(texts=TEXTS)
+def test_fragments_hold_the_words_of_the_whole_text(rules, texts):
+    words = rules.words_of(rules.fragments(pa.array(texts, pa.string())).values)
+    assert words.values.to_pylist() == [word for text in texts for word in rules.words(text)]
+
+
 def test_every_letter_of_the_common_alphabets_gets_the_ids_of_the_library(both):
     library, cached = both
     letters = [chr(code) for code in range(0x41, 0x530)]

@@ -31,9 +31,11 @@ def word_counts(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     rules_file = distribute(docs.sparkSession, Path(tokenizer_path).read_bytes())
 
     def count(batches: Batches) -> Batches:
+        rules = _worker_rules(rules_file)
         for batch in text_slices(batches):
-            counts = _words(_worker_rules(rules_file), batch["text"]).values.value_counts()
-            yield pa.record_batch(counts.flatten(), ["word", "n"])
+            fragments, counts = rules.fragments(batch["text"]).values.value_counts().flatten()
+            words = rules.words_of(fragments)
+            yield pa.record_batch({"word": words.values, "n": counts.take(words.value_parent_indices())})
 
     return map_batches(texts_of(docs), count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -71,11 +73,10 @@ def encode(docs: DataFrame, tokenizer_path: str | Path, lexicon: bytes, *, with_
     def encode_texts(batches: Batches) -> Batches:
         rules, transducer = _worker_rules(rules_file), Transducer(SparkFiles.get(lexicon_file))
         for batch in text_slices(batches):
-            words = _words(rules, batch["text"])
-            coded = words.values.dictionary_encode()
-            listed, listed_ids = transducer.look_up(coded.dictionary)
-            word_ids = interleave(listed, listed_ids, rules.merge(coded.dictionary.filter(~listed)))
-            ids = join_lists(word_ids.take(coded.indices), words)
+            fragments = rules.fragments(batch["text"])
+            coded = fragments.values.dictionary_encode()
+            fragment_ids = _encode_words(rules.words_of(coded.dictionary), rules, transducer)
+            ids = join_lists(fragment_ids.take(coded.indices), fragments)
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", rules.decode(ids)) if with_decoded else encoded
 
@@ -99,8 +100,12 @@ def decode(encoded: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     return map_batches(encoded.select(doc_id(), "ids"), decode_ids, "doc_id bigint, decoded string")
 
 
-def _words(rules: WordBpe, texts: pa.Array) -> pa.ListArray:
-    return pa.array(map(rules.words, texts.to_pylist()), pa.list_(pa.string()))
+def _encode_words(words: pa.ListArray, rules: WordBpe, transducer: Transducer) -> pa.ListArray:
+    """The ids of each list of words, from the lexicon where it has a word, and else by merging."""
+    coded = words.values.dictionary_encode()
+    listed, listed_ids = transducer.look_up(coded.dictionary)
+    word_ids = interleave(listed, listed_ids, rules.merge(coded.dictionary.filter(~listed)))
+    return join_lists(word_ids.take(coded.indices), words)
 
 
 @lru_cache(maxsize=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from undertone.llm.merges import MergeTable
 from undertone.llm.words import bytes_of, lists_of
@@ -15,6 +16,10 @@ _LOWER_CASING = [
 ]
 # The bytes that byte-level vocabularies write as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Latin, Greek and Cyrillic letters that are in normal form and have a single letter as their lower case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
+# The usual pattern of vocabularies with word ends. It never cuts a run of letters.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class ByteMerger:
@@ -34,6 +39,25 @@ class ByteMerger:
         return self._merges.merge(lists_of(symbols, np.diff(bounds)))
 
 
+def are_plain(words: pa.StringArray) -> np.ndarray:
+    """Which of the strings are one run of common letters, after at most one space."""
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def lower_plain(words: pa.StringArray) -> pa.StringArray:
+    """Plain words as a tokenizer with word ends sees them: in lower case and without the space."""
+    return pc.utf8_lower(pc.ascii_ltrim(words, " "))
+
+
+def leaves_plain_words_whole(settings: dict) -> bool:
+    """Whether a tokenizer merges the bytes of every plain word as one unit."""
+    if any(token["content"].strip().isalpha() for token in settings["added_tokens"]):
+        return False
+    if marks_word_ends(settings):
+        return settings["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": _WORD_PATTERN}
+    return _keeps_spaces(settings)
+
+
 def marks_word_ends(settings: dict) -> bool:
     """Whether a tokenizer lower-cases, keeps only the matches of a pattern, and marks the end of each."""
     steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -47,7 +71,7 @@ def marks_word_ends(settings: dict) -> bool:
     )
 
 
-def keeps_spaces(settings: dict) -> bool:
+def _keeps_spaces(settings: dict) -> bool:
     """Whether a tokenizer takes texts as they are, and merges each word together with the space before it."""
     return (
         _merges_bytes(settings)

@@ -10,12 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from undertone.llm.byte_bpe import ByteMerger, keeps_spaces, marks_word_ends
+from undertone.llm.byte_bpe import ByteMerger, are_plain, leaves_plain_words_whole, lower_plain, marks_word_ends
 from undertone.llm.id_cache import IdCache
 from undertone.llm.words import MARKS, WordCache, interleave, join_lists, lists_of, split_words
 from undertone.llm.workers import distribute
@@ -25,10 +24,6 @@ ID_LISTS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 4096
 # Every kind of cut, for trying whether a tokenizer notices it.
 _PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No \"so\" a* b# c$ d% e&f "
-# Latin, Greek and Cyrillic letters that are in normal form and have a single letter as their lower case.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
-# The usual pattern of vocabularies with word ends. It never cuts a run of letters.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -66,7 +61,7 @@ class CachingTokenizer:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         settings = json.loads(tokenizer.to_str())
-        if _leaves_plain_words_whole(settings):
+        if leaves_plain_words_whole(settings):
             self._merge_bytes, self._lower_cases = ByteMerger(settings["model"]), marks_word_ends(settings)
             self._cache = IdCache(self._encode_new)
         else:
@@ -82,9 +77,9 @@ class CachingTokenizer:
         return join_lists(self._cache(words.values), words)
 
     def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = are_plain(words)
         plain = words.filter(is_plain)
-        merged = self._merge_bytes(pc.utf8_lower(pc.ascii_ltrim(plain, " ")) if self._lower_cases else plain)
+        merged = self._merge_bytes(lower_plain(plain) if self._lower_cases else plain)
         return interleave(is_plain, merged, self._encode_each(words.filter(~is_plain).to_pylist()))
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
@@ -104,14 +99,6 @@ class CachingTokenizer:
         )
 
 
-def _leaves_plain_words_whole(settings: dict) -> bool:
-    if any(token["content"].strip().isalpha() for token in settings["added_tokens"]):
-        return False
-    if marks_word_ends(settings):
-        return settings["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": _WORD_PATTERN}
-    return keeps_spaces(settings)
-
-
 @lru_cache(maxsize=1)
 def _worker_tokenizer(file_name: str) -> CachingTokenizer:
     # Spark gives each task one core, so the library should not start threads for all of the machine's.

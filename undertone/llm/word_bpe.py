@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from undertone.llm.byte_bpe import ByteMerger, marks_word_ends
+from undertone.llm.byte_bpe import ByteMerger, are_plain, leaves_plain_words_whole, lower_plain, marks_word_ends
 from undertone.llm.encoding import ID_LISTS
-from undertone.llm.words import interleave, lists_of
+from undertone.llm.words import MARKS, interleave, lists_of, split_words
 
 # Latin letters and common punctuation are in normal form, and have one case and class in every version of Unicode.
 _BEYOND_LATIN = regex.compile(r"[^\x00-ɏ‐-‧]")
@@ -43,6 +43,18 @@ class WordBpe:
         self._special_ids = pa.array([[number] for number in specials.values()], ID_LISTS)
         token_of = {number: token for token, number in (ids | specials).items()}
         self._tokens = pa.array([token_of[number] for number in range(len(token_of))], pa.string())
+        self._may_cut = leaves_plain_words_whole(settings) and set(f" \n{MARKS}").isdisjoint("".join(specials))
+
+    def fragments(self, texts: pa.StringArray) -> pa.ListArray:
+        """Cuts texts where no word goes on. Fragments repeat, so few distinct ones are left for :meth:`words_of`."""
+        return split_words(texts, at_marks=True) if self._may_cut else lists_of(texts, np.ones(len(texts), int))
+
+    def words_of(self, fragments: pa.StringArray) -> pa.ListArray:
+        """The :meth:`words` of each fragment."""
+        is_plain = are_plain(fragments) & self._may_cut
+        plain = lower_plain(fragments.filter(is_plain))
+        others = pa.array(map(self.words, fragments.filter(~is_plain).to_pylist()), pa.list_(pa.string()))
+        return interleave(is_plain, lists_of(plain, np.ones(len(plain), int)), others)
 
     def words(self, text: str) -> list[str]:
         """The units that are merged separately: normalised words, digits, runs of marks, and special tokens."""
