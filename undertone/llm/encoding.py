@@ -23,7 +23,7 @@ ID_LISTS = pa.list_(pa.int32())
 
 _TEXTS_PER_CALL = 4096
 # Every kind of cut, for trying whether a tokenizer notices it.
-_PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No \"so\" a* b# c$ d% e&f "
+_PROBE = "One of the  two: it's 12 345, isn't it?\n\n New York \t(été), i.e. a.m.\nAnd so\non; yes!No a*b#c$d%e&f\" "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
