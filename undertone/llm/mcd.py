@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.plans.reuse import release, stage, with_computed
+from undertone.plans.reuse import release, stage
 from undertone.plans.skew import lookup_join
 
 # Rings are 3 % of the squared distance wide, so a group has a few hundred at most.
@@ -43,14 +43,20 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return bisect_left(range(10**9), share, key=lambda millionths: chi_square_cdf(millionths / 1e6, degrees)) / 1e6
 
 
-def squared_distance(vector: str, model: str, dimensions: int) -> Column:
-    """The squared Mahalanobis distance between a column of vectors and a column of fitted models."""
-    gaps = [f"({vector}[{i}] - {model}.center[{i}])" for i in range(dimensions)]
-    terms = (
-        f"{1 if i == j else 2} * {model}.precision[{i * dimensions + j}] * {gaps[i]} * {gaps[j]}"
-        for i, j in combinations_with_replacement(range(dimensions), 2)
-    )
-    return F.expr(" + ".join(terms))
+def with_squared_distance(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Adds the Mahalanobis ``squared_distance`` between the columns ``vector`` and ``model``, or null without either.
+
+    The gaps are columns of their own. Repeated in every term, they would make the generated method too large for the
+    JVM to compile.
+    """
+    gaps = {f"gap{i}": F.expr(f"get(vector, {i}) - get(model.center, {i})") for i in range(dimensions)}
+
+    def upper_row(i: int) -> str:
+        cells = ((1 if i == j else 2, i * dimensions + j, j) for j in range(i, dimensions))
+        return " + ".join(f"{times} * get(model.precision, {at}) * gap{j}" for times, at, j in cells)
+
+    total = F.expr(" + ".join(f"gap{i} * ({upper_row(i)})" for i in range(dimensions)))
+    return rows.withColumns(gaps).withColumn("squared_distance", total).drop(*gaps)
 
 
 @dataclass(frozen=True)
@@ -119,9 +125,9 @@ class Mcd:
         return {f"m{i}": f"vector[{i}]" for i in axes} | products
 
     def _rings(self, rows: DataFrame, models: DataFrame) -> DataFrame:
-        ring = F.floor(_RINGS_PER_LOG * F.log1p(squared_distance("vector", "model", self.dimensions)))
-        measured = with_computed(lookup_join(rows, models, "group", scatter_by="vector"), "ring", ring)
-        return measured.groupBy("group", "start", "ring").agg(
+        measured = with_squared_distance(lookup_join(rows, models, "group", scatter_by="vector"), self.dimensions)
+        ringed = measured.withColumn("ring", F.floor(_RINGS_PER_LOG * F.log1p("squared_distance")))
+        return ringed.groupBy("group", "start", "ring").agg(
             F.count("*").alias("n"),
             F.max("model.log_det").alias("previous"),
             *(F.expr(f"sum({value}) AS {name}") for name, value in self._moments.items()),

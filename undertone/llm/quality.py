@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.llm.mcd import Mcd, chi_square_quantile, squared_distance
+from undertone.llm.mcd import Mcd, chi_square_quantile, with_squared_distance
 from undertone.llm.rows import row_key, unused_name, whole_text
 from undertone.llm.text_statistics import text_statistics
 from undertone.plans.reuse import stage, stage_result, staged
@@ -93,7 +93,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         keyed, named = rows.withColumn("group", F.col("groups")[level]), models.toDF("group", f"model{level}")
         rows = lookup_join(keyed, named, "group", scatter_by="row", how="left")
     rows = rows.withColumn("model", F.coalesce(*(f"model{level}" for level in levels)))
-    rows = rows.withColumn("distance", F.sqrt(F.abs(squared_distance("vector", "model", len(_STATISTICS)))))
+    rows = with_squared_distance(rows, len(_STATISTICS)).withColumn("distance", F.sqrt(F.abs("squared_distance")))
 
     limit = chi_square_quantile(1 - rules.tail, len(_STATISTICS)) ** 0.5
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
