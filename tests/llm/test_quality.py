@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows, by_key, rows_of
 from tests.llm import samples
 from undertone.llm import quality
 from undertone.llm.mcd import Mcd, chi_square_quantile
+from undertone.llm.text_statistics import text_statistics
 from undertone.plans.reuse import stage
 
 
@@ -40,6 +42,17 @@ def test_base_statistics_are_exact_and_decide_alone_in_a_tiny_corpus(spark):
     assert verdicts.where("kept = base_failed OR distance IS NOT NULL").isEmpty()
 
 
+def test_characters_are_counted_by_their_unicode_class(spark):
+    def expected(text: str) -> dict:
+        classes = [unicodedata.category(character) for character in re.sub(r"[\x20\x09-\x0D]", "", text)]
+        return {"n_capitals": classes.count("Lu"), "n_non_letters": sum(name[0] not in "LM" for name in classes)}
+
+    odd_texts = [text or "" for text in samples.ODD_TEXTS]
+    texts = spark.createDataFrame([(text,) for text in odd_texts], "text string")
+    counted = texts.select(text_statistics(texts.text).alias("all")).select("all.n_capitals", "all.n_non_letters")
+    assert rows_of(counted) == list(map(expected, odd_texts))
+
+
 @pytest.mark.parametrize(("share", "degrees", "value"), [(0.95, 1, 3.841), (0.5, 2, 1.386), (0.975, 7, 16.013)])
 def test_chi_square_quantiles(share, degrees, value):
     assert chi_square_quantile(share, degrees) == pytest.approx(value, abs=1e-3)
