@@ -80,15 +80,20 @@ class Mcd:
             ``group`` and ``model``: ``center``, ``precision`` (the inverse covariance, row by row) and ``log_det``.
         """
         n_tasks = rows.select("group").distinct().count() // _GROUPS_PER_TASK + 1
-        models = stage(self._starts(rows).coalesce(n_tasks))
+
+        def stored(estimates: DataFrame) -> DataFrame:
+            # Coalescing would make the few writing tasks merge the partial sums of all others as well.
+            return stage(estimates.repartition(n_tasks))
+
+        models = stored(self._starts(rows))
         for step in range(self.max_steps):
-            superseded, models = models, stage(self._concentrate(rows, models).coalesce(n_tasks))
+            superseded, models = models, stored(self._concentrate(rows, models))
             release(superseded)
             if step and models.where(F.col("previous") - F.col("model.log_det") > self.tolerance).isEmpty():
                 break
         lowest = models.groupBy("group").agg(F.expr("min(struct(model.log_det, start, model)) AS best"))
         reweighted = self._reweight(rows, lowest.select("group", "best.start", "best.model"))
-        fitted = stage(reweighted.select("group", "model").coalesce(n_tasks))
+        fitted = stored(reweighted.select("group", "model"))
         release(models)
         return fitted
 
