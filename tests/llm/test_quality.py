@@ -95,5 +95,34 @@ def test_junk_goes_and_prose_stays_by_the_standards_of_its_group(spark):
     assert_same_rows(rows_of(kept), rows_of(samples.documents(spark, rows[: len(good)])))
 
 
+def test_a_frequency_counts_like_repeated_rows(spark):
+    chance = np.random.default_rng(1)
+    counted = [(x, 9 if x[0] > 0 else 1) for x in chance.normal(0, 10, (200, 2)).round().tolist()]
+    rows = [("counted", x, n) for x, n in counted] + [("repeated", x, 1) for x, n in counted for _ in range(n)]
+    table = stage(spark.createDataFrame(rows, "group string, vector array<double>, n bigint"))
+    models = by_key(Mcd(2).fit(table, frequency="n"), "group", "model")
+    for name, value in models["repeated"].items():
+        assert models["counted"][name] == pytest.approx(value)
+
+
+def test_different_texts_with_equal_statistics_all_count(spark):
+    chance = random.Random(7)
+    words = samples.vocabulary(chance)
+    bags = [samples.prose(chance, words).split() for _ in range(10)]
+    good = [" ".join(chance.sample(bag, len(bag))) for bag in bags for _ in range(100)]
+
+    # Made-up junk: an eighth of the texts, but so scattered that it has most of the distinct statistics.
+    def corrupted() -> str:
+        share, bag = chance.uniform(0.3, 1), samples.prose(chance, words).split()
+        return " ".join(f"{word.upper()}#|" if chance.random() < share else word for word in bag)
+
+    rows = list(enumerate([*good, *(corrupted() for _ in range(140))]))
+    kept = by_key(quality.assess(stage(samples.documents(spark, rows))), "doc_id", "kept")
+    assert Counter((number < len(good), verdict) for number, verdict in kept.items()) == {
+        (True, True): 1_000,
+        (False, False): 140,
+    }
+
+
 def test_an_empty_table_gives_no_verdict(no_docs):
     assert quality.assess(no_docs).collect() == []

@@ -73,12 +73,16 @@ class Mcd:
     tolerance: float = 0.02
     max_steps: int = 20
 
-    def fit(self, rows: DataFrame) -> DataFrame:
+    def fit(self, rows: DataFrame, frequency: str | None = None) -> DataFrame:
         """Fits stored rows of ``group`` and ``vector`` from two starts, and reweights the one of lower determinant.
 
+        Args:
+            frequency: a column of positive integers, the observations that each row stands for. By default one.
+
         Returns:
             ``group`` and ``model``: ``center``, ``precision`` (the inverse covariance, row by row) and ``log_det``.
         """
+        rows = rows.select("group", "vector", (F.col(frequency) if frequency else F.lit(1)).alias("frequency"))
         n_tasks = rows.select("group").distinct().count() // _GROUPS_PER_TASK + 1
 
         def stored(estimates: DataFrame) -> DataFrame:
@@ -101,13 +105,14 @@ class Mcd:
         """Uncorrelated estimates from the quartiles, and from the mean and the variance."""
         axes = range(self.dimensions)
         summaries = rows.groupBy("group").agg(
-            *(F.expr(f"percentile(vector[{i}], array(0.25, 0.5, 0.75)) AS quartiles{i}") for i in axes),
-            *(F.expr(f"struct(avg(vector[{i}]) AS mean, var_pop(vector[{i}]) AS variance) AS plain{i}") for i in axes),
+            *(F.expr(f"percentile(vector[{i}], array(0.25, 0.5, 0.75), frequency) AS quartiles{i}") for i in axes),
+            *(F.expr(f"sum(frequency * vector[{i}]) / sum(frequency) AS mean{i}") for i in axes),
+            *(F.expr(f"sum(frequency * vector[{i}] * vector[{i}]) / sum(frequency) AS square{i}") for i in axes),
         )
         starts = summaries.selectExpr("*", "explode(array('quartiles', 'moments')) AS start")
-        center = [f"if(start = 'quartiles', quartiles{i}[1], plain{i}.mean)" for i in axes]
+        center = [f"if(start = 'quartiles', quartiles{i}[1], mean{i})" for i in axes]
         spreads = [f"pow((quartiles{i}[2] - quartiles{i}[0]) / {_NORMAL_IQR}, 2)" for i in axes]
-        variances = [f"if(start = 'quartiles', {spreads[i]}, plain{i}.variance)" for i in axes]
+        variances = [f"if(start = 'quartiles', {spreads[i]}, square{i} - mean{i} * mean{i})" for i in axes]
         covariance = {(i, j): variances[i] if i == j else "0D" for i, j in combinations_with_replacement(axes, 2)}
         return starts.select("group", "start", self._model(center, covariance))
 
@@ -133,9 +138,9 @@ class Mcd:
         measured = with_squared_distance(lookup_join(rows, models, "group", scatter_by="vector"), self.dimensions)
         ringed = measured.withColumn("ring", F.floor(_RINGS_PER_LOG * F.log1p("squared_distance")))
         return ringed.groupBy("group", "start", "ring").agg(
-            F.count("*").alias("n"),
+            F.sum("frequency").alias("n"),
             F.max("model.log_det").alias("previous"),
-            *(F.expr(f"sum({value}) AS {name}") for name, value in self._moments.items()),
+            *(F.expr(f"sum(frequency * {value}) AS {name}") for name, value in self._moments.items()),
         )
 
     def _estimate(self, rings: DataFrame, weight: str, share: float) -> DataFrame:

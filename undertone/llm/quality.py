@@ -41,7 +41,7 @@ class QualityRules:
         min_words: fewer words fail the base rules.
         max_repeat_percent: so does a larger share of words in repeated windows.
         groups: the columns within which documents are compared. Null is a value like any other.
-        min_group: the distinct vectors that an estimate needs. A smaller group is judged with the last of ``groups``
+        min_group: the different texts that an estimate needs. A smaller group is judged with the last of ``groups``
             left out, and so on up to the whole corpus. If even that is smaller, only the base rules apply.
         support: the share of a group that is taken to be good; see :class:`~undertone.llm.mcd.Mcd`.
         tail: the share of normally distributed vectors that would be rejected. Real texts have heavier tails.
@@ -59,8 +59,9 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Returns, for every row, ``doc_id``, the text's statistics, ``base_failed``, ``kept`` and ``distance``.
 
     A null or empty text has no word and fails the base rules. ``distance`` is null where those fail or no group is
-    large enough. Equal vectors count once in an estimate, so a flood of copies cannot become the norm, and they share
-    their verdict. Ids may be null or repeat, other columns are ignored, and an empty table gives no row.
+    large enough. Every different text of a group counts in its estimate. Exact copies count once, so a flood of them
+    cannot become the norm, and they share their verdict. Ids may be null or repeat, other columns are ignored, and an
+    empty table gives no row.
     """
     return _verdicts(docs, rules).selectExpr("row.doc_id", "* EXCEPT (row)")
 
@@ -86,7 +87,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     vector = F.array(*(F.rint(F.expr(value) / unit * _STEPS) / _STEPS for value, unit in _STATISTICS.items()))
     rows = counts.withColumns({"base_failed": failed, "vector": F.when(~failed, vector)})
 
-    with staged(rows.where("NOT base_failed").select("groups", "vector").distinct()) as vectors:
+    texts = rows.where("NOT base_failed").select("groups", "vector", "row.content").distinct()
+    with staged(texts.groupBy("groups", "vector").agg(F.count("*").alias("n_texts"))) as vectors:
         models = _fit(vectors, rules)
     levels = range(len(rules.groups) + 1)
     for level in levels:
@@ -102,9 +104,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _fit(vectors: DataFrame, rules: QualityRules) -> DataFrame:
     """Estimates every large group, and the wider groups that small ones fall back on."""
-    sizes = vectors.groupBy("groups").count().selectExpr("posexplode(groups) AS (level, group)", "count")
+    narrowest = vectors.groupBy("groups").agg(F.sum("n_texts").alias("count"))
+    sizes = narrowest.selectExpr("posexplode(groups) AS (level, group)", "count")
     is_wanted = f"sum(count) >= {rules.min_group} AND (min(level) = 0 OR min(count) < {rules.min_group})"
     wanted = sizes.groupBy("group").agg(F.expr(is_wanted).alias("wanted")).where("wanted").select("group")
-    memberships = vectors.selectExpr("explode(groups) AS group", "vector")
+    memberships = vectors.selectExpr("explode(groups) AS group", "vector", "n_texts")
     with staged(wanted) as names, staged(lookup_join(memberships, names, "group", scatter_by="vector")) as members:
-        return Mcd(len(_STATISTICS), rules.support).fit(members)
+        return Mcd(len(_STATISTICS), rules.support).fit(members, frequency="n_texts")
