@@ -69,6 +69,18 @@ def test_a_bounded_sample_gives_the_same_model_in_any_partitioning(docs, labels,
     assert first == second != model
 
 
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    chance = random.Random(9)
+    # Made-up insults, each in four documents. With their beginnings they give about 4,000 cues.
+    insults = ["".join(chance.choices("bcdfghjkmpqvwxyz", k=8)) for _ in range(600)]
+    openings = [*insults * 4, *[""] * 9_600]
+    rows = [(number, f"{word} {samples.sentence(chance, WORDS)}") for number, word in enumerate(openings)]
+    labels = spark.createDataFrame([(number, int(bool(word))) for number, word in enumerate(openings)], LABELS)
+    score = Scorer(toxicity.fit_model(samples.documents(spark, rows), labels))
+    assert sum(score(f"You {insult}.")[0] >= toxicity.THRESHOLD for insult in insults) == len(insults)
+    assert score(samples.prose(chance, WORDS, 100))[0] < toxicity.THRESHOLD
+
+
 def test_odd_rows_are_all_scored(odd_docs, no_docs, model):
     scored = rows_of(toxicity.score_documents(odd_docs, model))
     assert len(scored) == len(samples.odd_rows()) and all(0 < row["score"] < toxicity.THRESHOLD for row in scored)

@@ -35,8 +35,8 @@ class Training:
 
     Attributes:
         max_documents: the bound on the sample of labelled documents, which are drawn by the hashes of their ids.
-        max_bytes: the bound on the sample's texts. Every document in it counts whole.
-        max_cues: how many cues, the most telling first, are offered to the model.
+        max_bytes: the bound on the sample's texts. Every document in it counts whole, and all its telling cues are
+            offered to the model, so this bounds their number too.
         chance_strength: the G statistic that some of many words reach by chance. A cue's L1 penalty is 1 at this
             strength and falls with its fourth power.
         ridge: the L2 penalty, which keeps one insult from taking all the weight of those that come with it.
@@ -44,7 +44,6 @@ class Training:
 
     max_documents: int = 20_000
     max_bytes: int = 128 << 20
-    max_cues: int = 2_000
     chance_strength: float = 8.0
     ridge: float = 1.0
 
@@ -56,7 +55,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, training: Training = Training(
     count once. Without any labelled document the model has no cue and rejects nothing.
     """
     with staged(_sample(texts_of(docs), labels, training)) as sample:
-        cues, strengths = _telling_cues(sample, training.max_cues)
+        cues, strengths = _telling_cues(sample)
         found = _occurrences(sample, cues).toArrow().sort_by("place").combine_chunks()
     lists = [found[name].combine_chunks() for name in ("sentences", "cues")]
     occurrences = np.stack([lists[0].value_parent_indices(), *(column.flatten() for column in lists)])
@@ -111,8 +110,8 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFram
     return texts.join(F.broadcast(chosen.where(F.col("size") <= training.max_bytes).drop("size")), "doc_id")
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[list[str], np.ndarray]:
-    """The cues whose presence says most about the label, with their G statistics."""
+def _telling_cues(sample: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All cues that recur in toxic documents and are much rarer in the others, with their G statistics."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -131,9 +130,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[list[str], np.ndarr
     is_likely = f"hits > 1 AND hits * {total - toxic} > {_MIN_LIFT * toxic} * (n - hits)"
     likely = counts.toDF("cue", "n", "hits").where(is_likely)
     gain = f"{fit_of('hits', 'n')} + {fit_of(f'({toxic} - hits)', f'({total} - n)')} - ({fit_of(toxic, total)})"
-    ranked = likely.selectExpr("cue", f"2 * ({gain}) AS strength").orderBy(F.desc("strength"), "cue")
-    best = ranked.limit(max_cues).collect()
-    return [row.cue for row in best], np.array([row.strength for row in best])
+    telling = likely.selectExpr("cue", f"2 * ({gain}) AS strength").toArrow()
+    ranked = telling.sort_by([("strength", "descending"), ("cue", "ascending")])
+    return ranked["cue"].to_pylist(), ranked["strength"].to_numpy()
 
 
 def _occurrences(sample: DataFrame, cues: list[str]) -> DataFrame:
