@@ -1,5 +1,6 @@
 """Transcripts parse back into their turns. All conversations are made up, including the injected turns."""
 
+import hashlib
 import random
 
 import duckdb
@@ -54,6 +55,28 @@ def test_hostile_and_odd_conversations_come_back_unchanged(spark, template):
     assert_same_rows(rows_of(chat.audit(formatted, template).select(*expected.column_names)), expected.to_pylist())
 
 
+def test_a_conversation_too_large_for_one_row_is_digested_in_pieces(spark):
+    # Made-up turns, about 40 MB in one conversation.
+    text, n_turns = "é word" * 600, 10_000
+    turns = spark.range(n_turns).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", f"id || '{text}' AS text")
+    audited = chat.audit(stage(chat.format_conversations(turns)))
+    assert "MapInArrow" in audited._jdf.queryExecution().executedPlan().toString()
+    expected = hashlib.sha256("".join(f"user\n{turn}{text}\n" for turn in range(n_turns)).encode()).hexdigest()
+    assert audited.select("n_turns", "turns_sha256").collect() == [(n_turns, expected)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_running_digests_equal_those_of_joined_parts(spark):
+    # Made-up turns.
+    chance, texts = random.Random(2), [*ODD_TEXTS[:-2], "</turn>"]
+    ids, numbers, roles = [*[None, 0, 1] * 20, *range(2, 30)], [None, -1, *range(30)], ["user", "assistant", None]
+    rows = [tuple(map(chance.choice, (ids, numbers, roles, texts))) for _ in range(300)]
+    formatted = stage(chat.format_conversations(spark.createDataFrame(rows, TURNS), turns_per_part=4))
+    joined = chat.audit(formatted)
+    assert "MapInArrow" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(chat.audit(formatted, max_joined_bytes=200)), rows_of(joined))
+
+
 def test_formatting_is_one_shuffle_without_python(spark):
     formatted = chat.format_conversations(stage(spark.createDataFrame([], TURNS)))
     plan = formatted._jdf.queryExecution().executedPlan().toString()

@@ -1,9 +1,15 @@
-"""Conversations as training transcripts with loss masks, each proven to parse back into its turns. All in SQL."""
+"""Conversations as training transcripts with loss masks, each proven to parse back into its turns.
+
+All is done in SQL, except that :func:`audit` digests a conversation too large for one row in Python.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +18,11 @@ from undertone.llm.chat_template import VERBATIM, ChatTemplate
 from undertone.plans.reuse import stage, with_fields
 
 TURNS_PER_PART = 256
+# Joining parts in one row holds several copies of their text in the task's memory.
+MAX_JOINED_BYTES = 32 << 20
+
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_escaped")
+_TEXTS = ("spoken", "learnt")
 
 
 def format_conversations(
@@ -64,11 +75,14 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return F.concat_ws("", F.transform("loss_spans", under))
 
 
-def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), *, max_joined_bytes: int = MAX_JOINED_BYTES
+) -> DataFrame:
     """Reads formatted conversations back, and returns counts and digests by which to compare them with their source.
 
-    SHA-256 cannot be computed piecewise, so the parts of a long conversation meet in one row here. The texts of all
-    other conversations stay where they are, as long as the list of long ones is small enough to broadcast.
+    SQL cannot compute SHA-256 piecewise, so the parts of a conversation of up to ``max_joined_bytes`` meet in one row.
+    Those of a larger one pass through a running digest one after another, which gives the same result at any size.
+    Conversations of one part stay where they are, as long as the list of the others is small enough to broadcast.
 
     Returns:
         ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text and line break per turn), ``loss_chars``,
@@ -83,22 +97,50 @@ def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
         F.length("transcript").alias("formatted_chars"),
         "n_escaped",
     )
-    long_ones = stage(parts.groupBy("key").count().where("count > 1").select("key"))
-    merged = parts.join(long_ones, "key", "left_semi").groupBy("key")
-    whole = merged.agg(
-        *(_joined_in_order(name, "place").alias(name) for name in ("spoken", "learnt")),
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
+    parts = parts.withColumn("loss_chars", F.length("learnt"))
+    sizes = formatted.groupBy(F.struct("conv_id").alias("key")).agg(
+        F.count("*").alias("n_parts"), (F.sum(F.octet_length("transcript")) > max_joined_bytes).alias("oversized")
+    )
+    long_ones = stage(sizes.where("n_parts > 1"))
+    merged = parts.join(long_ones.where("NOT oversized"), "key", "left_semi").groupBy("key")
+    joined = merged.agg(
+        *(_joined_in_order(name, "place").alias(name) for name in _TEXTS),
+        *(F.sum(name).alias(name) for name in _COUNTS),
     )
-    return whole.unionByName(parts.join(long_ones, "key", "left_anti").drop("place")).selectExpr(
+    whole = joined.unionByName(parts.join(long_ones, "key", "left_anti").drop("place"))
+    digests = whole.withColumns({name: F.sha2(name, 256) for name in _TEXTS})
+    oversized = long_ones.where("oversized")
+    if not oversized.isEmpty():
+        digests = digests.unionByName(_running_digests(parts.join(oversized, "key", "left_semi")))
+    return digests.selectExpr(
         "key.conv_id",
         "n_turns",
-        "sha2(spoken, 256) AS turns_sha256",
-        "bigint(length(learnt)) AS loss_chars",
-        "sha2(learnt, 256) AS loss_sha256",
+        "spoken AS turns_sha256",
+        "loss_chars",
+        "learnt AS loss_sha256",
         "formatted_chars",
         "n_escaped",
     )
 
 
+def _running_digests(parts: DataFrame) -> DataFrame:
+    """Each key's summed counts and the SHA-256 of its texts. Spark sorts the parts, on disk if need be."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+        for _, conversation in groupby(rows, lambda row: row["key"].to_pylist()):
+            hashes, totals = {name: hashlib.sha256() for name in _TEXTS}, dict.fromkeys(_COUNTS, 0)
+            for part in conversation:
+                for name in _TEXTS:
+                    hashes[name].update(part[name][0].as_buffer())
+                for name in _COUNTS:
+                    totals[name] += part[name][0].as_py()
+            values = {name: running.hexdigest() for name, running in hashes.items()} | totals
+            yield pa.record_batch({"key": part["key"]} | {name: [value] for name, value in values.items()})
+
+    result = parts.select("key", *_TEXTS, *(F.col(name).cast("bigint") for name in _COUNTS))
+    return parts.repartition("key").sortWithinPartitions("key", "place").mapInArrow(digest, result.schema)
+
+
 def _joined_in_order(strings: str, order: str) -> Column:
     return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, strings)))[strings])
