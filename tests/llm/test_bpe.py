@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, by_key, rows_of
 from tests.llm import samples
 from undertone.llm import bpe
+from undertone.llm.merges import MergeTable
 from undertone.llm.transducer import Transducer, compile_transducer
 from undertone.llm.word_bpe import WordBpe
 
@@ -25,6 +27,16 @@ def load(folder, lexicon: dict) -> Transducer:
     return Transducer(folder / "lexicon")
 
 
+def test_few_pairs_need_a_search_among_all_rules(monkeypatch):
+    pairs = [divmod(number, 1_000) for number in random.Random(0).sample(range(1_000_000), 6_000)]
+    results = {pair: 1_000 + rank for rank, pair in enumerate(pairs[::2])}
+    table, searched, search = MergeTable([(*pair, result) for pair, result in results.items()]), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda listed, wanted: searched.extend(wanted) or search(listed, wanted))
+    merged = table.merge(pa.array(pairs, pa.list_(pa.int32())))
+    assert merged.to_pylist() == [[results[pair]] if pair in results else list(pair) for pair in pairs]
+    assert 0 < len(set(searched)) < len(pairs) / 10
+
+
 def test_words_share_their_endings(tmp_path):
     endings = {"": [], "ing": [8], "s": [9]}
     lexicon = {stem + ending: [ord(stem), *ids] for stem in "abcde" for ending, ids in endings.items()}

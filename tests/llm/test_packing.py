@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import samples
 from undertone.llm import packing, queries
+from undertone.plans.reuse import stage
 
 
 def test_pieces_follow_the_binary_digits():
@@ -38,6 +39,14 @@ def test_buckets_hold_each_id_once_and_number_their_sequences(odd_docs, word_pat
     assert_same_rows(rows_of(packing.number_sequences(stored.repartition(5), batch_tokens=512)), numbered)
 
 
+def test_numbering_hashes_a_piece_once_however_many_ranges_there_are(spark, capsys):
+    pieces = stage(spark.range(2_000).selectExpr("id AS doc_id", "0L AS start", "1L AS length", "-id AS content"))
+    numbered = packing.number_sequences(pieces)
+    numbered.explain("formatted")
+    assert capsys.readouterr().out.count("xxhash64") == 1
+    assert numbered.where("sequence_id = 64 * doc_id AND content = -doc_id").count() == 2_000
+
+
 def test_an_empty_table_gives_no_sequence(no_docs):
     assert rows_of(queries.pack(no_docs)) == []
 

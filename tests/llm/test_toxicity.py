@@ -89,3 +89,9 @@ def test_odd_rows_are_all_scored(odd_docs, no_docs, model):
 
 def test_without_labels_nothing_is_rejected(docs, labels):
     assert toxicity.drop_toxic(docs, toxicity.fit_model(docs, labels.limit(0))).count() == docs.count()
+
+
+def test_sentences_of_mixed_scripts_keep_their_places():
+    sentences = ["İ😀 ZWÜRK.\u3000 ", "a.zwürk!?\n\n", "Zwürk。", "zwürk！ ", "\0zwürk\n ", "ZWÜRK"]
+    text, scorer = "".join(sentences), Scorer(ToxicityModel({" zwürk ": 1.0}, 0.01))
+    assert [text[start : start + length] for start, length, _ in scorer(text)[1]] == sentences

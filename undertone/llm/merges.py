@@ -12,6 +12,8 @@ from undertone.llm.words import interleave, lists_of
 
 # Merging in step costs the square of a word's length, so longer words are merged one by one from a heap.
 _LONG_WORD = 64
+# 2 ** 64 divided by the golden ratio, for multiplicative hashing.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MergeTable:
@@ -23,6 +25,10 @@ class MergeTable:
         self._never = len(rules)
         listed = [*sorted(self._rank_of.items()), (np.iinfo(np.int64).max, self._never)]
         self._pairs, self._ranks = (np.array(column, np.int64) for column in zip(*listed))
+        # A sparse hash table of the pairs' places. The few slots that several pairs share hold -1.
+        self._slot_bits = len(listed).bit_length() + 4
+        self._places, slots = np.zeros(1 << self._slot_bits, np.int32), self._slots_of(self._pairs)
+        self._places[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(slots)))
 
     def merge(self, words: pa.ListArray) -> pa.ListArray:
         """Merges each word, a list of at least one symbol, until no rule applies."""
@@ -30,27 +36,41 @@ class MergeTable:
         long_words = pa.array([self._merge_alone(word) for word in words.filter(is_long).to_pylist()], words.type)
         return interleave(is_long, long_words, self._merge_in_step(words.filter(~is_long)))
 
+    def _slots_of(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.view(np.uint64) * _SPREAD) >> 64 - self._slot_bits).view(np.int64)
+
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._ranks[places], self._never)
+        places = self._places.take(self._slots_of(pairs)).astype(np.int64)
+        shared = np.flatnonzero(places < 0)
+        places[shared] = np.searchsorted(self._pairs, pairs[shared])
+        return np.where(self._pairs.take(places) == pairs, self._ranks.take(places), self._never).astype(np.int32)
 
     def _merge_in_step(self, words: pa.ListArray) -> pa.ListArray:
-        """Makes one merge in every word per pass. A symbol that no rule knows stands after each word."""
-        sizes = words.value_lengths().to_numpy() + 1
-        symbols = np.insert(words.flatten().to_numpy(), np.cumsum(sizes - 1), -1)
-        ranks = self._ranks_of(symbols, np.roll(symbols, -1))
-        while len(symbols):
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), np.cumsum(sizes) - sizes)
-            merging = best >> 32 < self._never
-            if not merging.any():
-                break
-            places = best[merging] & 0xFFFFFFFF
-            symbols[places] = self._results[ranks[places]]
-            ranks[places - 1] = self._ranks_of(symbols[places - 1], symbols[places])
-            ranks[places] = self._ranks_of(symbols[places], symbols[places + 2])
-            symbols, ranks, sizes = np.delete(symbols, places + 1), np.delete(ranks, places + 1), sizes - merging
-        return lists_of(symbols[symbols >= 0], sizes - 1)
+        """Makes one merge per pass in the longest unfinished words, which then join those that are one symbol shorter.
+
+        The words of a pass are the columns of a matrix. A symbol that no rule knows stands after each word.
+        """
+        sizes = words.value_lengths().to_numpy()
+        given = np.insert(words.flatten().to_numpy(), np.cumsum(sizes), -1)
+        given_ranks, starts = self._ranks_of(given, np.roll(given, -1)), np.cumsum(sizes + 1) - sizes - 1
+        merged, merged_sizes, longest = np.full_like(given, -1), np.zeros_like(sizes), sizes.max(initial=0)
+        owners, (symbols, ranks) = np.empty(0, np.int64), np.empty((2, longest + 1, 0), np.int32)
+        for size in range(longest, 0, -1):
+            places, joining = np.arange(size + 1)[:, None], np.flatnonzero(sizes == size)
+            owners, cells = np.append(owners, joining), starts[joining] + places
+            symbols, ranks = np.hstack([symbols, given.take(cells)]), np.hstack([ranks, given_ranks.take(cells)])
+            best, at = ranks.min(axis=0), ranks.argmin(axis=0)
+            done, going = np.flatnonzero(best == self._never), np.flatnonzero(best < self._never)
+            merged[starts[owners[done]] + places], merged_sizes[owners[done]] = symbols.take(done, axis=1), size
+
+            stays = places[:-1] < at
+            symbols, ranks = (np.where(stays, rows[:-1], rows[1:]).take(going, axis=1) for rows in (symbols, ranks))
+            owners, at, made, each = owners[going], at[going], self._results[best[going]], np.arange(len(going))
+            symbols[at, each] = made
+            ranks[at - 1, each] = self._ranks_of(symbols[at - 1, each], made)
+            ranks[at, each] = self._ranks_of(made, symbols[at + 1, each])
+        return lists_of(merged[merged >= 0], merged_sizes)
 
     def _merge_alone(self, word: list[int]) -> list[int]:
         """Merges in a linked list. Heap entries whose pair has changed since are skipped."""

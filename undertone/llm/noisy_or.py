@@ -9,6 +9,7 @@ neither dilute an insult nor add up to one, however many there are.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ _SHORTEST_STEM, _LONGEST_STEM = 4, 32
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _UNSPACED_PAIR = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]{2}")
-_SENTENCE_END = regex.compile(r"(?<=[.!?])\s++|(?<=[。！？])\s*+|\n\s*+")
+_SENTENCE_END = regex.compile(r"[.!?]\s++|[。！？\n]\s*+")
 
 
 class _Folding(dict):
@@ -34,11 +35,26 @@ class _Folding(dict):
 
 
 _FOLDING = _Folding()
+# The same table by code point, with 0 for those not met yet.
+_FOLDED_CODES = np.zeros(sys.maxunicode + 1, "<u4")
+
+
+def _folded(text: str) -> str:
+    """Applies the folding. Outside ASCII, ``str.translate`` would ask the dictionary for every single character."""
+    if text.isascii():
+        return text.translate(_FOLDING)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    folded = _FOLDED_CODES.take(codes)
+    if not folded.all():
+        new = np.unique(codes[folded == 0]).tolist()
+        _FOLDED_CODES[new] = [_FOLDING[code] for code in new]
+        folded = _FOLDED_CODES.take(codes)
+    return str(folded, "utf-32-le")
 
 
 def cues_in(text: str) -> set[str]:
     """Everything that could become a cue. A space marks a word's edge; scripts without spaces give character pairs."""
-    words = [f" {word} " for word in set(text.translate(_FOLDING).split())]
+    words = [f" {word} " for word in set(_folded(text).split())]
     stems = {word[:length] for word in words for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)}
     return stems if text.isascii() else stems.union(_UNSPACED_PAIR.findall(text, overlapped=True))
 
@@ -54,7 +70,7 @@ class CueFinder:
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every occurrence the number of its cue and of its sentence, and the offsets that bound the sentences."""
-        matches = list(self._matcher.iter(f" {text.translate(_FOLDING)} ")) if len(self._matcher) else []
+        matches = list(self._matcher.iter(f" {_folded(text)} ")) if len(self._matcher) else []
         ends, cues = np.array(matches, np.int32).reshape(-1, 2).T
         cuts = [end.end() for end in _SENTENCE_END.finditer(text)] if matches else []
         # Of the padded text, a match's last character may be an edge, but the one before it is in the word.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.llm.encoding import DocumentEncoder
-from undertone.llm.rows import texts_of
+from undertone.llm.rows import texts_of, unused_name
 from undertone.llm.words import as_bytes, lists_of
 from undertone.llm.workers import Batches, map_batches, text_slices
 from undertone.plans.ranges import KeyRanges
@@ -74,8 +74,11 @@ def number_sequences(pieces: DataFrame, *, batch_tokens: int = 1 << 19) -> DataF
     (always 0) and ``batch_no``. A bucket's batches count from 0, and all but its last hold ``batch_tokens`` ids.
     """
     others = sorted(set(pieces.columns) - {"length", "doc_id", "start"})
-    order = ["doc_id", "start", F.xxhash64(F.to_json(F.struct(*others)))]
-    numbered = KeyRanges(pieces, order, within=["length"]).offsets("sequence_id", F.lit(1))
+    # As an expression in the sort key, the hash would be computed anew for every level of the search among the ranges.
+    content = unused_name(pieces, "content")
+    hashed = pieces.withColumn(content, F.xxhash64(F.to_json(F.struct(*others))))
+    ranges = KeyRanges(hashed, ["doc_id", "start", content], within=["length"])
+    numbered = ranges.offsets("sequence_id", F.lit(1)).drop(content)
     place, length = F.col("sequence_id"), F.col("length")
     return numbered.withColumns(
         {

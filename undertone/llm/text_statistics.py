@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from undertone.functions.expressions import array_sum, either, let
+from undertone.functions.expressions import array_sum, either, let, let_all
 
 WINDOW_WORDS = 8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
+# Spaces and small or caseless letters. They are most of a text, and none is a symbol, a capital or a non-letter.
+_ORDINARY = r"[a-z\x20]+|\p{Ll}+|\p{Lo}+"
 
 
 def text_statistics(text: Column) -> Column:
@@ -23,16 +25,16 @@ def text_statistics(text: Column) -> Column:
     - ``n_repeat_words``, the words within any window of eight that the text holds more than once.
     """
 
-    def counts(whole: Column, words: Column, lines: Column) -> Column:
+    def counts(unusual: Column, words: Column, lines: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(whole, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(unusual, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": either(F.size(words) > WINDOW_WORDS, _repeated_words(words), 0),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(whole, F.lit(_NON_LETTER)),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(_NON_LETTER)),
             "n_lines": F.size(lines),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
@@ -40,7 +42,7 @@ def text_statistics(text: Column) -> Column:
     def of_whole(whole: Column) -> Column:
         all_words = F.regexp_extract_all(whole, F.lit(_WORD), 0)
         all_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(_WORD))
-        return let(all_words, lambda words: let(all_lines, lambda lines: counts(whole, words, lines)))
+        return let_all([F.regexp_replace(whole, _ORDINARY, ""), all_words, all_lines], counts)
 
     return let(text, of_whole)
 
