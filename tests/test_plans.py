@@ -130,6 +130,15 @@ def test_facts_kept_in_place_join_like_any_others(spark, skewed):
             assert_same_rows(rows_of(join(lookup)), rows_of(skewed.join(lookup, "key")))
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_an_iterated_join_broadcasts_neither_side_however_small(skewed, plan_of, key):
+    lookup = reuse.stage(skewed.groupBy(key).count())
+    with repeated_join(skewed, key, scatter_by="id") as join:
+        joined = join(lookup)
+        assert Counter(joined.collect()) == Counter(skewed.join(lookup, key).collect())
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_salting_leaves_no_large_group(skewed):
     hot = HotKeys.find(skewed, "key")
     assert hot.slices.keys() == {"hot", ""}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.expressions import Lookup
 from undertone.plans.reuse import cached, staged
-from undertone.plans.sizing import fits_broadcast, shuffle_partitions
+from undertone.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
 
 SALT = "_salt"
 
@@ -52,11 +52,13 @@ class HotKeys:
         """Gives each row one of its key's salts, chosen by another column so that a retried task chooses alike."""
         return facts.withColumn(SALT, F.pmod(F.xxhash64(by), self._slices).cast("int")) if self.slices else facts
 
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Repeats each row once for every salt of its key."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices - 1))) if self.slices else lookup
+
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Joins scattered facts to a table whose rows are repeated once for every salt of their key."""
-        if self.slices:
-            lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices - 1)))
-        return scattered.join(lookup, self.join_keys, how).drop(SALT)
+        return scattered.join(self.replicate(lookup), self.join_keys, how).drop(SALT)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, scatter_by: str, how: str = "inner") -> DataFrame:
@@ -79,14 +81,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, scatter_by: st
 def repeated_join(facts: DataFrame, key: str, *, scatter_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function that joins the facts to a lookup table, for iterations in which only that table changes.
 
-    The facts are computed once. If small they are broadcast; otherwise they are salted, partitioned and sorted once
-    and then stay in place.
+    The facts are computed, salted, partitioned and sorted once, and then stay in place. Neither side is broadcast,
+    however small: a broadcast gathers its table in one process, and would do so again in every iteration.
     """
     with staged(facts) as stored:
-        if fits_broadcast(stored):
-            yield lambda lookup: F.broadcast(stored).join(lookup, key)
-            return
-        hot = HotKeys.find(stored, key)
-        dealt = hot.scatter(stored, scatter_by).repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)
-        with cached(dealt.sortWithinPartitions(*hot.join_keys)) as resident:
-            yield lambda lookup: hot.join(resident, lookup)
+        hot, n_partitions = HotKeys.find(stored, key), partitions_for(facts.sparkSession, stored.count())
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return rows.repartition(n_partitions, *hot.join_keys)
+
+        with cached(dealt(hot.scatter(stored, scatter_by)).sortWithinPartitions(*hot.join_keys)) as resident:
+            yield lambda lookup: resident.join(dealt(hot.replicate(lookup)).hint("merge"), hot.join_keys).drop(SALT)
